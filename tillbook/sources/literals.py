@@ -1,0 +1,15 @@
+"""Small tables made from a job's arguments, such as its run dates."""
+
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str | StructType) -> DataFrame:
+    """A table of the given rows. Going through Arrow lets Spark know its size and needs no Python worker."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
