@@ -1,0 +1,87 @@
+"""Streams whose state is small or short-lived enough to be left to Spark's own state store."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.facts.ledger import revenue_lines
+from tillbook.facts.pos import STORE, as_sales_lines, with_order_and_store
+from tillbook.functions.dates import month_of
+from tillbook.operators.frames import MEASURES, sum_by, sums, typed
+from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
+from tillbook.sources.sinks import read_table
+from tillbook.sources.staged import StagedTable
+from tillbook.sources.storage import checkpoint, output_folder
+from tillbook.sources.tables import Sources
+from tillbook.streaming.batches import for_each_batch, months_in, run_to_end
+
+
+def stream_ledger_revenue(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Maintain daily net revenue per profit centre from the streams of documents and journal entries.
+
+    Journals are back-dated freely, so there is no watermark; the state is one row per centre and day.
+    After each batch the days that changed, however old, are upserted into a written table.
+    """
+    sources = Sources(spark, source_dir)
+    folder = f"{output_folder(spark, output_dir)}/stream_ledger_revenue"
+    table = StagedTable(
+        spark,
+        f"{folder}/centre_days",
+        """country string, centre string, business_date date, sales decimal(18,2), units decimal(18,4),
+        line_count bigint, month date""",
+        "month",
+    )
+    keys = ["country", "centre", "business_date"]
+    lines = revenue_lines(
+        sources.stream("ledger_document", files_per_batch), sources.stream("journal_entry", files_per_batch)
+    )
+
+    def upsert(updates: DataFrame, batch: int) -> None:
+        # Computed even for a batch that is in the table already: this is what advances the state store.
+        updates = checkpoint(updates.withColumns({"month": month_of("business_date"), "key": F.struct(*keys)}))
+        if table.needs(f"batch-{batch}"):
+            stored = table.read(months_in(updates)).withColumn("key", F.struct(*keys))
+            table.replace(f"batch-{batch}", stored.join(updates, "key", "left_anti").unionByName(updates))
+
+    for_each_batch(sum_by(lines.where("business_date IS NOT NULL"), keys), folder, upsert, "update")
+    return table.read().drop("month")
+
+
+def incremental_daily_sales(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    cutoff_hour: int = CUTOFF_HOUR,
+    lateness_hours: int = RUN_HOUR - CUTOFF_HOUR,
+) -> DataFrame:
+    """Append each store's business day to a table, once and final, when the stream has moved past it.
+
+    A day closes as soon as a line dated ``lateness_hours`` after its end has been read. Its state is then
+    freed and later lines for it are ignored; open days are not written yet. Use this for an append-only
+    feed, and ``late_rows_merge`` or a backfill to take in what came too late.
+    """
+    sources = Sources(spark, source_dir)
+    folder = f"{output_folder(spark, output_dir)}/incremental_daily_sales"
+    columns = """country string, store string, business_date date, line_count bigint, sales decimal(18,2),
+        units decimal(18,4), invoices bigint"""
+    lines = as_sales_lines(sources.stream("pos_order_line", files_per_batch)).where("line_ts IS NOT NULL")
+    # Watermarks need an instant. Counting from the epoch gives one without the session's time zone.
+    instant = F.expr("timestamp_seconds(bigint(line_ts - TIMESTAMP_NTZ '1970-01-01'))")
+    day = F.window("instant", "1 day", startTime=f"{cutoff_hour} hours")
+    watermarked = (
+        with_order_and_store(lines, sources)
+        .withColumn("instant", instant)
+        .withWatermark("instant", f"{lateness_hours} hours")
+    )
+    closed_days = (
+        sum_by(watermarked, [day, *STORE, "doc"])
+        .groupBy("window", *STORE)
+        .agg(*sums(*MEASURES), F.expr("count(doc) AS invoices"))
+        .withColumn("business_date", F.expr("date(convert_timezone('UTC', window.start))"))
+    )
+    path = f"{folder}/closed_days"
+    writer = typed(closed_days, columns).writeStream.format("parquet").partitionBy("country")
+    run_to_end(writer.option("path", path), folder)
+    return read_table(spark, path, columns)
