@@ -90,7 +90,8 @@ def _store_rows(figures: DataFrame, spec: ReportSpec) -> DataFrame:
     rows = figures.withColumns(shown).withColumns(dollars)
 
     if "ticket" in present:
-        return rows.withColumn("ticket_usd", _in_dollars("ticket", spec))
+        given = {"ticket": F.expr("CAST(ticket AS DECIMAL(18, 2))"), "ticket_usd": _in_dollars("ticket", spec)}
+        return rows.withColumns(given)
     if "invoices" not in present:
         return rows
     tickets = _tickets(spec, spec.ticket.row_fallback)
