@@ -14,8 +14,6 @@ from tillbook.functions.numbers import net_of_percent_discount
 from tillbook.operators.periods import in_business_days
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import CHANNEL, CREDIT_NOTE, INVOICE, LEDGERS, MANUAL_JOURNAL, LedgerRules
-from tillbook.sources.lookups import store_names
-from tillbook.sources.tables import Sources
 
 DOCUMENT_TYPES = (INVOICE, CREDIT_NOTE)
 
@@ -102,19 +100,18 @@ def revenue_lines(
     return document_lines(documents, ledgers, calendar).unionByName(manual)
 
 
-def with_centre_store(rows: DataFrame, sources: Sources, country: str, rules: LedgerRules) -> DataFrame:
-    """Add the ``store`` of each row's ``centre``, and the ``route`` by which it got there.
+def with_centre_store(rows: DataFrame, names: DataFrame, rules: LedgerRules) -> DataFrame:
+    """Add the ``store`` that ``names`` gives each row's ``centre``, and the ``route`` by which it got there.
 
     The route is ``store`` for a named centre. A listed channel centre (``channel``) and one without a
     name (``unnamed``) both go to the non-store channel.
     """
-    names = store_names(sources, country, rules.code_column).withColumnRenamed("code", "centre")
     name = F.nullif("store", F.lit("")) if rules.empty_name_is_missing else F.col("store")
     route = first_match(
         {"channel": F.col("centre").isin(*rules.channel_centres), "unnamed": name.isNull()}, otherwise="store"
     )
     return (
-        rows.join(names, "centre", "left")
+        rows.join(names.withColumnRenamed("code", "centre"), "centre", "left")
         .withColumn("route", route)
         .withColumn("store", F.when(F.col("route") == "store", name).otherwise(CHANNEL))
     )

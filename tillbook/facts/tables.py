@@ -26,6 +26,7 @@ from tillbook.rules import (
     ORDER_CLOCK_COUNTRIES,
     TILL_NON_MERCHANDISE,
 )
+from tillbook.sources.lookups import store_names
 from tillbook.sources.sinks import read_table, replace_partitions, write_table
 from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
@@ -110,7 +111,7 @@ def ledger_sales_fact(
     sources = Sources(spark, source_dir)
     rules = LEDGERS[country]
     lines = revenue_lines(sources["ledger_document"], sources["journal_entry"], {country: rules})
-    fact = with_centre_store(lines, sources, country, rules)
+    fact = with_centre_store(lines, store_names(sources, country, rules.code_column), rules)
     return _write_by_month(
         fact.withColumn("kind", mapped("doc_type", _LEDGER_KINDS)),
         """kind string, doc_id bigint, line_pos int, business_date date, centre string, store string,

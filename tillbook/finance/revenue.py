@@ -11,6 +11,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import percent, ratio, sum_of_amounts
 from tillbook.operators.frames import stack, sum_by, typed
 from tillbook.rules import CHANNEL, CREDIT_NOTE, INVOICE, LEDGERS, MANUAL_JOURNAL
+from tillbook.sources.lookups import store_names
 from tillbook.sources.tables import Sources
 
 
@@ -88,7 +89,7 @@ def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     for country, rules in LEDGERS.items():
         lines = document_lines(sources["ledger_document"], {country: rules}).where("business_date IS NOT NULL")
         centres = sum_by(lines, ["country", month_of("business_date").alias("month"), "centre"])
-        routed.append(with_centre_store(centres, sources, country, rules))
+        routed.append(with_centre_store(centres, store_names(sources, country, rules.code_column), rules))
 
     receipts = sum_by(pos_lines(sources).where("country = 'GT'"), ["order_id", "country", "user_id"])
     sellers = sum_by(receipts.join(invoiced_orders(sources), "order_id"), ["country", "month", "user_id"])

@@ -24,6 +24,7 @@ from tillbook.reports.countries import (
     report_ve,
 )
 from tillbook.reports.coverage import literal_window_gap, report_completeness, run_calendar
+from tillbook.reports.legacy import legacy_figures_comparison
 from tillbook.reports.presentation import (
     report_display_table,
     report_documents,
@@ -38,6 +39,7 @@ __all__ = [
     "backfill_ticket_reports",
     "backfill_yoy_reports",
     "late_row_restatement",
+    "legacy_figures_comparison",
     "literal_window_gap",
     "report_archive_rerun",
     "report_bo",

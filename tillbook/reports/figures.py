@@ -48,7 +48,11 @@ ROW_KEYS = {
 
 def store_figures(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """The figures of the report's rows for every run in the calendar, each with its ``section``."""
-    figures = _BUILDERS[spec.model](sources, spec, calendar)
+    return split_sections(_BUILDERS[spec.model](sources, spec, calendar), spec)
+
+
+def split_sections(figures: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Add each row's ``section``, and drop the channel if the report leaves it out."""
     # A branch is classified by its exact name, before it is capitalised for display.
     label = "store_key" if spec.model == "till_branches" else "store"
     figures = figures.withColumn("section", section_of(label))
@@ -136,7 +140,7 @@ def seller_subtotals(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
         reported_order_lines(sources, spec, calendar),
         *(by_order_label if spec.orders.basis == "confirmed_orders" else by_till_label),
     )
-    return tills.unionByName(orders)
+    return tills.withColumn("is_order", F.lit(False)).unionByName(orders.withColumn("is_order", F.lit(True)))
 
 
 def _flat_invoices(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
@@ -148,23 +152,16 @@ def _flat_invoices(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Da
 
 
 def _movements(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
-    """A row per branch name over its listed locations that sell now, so closed ones vanish from last year.
-
-    ``shown_units`` and ``ticket`` are rounded location by location.
-    """
+    """A row per branch name over its listed locations that sell now, so closed ones vanish from last year."""
     names = store_names(sources, spec.country, LOOKUP_CODE_COLUMNS["VE"])
-    measures = [*_WITH_INVOICES, *(f"{name}_ly" for name in _WITH_INVOICES)]
-    return sum_by(
-        active_locations(sources, spec, calendar).join(names, "code"),
-        [*RUN_PERIOD, "store"],
-        [*measures, "shown_units", "ticket", "locations"],
-    )
+    return active_branches(sources, spec, calendar, names)
 
 
-def active_locations(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
-    """Both years' figures of every location ``code`` that has sales in the current period."""
-    totals = period_totals(in_dates(sale_movements(sources), calendar), calendar, ["store_key"], invoices=True)
-    return (
+def active_branches(sources: Sources, spec: ReportSpec, calendar: Calendar, names: DataFrame) -> DataFrame:
+    """Active locations summed per store of ``names``; ``shown_units`` and ``ticket`` are rounded first."""
+    lines = in_dates(sale_movements(sources), calendar)
+    totals = period_totals(lines, calendar, ["store_key"], invoices=True)
+    locations = (
         side_by_side(totals, [*RUN_PERIOD, F.expr("store_key AS code")], [*_WITH_INVOICES, "line_count"])
         .where("line_count > 0")
         .withColumns(
@@ -175,6 +172,9 @@ def active_locations(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
             }
         )
     )
+    both_years = [*_WITH_INVOICES, *(f"{name}_ly" for name in _WITH_INVOICES)]
+    measures = [*both_years, "shown_units", "ticket", "locations"]
+    return sum_by(locations.join(names, "code"), [*RUN_PERIOD, "store"], measures)
 
 
 def _ledger_documents(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
@@ -191,7 +191,8 @@ def _journal_postings(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
 
 
 def _per_centre_store(lines: DataFrame, sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
-    centres = with_centre_store(period_totals(lines, calendar, ["centre"]), sources, spec.country, spec.ledger)
+    names = store_names(sources, spec.country, spec.ledger.code_column)
+    centres = with_centre_store(period_totals(lines, calendar, ["centre"]), names, spec.ledger)
     return _per_row(centres, spec, ["store"], _AMOUNTS)
 
 

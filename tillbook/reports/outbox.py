@@ -40,10 +40,13 @@ class Outbox:
 
     def publish(self, sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) -> DataFrame:
         """Compute a report for the run dates, replace their folders and return the rows as written."""
-        computed = report_rows(sources, spec, run_dates)
+        # One rate per run date, looked up once so that the rows and the mail are sure to agree.
+        rates = run_rates(sources, spec, run_dates)
+        rates = literal_table(self.spark, rates.collect(), rates.schema)
+        computed = report_rows(sources, spec, run_dates, rates)
         replace_partitions(computed, self._path("rows", spec.name), "run_date", run_dates)
         rows = self.rows(spec.name, run_dates)
-        self._deliver(render_mails(rows, run_rates(sources, spec, run_dates), spec), spec, run_dates)
+        self._deliver(render_mails(rows, rates, spec), spec, run_dates)
         return rows
 
     def publish_failure(self, spec: ReportSpec, run_dates: Sequence[date], reason: str) -> None:

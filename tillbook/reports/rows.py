@@ -16,14 +16,13 @@ from tillbook.functions.measures import (
 from tillbook.functions.numbers import cut_to_whole, ratio
 from tillbook.operators.currency import at_feed_rate, at_table_rate, join_rate_as_of
 from tillbook.operators.frames import typed
-from tillbook.operators.periods import RUN_PERIOD
 from tillbook.operators.totals import number_rows, section_and_grand_totals
 from tillbook.plans.calendar import PERIODS, Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.figures import ROW_KEYS, store_figures
+from tillbook.rules import DOLLAR_ID
 from tillbook.sources.literals import literal_table
 from tillbook.sources.rates import feed_rates, table_rates
-from tillbook.rules import DOLLAR_ID
 from tillbook.sources.tables import Sources
 
 # All reports share these columns; those that a report does not compute are null.
@@ -42,16 +41,34 @@ _COMPARED = ("sales", "units", "invoices")
 _LABELS = ("store", "store_key", "user_id")
 
 
-def report_rows(sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) -> DataFrame:
+def report_rows(
+    sources: Sources, spec: ReportSpec, run_dates: Sequence[date], rates: DataFrame | None = None
+) -> DataFrame:
     """The store rows and totals of a report for all ``run_dates``, as one lazy plan.
 
-    Totals add up the rounded figures of their rows, so a printed table always adds up.
+    ``rates`` replaces the report's own source of rates, and is shaped like the result of ``run_rates``.
     """
     figures = store_figures(sources, spec, report_calendar(spec, run_dates))
-    rates = F.broadcast(run_rates(sources, spec, run_dates))
-    rows = _numbered(_store_rows(figures.join(rates, "run_date"), spec), spec)
-    rows = _with_totals(rows, spec, run_dates).withColumn("store_type", F.lit(spec.store_type))
-    return typed(rows, REPORT_ROWS, missing_as_null=True)
+    rows = finish_rows(figures, run_rates(sources, spec, run_dates) if rates is None else rates, spec)
+    return typed(rows.withColumn("store_type", F.lit(spec.store_type)), REPORT_ROWS, missing_as_null=True)
+
+
+def finish_rows(figures: DataFrame, runs: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Convert, round, number and total the figures of each of ``runs``, which has a run's keys and ``rate``.
+
+    Totals add up the rounded figures of their rows, so a printed table always adds up.
+    """
+    run = [name for name in runs.columns if name != "rate"]
+    table = [*run, "period"]
+    rows = _store_rows(figures.join(F.broadcast(runs), run), spec)
+    by_store = ROW_KEYS.get(spec.model, ("store",))
+    order = [F.desc("sales"), *by_store] if spec.order_by == "sales" else by_store
+    if spec.layout == "ticket":
+        return _with_totals(number_rows(rows, table, order), spec, table)
+    sections = runs.select(*run, F.explode(F.lit(list(PERIODS))).alias("period")).withColumn(
+        "section", F.explode(F.lit(list(SECTIONS)))
+    )
+    return _with_totals(number_rows(rows, [*table, "section"], order), spec, table, sections)
 
 
 def report_calendar(spec: ReportSpec, run_dates: Sequence[date]) -> Calendar:
@@ -101,27 +118,16 @@ def _store_rows(figures: DataFrame, spec: ReportSpec) -> DataFrame:
     return rows.withColumns(tickets)
 
 
-def _numbered(rows: DataFrame, spec: ReportSpec) -> DataFrame:
-    within = [*RUN_PERIOD, "section"] if spec.layout == "year_over_year" else RUN_PERIOD
-    by_store = ROW_KEYS.get(spec.model, ("store",))
-    return number_rows(rows, within, [F.desc("sales"), *by_store] if spec.order_by == "sales" else by_store)
-
-
-def _with_totals(rows: DataFrame, spec: ReportSpec, run_dates: Sequence[date]) -> DataFrame:
+def _with_totals(
+    rows: DataFrame, spec: ReportSpec, table: Sequence[str], sections: DataFrame | None = None
+) -> DataFrame:
     """Totals add each row's units cut to a whole number, and work out their own tickets and growth."""
     present = rows.columns
     whole_units = {f"whole_{name}": cut_to_whole(name) for name in ("units", "units_ly") if name in present}
     measures = [name for name in present if name.startswith((*_COMPARED, "ticket"))]
-    sections = None
-    if spec.layout == "year_over_year":
-        sections = literal_table(
-            rows.sparkSession,
-            [(day, period, section) for day in set(run_dates) for period in PERIODS for section in SECTIONS],
-            "run_date date, period string, section string",
-        )
     summed = section_and_grand_totals(
         rows.withColumns(whole_units),
-        RUN_PERIOD,
+        table,
         [name for name in _LABELS if name in present],
         [*measures, *whole_units],
         sections,

@@ -2,10 +2,8 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +20,13 @@ from tillbook.plans.settings import load_settings
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.mail import run_status
 from tillbook.reports.outbox import FAILED, Outbox
+from tillbook.session import run_concurrently
 from tillbook.sources.literals import literal_table
 from tillbook.sources.sinks import read_partitions, replace_partitions
 from tillbook.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-# Reports read different tables and end in small stages, so several share the cluster well.
-CONCURRENT_REPORTS = 7
-
 RUN_LOG = """run_date date, cadence string, country string, report string, day_rows bigint, mtd_rows bigint,
     mtd_sales decimal(18,2), status string"""
 
@@ -150,10 +146,7 @@ def publish_all(
             return error
         return None
 
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        # Wrapped once per report: each needs its own copy of the caller's job properties.
-        results = [pool.submit(inheritable_thread_target(outbox.spark)(publish), spec) for spec in wanted]
-    return [error for result in results if (error := result.result())]
+    return [error for error in run_concurrently(outbox.spark, publish, wanted) if error]
 
 
 def raise_failures(failures: Sequence[Exception]) -> None:

@@ -1,10 +1,18 @@
 """A Spark session tuned for the jobs. Results never depend on these settings, only speed does."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Reports read different tables and end in small stages, so several share a cluster well.
+CONCURRENT_JOBS = 7
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,3 +38,11 @@ def build_session(cores: int | None = None, overrides: Mapping[str, str] | None
         conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
     conf.setAll(list((overrides or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit ``job`` for several items at a time, and return the results in the items' order."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Wrapped once per item: each thread needs its own copy of the caller's job group and pool.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

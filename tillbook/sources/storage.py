@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpoint_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -14,12 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _checkpoint_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+    return configured.rstrip("/") if configured else context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
