@@ -10,7 +10,9 @@ WITH revenue_accounts AS (
     WHERE disc_sum <> 0
 ), shares AS (
     SELECT *, (disc_sum / nullif(max(vis_order) OVER document + 1, 0))::DECIMAL(38, 9)::DECIMAL(24, 6) AS equal_share,
-           round(coalesce(disc_sum * value / nullif(sum(value) OVER document, 0), 0)::DECIMAL(38, 9), 2) AS share,
+           -- Whole-number division to three places, so that rounding to cents is exact.
+           round(coalesce((disc_sum * value * 100000)::HUGEINT // nullif(sum(value * 100) OVER document, 0)::HUGEINT, 0)
+                 ::DECIMAL(30, 0) * 0.001, 2) AS share,
            row_number() OVER (document ORDER BY value DESC, line_pos) = 1 AS largest
     FROM lines
     WINDOW document AS (PARTITION BY country, obj_type, doc_entry)

@@ -21,8 +21,10 @@ WITH periods(period, is_current, first_day, last_day) AS (
     WHERE l.country = 'GT'
     UNION ALL
     SELECT period, is_current, u.bussiness_units,
-           round(sum(if(l.x_studio_moneda = 'USD', l.untaxed_amount_invoiced / nullif(l.currency_rate, 0),
-                        l.untaxed_amount_invoiced))::DECIMAL(38, 8), 2),
+           -- Whole-number division to sixteen places, which floating point cannot hold.
+           round(sum((l.untaxed_amount_invoiced * 100)::HUGEINT * 100000000 * 100000000000000
+                     // (nullif(if(l.x_studio_moneda = 'USD', l.currency_rate, 1), 0)::DECIMAL(28, 8) * 100000000)
+                        ::HUGEINT)::DECIMAL(36, 0) * 0.0000000000000001, 2),
            sum(if(regexp_matches(p.categ_name, 'CR-Puntos|Cupones|PROMOCION|SERVICIOS / CERTIFICADOS CLUB BI|'
                                  || 'Servicios gastos de operación|TARJETAS DE REGALO|TARJETAS MERCADERO'),
                   0, l.qty_invoiced))
