@@ -134,5 +134,5 @@ def test_dropped_files_are_ingested_once_and_broken_records_kept(spark, tmp_path
         ("incomplete", 1, "2.00"),
         ("malformed", 2, "0.00"),
     ]
-    quarantine = spark.read.parquet(f"{output}/movement_files/quarantine")
+    quarantine = spark.read.parquet(f"{output}/movement_files/records").where("result = 'quarantine'")
     assert values(quarantine, "raw_text") == sorted((text,) for text in damaged)

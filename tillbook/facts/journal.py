@@ -46,6 +46,8 @@ def _posted_document_lines(
     postings = in_business_days(entries, "ref_date", calendar).select(
         "trans_id", "trans_type", "created_by", "business_date", _centres_by_account(rules).alias("centres")
     )
+    if calendar is not None:
+        sources = sources.narrowed("ledger_document", "doc_entry", postings.select("created_by"))
     documents = (
         sources["ledger_document"]
         .where(of_country)

@@ -107,14 +107,25 @@ def apply_product_rule(lines: DataFrame, sources: Sources, rule: ProductRule) ->
     return lines.withColumn("units", merchandise_units("units", "non_merchandise")).drop("non_merchandise")
 
 
+def with_orders_of(lines: DataFrame, sources: Sources) -> Sources:
+    """The sources without most of the orders that ``lines`` do not refer to."""
+    return sources.narrowed("pos_order", "id", lines.select("order_id"))
+
+
 def reported_till_lines(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
-    """The receipt lines that a report counts on the calendar's dates, each with its order."""
-    lines = pos_lines(sources).where(F.col("country") == spec.country)
-    orders = pos_orders(sources, spec.tills.states)
+    """The receipt lines that a report counts on the calendar's dates, each with its order.
+
+    A line and its order may be dated far apart, so only the side whose clock counts can be filtered by
+    date. The other side is narrowed by the order ids that this leaves.
+    """
+    of_country = F.col("country") == spec.country
     if spec.tills.clock == "line":
-        lines = in_business_days(lines, "line_ts", calendar, spec.cutoff_hour)
+        lines = in_business_days(pos_lines(sources).where(of_country), "line_ts", calendar, spec.cutoff_hour)
+        orders = pos_orders(with_orders_of(lines, sources), spec.tills.states)
     else:
-        orders = in_business_days(orders, "order_ts", calendar, spec.cutoff_hour)
+        orders = in_business_days(pos_orders(sources, spec.tills.states), "order_ts", calendar, spec.cutoff_hour)
+        lines = pos_lines(sources.narrowed("pos_order_line", "order_id", orders.select("order_id")))
+        lines = lines.where(of_country)
     return apply_product_rule(lines.join(orders, "order_id"), sources, spec.tills.products)
 
 

@@ -5,11 +5,11 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName
+from tillbook.functions.columns import ColumnOrName, column
 
 NumberStyle = Literal["comma", "dot"]
 
-_PLAIN_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]+)?\z"
+_MAX_WHOLE_DIGITS = 15
 
 
 def number_text(
@@ -30,6 +30,10 @@ def percent_text(value: ColumnOrName, style: NumberStyle = "comma") -> Column:
 
 def parse_number(text: ColumnOrName, style: NumberStyle = "comma") -> Column:
     """Read a printed number to two places, or null if it is none. A trailing ``%`` is ignored."""
-    bare = F.regexp_replace(F.trim(text), r"%\z", "")
-    plain = F.translate(bare, ",.", ".") if style == "dot" else F.translate(bare, ",", "")
-    return F.when(plain.rlike(_PLAIN_NUMBER), plain.try_cast("decimal(18,2)"))
+    group, point = (".", ",") if style == "dot" else (",", ".")
+    # Group separators carry no meaning, so they may stand anywhere.
+    skip = f"[{group}]*+"
+    number = f"{skip}-?{skip}(?:[0-9]{skip}){{1,{_MAX_WHOLE_DIGITS}}}(?:[{point}]{skip}[0-9][0-9{group}]*+)?"
+    digits = F.replace(F.btrim(text, F.lit(" %")), F.lit(group))
+    plain = F.replace(digits, F.lit(point), F.lit(".")) if style == "dot" else digits
+    return F.when(column(text).rlike(rf"\A *{number}%? *\z"), plain.cast("decimal(18,2)"))

@@ -31,7 +31,9 @@ def cut_to_whole(value: ColumnOrName) -> Column:
 
 def net_of_percent_discount(amount: ColumnOrName, discount: ColumnOrName) -> Column:
     """``amount`` less ``discount`` percent, to cents. Nulls count as zero."""
-    return (F.zeroifnull(amount) * (100 - F.zeroifnull(discount)) * Decimal("0.01")).cast("decimal(18,2)")
+    amount, discount = F.zeroifnull(amount), column(discount)
+    net = (amount * (100 - discount) * Decimal("0.01")).cast("decimal(18,2)")
+    return F.when(discount != 0, net).otherwise(amount)
 
 
 def sum_of_amounts(amounts: ColumnOrName) -> Column:

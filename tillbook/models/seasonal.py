@@ -1,44 +1,40 @@
-"""A multiplicative model of daily store sales: a store's level times calendar effects.
+"""A multiplicative model of daily store sales: a store's level on that weekday times a calendar factor.
 
-Each effect is fitted in turn as the ratio of observed sales to what the effects before it expect, and is
-pulled toward 1 where there is little evidence. Sales are measured in average receipt lines of their
-country, so that all currencies can be pooled. Fitting is a series of aggregations and the model is a set
-of small tables.
+The calendar factor is the product of chain-wide effects. Each is fitted in turn as the ratio of observed
+sales to what the effects before it expect, and is pulled toward 1 where there is little evidence. Sales
+are measured in average receipt lines of their country, so that all currencies can be pooled. Fitting is a
+few aggregations, and the model is two small tables.
 
 One fit serves several ``origin`` dates at once; for each it uses only the days through that date.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.facts.pos import STORE
 from tillbook.functions.dates import month_of
+from tillbook.operators.frames import sum_by, typed
 from tillbook.sources.sinks import read_table, write_table
 from tillbook.sources.storage import checkpoint
 
-
-class Effect(NamedTuple):
-    """A factor per value of ``keys``. It moves halfway from 1 to what is seen at ``evidence`` lines."""
-
-    name: str
-    keys: dict[str, str]
-    evidence: int
-
-
-_STORE_KEYS = {"country": "string", "store": "string"}
-EFFECTS = (
-    Effect("weekday", {"weekday": "int"}, 150),
-    Effect("season", {"month_no": "int"}, 150),
-    Effect("payday", {"day_no": "int"}, 150),
-    Effect("holiday", {"month_no": "int", "day_no": "int"}, 300),
-    Effect("store_weekday", {**_STORE_KEYS, "weekday": "int"}, 150),
+# An effect moves halfway from 1 to what is seen once it rests on this many lines.
+EVIDENCE_LINES = 150
+# The days that share each effect. A single date is seen only once a year, so it needs more evidence.
+CALENDAR_EFFECTS = (
+    ("weekday(business_date)", EVIDENCE_LINES),
+    ("month(business_date)", EVIDENCE_LINES),
+    ("day(business_date)", EVIDENCE_LINES),
+    ("month(business_date), day(business_date)", 2 * EVIDENCE_LINES),
 )
 # A day this much older than the origin counts half in a store's level.
 LEVEL_HALF_LIFE_DAYS = 120
+HORIZON_DAYS = 31
+
+_CALENDAR = "origin date, business_date date, factor double"
+_LEVELS = "origin date, country string, store string, weekday int, level double"
 
 
 class SeasonalModel:
@@ -46,40 +42,30 @@ class SeasonalModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self._calendar = f"{folder}/calendar"
+        self._levels = f"{folder}/levels"
 
     def fit(self, store_days: DataFrame, origins: Sequence[date]) -> None:
         """Fit on ``sales`` and ``line_count`` per store and business date, and save the result."""
         history = checkpoint(_history(store_days, origins))
-        for effect in EFFECTS:
-            observed = F.greatest(_stable_sum("sales / line_value"), F.lit(0.0))
-            factor = (observed + effect.evidence) / (_stable_sum("usual_lines * calendar") + effect.evidence)
-            factors = history.groupBy("origin", *effect.keys).agg(factor.alias("factor"))
-            write_table(factors, f"{self.folder}/{effect.name}")
-            history = self._apply(history, effect.name, effect.keys)
-
-        recency = f"pow(0.5, datediff(origin, business_date) / {LEVEL_HALF_LIFE_DAYS})"
-        level = F.try_divide(_stable_sum(f"sales * {recency}"), _stable_sum(f"calendar * {recency}"))
-        levels = history.groupBy("origin", *STORE).agg(F.greatest(level, F.lit(0.0)).alias("factor"))
-        write_table(levels, f"{self.folder}/level")
+        calendar = write_table(typed(_calendar_factors(history), _CALENDAR), self._calendar)
+        write_table(typed(_store_levels(history, calendar), _LEVELS), self._levels)
 
     def predict(self, days: DataFrame) -> DataFrame:
-        """Add the saved model's ``forecast`` to rows with an ``origin``, a store and a business date."""
-        days = _with_calendar(days)
-        for effect in EFFECTS:
-            days = self._apply(days, effect.name, effect.keys)
-        return self._apply(days, "level", _STORE_KEYS).withColumnRenamed("calendar", "forecast")
-
-    def _apply(self, days: DataFrame, name: str, keys: dict[str, str]) -> DataFrame:
-        columns = ", ".join(f"{key} {kind}" for key, kind in keys.items())
-        factors = read_table(self.spark, f"{self.folder}/{name}", f"origin date, {columns}, factor double")
-        joined = days.join(factors, ["origin", *keys], "left")
-        return joined.withColumn("calendar", F.expr("calendar * coalesce(factor, 1)")).drop("factor")
+        """Add the saved model's ``forecast`` to store days up to ``HORIZON_DAYS`` after their ``origin``."""
+        return (
+            days.withColumn("weekday", F.weekday("business_date"))
+            .join(read_table(self.spark, self._calendar, _CALENDAR), ["origin", "business_date"], "left")
+            .join(read_table(self.spark, self._levels, _LEVELS), ["origin", *STORE, "weekday"], "left")
+            .withColumn("forecast", F.expr("level * factor"))
+        )
 
 
 def _history(store_days: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per origin, every day so far of the months in which a store sold; days without lines have no sales."""
-    store = Window.partitionBy("origin", *STORE)
+    """Per origin, every day so far of the months in which a store sold; days without lines have no sales.
+
+    ``observed`` is the day's sales in lines, and ``expected`` the store's usual number of lines a day.
+    """
     months = (
         store_days.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<date>")))
         .where("business_date <= origin")
@@ -91,36 +77,74 @@ def _history(store_days: DataFrame, origins: Sequence[date]) -> DataFrame:
             F.expr("sum(line_count) AS lines"),
         )
     )
-    country = Window.partitionBy("origin", "country")
+    store, country = Window.partitionBy("origin", *STORE), Window.partitionBy("origin", "country")
     line_value = F.sum("turnover").over(country).cast("double") / F.sum("lines").over(country)
-    days = (
-        months.withColumn("line_value", F.nullifzero(line_value))
+    return (
+        months.withColumn("line_value", line_value)
         .withColumn("first_day", F.greatest("month", F.min("first_sale").over(store)))
         .withColumn("dates", F.expr("sequence(first_day, least(last_day(month), origin))"))
         .withColumn("usual_lines", F.sum("lines").over(store) / F.sum(F.size("dates")).over(store))
-        .selectExpr("*", "explode(dates) AS business_date")
+        .withColumn("business_date", F.explode("dates"))
+        .withColumn("sales", F.expr("coalesce(daily_sales[business_date], 0)"))
         .selectExpr(
             "origin",
             *STORE,
             "business_date",
-            "line_value",
-            "usual_lines",
-            "coalesce(daily_sales[business_date], 0) AS sales",
+            "sales",
+            f"{_fixed('zeroifnull(try_divide(sales, line_value))')} AS observed",
+            f"{_fixed('usual_lines')} AS expected",
         )
     )
-    return _with_calendar(days)
 
 
-def _with_calendar(days: DataFrame) -> DataFrame:
-    return days.selectExpr(
-        "*",
-        "weekday(business_date) AS weekday",
-        "month(business_date) AS month_no",
-        "day(business_date) AS day_no",
-        "1D AS calendar",
+def _calendar_factors(history: DataFrame) -> DataFrame:
+    """The factor of every past and coming date. Coming dates have no sales, so they share but do not fit."""
+    past = history.select("origin", "business_date", "observed", "expected")
+    coming = history.select("origin").distinct()
+    coming = coming.withColumn("business_date", F.expr(f"explode(sequence(origin + 1, origin + {HORIZON_DAYS}))"))
+    dates = sum_by(
+        past.unionByName(coming, allowMissingColumns=True), ["origin", "business_date"], ["observed", "expected"]
+    )
+    dates = dates.fillna(0).withColumn("factor", F.lit(1.0)).repartition("origin")
+    for alike, evidence in CALENDAR_EFFECTS:
+        peers = f"OVER (PARTITION BY origin, {alike})"
+        effect = _effect(f"sum(observed) {peers}", f"sum({_fixed('expected * factor')}) {peers}", evidence)
+        dates = dates.withColumn("factor", F.col("factor") * effect)
+    return dates
+
+
+def _store_levels(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each store's recent level, free of calendar effects, times its own effect for each of the weekdays."""
+    recency = f"pow(0.5, datediff(origin, business_date) / {LEVEL_HALF_LIFE_DAYS})"
+    days = history.join(calendar, ["origin", "business_date"]).selectExpr(
+        "origin",
+        *STORE,
+        "weekday(business_date) AS own_weekday",
+        "observed",
+        f"{_fixed('expected * factor')} AS expected",
+        f"{_fixed(f'sales * {recency}')} AS recent_sales",
+        f"{_fixed(f'factor * {recency}')} AS recent_factor",
     )
+    summed = ["observed", "expected", "recent_sales", "recent_factor"]
+    of_store = "OVER (PARTITION BY origin, country, store)"
+    level = f"""try_divide(double(sum(recent_sales) {of_store}),
+        double(sum({_fixed('recent_factor * effect')}) {of_store}))"""
+    # A new store may not have seen every weekday yet, so each row is offered to all seven.
+    return (
+        sum_by(days, ["origin", *STORE, "own_weekday"], summed)
+        .withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+        .repartition("origin", *STORE)
+        .groupBy("origin", *STORE, "weekday")
+        .agg(*(F.expr(f"sum(if(weekday = own_weekday, {name}, 0)) AS {name}") for name in summed))
+        .withColumn("effect", _effect("observed", "expected", EVIDENCE_LINES))
+        .withColumn("level", F.expr(f"greatest({level}, 0) * effect"))
+    )
+
+
+def _effect(observed: str, expected: str, evidence: int) -> Column:
+    return F.expr(f"(greatest(double({observed}), 0) + {evidence}) / (double({expected}) + {evidence})")
 
 
-def _stable_sum(expression: str) -> Column:
-    """A sum that does not depend on the order of the rows, as a floating-point one would."""
-    return F.expr(f"double(sum(CAST({expression} AS DECIMAL(28, 8))))")
+def _fixed(expression: str) -> str:
+    """A value in fixed point. Unlike floating point, its sums do not depend on the order of the rows."""
+    return f"CAST({expression} AS DECIMAL(26, 8))"

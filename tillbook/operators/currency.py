@@ -12,22 +12,17 @@ def join_rate_as_of(rows: DataFrame, rates: DataFrame, currency: str, day: Colum
 
     ``rates`` has one row per currency and ``rate_date``. Each is repeated for the days up to the next
     one, which turns the range lookup into an equi-join on a table that grows only with the calendar.
-    Rows without such a rate stay, with nulls.
+    Days after the newest rate are looked up under its date. Rows without a rate stay, with nulls.
     """
     following = F.lead("rate_date").over(Window.partitionBy(currency).orderBy("rate_date"))
+    newest = rates.select("rate_date").orderBy(F.desc("rate_date")).limit(1).scalar()
     daily = (
-        rates.withColumn("last_day", F.coalesce(F.date_sub(following, 1), "rate_date"))
+        rates.withColumn("last_day", F.coalesce(F.date_sub(following, 1), newest))
         .withColumn("rate_day", F.explode(F.sequence("rate_date", "last_day")))
         .drop("last_day")
     )
-    newest = rates.groupBy(currency).agg(F.max("rate_date").alias("newest_day"))
-    day = column(day)
-    return (
-        rows.join(newest, currency, "left")
-        .withColumn("rate_day", F.when(day > F.col("newest_day"), F.col("newest_day")).otherwise(day))
-        .join(daily, [currency, "rate_day"], "left")
-        .drop("newest_day", "rate_day")
-    )
+    rate_day = F.when(F.isnotnull(day), F.least(day, newest))
+    return rows.withColumn("rate_day", rate_day).join(daily, [currency, "rate_day"], "left").drop("rate_day")
 
 
 def at_feed_rate(amount: ColumnOrName, rate: ColumnOrName = "rate") -> Column:

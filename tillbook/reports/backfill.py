@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.flat import sale_movements
-from tillbook.facts.pos import STORE, pos_lines, store_receipts
+from tillbook.facts.pos import STORE, pos_lines, store_receipts, with_orders_of
 from tillbook.functions.measures import average_ticket, growth_pct
 from tillbook.operators.frames import typed
 from tillbook.operators.periods import RUN_PERIOD, in_business_days, period_totals
@@ -61,7 +61,7 @@ def backfill_ticket_reports(
     def build(dates: Sequence[date]) -> DataFrame:
         calendar = Calendar(dates)
         lines = in_business_days(pos_lines(sources), "line_ts", calendar, CUTOFF_HOUR)
-        receipts = store_receipts(lines, sources)
+        receipts = store_receipts(lines, with_orders_of(lines, sources))
         totals = period_totals(receipts, calendar, STORE, invoices=True, document_unit_places=2)
         numbered = number_rows(totals, [*RUN_PERIOD, "country"], ["store"])
         return numbered.withColumn("ticket", average_ticket("sales", "invoices", "zero"))

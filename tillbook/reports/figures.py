@@ -23,6 +23,7 @@ from tillbook.facts.pos import (
     session_stores,
     user_branches,
     users,
+    with_orders_of,
 )
 from tillbook.functions.classify import section_of, seller_store
 from tillbook.functions.columns import mapped
@@ -99,12 +100,10 @@ def _mapped_users(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Dat
     make up a row without a store.
     """
     lines = pos_lines(sources).where(F.col("country") == spec.country)
-    counted_orders = pos_orders(sources, spec.tills.states).withColumn("counts", F.lit(True))
-    lines = (
-        in_business_days(lines, "line_ts", calendar, spec.cutoff_hour)
-        .join(counted_orders, "order_id", "left")
-        .withColumns({name: F.expr(f"if(counts, {name}, 0)") for name in (*_AMOUNTS, "line_count")})
-    )
+    lines = in_business_days(lines, "line_ts", calendar, spec.cutoff_hour)
+    orders = pos_orders(with_orders_of(lines, sources), spec.tills.states).withColumn("counts", F.lit(True))
+    counted = {name: F.expr(f"if(counts, {name}, 0)") for name in (*_AMOUNTS, "line_count")}
+    lines = lines.join(orders, "order_id", "left").withColumns(counted)
     lines = apply_product_rule(lines, sources, spec.tills.products)
     store_of_user = {user: entry.store for entry in spec.stores for user in entry.users}
     subtotals = (

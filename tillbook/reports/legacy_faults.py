@@ -7,6 +7,7 @@ multiplied rows, the multiples are worked out on subtotals, so no line is ever a
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,37 +64,15 @@ _ROW = (*RUN_PERIOD, "store")
 _AMOUNTS = ("sales", "units")
 
 
-class SourcesAtRun(Sources):
-    """The sources as a run found them: without the rows that were loaded after it.
-
-    With ``whole_seconds``, the reported day also ends at its last whole second. Rows in the fraction after
-    that are moved into the next day, where only a month that runs past the reported day still has them.
-    """
-
-    def __init__(self, sources: Sources, run_date: date, whole_seconds: bool = False):
-        super().__init__(sources.spark, sources.folder)
-        self._complete = sources
-        self._run_date = run_date
-        self._clocks = {"create_date", "date_order"} if whole_seconds else set()
-
-    def __getitem__(self, table: str) -> DataFrame:
-        rows, columns = self._complete[table], SCHEMAS[table].names
-        if "loaded_at" in columns:
-            rows = rows.where(f"loaded_at <= TIMESTAMP_NTZ '{self._run_date} {RUN_HOUR}:00'")
-        cutoff = f"TIMESTAMP_NTZ '{self._run_date} {CUTOFF_HOUR}:00'"
-        for clock in self._clocks.intersection(columns):
-            in_last_second = f"{clock} > {cutoff} - INTERVAL 1 SECOND AND {clock} < {cutoff}"
-            rows = rows.withColumn(clock, F.expr(f"if({in_last_second}, {cutoff}, {clock})"))
-        return rows
-
-
 def steps(sources: Sources, spec: ReportSpec, run_date: date) -> Steps:
     """A report's figures as ``rebuilt``, and then after each further cause that affects it."""
     calendar = report_calendar(spec, [run_date])
     yield "rebuilt", store_figures(sources, spec, calendar)
-    yield "late_rows", store_figures(SourcesAtRun(sources, run_date), spec, calendar)
 
-    sources = SourcesAtRun(sources, run_date, whole_seconds=True)
+    sources = sources.view(partial(_loaded_by_run, run_date))
+    yield "late_rows", store_figures(sources, spec, calendar)
+
+    sources = sources.view(partial(_without_last_second, run_date))
     calendar = report_calendar(replace(spec, window_rule=WINDOW_RULES[spec.country]), [run_date])
     yield "date_bounds", store_figures(sources, spec, calendar)
     if spec.model in _MODEL_FAULTS:
@@ -112,6 +91,25 @@ def with_misread_total(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     )
 
 
+def _loaded_by_run(run_date: date, table: str, rows: DataFrame) -> DataFrame:
+    if "loaded_at" not in SCHEMAS[table].names:
+        return rows
+    return rows.where(f"loaded_at <= TIMESTAMP_NTZ '{run_date} {RUN_HOUR}:00'")
+
+
+def _without_last_second(run_date: date, table: str, rows: DataFrame) -> DataFrame:
+    """The reported day ended on its last whole second.
+
+    Rows in the fraction after that are moved into the next day, where only a month that runs past the
+    reported day still has them.
+    """
+    cutoff = f"TIMESTAMP_NTZ '{run_date} {CUTOFF_HOUR}:00'"
+    for clock in {"create_date", "date_order"}.intersection(SCHEMAS[table].names):
+        in_last_second = f"{clock} > {cutoff} - INTERVAL 1 SECOND AND {clock} < {cutoff}"
+        rows = rows.withColumn(clock, F.expr(f"if({in_last_second}, {cutoff}, {clock})"))
+    return rows
+
+
 def _till_user_faults(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Steps:
     """A user's subtotal at one till counted once for every till at which the user sold."""
     tills = F.count("*").over(Window.partitionBy(*RUN_PERIOD, "user_id"))

@@ -1,0 +1,31 @@
+"""A set of ids, however large, summarised as a few ranges that contain them all.
+
+Ids are handed out in time order, so those that one month refers to lie close together. A filter on their
+ranges lets a scan of the table they point to skip most row groups, and keeps the rest of history out of
+the join's shuffle. If ids are scattered, the ranges are merely wider.
+"""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_RANGES = 16
+# Ids are grouped by their logarithm, so a stray huge one costs one range, and there are at most 63 * 512 groups.
+GROUPS_PER_DOUBLING = 512
+
+
+def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges, bounds included, that cover the non-null values of the only column."""
+    groups = (
+        keys.toDF("key")
+        .where("key IS NOT NULL")
+        .groupBy(F.expr(f"floor(log2(greatest(key, 1)) * {GROUPS_PER_DOUBLING})"))
+        .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"))
+    )
+    spans = sorted((group.low, group.high) for group in groups.collect())
+    if not spans:
+        return []
+    widest_gaps_first = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
+    cuts = [0, *sorted(widest_gaps_first[: MAX_RANGES - 1]), len(spans)]
+    return [(spans[first][0], spans[after - 1][1]) for first, after in pairwise(cuts)]

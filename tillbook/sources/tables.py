@@ -1,10 +1,20 @@
 """Access to the source tables in one folder."""
 
+from collections.abc import Callable
+from copy import copy
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.columns import any_of
+from tillbook.sources.key_ranges import key_ranges
 from tillbook.sources.schemas import SCHEMAS, check_schema
+from tillbook.sources.storage import size_of
+
+# A smaller table is read whole, since that is quicker than finding out which part of it is needed.
+MIN_BYTES_TO_NARROW = 16 << 20
 
 
 class Sources:
@@ -19,16 +29,20 @@ class Sources:
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
         self._locks = {table: Lock() for table in SCHEMAS}
+        self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
 
     def __getitem__(self, table: str) -> DataFrame:
         with self._locks[table]:
             if table not in self._tables:
                 self._check(table)
                 self._tables[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-            return self._tables[table]
+        rows = self._tables[table]
+        for change in self._changes:
+            rows = change(table, rows)
+        return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
+        """The stored table as a stream of its files, oldest first."""
         self._check(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
@@ -36,6 +50,22 @@ class Sources:
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
+    def view(self, change: Callable[[str, DataFrame], DataFrame]) -> Self:
+        """The same sources, with every table passed through ``change`` together with its name."""
+        changed = copy(self)
+        changed._changes = (*self._changes, change)
+        return changed
+
+    def narrowed(self, table: str, column: str, keys: DataFrame) -> Self:
+        """A view in which ``table`` keeps every row whose ``column`` is among ``keys``, and few others.
+
+        Use it before joining a short stretch of time to all of history. It reads ``keys`` once, right away.
+        """
+        if size_of(self.spark, self._path(table)) < MIN_BYTES_TO_NARROW:
+            return self
+        needed = any_of(F.col(column).between(low, high) for low, high in key_ranges(keys))
+        return self.view(lambda name, rows: rows.where(needed) if name == table else rows)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

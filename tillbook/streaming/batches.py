@@ -14,8 +14,8 @@ from tillbook.sources.sinks import (
     partition_writer,
     read_folders,
     read_table,
-    rebalance,
 )
+from tillbook.sources.storage import exists
 
 
 def run_to_end(writer: DataStreamWriter, folder: str) -> None:
@@ -56,19 +56,32 @@ class BatchLog:
     def append(self, rows: DataFrame) -> None:
         """Store rows that carry their ``month`` and ``batch``."""
         folders = [self.outer, "month", "batch"] if self.outer else ["month", "batch"]
-        partition_writer(rebalance(typed(rows, self.columns), folders), folders).parquet(self.path)
+        partition_writer(typed(rows, self.columns), folders).parquet(self.path)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some months."""
         if months is None:
             return read_table(self.spark, self.path, self.columns)
-        parents = [self.path]
-        if self.outer:
-            values = partition_values(self.spark, self.path, self.outer)
-            parents = [f"{self.path}/{self.outer}={value}" for value in values]
-        folders = [path for parent in parents for path in partition_folders(self.spark, parent, "month", months)]
+        folders = [
+            folder for parent in self._parents() for folder in partition_folders(self.spark, parent, "month", months)
+        ]
         return read_folders(self.spark, self.path, folders, self.columns)
 
     def before(self, batch: int, months: Collection[date]) -> DataFrame:
         """The rows that earlier batches stored for some months."""
         return self.read(months).where(F.col("batch") < batch)
+
+    def months_of(self, batch: int) -> list[date]:
+        """The months for which a batch has stored rows."""
+        months = {
+            month
+            for parent in self._parents()
+            for month in partition_values(self.spark, parent, "month")
+            if exists(self.spark, f"{parent}/month={month}/batch={batch}")
+        }
+        return sorted(map(date.fromisoformat, months))
+
+    def _parents(self) -> list[str]:
+        if self.outer is None:
+            return [self.path]
+        return [f"{self.path}/{self.outer}={value}" for value in partition_values(self.spark, self.path, self.outer)]

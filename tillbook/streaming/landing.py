@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import any_of, first_match
 from tillbook.functions.dates import business_date, month_of
 from tillbook.functions.json import is_whole_json
-from tillbook.operators.frames import stack, typed
+from tillbook.operators.frames import typed
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.sources.sinks import read_table, table_writer
+from tillbook.sources.sinks import read_table, rebalance
 from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
-from tillbook.streaming.batches import BatchLog, for_each_batch, months_in
+from tillbook.streaming.batches import BatchLog, for_each_batch, months_in, run_to_end
 
 _LINES = """id bigint, country string, order_id bigint, product_id bigint, create_uid bigint,
     create_date timestamp_ntz, qty decimal(18,4), price_subtotal decimal(18,2), loaded_at timestamp_ntz,
@@ -41,7 +41,8 @@ def stream_line_dedup(
         fresh = lines.distinct()
         if batch > 0:
             fresh = fresh.join(landed.before(batch, months_in(lines)), "id", "left_anti")
-        landed.append(fresh.withColumns({"business_date": business_date("create_date"), "batch": F.lit(batch)}))
+        fresh = fresh.withColumns({"business_date": business_date("create_date"), "batch": F.lit(batch)})
+        landed.append(rebalance(fresh, ["country", "month"]))
 
     for_each_batch(stream.withColumn("month", month_of(F.expr("date(loaded_at)"))), folder, land)
     return landed.read().drop("month", "batch")
@@ -116,32 +117,23 @@ def ingest_movement_files(
 ) -> DataFrame:
     """Ingest the JSON-lines files of the transaction log that were dropped in ``source_dir``.
 
-    Complete records go to the typed table ``accepted``. Those that are ``malformed`` or ``incomplete`` go
-    to ``quarantine`` with their raw text. Each start takes only files it has not seen, and returns the
-    count and total of everything ingested so far per status, location, concept and month.
+    Complete records are appended as typed rows to ``accepted``. Those that are ``malformed`` or
+    ``incomplete`` go to ``quarantine`` with their raw text. Each start takes only files it has not seen, and
+    returns the count and total of everything ingested so far per status, location, concept and month.
     """
     folder = f"{output_folder(spark, output_dir)}/movement_files"
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = parse_movements(reader.text(source_dir))
-
-    def land(parsed: DataFrame, batch: int) -> None:
-        parsed.persist()
-        try:
-            accepted = parsed.where("status = 'accepted'").drop("status", "raw_text")
-            table_writer(accepted).parquet(f"{folder}/accepted/batch={batch}")
-            table_writer(parsed.where("status <> 'accepted'")).parquet(f"{folder}/quarantine/batch={batch}")
-        finally:
-            parsed.unpersist()
-
-    for_each_batch(records, folder, land)
-    landed = stack(
-        [
-            read_table(spark, f"{folder}/accepted", records.schema).withColumn("status", F.lit("accepted")),
-            read_table(spark, f"{folder}/quarantine", records.schema),
-        ]
+    records = parse_movements(reader.text(source_dir)).withColumns(
+        {
+            "result": F.expr("if(status = 'accepted', status, 'quarantine')"),
+            "raw_text": F.expr("if(status = 'accepted', NULL, raw_text)"),
+        }
     )
+    path = f"{folder}/records"
+    run_to_end(records.writeStream.format("parquet").partitionBy("result").option("path", path), folder)
+    landed = read_table(spark, path, records.schema)
     counts = landed.groupBy("status", "c_localidad", "c_concepto", month_of("f_fecha").alias("month")).agg(
         F.expr("count(*) AS row_count"), F.expr("coalesce(sum(total), 0) AS total")
     )

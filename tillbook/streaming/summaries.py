@@ -4,7 +4,7 @@ Sales and units simply add up. Invoices do not, because one invoice's lines may
 So every batch's documents are logged, and a batch adds only those that no earlier batch has seen.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.flat import invoice_lines
-from tillbook.facts.pos import STORE_DAY, as_sales_lines, dated_lines, with_order_and_store
+from tillbook.facts.pos import STORE_DAY, as_sales_lines, dated_lines, with_order_and_store, with_orders_of
 from tillbook.functions.columns import first_match
 from tillbook.functions.dates import business_date, loaded_on_time, month_of
 from tillbook.functions.measures import average_ticket, growth_pct
@@ -21,7 +21,7 @@ from tillbook.sources.sinks import table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
-from tillbook.streaming.batches import BatchLog, for_each_batch, months_in
+from tillbook.streaming.batches import BatchLog, for_each_batch
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
 _STORE_DAY_KEY = "country string, store string, business_date date"
@@ -50,19 +50,25 @@ class StoreDays:
         day = ["batch", "month", "country", "business_date"]
         lines = lines.withColumnRenamed("loaded_at", "last_loaded_at")
         orders = _combine(lines, [*day, "order_id"], MEASURES, "last_loaded_at")
-        receipts = with_order_and_store(orders, self.sources)
+        receipts = with_order_and_store(orders, with_orders_of(lines, self.sources))
         self.documents.append(_combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at"))
 
     def needs(self, batch: int) -> bool:
         """Whether the batch has not been merged yet."""
         return self.table.needs(f"batch-{batch}")
 
-    def merge(self, batch: int, months: Collection[date]) -> None:
+    def merge(self, batch: int) -> None:
         """Upsert a logged batch: add to the store days that exist and insert the others."""
-        keys = [*STORE_DAY, "month"]
-        added = _batch_totals(self.documents, batch, months, keys, "last_loaded_at")
-        both = self.table.read(months).unionByName(added.withColumn("batches", F.lit(1)))
-        merged = _combine(both, keys, [*MEASURES, "invoices", "batches"], "last_loaded_at")
+        keys, months = [*STORE_DAY, "month"], self.documents.months_of(batch)
+        merged = (
+            _with_batch(self.table.read(months), self.documents.read(months), batch, keys)
+            .groupBy(*keys)
+            .agg(
+                *sums(*MEASURES, "invoices"),
+                F.expr("zeroifnull(max(batches)) + int(count(batch) > 0) AS batches"),
+                F.expr("max(last_loaded_at) AS last_loaded_at"),
+            )
+        )
         self.table.replace(f"batch-{batch}", merged)
 
 
@@ -86,11 +92,11 @@ def late_rows_merge(
     if open_from is not None:
         lines = lines.where(batch_start < F.trunc(F.lit(open_from), batch_length))
 
-    months_by_batch = dict(lines.groupBy("batch").agg(F.collect_set("month")).collect())
-    if missing := [batch for batch in sorted(months_by_batch) if days.needs(batch)]:
+    batches = sorted(row.batch for row in lines.select("batch").distinct().collect())
+    if missing := [batch for batch in batches if days.needs(batch)]:
         days.log(lines.where(F.col("batch").isin(missing)))
         for batch in missing:
-            days.merge(batch, months_by_batch[batch])
+            days.merge(batch)
     return days.table.read().drop("month")
 
 
@@ -115,9 +121,8 @@ def stream_daily_store_sales(
     def merge(lines: DataFrame, batch: int) -> None:
         if days.needs(batch):
             table_writer(lines.where("reason IS NOT NULL")).parquet(f"{folder}/set_aside/batch={batch}")
-            on_time = lines.where("reason IS NULL").withColumn("batch", F.lit(batch))
-            days.log(on_time)
-            days.merge(batch, months_in(on_time))
+            days.log(lines.where("reason IS NULL").withColumn("batch", F.lit(batch)))
+            days.merge(batch)
 
     for_each_batch(stream, folder, merge)
     return days.table.read().drop("month", "batches", "last_loaded_at")
@@ -148,11 +153,10 @@ def stream_month_to_date(
             return
         batch_documents = _combine(lines, [*keys, "doc"], MEASURES, "through_date")
         documents.append(batch_documents.withColumn("batch", F.lit(batch)))
-        months = months_in(lines)
+        months = documents.months_of(batch)
         changed = {*months, *(month.replace(year=month.year + 1) for month in months)}
         compared = {month.replace(year=month.year - 1) for month in months}
-        added = _batch_totals(documents, batch, months, keys, "through_date")
-        both = table.read(changed | compared).unionByName(added, allowMissingColumns=True)
+        both = _with_batch(table.read(changed | compared), documents.read(months), batch, keys)
         merged = _combine(both, keys, ["sales", "units", "invoices"], "through_date")
         table.replace(f"batch-{batch}", _with_growth(merged).where(F.col("month").isin(*changed)))
 
@@ -170,18 +174,16 @@ def _with_growth(store_months: DataFrame) -> DataFrame:
     )
 
 
-def _batch_totals(
-    documents: BatchLog, batch: int, months: Collection[date], keys: Sequence[str], latest: str
-) -> DataFrame:
-    """What a batch adds to each key: its measures, and as ``invoices`` the documents it is first to bring."""
-    logged = documents.read(months).withColumn("document", F.struct(*keys, "doc"))
-    own = logged.where(F.col("batch") == batch)
+def _with_batch(stored: DataFrame, documents: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
+    """Stored rows and all that a batch adds: its measures, and one invoice per document it is first to bring."""
+    # As a struct, a document with a null key still equals itself.
+    named = documents.where("doc IS NOT NULL").select(F.struct(*keys, "doc").alias("document"), "batch")
+    own = named.where(f"batch = {batch}")
     # Narrowing history to this batch's documents first spares it a shuffle whenever the batch is small.
-    seen = logged.where(F.col("batch") < batch).join(own, "document", "left_semi").select("document").distinct()
-    counted = own.join(seen.withColumn("seen", F.lit(True)), "document", "left").withColumn(
-        "invoices", F.expr("int(doc IS NOT NULL AND seen IS NULL)")
-    )
-    return _combine(counted, keys, [*MEASURES, "invoices"], latest)
+    seen = named.where(f"batch < {batch}").join(own, "document", "left_semi")
+    invoices = own.join(seen, "document", "left_anti").selectExpr("document.*", "1 AS invoices")
+    added = documents.where(f"batch = {batch}").unionByName(invoices, allowMissingColumns=True)
+    return stored.unionByName(added.fillna(0, "invoices"), allowMissingColumns=True)
 
 
 def _combine(rows: DataFrame, keys: Sequence[str], summed: Sequence[str], latest: str) -> DataFrame:
