@@ -62,10 +62,8 @@ def test_percentiles_lie_within_two_thousandths_of_their_rank(spark, source):
 
 
 def test_frequent_products_are_all_found(spark, source):
-    exact = keyed(
-        run_sql(source, "SELECT country, product_id, count(*) FROM pos_order_line WHERE product_id NOTNULL GROUP BY ALL"),
-        2,
-    )
+    counts = "SELECT country, product_id, count(*) FROM pos_order_line WHERE product_id IS NOT NULL GROUP BY ALL"
+    exact = keyed(run_sql(source, counts), 2)
     totals = Counter()
     for (country, _), (lines,) in exact.items():
         totals[country] += lines

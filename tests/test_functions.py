@@ -6,7 +6,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillbook.functions.classify import is_non_merchandise
 from tillbook.functions.dates import business_date, first_run_after, period_title
@@ -57,11 +56,17 @@ def test_ratio_is_null_without_a_divisor(apply):
 
 @pytest.mark.parametrize(
     ("policy", "closed", "absent"),
-    [("standard", -100, -100), ("closed_is_zero", 0, 0), ("closed_is_hundred", 100, 100), ("absent_is_null", -100, None)],
+    [
+        ("standard", -100, -100),
+        ("closed_is_zero", 0, 0),
+        ("closed_is_hundred", 100, 100),
+        ("absent_is_null", -100, None),
+    ],
 )
 def test_growth_policies(apply, policy, closed, absent):
     current_and_prior = [(0, 0), (5, None), (100, 80), (10, -20), (0, 80), (None, 80)]
-    assert apply(growth_pct("a", "b", policy), "decimal(18,2)", *current_and_prior) == [100, 100, 25, -150, closed, absent]
+    growths = apply(growth_pct("a", "b", policy), "decimal(18,2)", *current_and_prior)
+    assert growths == [100, 100, 25, -150, closed, absent]
 
 
 def test_total_growth_divides_by_one_without_a_prior(apply):

@@ -14,7 +14,12 @@ from tillbook.sources.tables import Sources
 
 @pytest.mark.parametrize(
     "backfill",
-    [reports.backfill_ticket_reports, reports.backfill_yoy_reports, reports.backfill_month_close, reports.backfill_reports],
+    [
+        reports.backfill_ticket_reports,
+        reports.backfill_yoy_reports,
+        reports.backfill_month_close,
+        reports.backfill_reports,
+    ],
 )
 def test_a_backfill_adds_only_the_missing_dates(spark, tmp_path, hostile_dir, backfill):
     def run(output, last: int):
@@ -84,7 +89,10 @@ def test_every_document_shows_the_figures_of_its_lines(spark, tmp_path, hostile_
     assert reported == sorted({(line["country"], line["day"]) for line in lines})
     for row in documents:
         day = row.run_date - timedelta(days=1)
-        expected = [(row.day_title, table(row.country, day, day)), (row.mtd_title, table(row.country, day.replace(day=1), day))]
+        expected = [
+            (row.day_title, table(row.country, day, day)),
+            (row.mtd_title, table(row.country, day.replace(day=1), day)),
+        ]
         assert [(title, rows[1:]) for title, rows in html_tables(row.html).items()] == expected
         assert [row.day_stores, row.mtd_stores] == [len(rows) - 1 for _, rows in expected]
         (file,) = (tmp_path / "report_document_files").glob(f"country={row.country}/run_date={row.run_date}/part-*")

@@ -87,7 +87,9 @@ def test_the_bridge_leads_from_todays_reports_to_row_by_row_joins(spark, sample_
     for row in rows:
         assert (row.rebuilt or 0) + sum(row[cause] for cause in CAUSES) == (row.mailed or 0)
 
-    month_sales = {row.report: row for row in rows if (row.period, row.row_kind, row.measure) == ("mtd", "total", "sales")}
+    month_sales = {
+        row.report: row for row in rows if (row.period, row.row_kind, row.measure) == ("mtd", "total", "sales")
+    }
     assert len(month_sales) == 11
     for report, total in month_sales.items():
         stores = [row for row in expected_result(report, sample_dir).to_pylist() if row.get("row_kind") != "total"]
@@ -107,7 +109,8 @@ def test_the_bridge_leads_from_todays_reports_to_row_by_row_joins(spark, sample_
            LEFT JOIN (SELECT doc_entry, sign * disc_sum / (list_max([l.vis_order FOR l IN doc_lines]) + 1) AS share
                       FROM documents WHERE disc_sum <> 0 AND len(doc_lines) > 0) s ON s.doc_entry = created_by
            LEFT JOIN business_units b ON b.country = 'PA' AND col2 = posting.profit_code
-           WHERE j.country = 'PA' AND j.loaded_at <= '2025-03-16 13:00' AND ref_date BETWEEN '2025-03-01' AND '2025-03-16'
+           WHERE j.country = 'PA' AND j.loaded_at <= '2025-03-16 13:00'
+             AND ref_date BETWEEN '2025-03-01' AND '2025-03-16'
              AND posting.account IN ('401001', '401009', '401010', '401011')""",
     )[0].to_pylist()
     assert float(month_sales["report_pa"].mailed) == pytest.approx(multiplied, abs=0.1)

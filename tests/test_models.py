@@ -110,7 +110,8 @@ def test_segments_do_not_depend_on_row_order(spark, tmp_path, hostile_dir):
 
 def test_there_are_no_more_segments_than_profiles(spark, tmp_path):
     tills = Tills("SV").sell(1).sell(1, store="B").sell(1, store="C", at="2025-03-17 12:00")
-    (_, a), (_, b), (_, c) = values(models.store_segments(spark, write_sources(tmp_path, **tills.tables())), "store", "segment")
+    stores = models.store_segments(spark, write_sources(tmp_path, **tills.tables()))
+    (_, a), (_, b), (_, c) = values(stores, "store", "segment")
     assert a == b and {a, c} == {0, 1}
 
 

@@ -129,7 +129,7 @@ def test_a_failed_report_holds_up_no_other_and_is_run_again(spark, tmp_path):
     assert failure.group_contains(SchemaError)
     assert "flat_invoice.store_name is missing" in mail(output, "report_pe", "2025-03-17")
 
-    statuses = {row[:2]: row[2] for row in values(spark.read.parquet(f"{output}/run_log"), "cadence", "country", "status")}
+    statuses = {(row.cadence, row.country): row.status for row in spark.read.parquet(f"{output}/run_log").collect()}
     assert statuses["daily", "PE"] == "failed"
     assert statuses["daily", "CR"] == statuses["daily", "SV"] == "empty"
     assert statuses["monday", "CR"] == statuses["daily", "VE"] == "no_rate"

@@ -16,6 +16,7 @@ from tillbook.sources.tables import Sources
 RUN_DATE = date(2025, 3, 16)
 LAST_YEAR = "2024-03-15 12:00"
 CR_SALES, PA_SALES = "41209501", "401001"
+ONE_REPORT_PER_MODEL = {spec.model: spec for spec in catalog.REPORTS.values()}
 
 
 @pytest.fixture
@@ -172,7 +173,7 @@ def test_years_of_a_store_without_label_stay_apart(day_rows):
     ]
 
 
-@pytest.mark.parametrize("spec", {spec.model: spec for spec in catalog.REPORTS.values()}.values(), ids=lambda s: s.model)
+@pytest.mark.parametrize("spec", ONE_REPORT_PER_MODEL.values(), ids=ONE_REPORT_PER_MODEL)
 def test_many_run_dates_at_once_equal_separate_runs(spark, hostile_dir, spec):
     sources = Sources(spark, hostile_dir)
     checked = [date(2025, 3, 1), RUN_DATE]

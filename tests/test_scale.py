@@ -6,15 +6,17 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
-from tillbook import quality
+from tests.hostile import hostile_tables
+from tests.support import assert_same_rows, expected_result, settings, values, write_sources
 from tillbook.cli import JOBS
+from tillbook.facts.pos import join_orders, pos_lines, pos_orders
+from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
 from tillbook.plans import catalog
 from tillbook.reports.rows import report_rows
-from tillbook.sources import tables
-from tillbook.sources.key_ranges import MAX_RANGES, key_ranges
 from tillbook.sources.literals import literal_table
+from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT
 from tillbook.sources.tables import Sources
 
 RUN_DATES = [date(2025, 3, 16)]
@@ -77,11 +79,11 @@ def test_country_dates_and_columns_reach_the_scan(spark, plan_of, hostile_dir):
     ],
     ids=lambda value: getattr(value, "name", value),
 )
-def test_narrowing_history_changes_the_scan_but_not_the_report(spark, plan_of, monkeypatch, sample_dir, spec, table, column):
+def test_narrowing_history_changes_the_scan_but_not_the_report(spark, plan_of, sample_dir, spec, table, column):
     sources = Sources(spark, sample_dir)
     whole = report_rows(sources, spec, RUN_DATES)
-    monkeypatch.setattr(tables, "MIN_BYTES_TO_NARROW", 0)
-    narrowed = report_rows(sources, spec, RUN_DATES)
+    with settings(spark, NO_BROADCAST):
+        narrowed = report_rows(sources, spec, RUN_DATES)
     assert f"LessThanOrEqual({column}," in scan_of(plan_of(narrowed), table)
     assert_same_rows(narrowed, whole)
 
@@ -99,20 +101,44 @@ def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark):
     assert key_ranges(literal_table(spark, [], "id bigint")) == []
 
 
-def test_a_line_level_join_splits_a_hot_order(spark, plan_of, tmp_path, sample_dir):
-    for table in ("pos_order", "pos_session", "product_product", "res_users"):
-        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
-    lines = Sources(spark, sample_dir)["pos_order_line"]
-    skewed = lines.selectExpr("* EXCEPT (order_id)", "if(id % 2 = 0, 1, order_id) AS order_id")
-    skewed.repartition(8).write.parquet(f"{tmp_path}/pos_order_line.parquet")
-    as_if_large = NO_BROADCAST | {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, as_if_large):
-        audit = quality.dropped_revenue_audit(spark, str(tmp_path))
-        assert sum(row.line_count for row in audit.collect()) == lines.count()
-    assert re.search(r"Join\(skew=true\)[^\n]*\nLeft keys \[1\]: \[order_id", plan_of(audit))
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory) -> str:
+    """The hostile tables with one key, null, or one group of copies on a third of the rows."""
+    tables = hostile_tables()
+    lines = tables["pos_order_line"]
+    copied = {"id": -1, "country": "MX", "order_id": 1, "product_id": 1, "create_uid": 1, "price_subtotal": 1}
+    orphans = [{"id": -2 - number, "country": "MX"} for number in range(len(lines))]
+    lines += [copied | {"create_date": "2025-03-15 12:00"}] * len(lines) + orphans
+    for link in (ORDER_SESSION, ENTRY_DOCUMENT, SALE_PRODUCT):
+        for row in tables[link.table][::3]:
+            row[link.column] = 1
+    return write_sources(tmp_path_factory.mktemp("skewed"), **tables)
+
+
+def test_copies_and_null_keys_are_spread_over_all_partitions(spark, skewed_dir):
+    sources = Sources(spark, skewed_dir)
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        assert set(sources.hot_keys(LINE_ORDER)) == {1, None}
+        joined = join_orders(pos_lines(sources), pos_orders(sources), sources, "left")
+        sizes = [size for _, size in values(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(sizes) == pos_lines(sources).count()
+    assert max(sizes) < sum(sizes) / 8
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "pos_sales_fact",
+        "order_sales_fact",
+        "journal_sales_fact",
+        "pos_line_quarantine",
+        "dropped_revenue_audit",
+        "top_products",
+        "report_mx",
+        "stream_order_line_match",
+        "stream_daily_store_sales",
+    ],
+)
+def test_salting_and_narrowing_keep_results_whole(spark, skewed_dir, job):
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(JOBS[job](spark, skewed_dir), expected_result(job, skewed_dir))

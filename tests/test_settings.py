@@ -17,7 +17,8 @@ def test_the_bundled_example_is_valid():
 
 
 def test_extending_changes_only_what_is_named():
-    (spec,) = parse_settings(f'{CHANGED_MX}tills.products.needs_category = false\nrate = {{source = "fixed", per_usd = 19.1}}')
+    changes = 'tills.products.needs_category = false\nrate = {source = "fixed", per_usd = 19.1}'
+    (spec,) = parse_settings(CHANGED_MX + changes)
     assert not spec.tills.products.needs_category
     assert spec.tills.products.non_merchandise == catalog.MX.tills.products.non_merchandise
     assert spec.rate.per_usd == Decimal("19.1")

@@ -24,7 +24,8 @@ FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"], "country": ["SV"], "config_id": [1]}), tmp_path / "pos_session.parquet")
-    with pytest.raises(SchemaError, match="pos_session.id is string, expected bigint; pos_session.config_name is missing"):
+    problems = "pos_session.id is string, expected bigint; pos_session.config_name is missing"
+    with pytest.raises(SchemaError, match=problems):
         Sources(spark, tmp_path)["pos_session"]
     with pytest.raises(SchemaError):
         Sources(spark, tmp_path).stream("pos_session")
@@ -74,8 +75,9 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
 
 
 def test_csv_keeps_every_text_as_it_is(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "text", "null", "﻿ñ"]
-    rows = literal_table(spark, [(text, str(key), "p") for key, text in enumerate(texts)], "text string, key string, part string")
+    texts = [None, "", " ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "text", "null", "\ufeffñ"]
+    keyed = [(text, str(key), "p") for key, text in enumerate(texts)]
+    rows = literal_table(spark, keyed, "text string, key string, part string")
     write_csv(rows, str(tmp_path / "csv"), ["part"])
     assert values(read_csv_text(spark, str(tmp_path / "csv"), rows.columns)) == values(rows)
 

@@ -45,7 +45,7 @@ def stop_after(monkeypatch, owner: type, method: str, call: int) -> None:
         ("stream_ledger_revenue", StagedTable, "replace", 2),
     ],
 )
-def test_a_stream_that_stops_in_its_second_batch_resumes_exactly(spark, tmp_path, monkeypatch, job, owner, method, call):
+def test_a_stream_stopped_in_its_second_batch_resumes_exactly(spark, tmp_path, monkeypatch, job, owner, method, call):
     """Rows are dealt out over the files regardless of time, so most of them arrive out of order."""
     tables = hostile_tables()
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}

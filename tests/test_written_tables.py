@@ -55,7 +55,8 @@ def test_bad_payloads_are_set_aside_with_their_text(spark, tmp_path):
         (date(2025, 3, 2), "no_feed", 20),
         (date(2025, 3, 3), "bad_payload", 20),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/out/bad_rate_payloads")) == [(date(2025, 3, 3), payloads[1]["payload"])]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/bad_rate_payloads")
+    assert values(set_aside) == [(date(2025, 3, 3), payloads[1]["payload"])]
 
 
 def test_each_incomplete_report_raises_one_alert(spark, tmp_path):

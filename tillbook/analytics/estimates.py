@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import STORE, STORE_DAY, dated_lines, pos_lines, session_stores, store_receipts
+from tillbook.facts.pos import STORE, STORE_DAY, dated_lines, join_stores, pos_lines, session_stores, store_receipts
 from tillbook.functions.dates import business_month, month_of
 from tillbook.operators.frames import sum_by, sums, typed
 from tillbook.rules import INVOICED
@@ -96,12 +96,12 @@ def audit_order_sample(spark: SparkSession, source_dir: str, draws: int = 5, see
     """
     sources = Sources(spark, source_dir)
     stratum = [*STORE, "month"]
-    receipts, stores = _invoiced_receipts(sources), session_stores(sources)
+    receipts = _invoiced_receipts(sources)
     sessions = receipts.groupBy("session_id", "country", "month").agg(F.expr("count(*) AS stratum_orders"))
-    sizes = sum_by(sessions.join(stores, "session_id"), stratum, ["stratum_orders"])
+    sizes = sum_by(sessions.join(session_stores(sources), "session_id"), stratum, ["stratum_orders"])
     shuffled = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id")
     sample = (
-        receipts.join(stores, "session_id")
+        join_stores(receipts, sources)
         .withColumn("draw_no", F.row_number().over(shuffled))
         .where(F.col("draw_no") <= draws)
         .join(sizes, stratum)

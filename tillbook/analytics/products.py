@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import STORE, dated_lines, pos_lines, pos_orders, product_categories, session_stores
+from tillbook.facts.pos import STORE, dated_lines, join_orders, join_stores, pos_lines, pos_orders, product_categories
 from tillbook.functions.classify import is_non_merchandise
 from tillbook.functions.columns import first_match
 from tillbook.operators.components import connected_components
@@ -25,8 +25,8 @@ def top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFra
     few rows from each task.
     """
     sources = Sources(spark, source_dir)
-    order_stores = pos_orders(sources).join(session_stores(sources), "session_id")
-    sold = sum_by(dated_lines(sources).join(order_stores, "order_id"), [*STORE, "month", "product_id"])
+    lines = join_orders(dated_lines(sources), join_stores(pos_orders(sources), sources), sources)
+    sold = sum_by(lines, [*STORE, "month", "product_id"])
     merchandise = product_categories(sources).where(~is_non_merchandise("category", *NON_MERCHANDISE.values()))
     best_first = Window.partitionBy(*STORE, "month").orderBy(F.desc("sales"), F.desc("units"), "product_id")
     ranked = sold.join(merchandise, "product_id").withColumn("sales_rank", F.row_number().over(best_first))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tillbook.facts.pos import (
     STORE,
     dated_lines,
+    join_products,
+    join_stores,
     pos_lines,
     pos_orders,
     product_categories,
-    session_stores,
     store_day_orders,
     store_days,
     store_months,
@@ -40,10 +41,10 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         "in_month": "int(previous_month IS DISTINCT FROM month)",
         "in_country": "int(previous_month IS NULL)",
     }
-    lines = dated_lines(sources).join(product_categories(sources), "product_id", "left")
+    lines = join_products(dated_lines(sources), product_categories(sources), sources, "left")
     order_parts = (
         sum_by(lines, ["order_id", "country", "month", "category"], amounts)
-        .join(pos_orders(sources).join(session_stores(sources), "session_id"), "order_id")
+        .join(join_stores(pos_orders(sources), sources), "order_id")
         .withColumn("previous_month", F.lag("month").over(Window.partitionBy("order_id", "country").orderBy("month")))
         .withColumns({name: F.expr(mark) for name, mark in marks.items()})
     )

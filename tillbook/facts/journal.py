@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.facts.ledger import DOCUMENT_TYPES, document_sign, equal_discount_share, manual_journal_lines
 from tillbook.functions.columns import any_of
 from tillbook.operators.periods import in_business_days
+from tillbook.operators.skew import salted_join
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import LedgerRules
+from tillbook.sources.schemas import ENTRY_DOCUMENT
 from tillbook.sources.tables import Sources
 
 
@@ -55,7 +57,7 @@ def _posted_document_lines(
         .selectExpr("obj_type AS trans_type", "doc_entry AS created_by", "discount_share", "doc_lines")
     )
     return (
-        postings.join(documents, ["trans_type", "created_by"])
+        salted_join(postings, documents, ["created_by", "trans_type"], sources.hot_keys(ENTRY_DOCUMENT), "trans_id")
         .withColumn("sign", document_sign("trans_type"))
         .selectExpr("*", "posexplode(doc_lines) AS (line_pos, line)")
         .where("map_contains_key(centres, line.acct_code)")

@@ -8,6 +8,7 @@ from tillbook.operators.periods import in_business_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.rules import CONFIRMED_STATES, INVOICED
+from tillbook.sources.schemas import SALE_PRODUCT
 from tillbook.sources.tables import Sources
 
 
@@ -22,6 +23,7 @@ def confirmed_order_lines(sources: Sources) -> DataFrame:
         .withColumn("invoiced", F.zeroifnull("untaxed_amount_invoiced"))
         .selectExpr(
             "id AS line_id",
+            "_metadata.row_index",
             "order_id",
             "product_id",
             "order_uid AS user_id",
@@ -41,6 +43,7 @@ def invoiced_order_lines(sources: Sources) -> DataFrame:
         .where(F.col("invoice_status") == INVOICED)
         .selectExpr(
             "id AS line_id",
+            "_metadata.row_index",
             "order_id",
             "product_id",
             "create_uid AS user_id",
@@ -57,4 +60,4 @@ def reported_order_lines(sources: Sources, spec: ReportSpec, calendar: Calendar)
     """The sales-order lines that a report counts on the calendar's dates."""
     read = confirmed_order_lines if spec.orders.basis == "confirmed_orders" else invoiced_order_lines
     lines = in_business_days(read(sources), "event_ts", calendar, spec.cutoff_hour)
-    return apply_product_rule(lines, sources, spec.orders.products)
+    return apply_product_rule(lines, sources, spec.orders.products, SALE_PRODUCT)

@@ -2,7 +2,7 @@
 
 Orders, sessions and products all grow with sales, so none of them is ever hinted for broadcast. Where a
 job allows it, lines are summed per join key first, which leaves nothing of a hot order or session for
-the join to trip over. Line-level joins rely on adaptive execution to split a hot key.
+the join to trip over. Where it does not, the ``join_`` functions salt the hot keys.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,11 @@ from tillbook.functions.classify import is_non_merchandise, merchandise_units
 from tillbook.functions.dates import business_date, month_of
 from tillbook.operators.frames import MEASURES, sum_by
 from tillbook.operators.periods import in_business_days
+from tillbook.operators.skew import salted_join
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ProductRule, ReportSpec
 from tillbook.rules import INVOICED
+from tillbook.sources.schemas import LINE_ORDER, LINE_PRODUCT, LINE_USER, ORDER_SESSION, Link
 from tillbook.sources.tables import Sources
 
 STORE = ("country", "store")
@@ -24,9 +26,13 @@ STORE_DAY = (*STORE, "business_date")
 
 
 def as_sales_lines(order_lines: DataFrame) -> DataFrame:
-    """Rows of ``pos_order_line``, stored or streaming, under the names that all sales lines share."""
+    """Rows of ``pos_order_line``, stored or streaming, under the names that all sales lines share.
+
+    ``row_index`` is a row's place in its file, the only thing in which the copies of a line differ.
+    """
     return order_lines.selectExpr(
         "id AS line_id",
+        "_metadata.row_index",
         "country",
         "order_id",
         "product_id",
@@ -92,7 +98,30 @@ def user_branches(sources: Sources) -> DataFrame:
     return sum_by(listed, ["user_id", "list_size", "branch"], ["listings"])
 
 
-def apply_product_rule(lines: DataFrame, sources: Sources, rule: ProductRule) -> DataFrame:
+def join_orders(lines: DataFrame, orders: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Join single receipt lines to rows keyed by ``order_id``."""
+    return salted_join(lines, orders, ["order_id"], sources.hot_keys(LINE_ORDER), "row_index", how)
+
+
+def join_products(
+    lines: DataFrame, products: DataFrame, sources: Sources, how: str = "inner", link: Link = LINE_PRODUCT
+) -> DataFrame:
+    """Join single lines of the link's table to rows keyed by ``product_id``."""
+    return salted_join(lines, products, ["product_id"], sources.hot_keys(link), "row_index", how)
+
+
+def join_users(lines: DataFrame, sellers: DataFrame, sources: Sources, link: Link = LINE_USER) -> DataFrame:
+    """Left-join single lines of the link's table to rows keyed by ``user_id``."""
+    return salted_join(lines, sellers, ["user_id"], sources.hot_keys(link), "row_index", "left")
+
+
+def join_stores(orders: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Add the session's ``store`` to orders, or to rows of which each order has only a few."""
+    hot = sources.hot_keys(ORDER_SESSION)
+    return salted_join(orders, session_stores(sources), ["session_id"], hot, "order_id", how)
+
+
+def apply_product_rule(lines: DataFrame, sources: Sources, rule: ProductRule, link: Link = LINE_PRODUCT) -> DataFrame:
     """Zero the units of non-merchandise lines, whose sales still count, and drop lines the rule excludes."""
     if rule == ProductRule():
         return lines
@@ -101,9 +130,9 @@ def apply_product_rule(lines: DataFrame, sources: Sources, rule: ProductRule) ->
         "product_id", is_non_merchandise("category", rule.non_merchandise).alias("non_merchandise")
     )
     if rule.needs_category:
-        lines = lines.join(flagged, "product_id")
+        lines = join_products(lines, flagged, sources, "inner", link)
     else:
-        lines = lines.join(flagged.where("non_merchandise"), "product_id", "left")
+        lines = join_products(lines, flagged.where("non_merchandise"), sources, "left", link)
     return lines.withColumn("units", merchandise_units("units", "non_merchandise")).drop("non_merchandise")
 
 
@@ -112,11 +141,12 @@ def with_orders_of(lines: DataFrame, sources: Sources) -> Sources:
     return sources.narrowed("pos_order", "id", lines.select("order_id"))
 
 
-def reported_till_lines(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
+def reported_till_lines(sources: Sources, spec: ReportSpec, calendar: Calendar, by_store: bool = False) -> DataFrame:
     """The receipt lines that a report counts on the calendar's dates, each with its order.
 
     A line and its order may be dated far apart, so only the side whose clock counts can be filtered by
-    date. The other side is narrowed by the order ids that this leaves.
+    date. The other side is narrowed by the order ids that this leaves. With ``by_store``, lines get their
+    ``store``, and those without one drop out.
     """
     of_country = F.col("country") == spec.country
     if spec.tills.clock == "line":
@@ -126,7 +156,9 @@ def reported_till_lines(sources: Sources, spec: ReportSpec, calendar: Calendar)
         orders = in_business_days(pos_orders(sources, spec.tills.states), "order_ts", calendar, spec.cutoff_hour)
         lines = pos_lines(sources.narrowed("pos_order_line", "order_id", orders.select("order_id")))
         lines = lines.where(of_country)
-    return apply_product_rule(lines.join(orders, "order_id"), sources, spec.tills.products)
+    if by_store:
+        orders = join_stores(orders, sources)
+    return apply_product_rule(join_orders(lines, orders, sources), sources, spec.tills.products)
 
 
 def sum_by_store(
@@ -144,8 +176,8 @@ def sum_by_store(
 
 
 def with_order_and_store(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add the order's columns and its ``store`` to rows with an ``order_id``; rows without one drop out."""
-    return rows.join(pos_orders(sources), "order_id").join(session_stores(sources), "session_id")
+    """Add the order's columns and its ``store`` to lines summed per order; those without a store drop out."""
+    return join_stores(rows.join(pos_orders(sources), "order_id"), sources)
 
 
 def store_receipts(lines: DataFrame, sources: Sources, keys: Sequence[str] = ()) -> DataFrame:

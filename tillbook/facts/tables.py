@@ -9,7 +9,16 @@ from tillbook.facts.flat import flat_sales
 from tillbook.facts.journal import journal_revenue_lines
 from tillbook.facts.ledger import document_lines, revenue_lines, with_centre_store
 from tillbook.facts.orders import confirmed_order_lines
-from tillbook.facts.pos import pos_lines, pos_orders, product_categories, session_stores, users
+from tillbook.facts.pos import (
+    join_orders,
+    join_products,
+    join_stores,
+    join_users,
+    pos_lines,
+    pos_orders,
+    product_categories,
+    users,
+)
 from tillbook.functions.classify import is_non_merchandise, merchandise_units, section_of
 from tillbook.functions.columns import ColumnOrName, any_of, column, mapped
 from tillbook.functions.dates import business_date, month_of
@@ -27,6 +36,7 @@ from tillbook.rules import (
     TILL_NON_MERCHANDISE,
 )
 from tillbook.sources.lookups import store_names
+from tillbook.sources.schemas import SALE_ORDER_USER, SALE_PRODUCT
 from tillbook.sources.sinks import read_table, replace_partitions, write_table
 from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
@@ -47,16 +57,14 @@ def pos_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None
         (F.col("country") == country) & is_non_merchandise("category", listed)
         for country, listed in TILL_NON_MERCHANDISE.items()
     )
-    fact = (
-        lines.join(product_categories(sources), "product_id", "left")
-        .join(pos_orders(sources).join(session_stores(sources), "session_id", "left"), "order_id", "left")
-        .withColumns(
-            {
-                "event_ts": event_ts,
-                "business_date": business_date(event_ts),
-                "merchandise_units": merchandise_units("units", non_merchandise),
-            }
-        )
+    categorised = join_products(lines, product_categories(sources), sources, "left")
+    orders = join_stores(pos_orders(sources), sources, "left")
+    fact = join_orders(categorised, orders, sources, "left").withColumns(
+        {
+            "event_ts": event_ts,
+            "business_date": business_date(event_ts),
+            "merchandise_units": merchandise_units("units", non_merchandise),
+        }
     )
     written = _write_by_month(
         fact,
@@ -82,19 +90,16 @@ def order_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | Non
     sources = Sources(spark, source_dir)
     store = F.upper("order_label")
     non_merchandise = is_non_merchandise("category", NON_MERCHANDISE["gt_orders"])
-    fact = (
-        confirmed_order_lines(sources)
-        .join(product_categories(sources).where("category IS NOT NULL"), "product_id")
-        .join(users(sources), "user_id", "left")
-        .withColumns(
-            {
-                "business_date": business_date("event_ts"),
-                "store": store,
-                "section": section_of(store),
-                "unconverted": F.isnull("sales"),
-                "units": merchandise_units("units", non_merchandise),
-            }
-        )
+    products = product_categories(sources).where("category IS NOT NULL")
+    lines = join_products(confirmed_order_lines(sources), products, sources, link=SALE_PRODUCT)
+    fact = join_users(lines, users(sources), sources, SALE_ORDER_USER).withColumns(
+        {
+            "business_date": business_date("event_ts"),
+            "store": store,
+            "section": section_of(store),
+            "unconverted": F.isnull("sales"),
+            "units": merchandise_units("units", non_merchandise),
+        }
     )
     return _write_by_month(
         fact,
@@ -161,11 +166,10 @@ def group_daily_sales(
 def group_sales_lines(sources: Sources) -> DataFrame:
     """The dated sales of all four source models under one set of columns; ``model`` names the source."""
     line_days = pos_lines(sources).withColumn("line_date", business_date("line_ts"))
+    receipts = sum_by(line_days, ["order_id", "country", "line_date"]).join(pos_orders(sources), "order_id")
     tills = (
-        sum_by(line_days, ["order_id", "country", "line_date"])
-        .join(pos_orders(sources), "order_id")
+        join_stores(receipts, sources, "left")
         .where(F.col("country").isin(*ANY_STATE_COUNTRIES) | (F.col("state") == INVOICED))
-        .join(session_stores(sources), "session_id", "left")
         .withColumn("business_date", _by_country_clock(business_date("order_ts"), "line_date"))
         .selectExpr("*", "'pos' AS model", "store AS store_key")
     )

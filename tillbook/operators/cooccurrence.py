@@ -10,6 +10,7 @@ for those candidates alone. No basket is capped or skipped, and no task holds mo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import shuffle_partitions
 from tillbook.sources.storage import checkpoint
 
 # Baskets up to this size are paired directly; larger ones are set aside or cut into blocks of this size.
@@ -60,7 +61,7 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
     first = dealt.toDF("basket", "item_a", "block_a", "block_b")
     second = dealt.toDF("basket", "item_b", "block_b", "block_a")
     # Few rows go in and many come out, so the tasks must not be merged or skipped because of the former.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(items.sparkSession)
     meeting = ["basket", "block_a", "block_b"]
     pairs = first.repartition(tasks, *meeting).join(second.repartition(tasks, *meeting), meeting)
     return pairs.where("item_a < item_b").select("item_a", "item_b")

@@ -9,6 +9,10 @@ from tillbook.facts.pos import (
     STORE_DAY,
     dated_lines,
     invoiced_orders,
+    join_orders,
+    join_products,
+    join_stores,
+    join_users,
     pos_lines,
     pos_orders,
     product_categories,
@@ -71,10 +75,8 @@ def dropped_revenue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "no_branch": by_branch & F.expr("branch_count = 0"),
         "channel": _reported_where(lambda spec: not spec.keep_channel) & F.col("only_channel"),
     }
-    orders = (
-        pos_orders(sources)
-        .join(session_stores(sources), "session_id", "left")
-        .selectExpr("order_id", "order_ts", f"state <=> '{INVOICED}' AS invoiced", "store IS NOT NULL AS has_store")
+    orders = join_stores(pos_orders(sources), sources, "left").selectExpr(
+        "order_id", "order_ts", f"state <=> '{INVOICED}' AS invoiced", "store IS NOT NULL AS has_store"
     )
     products = product_categories(sources).where("category IS NOT NULL")
     sellers = users(sources).select(
@@ -82,11 +84,10 @@ def dropped_revenue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.zeroifnull(F.array_size("branches")).alias("branch_count"),
         F.forall("branches", lambda branch: branch.eqNullSafe(CHANNEL)).alias("only_channel"),
     )
+    lines = join_users(pos_lines(sources), sellers, sources)
+    lines = join_products(lines, products.selectExpr("product_id", "true AS has_category"), sources, "left")
     lines = (
-        pos_lines(sources)
-        .join(sellers, "user_id", "left")
-        .join(products.selectExpr("product_id", "true AS has_category"), "product_id", "left")
-        .join(orders, "order_id", "left")
+        join_orders(lines, orders, sources, "left")
         .withColumn("month", business_month(F.when(order_clock, F.col("order_ts")).otherwise(F.col("line_ts"))))
         .withColumn("outcome", first_match(dropped, "reported"))
     )
@@ -168,10 +169,8 @@ def business_day_clock_comparison(spark: SparkSession, source_dir: str) -> DataF
     )
     orders = pos_orders(sources).where("order_ts IS NOT NULL").withColumn("order_day", business_date("order_ts"))
     # Only the few orders that straddle a day keep their id; all others collapse into their dates.
-    combinations = sum_by(
-        parts.join(orders, "order_id"),
-        ["country", "line_day", "order_day", "calendar_day", F.expr("if(line_day <> order_day, order_id, NULL) AS moved")],
-    )
+    moved = F.expr("if(line_day <> order_day, order_id, NULL) AS moved")
+    combinations = sum_by(parts.join(orders, "order_id"), ["country", "line_day", "order_day", "calendar_day", moved])
     clocks = ("line", "order", "calendar")
     days = (
         combinations.unpivot(

@@ -1,40 +1,33 @@
 """Checks of the source tables themselves, to run before any report does."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, NumericType, StringType, StructField, TimestampNTZType
 
 from tillbook.facts.ledger import DOCUMENT_TYPES
-from tillbook.facts.pos import pos_orders, session_stores
+from tillbook.facts.pos import join_stores, pos_orders
 from tillbook.functions.dates import business_month, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import stack, sum_by, typed
+from tillbook.operators.skew import salted_join
 from tillbook.sources.literals import literal_table
-from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.schemas import (
+    ENTRY_DOCUMENT,
+    LINE_ORDER,
+    LINE_PRODUCT,
+    LINE_USER,
+    ORDER_SESSION,
+    SALE_LINE_USER,
+    SALE_ORDER_USER,
+    SALE_PRODUCT,
+    SCHEMAS,
+)
 from tillbook.sources.sinks import write_table
 from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
 
-
-class Link(NamedTuple):
-    """A column that holds the ``id`` of a row in another table."""
-
-    table: str
-    column: str
-    target: str
-
-
-LINKS = (
-    Link("pos_order_line", "order_id", "pos_order"),
-    Link("pos_order", "session_id", "pos_session"),
-    Link("pos_order_line", "product_id", "product_product"),
-    Link("sale_order_line", "product_id", "product_product"),
-    Link("pos_order_line", "create_uid", "res_users"),
-    Link("sale_order_line", "order_uid", "res_users"),
-    Link("sale_order_line", "create_uid", "res_users"),
-)
+# The links whose column holds the target's ``id``.
+ID_LINKS = (LINE_ORDER, ORDER_SESSION, LINE_PRODUCT, SALE_PRODUCT, LINE_USER, SALE_ORDER_USER, SALE_LINE_USER)
 
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,17 +84,18 @@ def pos_line_quarantine(spark: SparkSession, source_dir: str, output_dir: str |
         "no_product": "known_product IS NULL",
         "no_user": "known_user IS NULL",
     }
-    orders = pos_orders(sources).join(session_stores(sources), "session_id", "left")
-    products = sources["product_product"].selectExpr("id AS product_id", "true AS known_product")
-    users = sources["res_users"].selectExpr("id AS create_uid", "true AS known_user")
-    checked = (
-        source.groupBy(*source.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .join(users, "create_uid", "left")
-        .join(products, "product_id", "left")
-        .join(orders.selectExpr("order_id", "store IS NOT NULL AS has_store"), "order_id", "left")
-        .withColumn("reasons", F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in faults.items())))
-        .selectExpr(*source.columns, "copies", "reasons", "if(reasons = '', 'clean', 'quarantine') AS result")
+    orders = join_stores(pos_orders(sources), sources, "left")
+    lookups = {
+        LINE_USER: sources["res_users"].selectExpr("id AS create_uid", "true AS known_user"),
+        LINE_PRODUCT: sources["product_product"].selectExpr("id AS product_id", "true AS known_product"),
+        LINE_ORDER: orders.selectExpr("order_id", "store IS NOT NULL AS has_store"),
+    }
+    lines = source.groupBy(*source.columns).agg(F.expr("count(*) AS copies"))
+    for link, lookup in lookups.items():
+        lines = salted_join(lines, lookup, [link.column], sources.hot_keys(link), "id", "left")
+    reasons = F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in faults.items()))
+    checked = lines.withColumn("reasons", reasons).selectExpr(
+        *source.columns, "copies", "reasons", "if(reasons = '', 'clean', 'quarantine') AS result"
     )
     path = f"{output_folder(spark, output_dir)}/checked_pos_lines"
     written = write_table(checked, path, ["result", "country"])
@@ -131,13 +125,13 @@ def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
         )
 
     ends = []
-    for number, link in enumerate(LINKS):
+    for number, link in enumerate(ID_LINKS):
         ends += [keys(number, sources[link.table], link.column, 1), keys(number, sources[link.target], "id", 0)]
     # Document numbers restart per country and type.
     postings = sources["journal_entry"].where(F.col("trans_type").isin(*DOCUMENT_TYPES))
     ends += [
-        keys(len(LINKS), postings, "created_by", 1, "array(country, trans_type)"),
-        keys(len(LINKS), sources["ledger_document"], "doc_entry", 0, "array(country, obj_type)"),
+        keys(len(ID_LINKS), postings, "created_by", 1, "array(country, trans_type)"),
+        keys(len(ID_LINKS), sources["ledger_document"], "doc_entry", 0, "array(country, obj_type)"),
     ]
     counts = (
         sum_by(stack(ends), ["link_no", "scope", "key"], ["children", "parents"])
@@ -150,7 +144,7 @@ def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
             F.expr("sum(parents) FILTER (WHERE children = 0) AS unused_parents"),
         )
     )
-    names = [*(f"{link.table}.{link.column}" for link in LINKS), "journal_entry.created_by"]
+    names = [f"{link.table}.{link.column}" for link in (*ID_LINKS, ENTRY_DOCUMENT)]
     links = literal_table(spark, enumerate(names), "link_no int, link string")
     return links.join(counts, "link_no", "left").drop("link_no").fillna(0)
 
@@ -159,7 +153,7 @@ def repeated_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure per source, country and month how much repeated rows inflate sales; reports count them all."""
     sources = Sources(spark, source_dir)
 
-    def distinct_rows(table: str, identity: list[str], country, month, amount: str) -> DataFrame:
+    def distinct_rows(table: str, identity: list[str], country: Column, month: Column, amount: str) -> DataFrame:
         return (
             sources[table]
             .withColumns({"country": country, "month": month, "amount": F.zeroifnull(amount)})

@@ -17,10 +17,10 @@ from tillbook.facts.ledger import revenue_lines, with_centre_store
 from tillbook.facts.orders import reported_order_lines
 from tillbook.facts.pos import (
     apply_product_rule,
+    join_orders,
     pos_lines,
     pos_orders,
     reported_till_lines,
-    session_stores,
     user_branches,
     users,
     with_orders_of,
@@ -62,7 +62,7 @@ def split_sections(figures: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def _till_stores(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """A row per till name. Units are rounded receipt by receipt."""
-    lines = reported_till_lines(sources, spec, calendar).join(session_stores(sources), "session_id")
+    lines = reported_till_lines(sources, spec, calendar, by_store=True)
     totals = period_totals(lines, calendar, ["store"], invoices=True, document_unit_places=2)
     return _per_row(totals, spec, ["store"], _WITH_INVOICES) if spec.growth else totals
 
@@ -88,7 +88,7 @@ def _till_users(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataF
 
 def user_till_subtotals(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """The absolute subtotals per span, known user and exact till name."""
-    lines = reported_till_lines(sources, spec, calendar).join(session_stores(sources), "session_id")
+    lines = reported_till_lines(sources, spec, calendar, by_store=True)
     subtotals = period_totals(lines, calendar, ["user_id", "store"], invoices=True)
     return _absolute(subtotals.join(users(sources), "user_id", "left_semi"))
 
@@ -103,7 +103,7 @@ def _mapped_users(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Dat
     lines = in_business_days(lines, "line_ts", calendar, spec.cutoff_hour)
     orders = pos_orders(with_orders_of(lines, sources), spec.tills.states).withColumn("counts", F.lit(True))
     counted = {name: F.expr(f"if(counts, {name}, 0)") for name in (*_AMOUNTS, "line_count")}
-    lines = lines.join(orders, "order_id", "left").withColumns(counted)
+    lines = join_orders(lines, orders, sources, "left").withColumns(counted)
     lines = apply_product_rule(lines, sources, spec.tills.products)
     store_of_user = {user: entry.store for entry in spec.stores for user in entry.users}
     subtotals = (

@@ -1,6 +1,7 @@
 """The declared schema of every source table, and the check that stored data matches it."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     ArrayType,
@@ -120,6 +121,24 @@ SCHEMAS = {
 }
 
 
+class Link(NamedTuple):
+    """A column that names a row of the ``target`` table."""
+
+    table: str
+    column: str
+    target: str
+
+
+LINE_ORDER = Link("pos_order_line", "order_id", "pos_order")
+LINE_PRODUCT = Link("pos_order_line", "product_id", "product_product")
+LINE_USER = Link("pos_order_line", "create_uid", "res_users")
+ORDER_SESSION = Link("pos_order", "session_id", "pos_session")
+SALE_PRODUCT = Link("sale_order_line", "product_id", "product_product")
+SALE_ORDER_USER = Link("sale_order_line", "order_uid", "res_users")
+SALE_LINE_USER = Link("sale_order_line", "create_uid", "res_users")
+ENTRY_DOCUMENT = Link("journal_entry", "created_by", "ledger_document")
+
+
 def check_schema(table: str, stored: StructType) -> None:
     """Raise ``SchemaError`` naming every declared column that ``stored`` lacks or types differently.
 

@@ -1,21 +1,20 @@
 """Access to the source tables in one folder."""
 
+import re
 from collections.abc import Callable
 from copy import copy
-from threading import Lock
+from threading import RLock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of
-from tillbook.sources.key_ranges import key_ranges
-from tillbook.sources.schemas import SCHEMAS, check_schema
+from tillbook.operators.key_ranges import key_ranges
+from tillbook.operators.skew import hot_keys
+from tillbook.sources.schemas import SCHEMAS, Link, check_schema
 from tillbook.sources.storage import size_of
 
-# A smaller table is read whole, since that is quicker than finding out which part of it is needed.
-MIN_BYTES_TO_NARROW = 16 << 20
-
 
 class Sources:
     """The source tables under ``folder``: one Parquet file or folder, ``<table>.parquet``, for each.
@@ -28,15 +27,12 @@ class Sources:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
-        self._locks = {table: Lock() for table in SCHEMAS}
+        self._hot_keys: dict[Link, list] = {}
+        self._locks = {table: RLock() for table in SCHEMAS}
         self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
 
     def __getitem__(self, table: str) -> DataFrame:
-        with self._locks[table]:
-            if table not in self._tables:
-                self._check(table)
-                self._tables[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-        rows = self._tables[table]
+        rows = self._stored(table)
         for change in self._changes:
             rows = change(table, rows)
         return rows
@@ -59,13 +55,36 @@ class Sources:
     def narrowed(self, table: str, column: str, keys: DataFrame) -> Self:
         """A view in which ``table`` keeps every row whose ``column`` is among ``keys``, and few others.
 
-        Use it before joining a short stretch of time to all of history. It reads ``keys`` once, right away.
+        Use it before joining a short stretch of time to all of history. Unless the table is small, it
+        reads ``keys`` once, right away.
         """
-        if size_of(self.spark, self._path(table)) < MIN_BYTES_TO_NARROW:
+        if self.is_small(table):
             return self
         needed = any_of(F.col(column).between(low, high) for low, high in key_ranges(keys))
         return self.view(lambda name, rows: rows.where(needed) if name == table else rows)
 
+    def hot_keys(self, link: Link) -> list:
+        """The values of a link's column that a join has to spread out; none if it needs no shuffle anyway."""
+        if self.is_small(link.target):
+            return []
+        with self._locks[link.table]:
+            if link not in self._hot_keys:
+                self._hot_keys[link] = hot_keys(self._stored(link.table).select(link.column))
+            return self._hot_keys[link]
+
+    def is_small(self, table: str) -> bool:
+        """Whether the table's files are within the size up to which Spark broadcasts a table by itself."""
+        limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+        return size_of(self.spark, self._path(table)) <= int(number) * 1024 ** " kmgtp".index(unit)
+
+    def _stored(self, table: str) -> DataFrame:
+        with self._locks[table]:
+            if table not in self._tables:
+                self._check(table)
+                self._tables[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+            return self._tables[table]
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

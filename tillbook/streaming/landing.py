@@ -1,5 +1,6 @@
 """Landing streams of rows in tables: without copies, paired with their orders, or parsed from files."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tillbook.functions.columns import any_of, first_match
 from tillbook.functions.dates import business_date, month_of
 from tillbook.functions.json import is_whole_json
 from tillbook.operators.frames import typed
+from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.sinks import read_table, rebalance
 from tillbook.sources.storage import output_folder
@@ -70,7 +72,7 @@ def stream_order_line_match(
     max_wait = timedelta(hours=max_wait_hours)
     line_columns = ["line_id", "country", "order_id", "price_subtotal", "loaded_at", "month"]
     lines = sources.stream("pos_order_line", files_per_batch).selectExpr(
-        "id AS line_id", "country", "order_id", "price_subtotal", "loaded_at"
+        "id AS line_id", "_metadata.row_index", "country", "order_id", "price_subtotal", "loaded_at"
     )
     orders = sources.stream("pos_order", files_per_batch).selectExpr(
         "id AS order_id", "name AS doc", "state", "loaded_at"
@@ -78,13 +80,14 @@ def stream_order_line_match(
     arrivals = lines.unionByName(orders, allowMissingColumns=True)
 
     def match(rows: DataFrame, batch: int) -> None:
-        new_lines = rows.where("line_id IS NOT NULL").selectExpr(*line_columns)
+        new_lines = rows.where("line_id IS NOT NULL").selectExpr(*line_columns, "row_index")
         new_orders = rows.where("line_id IS NULL").withColumnRenamed("loaded_at", "order_loaded_at")
         order_log.append(new_orders.withColumn("batch", F.lit(batch)))
 
         reach = [month_of((F.col("loaded_at") + shift).cast("date")) for shift in (-max_wait, max_wait)]
         months = months_in(rows.select(F.explode(F.sequence(*reach, F.expr("INTERVAL 1 MONTH"))).alias("month")))
-        first_try = _match_lines(new_lines, order_log.before(batch + 1, months), max_wait)
+        hot = [] if sources.is_small("pos_order") else hot_keys(new_lines.select("order_id"))
+        first_try = _match_lines(new_lines, order_log.before(batch + 1, months), max_wait, hot).drop("row_index")
         waiting = line_log.before(batch, months).where("outcome = 'waiting'").selectExpr(*line_columns)
         released = _match_lines(waiting, new_orders, max_wait).where("matched")
         outcomes = first_try.withColumn("outcome", F.expr("if(matched, 'matched', 'waiting')")).unionByName(
@@ -99,10 +102,10 @@ def stream_order_line_match(
     return typed(logged.where("outcome <> 'waiting'").unionByName(still_waiting), _MATCHES)
 
 
-def _match_lines(lines: DataFrame, orders: DataFrame, max_wait: timedelta) -> DataFrame:
+def _match_lines(lines: DataFrame, orders: DataFrame, max_wait: timedelta, hot: Collection = ()) -> DataFrame:
     wait = F.expr("order_loaded_at - loaded_at")
     matched = F.coalesce(F.abs(wait) <= F.lit(max_wait), F.lit(False))
-    return lines.join(typed(orders, _ORDERS), "order_id", "left").withColumns(
+    return salted_join(lines, typed(orders, _ORDERS), ["order_id"], hot, "row_index", "left").withColumns(
         {
             "matched": matched,
             "doc": F.when(matched, F.col("doc")),

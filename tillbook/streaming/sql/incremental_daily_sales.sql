@@ -9,5 +9,5 @@ SELECT country, store, business_date, count(*) AS line_count,
        sum(coalesce(price_subtotal, 0))::DECIMAL(18, 2) AS sales, sum(coalesce(qty, 0))::DECIMAL(18, 4) AS units,
        count(DISTINCT name) AS invoices
 FROM lines
-WHERE business_date + INTERVAL 37 HOUR <= (SELECT max(create_date) FROM lines)
+WHERE business_date + INTERVAL 37 HOUR <= (SELECT max(create_date) FROM pos_order_line)
 GROUP BY ALL

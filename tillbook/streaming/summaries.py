@@ -16,7 +16,7 @@ from tillbook.facts.pos import STORE_DAY, as_sales_lines, dated_lines, with_orde
 from tillbook.functions.columns import first_match
 from tillbook.functions.dates import business_date, loaded_on_time, month_of
 from tillbook.functions.measures import average_ticket, growth_pct
-from tillbook.operators.frames import MEASURES, sums, typed
+from tillbook.operators.frames import MEASURES, sums
 from tillbook.sources.sinks import table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.storage import output_folder

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.ledger import revenue_lines
-from tillbook.facts.pos import STORE, as_sales_lines, with_order_and_store
+from tillbook.facts.pos import STORE_DAY, as_sales_lines, with_order_and_store, with_orders_of
 from tillbook.functions.dates import month_of
-from tillbook.operators.frames import MEASURES, sum_by, sums, typed
+from tillbook.operators.frames import MEASURES, sum_by, sum_with_invoices
 from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
-from tillbook.sources.sinks import read_table
+from tillbook.sources.sinks import read_table, table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
-from tillbook.streaming.batches import for_each_batch, months_in, run_to_end
+from tillbook.streaming.batches import BatchLog, for_each_batch, months_in
 
 
 def stream_ledger_revenue(
@@ -64,24 +64,32 @@ def incremental_daily_sales(
     """
     sources = Sources(spark, source_dir)
     folder = f"{output_folder(spark, output_dir)}/incremental_daily_sales"
-    columns = """country string, store string, business_date date, line_count bigint, sales decimal(18,2),
-        units decimal(18,4), invoices bigint"""
-    lines = as_sales_lines(sources.stream("pos_order_line", files_per_batch)).where("line_ts IS NOT NULL")
+    closed_days = BatchLog(
+        spark,
+        f"{folder}/closed_days",
+        """country string, store string, business_date date, line_count bigint, sales decimal(18,2),
+        units decimal(18,4), invoices bigint""",
+    )
     # Watermarks need an instant. Counting from the epoch gives one without the session's time zone.
-    instant = F.expr("timestamp_seconds(bigint(line_ts - TIMESTAMP_NTZ '1970-01-01'))")
-    day = F.window("instant", "1 day", startTime=f"{cutoff_hour} hours")
-    watermarked = (
-        with_order_and_store(lines, sources)
-        .withColumn("instant", instant)
+    lines = (
+        as_sales_lines(sources.stream("pos_order_line", files_per_batch))
+        .where("line_ts IS NOT NULL")
+        .withColumn("instant", F.expr("timestamp_seconds(bigint(line_ts - TIMESTAMP_NTZ '1970-01-01'))"))
         .withWatermark("instant", f"{lateness_hours} hours")
     )
-    closed_days = (
-        sum_by(watermarked, [day, *STORE, "doc"])
-        .groupBy("window", *STORE)
-        .agg(*sums(*MEASURES), F.expr("count(doc) AS invoices"))
-        .withColumn("business_date", F.expr("date(convert_timezone('UTC', window.start))"))
+    day = F.window("instant", "1 day", startTime=f"{cutoff_hour} hours")
+    order_days = sum_by(lines, [day, "country", "order_id"]).selectExpr(
+        "date(convert_timezone('UTC', window.start)) AS business_date", "country", "order_id", *MEASURES
     )
-    path = f"{folder}/closed_days"
-    writer = typed(closed_days, columns).writeStream.format("parquet").partitionBy("country")
-    run_to_end(writer.option("path", path), folder)
-    return read_table(spark, path, columns)
+
+    def close(finished: DataFrame, batch: int) -> None:
+        # A day's orders all leave the state in one batch. They get their stores only now, so the order table
+        # is joined once per day instead of once per batch, and an order may arrive after its lines.
+        table_writer(finished).parquet(f"{folder}/closing")
+        orders = read_table(spark, f"{folder}/closing", finished.schema)
+        if not orders.isEmpty():
+            days = sum_with_invoices(with_order_and_store(orders, with_orders_of(orders, sources)), STORE_DAY)
+            closed_days.append(days.withColumns({"month": month_of("business_date"), "batch": F.lit(batch)}))
+
+    for_each_batch(order_days, folder, close)
+    return closed_days.read().drop("month", "batch")
