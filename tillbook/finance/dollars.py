@@ -10,7 +10,7 @@ from tillbook.facts.pos import dated_lines, invoiced_orders, pos_lines, pos_orde
 from tillbook.functions.columns import mapped
 from tillbook.functions.dates import business_date, month_of
 from tillbook.functions.numbers import percent
-from tillbook.operators.currency import at_feed_rate, at_table_rate, join_rate_as_of
+from tillbook.operators.currency import at_feed_rate, at_table_rate, join_rate_as_of, join_rate_with_fallback
 from tillbook.operators.frames import stack, sum_by, sums, typed
 from tillbook.operators.periods import beside_last_year
 from tillbook.rules import CURRENCIES, DOLLAR_ID, FIXED_RATES, INVOICED, RATE_ACCOUNT
@@ -79,19 +79,13 @@ def user_rate_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     posters = (
         sources["journal_entry"]
         .where((F.col("country") == "GT") & F.array_contains("entry_lines.account", RATE_ACCOUNT))
-        .selectExpr("date(ref_date) AS run_date", "create_uid AS user_id", "true AS posted")
+        .selectExpr("date(ref_date) AS run_date", "create_uid AS user_id")
         .distinct()
     )
-    own_rate = "posted AND rate_date IS NOT NULL"
-    rated = (
-        _with_table_rate(sum_by(lines, [run_date, "user_id"], ["sales"]), sources)
-        .join(posters, ["run_date", "user_id"], "left")
-        .withColumns(
-            {
-                "rate_kind": F.expr(f"if({own_rate}, 'user', 'global')"),
-                "rate": F.expr(f"if({own_rate}, coalesce(rate, 0), rate)"),
-            }
-        )
+    own_rates = _with_table_rate(posters, sources).where("rate_date IS NOT NULL").fillna(0, "rate")
+    user_days = _with_table_rate(sum_by(lines, [run_date, "user_id"], ["sales"]), sources)
+    rated = join_rate_with_fallback(user_days, own_rates, ["run_date", "user_id"]).withColumn(
+        "rate_kind", F.expr("if(has_own_rate, 'user', 'global')")
     )
     return typed(
         rated.withColumn("sales_usd", at_table_rate("sales")),

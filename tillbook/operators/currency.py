@@ -1,5 +1,7 @@
 """Finding the rate that was in force on a date, and converting with it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def join_rate_as_of(rows: DataFrame, rates: DataFrame, currency: str, day: Colum
     return rows.withColumn("rate_day", rate_day).join(daily, [currency, "rate_day"], "left").drop("rate_day")
 
 
+def join_rate_with_fallback(rows: DataFrame, own_rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace ``rate`` where ``own_rates``, which has one row per key, has one; ``has_own_rate`` says where."""
+    return (
+        rows.join(own_rates.selectExpr(*keys, "rate AS own_rate"), list(keys), "left")
+        .withColumns({"has_own_rate": F.isnotnull("own_rate"), "rate": F.coalesce("own_rate", "rate")})
+        .drop("own_rate")
+    )
+
+
 def at_feed_rate(amount: ColumnOrName, rate: ColumnOrName = "rate") -> Column:
     """Dollars, to cents, at a rate in units per dollar; null without a rate."""
     return ratio(amount, rate)
