@@ -143,7 +143,7 @@ def test_a_failed_report_holds_up_no_other_and_is_run_again(spark, tmp_path):
 
 
 def test_the_command_line_runs_a_job(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, overrides: spark)
     source = write_sources(tmp_path / "in", **Tills("SV").sell(10, at="2025-01-05 12:00").tables())
     folders = ["--source", source, "--output", str(tmp_path / "out")]
     cli.main(["report_sv", *folders, "--run-date", "2025-01-06"])

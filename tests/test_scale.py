@@ -4,6 +4,7 @@ import inspect
 import random
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from tests.hostile import hostile_tables
 from tests.support import assert_same_rows, expected_result, settings, values, write_sources
 from tillbook.cli import JOBS
 from tillbook.facts.pos import join_orders, pos_lines, pos_orders
+from tillbook.facts.reported_tills import shared_till_extract
 from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
 from tillbook.plans import catalog
-from tillbook.reports.rows import report_rows
+from tillbook.reports.rows import report_calendar, report_rows
 from tillbook.sources.literals import literal_table
 from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT
 from tillbook.sources.tables import Sources
@@ -88,6 +90,18 @@ def test_narrowing_history_changes_the_scan_but_not_the_report(spark, plan_of, s
     assert_same_rows(narrowed, whole)
 
 
+@pytest.mark.parametrize("dataset", ["sample_dir", "hostile_dir"])
+def test_reports_on_both_clocks_can_share_one_extract(request, spark, dataset):
+    sources, specs = Sources(spark, request.getfixturevalue(dataset)), [catalog.BO_MAPPED, catalog.GT]
+    expected = {spec: report_rows(sources, spec, RUN_DATES).toArrow() for spec in specs}
+    calendars = {spec: report_calendar(spec, RUN_DATES) for spec in specs}
+    with settings(spark, NO_BROADCAST), shared_till_extract(sources, calendars) as extract:
+        assert extract["pos_order_line"].count() < sources["pos_order_line"].count() / 3
+        for spec in specs:
+            assert_same_rows(report_rows(extract, spec, RUN_DATES), expected[spec])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
+
+
 def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark):
     draw = random.Random(5)
     keys = [-(2**63), 0, 2**63 - 1, *(draw.randrange(10**6, 11 * 10**5) for _ in range(2000))]

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.classify import is_non_merchandise, merchandise_units
 from tillbook.functions.dates import business_date, month_of
 from tillbook.operators.frames import MEASURES, sum_by
-from tillbook.operators.periods import in_business_days
 from tillbook.operators.skew import salted_join
-from tillbook.plans.calendar import Calendar
-from tillbook.plans.spec import ProductRule, ReportSpec
+from tillbook.plans.spec import ProductRule
 from tillbook.rules import INVOICED
 from tillbook.sources.schemas import LINE_ORDER, LINE_PRODUCT, LINE_USER, ORDER_SESSION, Link
 from tillbook.sources.tables import Sources
@@ -141,26 +139,6 @@ def with_orders_of(lines: DataFrame, sources: Sources) -> Sources:
     return sources.narrowed("pos_order", "id", lines.select("order_id"))
 
 
-def reported_till_lines(sources: Sources, spec: ReportSpec, calendar: Calendar, by_store: bool = False) -> DataFrame:
-    """The receipt lines that a report counts on the calendar's dates, each with its order.
-
-    A line and its order may be dated far apart, so only the side whose clock counts can be filtered by
-    date. The other side is narrowed by the order ids that this leaves. With ``by_store``, lines get their
-    ``store``, and those without one drop out.
-    """
-    of_country = F.col("country") == spec.country
-    if spec.tills.clock == "line":
-        lines = in_business_days(pos_lines(sources).where(of_country), "line_ts", calendar, spec.cutoff_hour)
-        orders = pos_orders(with_orders_of(lines, sources), spec.tills.states)
-    else:
-        orders = in_business_days(pos_orders(sources, spec.tills.states), "order_ts", calendar, spec.cutoff_hour)
-        lines = pos_lines(sources.narrowed("pos_order_line", "order_id", orders.select("order_id")))
-        lines = lines.where(of_country)
-    if by_store:
-        orders = join_stores(orders, sources)
-    return apply_product_rule(join_orders(lines, orders, sources), sources, spec.tills.products)
-
-
 def sum_by_store(
     lines: DataFrame, sources: Sources, keys: Sequence[str] = (), measures: Sequence[str] = MEASURES
 ) -> DataFrame:

@@ -7,14 +7,21 @@ the join's shuffle. If ids are scattered, the ranges are merely wider.
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import any_of
+
 MAX_RANGES = 16
 # Ids are grouped by their logarithm, so a stray huge one costs one range, and there are at most 63 * 512 groups.
 GROUPS_PER_DOUBLING = 512
 
 
+def near_keys(column: str, keys: DataFrame) -> Column:
+    """A filter that passes every value of the only column of ``keys``, and what lies closely between them."""
+    return any_of(F.expr(f"{column} BETWEEN {low}L AND {high}L") for low, high in key_ranges(keys))
+
+
 def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
     """At most ``MAX_RANGES`` ranges, bounds included, that cover the non-null values of the only column."""
     groups = (

@@ -18,23 +18,24 @@ RUN_SIDE = (*RUN_PERIOD, "side")
 MAX_LINE_COPIES = 8
 
 
-def in_business_days(
-    lines: DataFrame, timestamp: str, calendar: Calendar | None, cutoff_hour: int = 0
-) -> DataFrame:
-    """Add ``business_date`` and, given a calendar, keep only the lines of its dates.
+def within_days(timestamp: str, calendar: Calendar, cutoff_hour: int = 0) -> Column:
+    """Whether a timestamp falls on one of the calendar's days, which start at ``cutoff_hour``.
 
-    The filter is a half-open range on the stored column, so that it reaches the scan.
+    The test is a half-open range on the stored column, so that it reaches the scan.
     """
-    if calendar is not None:
-        lines = lines.where(
-            any_of(
-                F.expr(
-                    f"{timestamp} >= TIMESTAMP_NTZ '{start} {cutoff_hour}:00' AND "
-                    f"{timestamp} < TIMESTAMP_NTZ '{end + ONE_DAY} {cutoff_hour}:00'"
-                )
-                for start, end in calendar.ranges()
-            )
+    return any_of(
+        F.expr(
+            f"{timestamp} >= TIMESTAMP_NTZ '{start} {cutoff_hour}:00' AND "
+            f"{timestamp} < TIMESTAMP_NTZ '{end + ONE_DAY} {cutoff_hour}:00'"
         )
+        for start, end in calendar.ranges()
+    )
+
+
+def in_business_days(lines: DataFrame, timestamp: str, calendar: Calendar | None, cutoff_hour: int = 0) -> DataFrame:
+    """Add ``business_date`` and, given a calendar, keep only the lines of its dates."""
+    if calendar is not None:
+        lines = lines.where(within_days(timestamp, calendar, cutoff_hour))
     return lines.withColumn("business_date", business_date(timestamp, cutoff_hour))
 
 

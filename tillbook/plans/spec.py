@@ -23,6 +23,7 @@ Model = Literal[
     "ledger_documents",
     "journal_postings",
 ]
+TILL_MODELS = ("till_stores", "till_branches", "till_users", "mapped_users", "tills_and_orders")
 LEDGER_MODELS = ("ledger_documents", "journal_postings")
 MODELS_WITHOUT_INVOICES = (*LEDGER_MODELS, "tills_and_orders")
 

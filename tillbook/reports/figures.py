@@ -15,22 +15,14 @@ from tillbook.facts.flat import invoice_lines, sale_movements
 from tillbook.facts.journal import journal_revenue_lines
 from tillbook.facts.ledger import revenue_lines, with_centre_store
 from tillbook.facts.orders import reported_order_lines
-from tillbook.facts.pos import (
-    apply_product_rule,
-    join_orders,
-    pos_lines,
-    pos_orders,
-    reported_till_lines,
-    user_branches,
-    users,
-    with_orders_of,
-)
+from tillbook.facts.pos import user_branches, users
+from tillbook.facts.reported_tills import reported_till_lines
 from tillbook.functions.classify import section_of, seller_store
 from tillbook.functions.columns import mapped
 from tillbook.functions.measures import uplifted_line_ticket
 from tillbook.functions.text import title_case
 from tillbook.operators.frames import sum_by
-from tillbook.operators.periods import RUN_PERIOD, in_business_days, in_dates, period_totals, side_by_side
+from tillbook.operators.periods import RUN_PERIOD, in_dates, period_totals, side_by_side
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.rules import CHANNEL, LOOKUP_CODE_COLUMNS
@@ -99,12 +91,8 @@ def _mapped_users(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Dat
     Any line makes a known user active. Active users who are not mapped, or none of whose lines count,
     make up a row without a store.
     """
-    lines = pos_lines(sources).where(F.col("country") == spec.country)
-    lines = in_business_days(lines, "line_ts", calendar, spec.cutoff_hour)
-    orders = pos_orders(with_orders_of(lines, sources), spec.tills.states).withColumn("counts", F.lit(True))
     counted = {name: F.expr(f"if(counts, {name}, 0)") for name in (*_AMOUNTS, "line_count")}
-    lines = join_orders(lines, orders, sources, "left").withColumns(counted)
-    lines = apply_product_rule(lines, sources, spec.tills.products)
+    lines = reported_till_lines(sources, spec, calendar, how="left").withColumns(counted)
     store_of_user = {user: entry.store for entry in spec.stores for user in entry.users}
     subtotals = (
         period_totals(lines, calendar, ["user_id"], invoices=True)

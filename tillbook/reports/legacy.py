@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.facts.reported_tills import shared_till_extract
 from tillbook.operators.frames import stack, typed
 from tillbook.plans.calendar import DEFAULT_RUN_DATE, as_date
 from tillbook.plans.catalog import due_reports
 from tillbook.plans.spec import ReportSpec
-from tillbook.reports.legacy_faults import MISREAD_TOTALS, steps, with_misread_total
-from tillbook.reports.rows import REPORT_ROWS, finish_rows, run_rates
+from tillbook.reports.legacy_faults import MISREAD_TOTALS, steps, with_legacy_bounds, with_misread_total
+from tillbook.reports.rows import REPORT_ROWS, finish_rows, report_calendar, run_rates
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import checkpoint
 from tillbook.sources.tables import Sources
@@ -53,9 +54,10 @@ def legacy_figures_comparison(
     fell on an exact half may differ in its last digit.
     """
     run_date = as_date(run_date)
-    sources = Sources(spark, source_dir)
     specs = dict.fromkeys(report.spec for report in due_reports([run_date]))
-    return stack(run_concurrently(spark, lambda spec: checkpoint(legacy_bridge(sources, spec, run_date)), specs))
+    calendars = {spec: report_calendar(spec, [run_date]) for spec in [*specs, *map(with_legacy_bounds, specs)]}
+    with shared_till_extract(Sources(spark, source_dir), calendars) as sources:
+        return stack(run_concurrently(spark, lambda spec: checkpoint(legacy_bridge(sources, spec, run_date)), specs))
 
 
 def legacy_bridge(sources: Sources, spec: ReportSpec, run_date: date) -> DataFrame:

@@ -73,13 +73,18 @@ def steps(sources: Sources, spec: ReportSpec, run_date: date) -> Steps:
     yield "late_rows", store_figures(sources, spec, calendar)
 
     sources = sources.view(partial(_without_last_second, run_date))
-    calendar = report_calendar(replace(spec, window_rule=WINDOW_RULES[spec.country]), [run_date])
+    calendar = report_calendar(with_legacy_bounds(spec), [run_date])
     yield "date_bounds", store_figures(sources, spec, calendar)
     if spec.model in _MODEL_FAULTS:
         for cause, figures in _MODEL_FAULTS[spec.model](sources, spec, calendar):
             yield cause, split_sections(figures, spec)
 
 
+def with_legacy_bounds(spec: ReportSpec) -> ReportSpec:
+    """The report with the period bounds of its legacy mail."""
+    return replace(spec, window_rule=WINDOW_RULES[spec.country])
+
+
 def with_misread_total(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     """Finished rows whose total reads each printed amount only up to its second comma: 1,234,567 as 1234."""
     readable = F.replace(F.substring_index(number_text("sales", 2), ",", 2), F.lit(","))

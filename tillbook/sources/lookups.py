@@ -1,6 +1,6 @@
 """The hand-kept store lookups, whose columns have positions but no names."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import mapped
@@ -34,14 +34,13 @@ def read_lookup_files(spark: SparkSession, folder: str) -> DataFrame:
     Everything is read as text, so code ``01`` stays distinct from ``1``. Rows without a code and
     countries without a known layout are left out.
     """
-
-    def field(position: str) -> Column:
-        # Files saved by a spreadsheet end their lines with CR LF.
-        return F.nullif(F.regexp_replace(position, r"\r\z", ""), F.lit(""))
-
-    code = mapped("country", {country: field(position) for country, position in LOOKUP_CODE_COLUMNS.items()})
+    code = mapped("country", {country: F.col(position) for country, position in LOOKUP_CODE_COLUMNS.items()})
+    # Files saved by a spreadsheet end their lines with CR LF, which leaves a CR on the last field.
+    last_field = F.regexp_replace(POSITIONS[-1], r"\r\z", "")
     return (
         read_csv_text(spark, folder, [*POSITIONS, "country"], header=False)
-        .select("country", code.alias("code"), field(NAME_COLUMN).alias("store"))
+        .withColumn(POSITIONS[-1], last_field)
+        .withColumn("code", code)
+        .selectExpr("country", "nullif(code, '') AS code", f"nullif({NAME_COLUMN}, '') AS store")
         .where("code IS NOT NULL")
     )

@@ -3,14 +3,12 @@
 import re
 from collections.abc import Callable
 from copy import copy
-from threading import RLock
+from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillbook.functions.columns import any_of
-from tillbook.operators.key_ranges import key_ranges
+from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
 from tillbook.sources.schemas import SCHEMAS, Link, check_schema
 from tillbook.sources.storage import size_of
@@ -19,20 +17,24 @@ from tillbook.sources.storage import size_of
 class Sources:
     """The source tables under ``folder``: one Parquet file or folder, ``<table>.parquet``, for each.
 
-    A table is listed and checked against its declared schema once, when it is first used, so
-    everything built from one instance sees the same files. Threads may share an instance.
+    A table is listed and checked against its declared schema once, when it is first used, so everything
+    built from one instance and its views sees the same files. Threads may share an instance.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._tables: dict[str, DataFrame] = {}
-        self._hot_keys: dict[Link, list] = {}
-        self._locks = {table: RLock() for table in SCHEMAS}
+        self._folders = dict.fromkeys(SCHEMAS, str(folder).rstrip("/"))
         self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
+        self._by_path: dict[str, DataFrame] = {}
+        self._locks = {table: Lock() for table in SCHEMAS}
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self._stored(table)
+        path = self._path(table)
+        with self._locks[table]:
+            if path not in self._by_path:
+                self._check(table)
+                self._by_path[path] = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        rows = self._by_path[path]
         for change in self._changes:
             rows = change(table, rows)
         return rows
@@ -44,7 +46,7 @@ class Sources:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self._folders[table]}/{{{table}.parquet}}")
 
     def view(self, change: Callable[[str, DataFrame], DataFrame]) -> Self:
         """The same sources, with every table passed through ``change`` together with its name."""
@@ -52,41 +54,37 @@ class Sources:
         changed._changes = (*self._changes, change)
         return changed
 
+    def where(self, table: str, condition: Column) -> Self:
+        """A view in which one table is filtered."""
+        return self.view(lambda name, rows: rows.where(condition) if name == table else rows)
+
     def narrowed(self, table: str, column: str, keys: DataFrame) -> Self:
         """A view in which ``table`` keeps every row whose ``column`` is among ``keys``, and few others.
 
-        Use it before joining a short stretch of time to all of history. Unless the table is small, it
-        reads ``keys`` once, right away.
+        Use it before joining a short stretch of time to all of history. Unless the table is small, it reads
+        ``keys`` once, right away.
         """
-        if self.is_small(table):
-            return self
-        needed = any_of(F.col(column).between(low, high) for low, high in key_ranges(keys))
-        return self.view(lambda name, rows: rows.where(needed) if name == table else rows)
+        return self if self.is_small(table) else self.where(table, near_keys(column, keys))
+
+    def extracted(self, table: str, folder: str) -> Self:
+        """Write ``table``, as this view shows it, into ``folder`` and return a view that reads it from there."""
+        extract = copy(self)
+        extract._folders = self._folders | {table: folder}
+        self[table].write.parquet(extract._path(table))
+        return extract
 
     def hot_keys(self, link: Link) -> list:
         """The values of a link's column that a join has to spread out; none if it needs no shuffle anyway."""
-        if self.is_small(link.target):
-            return []
-        with self._locks[link.table]:
-            if link not in self._hot_keys:
-                self._hot_keys[link] = hot_keys(self._stored(link.table).select(link.column))
-            return self._hot_keys[link]
+        return [] if self.is_small(link.target) else hot_keys(self[link.table].select(link.column))
 
     def is_small(self, table: str) -> bool:
         """Whether the table's files are within the size up to which Spark broadcasts a table by itself."""
         limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
         number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
-        return size_of(self.spark, self._path(table)) <= int(number) * 1024 ** " kmgtp".index(unit)
-
-    def _stored(self, table: str) -> DataFrame:
-        with self._locks[table]:
-            if table not in self._tables:
-                self._check(table)
-                self._tables[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-            return self._tables[table]
+        return size_of(self.spark, self._path(table)) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
     def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self._folders[table]}/{table}.parquet"
 
     def _check(self, table: str) -> None:
         check_schema(table, self.spark.read.parquet(self._path(table)).schema)

@@ -71,15 +71,16 @@ class BatchLog:
         """The rows that earlier batches stored for some months."""
         return self.read(months).where(F.col("batch") < batch)
 
-    def months_of(self, batch: int) -> list[date]:
-        """The months for which a batch has stored rows."""
-        months = {
-            month
+    def of(self, batch: int) -> tuple[DataFrame, list[date]]:
+        """The rows of one batch and their months. Only its own folders are listed, so Spark knows its size."""
+        candidates = {
+            f"{parent}/month={month}/batch={batch}": date.fromisoformat(month)
             for parent in self._parents()
             for month in partition_values(self.spark, parent, "month")
-            if exists(self.spark, f"{parent}/month={month}/batch={batch}")
         }
-        return sorted(map(date.fromisoformat, months))
+        folders = [folder for folder in candidates if exists(self.spark, folder)]
+        months = sorted({candidates[folder] for folder in folders})
+        return read_folders(self.spark, self.path, folders, self.columns), months
 
     def _parents(self) -> list[str]:
         if self.outer is None:

@@ -10,6 +10,7 @@ from tillbook.functions.columns import any_of, first_match
 from tillbook.functions.dates import business_date, month_of
 from tillbook.functions.json import is_whole_json
 from tillbook.operators.frames import typed
+from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.sinks import read_table, rebalance
@@ -33,7 +34,7 @@ def stream_line_dedup(
     """Land the stream of receipt lines exactly once, in folders by country, however late a copy comes.
 
     A retried load repeats whole rows, ``loaded_at`` included, so a batch is checked only against the
-    landed lines of its own load months.
+    landed lines of its own load months and ranges of ids.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_line_dedup"
     landed = BatchLog(spark, f"{folder}/lines", _LINES, outer="country")
@@ -42,7 +43,8 @@ def stream_line_dedup(
     def land(lines: DataFrame, batch: int) -> None:
         fresh = lines.distinct()
         if batch > 0:
-            fresh = fresh.join(landed.before(batch, months_in(lines)), "id", "left_anti")
+            earlier = landed.before(batch, months_in(lines)).where(near_keys("id", lines.select("id")))
+            fresh = fresh.join(earlier, "id", "left_anti")
         fresh = fresh.withColumns({"business_date": business_date("create_date"), "batch": F.lit(batch)})
         landed.append(rebalance(fresh, ["country", "month"]))
 
@@ -86,8 +88,11 @@ def stream_order_line_match(
 
         reach = [month_of((F.col("loaded_at") + shift).cast("date")) for shift in (-max_wait, max_wait)]
         months = months_in(rows.select(F.explode(F.sequence(*reach, F.expr("INTERVAL 1 MONTH"))).alias("month")))
-        hot = [] if sources.is_small("pos_order") else hot_keys(new_lines.select("order_id"))
-        first_try = _match_lines(new_lines, order_log.before(batch + 1, months), max_wait, hot).drop("row_index")
+        known_orders, hot = order_log.before(batch + 1, months), []
+        if not sources.is_small("pos_order"):
+            wanted = new_lines.select("order_id")
+            known_orders, hot = known_orders.where(near_keys("order_id", wanted)), hot_keys(wanted)
+        first_try = _match_lines(new_lines, known_orders, max_wait, hot).drop("row_index")
         waiting = line_log.before(batch, months).where("outcome = 'waiting'").selectExpr(*line_columns)
         released = _match_lines(waiting, new_orders, max_wait).where("matched")
         outcomes = first_try.withColumn("outcome", F.expr("if(matched, 'matched', 'waiting')")).unionByName(

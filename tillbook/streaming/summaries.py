@@ -59,9 +59,10 @@ class StoreDays:
 
     def merge(self, batch: int) -> None:
         """Upsert a logged batch: add to the store days that exist and insert the others."""
-        keys, months = [*STORE_DAY, "month"], self.documents.months_of(batch)
+        keys = [*STORE_DAY, "month"]
+        own, months = self.documents.of(batch)
         merged = (
-            _with_batch(self.table.read(months), self.documents.read(months), batch, keys)
+            _with_batch(self.table.read(months), own, self.documents.before(batch, months), keys)
             .groupBy(*keys)
             .agg(
                 *sums(*MEASURES, "invoices"),
@@ -153,10 +154,10 @@ def stream_month_to_date(
             return
         batch_documents = _combine(lines, [*keys, "doc"], MEASURES, "through_date")
         documents.append(batch_documents.withColumn("batch", F.lit(batch)))
-        months = documents.months_of(batch)
+        own, months = documents.of(batch)
         changed = {*months, *(month.replace(year=month.year + 1) for month in months)}
         compared = {month.replace(year=month.year - 1) for month in months}
-        both = _with_batch(table.read(changed | compared), documents.read(months), batch, keys)
+        both = _with_batch(table.read(changed | compared), own, documents.before(batch, months), keys)
         merged = _combine(both, keys, ["sales", "units", "invoices"], "through_date")
         table.replace(f"batch-{batch}", _with_growth(merged).where(F.col("month").isin(*changed)))
 
@@ -174,16 +175,19 @@ def _with_growth(store_months: DataFrame) -> DataFrame:
     )
 
 
-def _with_batch(stored: DataFrame, documents: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
-    """Stored rows and all that a batch adds: its measures, and one invoice per document it is first to bring."""
-    # As a struct, a document with a null key still equals itself.
-    named = documents.where("doc IS NOT NULL").select(F.struct(*keys, "doc").alias("document"), "batch")
-    own = named.where(f"batch = {batch}")
+def _with_batch(stored: DataFrame, documents: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows and all that a batch's documents add: their measures, and an invoice for each new one."""
+
+    def named(rows: DataFrame) -> DataFrame:
+        # As a struct, a document with a null key still equals itself.
+        return rows.where("doc IS NOT NULL").selectExpr(f"struct({', '.join(keys)}, doc) AS document")
+
+    own = named(documents)
     # Narrowing history to this batch's documents first spares it a shuffle whenever the batch is small.
-    seen = named.where(f"batch < {batch}").join(own, "document", "left_semi")
+    seen = named(earlier).join(own, "document", "left_semi")
     invoices = own.join(seen, "document", "left_anti").selectExpr("document.*", "1 AS invoices")
-    added = documents.where(f"batch = {batch}").unionByName(invoices, allowMissingColumns=True)
-    return stored.unionByName(added.fillna(0, "invoices"), allowMissingColumns=True)
+    added = documents.selectExpr("*", "0 AS invoices").unionByName(invoices, allowMissingColumns=True)
+    return stored.unionByName(added, allowMissingColumns=True)
 
 
 def _combine(rows: DataFrame, keys: Sequence[str], summed: Sequence[str], latest: str) -> DataFrame:
