@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.hostile import hostile_tables
 from tests.support import assert_same_rows, expected_result, settings, values, write_sources
 from tillbook.cli import JOBS
-from tillbook.facts.pos import join_orders, pos_lines, pos_orders
+from tillbook.facts.pos import indexed_lines, join_orders, pos_lines, pos_orders
 from tillbook.facts.reported_tills import shared_till_extract
 from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
 from tillbook.plans import catalog
@@ -133,7 +133,7 @@ def test_copies_and_null_keys_are_spread_over_all_partitions(spark, skewed_dir):
     sources = Sources(spark, skewed_dir)
     with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
         assert set(sources.hot_keys(LINE_ORDER)) == {1, None}
-        joined = join_orders(pos_lines(sources), pos_orders(sources), sources, "left")
+        joined = join_orders(indexed_lines(sources), pos_orders(sources), sources, "left")
         sizes = [size for _, size in values(joined.groupBy(F.spark_partition_id().alias("task")).count())]
     assert sum(sizes) == pos_lines(sources).count()
     assert max(sizes) < sum(sizes) / 8

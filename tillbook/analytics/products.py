@@ -25,7 +25,7 @@ def top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFra
     few rows from each task.
     """
     sources = Sources(spark, source_dir)
-    lines = join_orders(dated_lines(sources), join_stores(pos_orders(sources), sources), sources)
+    lines = join_orders(dated_lines(sources, indexed=True), join_stores(pos_orders(sources), sources), sources)
     sold = sum_by(lines, [*STORE, "month", "product_id"])
     merchandise = product_categories(sources).where(~is_non_merchandise("category", *NON_MERCHANDISE.values()))
     best_first = Window.partitionBy(*STORE, "month").orderBy(F.desc("sales"), F.desc("units"), "product_id")

@@ -41,7 +41,7 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         "in_month": "int(previous_month IS DISTINCT FROM month)",
         "in_country": "int(previous_month IS NULL)",
     }
-    lines = join_products(dated_lines(sources), product_categories(sources), sources, "left")
+    lines = join_products(dated_lines(sources, indexed=True), product_categories(sources), sources, "left")
     order_parts = (
         sum_by(lines, ["order_id", "country", "month", "category"], amounts)
         .join(join_stores(pos_orders(sources), sources), "order_id")

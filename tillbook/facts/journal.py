@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.facts.ledger import DOCUMENT_TYPES, document_sign, equal_discount_share, manual_journal_lines
 from tillbook.functions.columns import any_of
-from tillbook.operators.periods import in_business_days
+from tillbook.operators.periods import within_days
 from tillbook.operators.skew import salted_join
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import LedgerRules
@@ -42,14 +42,16 @@ def _posted_document_lines(
     """
     of_country = F.col("country") == country
     posts_revenue = any_of(F.array_contains("entry_lines.account", account) for account in rules.accounts)
-    entries = sources["journal_entry"].where(
-        of_country & F.col("trans_type").isin(*DOCUMENT_TYPES) & posts_revenue
-    )
-    postings = in_business_days(entries, "ref_date", calendar).select(
-        "trans_id", "trans_type", "created_by", "business_date", _centres_by_account(rules).alias("centres")
-    )
+    sources = sources.where("journal_entry", of_country & F.col("trans_type").isin(*DOCUMENT_TYPES))
     if calendar is not None:
-        sources = sources.narrowed("ledger_document", "doc_entry", postings.select("created_by"))
+        sources = sources.where("journal_entry", within_days("ref_date", calendar))
+        sources = sources.narrowed("ledger_document", "doc_entry", sources["journal_entry"].select("created_by"))
+    postings = (
+        sources["journal_entry"]
+        .where(posts_revenue)
+        .withColumn("centres", _centres_by_account(rules))
+        .selectExpr("trans_id", "trans_type", "created_by", "date(ref_date) AS business_date", "centres")
+    )
     documents = (
         sources["ledger_document"]
         .where(of_country)
@@ -84,4 +86,5 @@ def _centres_by_account(rules: LedgerRules) -> Column:
         return F.struct(account, F.array_min(on_account["profit_code"]))
 
     posted = F.array_intersect(F.lit(list(rules.accounts)), "entry_lines.account")
-    return F.map_from_entries(F.transform(posted, least_centre))
+    # Never null; otherwise Spark would build the map for every entry just to filter on that.
+    return F.coalesce(F.map_from_entries(F.transform(posted, least_centre)), F.create_map())

@@ -23,14 +23,10 @@ STORE = ("country", "store")
 STORE_DAY = (*STORE, "business_date")
 
 
-def as_sales_lines(order_lines: DataFrame) -> DataFrame:
-    """Rows of ``pos_order_line``, stored or streaming, under the names that all sales lines share.
-
-    ``row_index`` is a row's place in its file, the only thing in which the copies of a line differ.
-    """
+def as_sales_lines(order_lines: DataFrame, *further: str) -> DataFrame:
+    """Rows of ``pos_order_line``, stored or streaming, under the names that all sales lines share."""
     return order_lines.selectExpr(
         "id AS line_id",
-        "_metadata.row_index",
         "country",
         "order_id",
         "product_id",
@@ -40,6 +36,7 @@ def as_sales_lines(order_lines: DataFrame) -> DataFrame:
         "coalesce(price_subtotal, 0) AS sales",
         "coalesce(qty, 0) AS units",
         "1 AS line_count",
+        *further,
     )
 
 
@@ -48,11 +45,19 @@ def pos_lines(sources: Sources) -> DataFrame:
     return as_sales_lines(sources["pos_order_line"])
 
 
-def dated_lines(sources: Sources) -> DataFrame:
+def indexed_lines(sources: Sources) -> DataFrame:
+    """All receipt lines with the ``row_index`` that the ``join_`` functions spread them by.
+
+    That is a row's place in its file, the only thing in which the copies of a line differ.
+    """
+    return as_sales_lines(sources["pos_order_line"], "_metadata.row_index")
+
+
+def dated_lines(sources: Sources, *, indexed: bool = False) -> DataFrame:
     """Receipt lines that have a time of their own, with its ``business_date`` and ``month``."""
     day = business_date("line_ts")
-    lines = pos_lines(sources).where("line_ts IS NOT NULL")
-    return lines.withColumns({"business_date": day, "month": month_of(day)})
+    lines = indexed_lines(sources) if indexed else pos_lines(sources)
+    return lines.where("line_ts IS NOT NULL").withColumns({"business_date": day, "month": month_of(day)})
 
 
 def pos_orders(sources: Sources, states: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import apply_product_rule, join_orders, join_stores, pos_lines, pos_orders, with_orders_of
+from tillbook.facts.pos import (
+    apply_product_rule,
+    indexed_lines,
+    join_orders,
+    join_stores,
+    pos_lines,
+    pos_orders,
+    with_orders_of,
+)
 from tillbook.functions.columns import any_of
 from tillbook.functions.dates import business_date
 from tillbook.operators.key_ranges import near_keys
@@ -35,7 +43,7 @@ def reported_till_lines(
     else:
         sources = sources.where("pos_order", _is_reported(spec, calendar))
     orders = pos_orders(sources, spec.tills.states).selectExpr("*", "true AS counts")
-    lines = join_orders(pos_lines(sources), join_stores(orders, sources) if by_store else orders, sources, how)
+    lines = join_orders(indexed_lines(sources), join_stores(orders, sources) if by_store else orders, sources, how)
     dated = lines.withColumn("business_date", business_date(f"{spec.tills.clock}_ts", spec.cutoff_hour))
     return apply_product_rule(dated, sources, spec.tills.products)
 

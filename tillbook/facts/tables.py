@@ -10,6 +10,7 @@ from tillbook.facts.journal import journal_revenue_lines
 from tillbook.facts.ledger import document_lines, revenue_lines, with_centre_store
 from tillbook.facts.orders import confirmed_order_lines
 from tillbook.facts.pos import (
+    indexed_lines,
     join_orders,
     join_products,
     join_stores,
@@ -51,13 +52,12 @@ def pos_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None
     amounts do not add up to the source's.
     """
     sources = Sources(spark, source_dir)
-    lines = pos_lines(sources)
     event_ts = _by_country_clock("order_ts", "line_ts")
     non_merchandise = any_of(
         (F.col("country") == country) & is_non_merchandise("category", listed)
         for country, listed in TILL_NON_MERCHANDISE.items()
     )
-    categorised = join_products(lines, product_categories(sources), sources, "left")
+    categorised = join_products(indexed_lines(sources), product_categories(sources), sources, "left")
     orders = join_stores(pos_orders(sources), sources, "left")
     fact = join_orders(categorised, orders, sources, "left").withColumns(
         {
@@ -76,7 +76,7 @@ def pos_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None
     )
     check_control_totals(
         "pos_sales_fact",
-        lines.selectExpr("sales AS amount", "line_count"),
+        pos_lines(sources).selectExpr("sales AS amount", "line_count"),
         written.selectExpr("amount", "1 AS line_count"),
     )
     return written

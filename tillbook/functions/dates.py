@@ -13,7 +13,8 @@ PERIOD_TITLES = {"day": "INFORME FECHA A FECHA", "mtd": "INFORME ACUMULADO DEL 1
 
 def business_date(timestamp: ColumnOrName, cutoff_hour: int = CUTOFF_HOUR) -> Column:
     """The date of the business day, which starts at ``cutoff_hour``, that holds ``timestamp``."""
-    return (column(timestamp) - F.expr(f"INTERVAL {cutoff_hour} HOURS")).cast("date")
+    timestamp = column(timestamp)
+    return (timestamp - F.expr(f"INTERVAL {cutoff_hour} HOURS") if cutoff_hour else timestamp).cast("date")
 
 
 def month_of(day: ColumnOrName) -> Column:
@@ -26,6 +27,11 @@ def business_month(timestamp: ColumnOrName) -> Column:
     return month_of(business_date(timestamp))
 
 
+def load_month(loaded_at: ColumnOrName = "loaded_at") -> Column:
+    """The first day of the calendar month in which a row reached the lake."""
+    return month_of(column(loaded_at).cast("date"))
+
+
 def first_run_after(loaded_at: ColumnOrName) -> Column:
     """The date of the first daily run that sees a row. A row loaded on the very hour is seen."""
     return F.date_add(business_date(column(loaded_at) - F.expr("INTERVAL 1 MICROSECOND"), RUN_HOUR), 1)

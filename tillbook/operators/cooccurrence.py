@@ -29,7 +29,7 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
 
     large = checkpoint(items.join(large_baskets, "basket"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    set_aside = (
+    set_aside = checkpoint(
         large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_together)
         .groupBy("item")

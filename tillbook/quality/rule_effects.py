@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.facts.pos import (
     STORE_DAY,
     dated_lines,
+    indexed_lines,
     invoiced_orders,
     join_orders,
     join_products,
@@ -84,7 +85,7 @@ def dropped_revenue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.zeroifnull(F.array_size("branches")).alias("branch_count"),
         F.forall("branches", lambda branch: branch.eqNullSafe(CHANNEL)).alias("only_channel"),
     )
-    lines = join_users(pos_lines(sources), sellers, sources)
+    lines = join_users(indexed_lines(sources), sellers, sources)
     lines = join_products(lines, products.selectExpr("product_id", "true AS has_category"), sources, "left")
     lines = (
         join_orders(lines, orders, sources, "left")

@@ -7,12 +7,23 @@ from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
 from tillbook.sources.schemas import SCHEMAS, Link, check_schema
 from tillbook.sources.storage import size_of
 
+# A stream that has to catch up on history still commits its progress at least this often.
+MAX_BATCH_BYTES = 1 << 40
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded by their number, or else by their size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
 
 class Sources:
     """The source tables under ``folder``: one Parquet file or folder, ``<table>.parquet``, for each.
@@ -42,9 +53,7 @@ class Sources:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of its files, oldest first."""
         self._check(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[table])
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         return reader.parquet(f"{self._folders[table]}/{{{table}.parquet}}")
 

@@ -5,7 +5,8 @@ under the output folder, so it can be stopped at any point and started again wit
 a row.
 """
 
-from tillbook.streaming.landing import ingest_movement_files, stream_line_dedup, stream_order_line_match
+from tillbook.streaming.landing import ingest_movement_files, stream_line_dedup
+from tillbook.streaming.matching import stream_order_line_match
 from tillbook.streaming.summaries import late_rows_merge, stream_daily_store_sales, stream_month_to_date
 from tillbook.streaming.windows import incremental_daily_sales, stream_ledger_revenue
 

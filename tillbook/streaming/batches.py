@@ -14,6 +14,7 @@ from tillbook.sources.sinks import (
     partition_writer,
     read_folders,
     read_table,
+    table_writer,
 )
 from tillbook.sources.storage import exists
 
@@ -34,6 +35,16 @@ def for_each_batch(
     run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
 
 
+def hold_batch(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Keep a batch as Parquet until the next one replaces it.
+
+    Every action on a batch computes it again in full. The stored copy can be read column by column, and its
+    size is known.
+    """
+    table_writer(rows).parquet(f"{folder}/current_batch")
+    return read_table(spark, f"{folder}/current_batch", rows.schema)
+
+
 def months_in(rows: DataFrame) -> list[date]:
     """The distinct values of ``month``: the partitions that a batch touches."""
     return sorted(row.month for row in rows.select("month").distinct().collect())

@@ -1,29 +1,22 @@
-"""Landing streams of rows in tables: without copies, paired with their orders, or parsed from files."""
-
-from collections.abc import Collection
-from datetime import timedelta
+"""Landing streams of rows in tables: receipt lines without their copies, and movements parsed from files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of, first_match
-from tillbook.functions.dates import business_date, month_of
+from tillbook.functions.dates import business_date, load_month, month_of
 from tillbook.functions.json import is_whole_json
 from tillbook.operators.frames import typed
 from tillbook.operators.key_ranges import near_keys
-from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.sinks import read_table, rebalance
 from tillbook.sources.storage import output_folder
-from tillbook.sources.tables import Sources
+from tillbook.sources.tables import Sources, file_stream
 from tillbook.streaming.batches import BatchLog, for_each_batch, months_in, run_to_end
 
 _LINES = """id bigint, country string, order_id bigint, product_id bigint, create_uid bigint,
     create_date timestamp_ntz, qty decimal(18,4), price_subtotal decimal(18,2), loaded_at timestamp_ntz,
     business_date date"""
-_MATCHES = """line_id bigint, country string, order_id bigint, price_subtotal decimal(18,2), matched boolean,
-    doc string, state string, wait_seconds bigint"""
-_ORDERS = "order_id bigint, doc string, state string, order_loaded_at timestamp_ntz"
 # A movement without one of these cannot be reported.
 REQUIRED_MOVEMENT_FIELDS = ("c_localidad", "c_concepto", "f_fecha", "total")
 
@@ -48,78 +41,10 @@ def stream_line_dedup(
         fresh = fresh.withColumns({"business_date": business_date("create_date"), "batch": F.lit(batch)})
         landed.append(rebalance(fresh, ["country", "month"]))
 
-    for_each_batch(stream.withColumn("month", month_of(F.expr("date(loaded_at)"))), folder, land)
+    for_each_batch(stream.withColumn("month", load_month()), folder, land)
     return landed.read().drop("month", "batch")
 
 
-def stream_order_line_match(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    max_wait_hours: int = 8,
-) -> DataFrame:
-    """Pair streamed receipt lines with streamed orders that were loaded at most ``max_wait_hours`` apart.
-
-    Only ``loaded_at`` decides a match. A watermarked join would also depend on the order of reading, and
-    would hold back the newest unmatched lines. Here every line is written at once, as ``matched`` or
-    ``waiting``; if a waiting line's order is read later, it is written again as ``released``.
-    """
-    sources = Sources(spark, source_dir)
-    folder = f"{output_folder(spark, output_dir)}/stream_order_line_match"
-    order_log = BatchLog(spark, f"{folder}/orders", _ORDERS)
-    line_log = BatchLog(
-        spark, f"{folder}/lines", f"{_MATCHES}, loaded_at timestamp_ntz, outcome string", outer="outcome"
-    )
-    max_wait = timedelta(hours=max_wait_hours)
-    line_columns = ["line_id", "country", "order_id", "price_subtotal", "loaded_at", "month"]
-    lines = sources.stream("pos_order_line", files_per_batch).selectExpr(
-        "id AS line_id", "_metadata.row_index", "country", "order_id", "price_subtotal", "loaded_at"
-    )
-    orders = sources.stream("pos_order", files_per_batch).selectExpr(
-        "id AS order_id", "name AS doc", "state", "loaded_at"
-    )
-    arrivals = lines.unionByName(orders, allowMissingColumns=True)
-
-    def match(rows: DataFrame, batch: int) -> None:
-        new_lines = rows.where("line_id IS NOT NULL").selectExpr(*line_columns, "row_index")
-        new_orders = rows.where("line_id IS NULL").withColumnRenamed("loaded_at", "order_loaded_at")
-        order_log.append(new_orders.withColumn("batch", F.lit(batch)))
-
-        reach = [month_of((F.col("loaded_at") + shift).cast("date")) for shift in (-max_wait, max_wait)]
-        months = months_in(rows.select(F.explode(F.sequence(*reach, F.expr("INTERVAL 1 MONTH"))).alias("month")))
-        known_orders, hot = order_log.before(batch + 1, months), []
-        if not sources.is_small("pos_order"):
-            wanted = new_lines.select("order_id")
-            known_orders, hot = known_orders.where(near_keys("order_id", wanted)), hot_keys(wanted)
-        first_try = _match_lines(new_lines, known_orders, max_wait, hot).drop("row_index")
-        waiting = line_log.before(batch, months).where("outcome = 'waiting'").selectExpr(*line_columns)
-        released = _match_lines(waiting, new_orders, max_wait).where("matched")
-        outcomes = first_try.withColumn("outcome", F.expr("if(matched, 'matched', 'waiting')")).unionByName(
-            released.withColumn("outcome", F.lit("released"))
-        )
-        line_log.append(outcomes.withColumn("batch", F.lit(batch)))
-
-    for_each_batch(arrivals.withColumn("month", month_of(F.expr("date(loaded_at)"))), folder, match)
-    logged = line_log.read()
-    released = logged.where("outcome = 'released'").select("line_id")
-    still_waiting = logged.where("outcome = 'waiting'").join(released, "line_id", "left_anti")
-    return typed(logged.where("outcome <> 'waiting'").unionByName(still_waiting), _MATCHES)
-
-
-def _match_lines(lines: DataFrame, orders: DataFrame, max_wait: timedelta, hot: Collection = ()) -> DataFrame:
-    wait = F.expr("order_loaded_at - loaded_at")
-    matched = F.coalesce(F.abs(wait) <= F.lit(max_wait), F.lit(False))
-    return salted_join(lines, typed(orders, _ORDERS), ["order_id"], hot, "row_index", "left").withColumns(
-        {
-            "matched": matched,
-            "doc": F.when(matched, F.col("doc")),
-            "state": F.when(matched, F.col("state")),
-            "wait_seconds": F.when(matched, F.greatest(wait.cast("bigint"), F.lit(0))),
-        }
-    )
-
-
 def ingest_movement_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -130,10 +55,7 @@ def ingest_movement_files(
     returns the count and total of everything ingested so far per status, location, concept and month.
     """
     folder = f"{output_folder(spark, output_dir)}/movement_files"
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = parse_movements(reader.text(source_dir)).withColumns(
+    records = parse_movements(file_stream(spark, files_per_batch).text(source_dir)).withColumns(
         {
             "result": F.expr("if(status = 'accepted', status, 'quarantine')"),
             "raw_text": F.expr("if(status = 'accepted', NULL, raw_text)"),

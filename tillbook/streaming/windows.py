@@ -8,11 +8,10 @@ from tillbook.facts.pos import STORE_DAY, as_sales_lines, with_order_and_store,
 from tillbook.functions.dates import month_of
 from tillbook.operators.frames import MEASURES, sum_by, sum_with_invoices
 from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
-from tillbook.sources.sinks import read_table, table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
-from tillbook.streaming.batches import BatchLog, for_each_batch, months_in
+from tillbook.streaming.batches import BatchLog, for_each_batch, hold_batch, months_in
 
 
 def stream_ledger_revenue(
@@ -85,8 +84,7 @@ def incremental_daily_sales(
     def close(finished: DataFrame, batch: int) -> None:
         # A day's orders all leave the state in one batch. They get their stores only now, so the order table
         # is joined once per day instead of once per batch, and an order may arrive after its lines.
-        table_writer(finished).parquet(f"{folder}/closing")
-        orders = read_table(spark, f"{folder}/closing", finished.schema)
+        orders = hold_batch(spark, finished, folder)
         if not orders.isEmpty():
             days = sum_with_invoices(with_order_and_store(orders, with_orders_of(orders, sources)), STORE_DAY)
             closed_days.append(days.withColumns({"month": month_of("business_date"), "batch": F.lit(batch)}))
