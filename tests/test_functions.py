@@ -14,8 +14,8 @@ from tillbook.functions.json import is_whole_json
 from tillbook.functions.measures import average_ticket, growth_pct, total_growth_from_sums
 from tillbook.functions.numbers import ratio
 from tillbook.functions.text import escape_html, match_key, title_case
+from tillbook.operators.literals import literal_table
 from tillbook.rules import NON_MERCHANDISE
-from tillbook.sources.literals import literal_table
 
 
 @pytest.fixture

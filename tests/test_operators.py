@@ -14,9 +14,9 @@ from tillbook.operators import periods
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.currency import join_rate_as_of
+from tillbook.operators.literals import literal_table
 from tillbook.operators.ordering import with_next_row, with_running_total
 from tillbook.plans.calendar import Calendar, run_dates
-from tillbook.sources.literals import literal_table
 from tillbook.sources.tables import Sources
 
 MANY_SLICES = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

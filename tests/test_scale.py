@@ -15,9 +15,9 @@ from tillbook.cli import JOBS
 from tillbook.facts.pos import indexed_lines, join_orders, pos_lines, pos_orders
 from tillbook.facts.reported_tills import shared_till_extract
 from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
+from tillbook.operators.literals import literal_table
 from tillbook.plans import catalog
 from tillbook.reports.rows import report_calendar, report_rows
-from tillbook.sources.literals import literal_table
 from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT
 from tillbook.sources.tables import Sources
 

@@ -9,14 +9,14 @@ import pytest
 
 from tests.support import arrow_table, data_files, values
 from tillbook.operators.controls import ControlTotalError, check_control_totals
+from tillbook.operators.literals import literal_table
 from tillbook.sources import staged
 from tillbook.sources.csv import read_csv_text, write_csv
-from tillbook.sources.literals import literal_table
 from tillbook.sources.schemas import SchemaError
 from tillbook.sources.sinks import read_table, replace_partitions
 from tillbook.sources.staged import StagedTable
-from tillbook.sources.storage import output_folder, shared_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder, shared_folder
 
 COLUMNS = "day date, amount int"
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))

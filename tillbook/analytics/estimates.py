@@ -8,8 +8,8 @@ from tillbook.functions.dates import business_month, month_of
 from tillbook.operators.frames import sum_by, sums, typed
 from tillbook.rules import INVOICED
 from tillbook.sources.sinks import write_table
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14

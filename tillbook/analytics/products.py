@@ -11,8 +11,8 @@ from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.frames import sum_by, typed
 from tillbook.operators.ordering import with_running_total
 from tillbook.rules import NON_MERCHANDISE
-from tillbook.sources.storage import checkpoint
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint
 
 # A product is in a class while the sales ranked before it are below this percentage of the total.
 ABC_LIMITS = {"A": 80, "B": 95}

@@ -24,8 +24,8 @@ from tillbook.functions.numbers import percent
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import sum_by, sums, typed
 from tillbook.rules import CHANNEL, INVOICED
-from tillbook.sources.storage import checkpoint
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

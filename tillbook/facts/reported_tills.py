@@ -25,8 +25,8 @@ from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.periods import within_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import TILL_MODELS, ReportSpec
-from tillbook.sources.storage import scratch_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import scratch_folder
 
 
 def reported_till_lines(

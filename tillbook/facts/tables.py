@@ -39,8 +39,8 @@ from tillbook.rules import (
 from tillbook.sources.lookups import store_names
 from tillbook.sources.schemas import SALE_ORDER_USER, SALE_PRODUCT
 from tillbook.sources.sinks import read_table, replace_partitions, write_table
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 _LEDGER_KINDS = {INVOICE: "invoice", CREDIT_NOTE: "credit_note", MANUAL_JOURNAL: "manual"}
 

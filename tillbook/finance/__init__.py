@@ -3,6 +3,7 @@
 from tillbook.finance.dollars import (
     constant_currency_growth,
     group_sales_usd,
+    rate_source_gap,
     sales_at_table_rate,
     user_rate_fallback,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "header_discount_allocation",
     "journal_document_reconciliation",
     "net_revenue_bridge",
+    "rate_source_gap",
     "sales_at_table_rate",
     "unbalanced_journal_entries",
     "user_rate_fallback",

@@ -99,6 +99,40 @@ def _with_table_rate(rows: DataFrame, sources: Sources) -> DataFrame:
     return join_rate_as_of(dollars, table_rates(sources), "currency_id", "run_date")
 
 
+def rate_source_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what Bolivia's fixed rate and Guatemala's table rate do to monthly dollars, against the feed.
+
+    Each day's invoiced till sales are converted both ways at the rates known on the next morning. Only days
+    that have both rates are compared; the others are counted in ``unrated_days``.
+    """
+    sources = Sources(spark, source_dir)
+    currencies = {country: CURRENCIES[country] for country in ("BO", "GT")}
+    lines = pos_lines(sources).where(F.col("country").isin(*currencies))
+    receipts = sum_by(lines, ["order_id", "country"], ["sales"]).join(invoiced_orders(sources), "order_id")
+    days = sum_by(receipts, ["country", "month", F.date_add("business_date", 1).alias("run_date")], ["sales"])
+    as_reported = F.when(F.col("country") == "GT", at_table_rate("sales")).otherwise(
+        at_feed_rate("sales", F.lit(FIXED_RATES["BO"]))
+    )
+    reported = _with_table_rate(days, sources).select(
+        *days.columns, as_reported.alias("reported_usd"), mapped("country", currencies).alias("currency")
+    )
+    months = (
+        join_rate_as_of(reported, feed_rates(sources, list(currencies.values())), "currency", "run_date")
+        .withColumn("feed_usd", at_feed_rate("sales"))
+        .withColumn("rated", F.expr("reported_usd IS NOT NULL AND feed_usd IS NOT NULL"))
+        .groupBy("country", "month")
+        .agg(
+            F.expr("count_if(NOT rated) AS unrated_days"),
+            *(F.expr(f"sum(if(rated, {name}, 0)) AS {name}") for name in ("sales", "reported_usd", "feed_usd")),
+        )
+    )
+    return typed(
+        months.withColumn("gap_percent", percent(F.expr("reported_usd - feed_usd"), "feed_usd")),
+        """country string, month date, unrated_days bigint, sales decimal(18,2), reported_usd decimal(18,2),
+        feed_usd decimal(18,2), gap_percent decimal(18,2)""",
+    )
+
+
 def constant_currency_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Separate Venezuela's growth at one shared rate, as reported, from its growth at each year's own rate.
 

@@ -10,8 +10,8 @@ from tillbook.functions.dates import month_of
 from tillbook.models.seasonal import SeasonalModel
 from tillbook.operators.frames import sum_by, typed
 from tillbook.plans.calendar import ONE_DAY, as_date, month_end
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 DEFAULT_FORECAST_MONTH = date(2025, 6, 1)
 

@@ -10,8 +10,8 @@ from tillbook.facts.pos import pos_lines, product_categories
 from tillbook.functions.classify import is_non_merchandise
 from tillbook.operators.frames import sums, typed
 from tillbook.rules import NON_MERCHANDISE
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 # Below this summed square of log-price changes, prices have not moved enough to measure a slope.
 MIN_PRICE_VARIATION = 0.001

@@ -18,7 +18,7 @@ from tillbook.facts.pos import STORE
 from tillbook.functions.dates import month_of
 from tillbook.operators.frames import sum_by, typed
 from tillbook.sources.sinks import read_table, write_table
-from tillbook.sources.storage import checkpoint
+from tillbook.storage import checkpoint
 
 # An effect moves halfway from 1 to what is seen once it rests on this many lines.
 EVIDENCE_LINES = 150

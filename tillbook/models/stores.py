@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.facts.pos import STORE, store_day_orders
 from tillbook.operators.frames import sums, typed
 from tillbook.sources.sinks import write_table
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 WEEKDAYS = range(7)
 # k-means finds a local optimum, so the best of several starts is kept.

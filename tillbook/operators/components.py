@@ -8,7 +8,7 @@ never grows. Each step is a minimum per node and a join, so a node with many lin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.storage import checkpoint
+from tillbook.storage import checkpoint
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

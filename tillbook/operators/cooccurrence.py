@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import shuffle_partitions
-from tillbook.sources.storage import checkpoint
+from tillbook.storage import checkpoint
 
 # Baskets up to this size are paired directly; larger ones are set aside or cut into blocks of this size.
 BLOCK_SIZE = 64

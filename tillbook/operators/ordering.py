@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.storage import checkpoint
+from tillbook.storage import checkpoint
 
 
 def with_running_total(rows: DataFrame, group: str, order: Sequence[str | Column], value: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import any_of
 from tillbook.functions.dates import business_date, month_of
 from tillbook.operators.frames import MEASURES, sum_by, sum_with_invoices
+from tillbook.operators.literals import literal_table
 from tillbook.plans.calendar import ONE_DAY, Calendar
-from tillbook.sources.literals import literal_table
 
 RUN_PERIOD = ("run_date", "period")
 RUN_SIDE = (*RUN_PERIOD, "side")

@@ -14,12 +14,7 @@ from tillbook.quality.rule_effects import (
     dropped_revenue_audit,
     merchandise_rule_comparison,
 )
-from tillbook.quality.validation import (
-    pos_line_quarantine,
-    reference_integrity,
-    repeated_rows_audit,
-    source_validation,
-)
+from tillbook.quality.validation import pos_line_quarantine, reference_integrity, repeated_rows_audit, source_validation
 
 __all__ = [
     "absolute_subtotal_inflation",

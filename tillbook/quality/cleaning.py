@@ -15,8 +15,8 @@ from tillbook.rules import CURRENCIES, LEDGERS
 from tillbook.sources.lookups import read_lookup_files
 from tillbook.sources.rates import feed_payloads, feed_quotes
 from tillbook.sources.sinks import write_table
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 _INVOICE_NUMBER = r"\A[A-Za-z0-9]+-[0-9]{1,18}\z"
 

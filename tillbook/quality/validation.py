@@ -9,8 +9,8 @@ from tillbook.facts.pos import join_stores, pos_orders
 from tillbook.functions.dates import business_month, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import stack, sum_by, typed
+from tillbook.operators.literals import literal_table
 from tillbook.operators.skew import salted_join
-from tillbook.sources.literals import literal_table
 from tillbook.sources.schemas import (
     ENTRY_DOCUMENT,
     LINE_ORDER,
@@ -23,8 +23,8 @@ from tillbook.sources.schemas import (
     SCHEMAS,
 )
 from tillbook.sources.sinks import write_table
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 # The links whose column holds the target's ``id``.
 ID_LINKS = (LINE_ORDER, ORDER_SESSION, LINE_PRODUCT, SALE_PRODUCT, LINE_USER, SALE_ORDER_USER, SALE_LINE_USER)

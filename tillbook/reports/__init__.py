@@ -25,12 +25,7 @@ from tillbook.reports.countries import (
 )
 from tillbook.reports.coverage import literal_window_gap, report_completeness, run_calendar
 from tillbook.reports.legacy import legacy_figures_comparison
-from tillbook.reports.presentation import (
-    report_display_table,
-    report_documents,
-    report_totals,
-    result_csv_export,
-)
+from tillbook.reports.presentation import report_display_table, report_documents, report_totals, result_csv_export
 from tillbook.reports.runs import report_from_settings, report_mail_layouts, scheduled_run
 
 __all__ = [

@@ -7,8 +7,8 @@ from tillbook.facts.pos import STORE_DAY, dated_lines, store_receipts
 from tillbook.functions.dates import first_run_after, loaded_on_time
 from tillbook.operators.frames import sum_with_invoices, typed
 from tillbook.sources.staged import StagedTable
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 ARCHIVE = """run_date date, country string, store string, revision int, line_count bigint,
     sales decimal(18,2), units decimal(18,4), invoices bigint"""

@@ -14,6 +14,7 @@ from tillbook.facts.flat import sale_movements
 from tillbook.facts.pos import STORE, pos_lines, store_receipts, with_orders_of
 from tillbook.functions.measures import average_ticket, growth_pct
 from tillbook.operators.frames import typed
+from tillbook.operators.literals import literal_table
 from tillbook.operators.periods import RUN_PERIOD, in_business_days, period_totals
 from tillbook.operators.totals import number_rows
 from tillbook.plans import catalog
@@ -23,10 +24,9 @@ from tillbook.reports.outbox import Outbox
 from tillbook.reports.rows import report_calendar
 from tillbook.reports.runs import publish_unfinished, raise_failures
 from tillbook.rules import CUTOFF_HOUR
-from tillbook.sources.literals import literal_table
 from tillbook.sources.sinks import read_partitions, read_table, replace_partitions
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 
 def backfill_reports(

@@ -11,6 +11,7 @@ from tillbook.functions.columns import first_match, mapped
 from tillbook.functions.dates import period_title
 from tillbook.operators.currency import join_rate_as_of
 from tillbook.operators.frames import stack, sum_by, typed
+from tillbook.operators.literals import literal_table
 from tillbook.operators.periods import RUN_PERIOD, in_business_days, period_totals, side_by_side
 from tillbook.plans.calendar import (
     CADENCES,
@@ -22,12 +23,11 @@ from tillbook.plans.calendar import (
     run_dates,
 )
 from tillbook.plans.catalog import SCHEDULE
-from tillbook.rules import DOLLAR_ID, CUTOFF_HOUR, LEDGERS
-from tillbook.sources.literals import literal_table
+from tillbook.rules import CUTOFF_HOUR, DOLLAR_ID, LEDGERS
 from tillbook.sources.rates import feed_rates, table_rates
 from tillbook.sources.sinks import write_table
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 FLAT_COUNTRIES = ("PE", "VE")
 

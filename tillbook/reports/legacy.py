@@ -13,8 +13,8 @@ from tillbook.plans.spec import ReportSpec
 from tillbook.reports.legacy_faults import MISREAD_TOTALS, steps, with_legacy_bounds, with_misread_total
 from tillbook.reports.rows import REPORT_ROWS, finish_rows, report_calendar, run_rates
 from tillbook.session import run_concurrently
-from tillbook.sources.storage import checkpoint
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint
 
 CAUSES = (
     "late_rows",

@@ -40,8 +40,8 @@ from tillbook.reports.rows import report_calendar
 from tillbook.rules import CHANNEL, CUTOFF_HOUR, LOOKUP_CODE_COLUMNS, MANUAL_JOURNAL, RUN_HOUR
 from tillbook.sources.lookups import lookup_rows
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.sources.storage import checkpoint
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint
 
 # The period bounds of each country's legacy mail.
 WINDOW_RULES = {

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import typed
+from tillbook.operators.literals import literal_table
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.mail import error_notice, render_mails
 from tillbook.reports.rows import REPORT_ROWS, report_rows, run_rates
-from tillbook.sources.literals import literal_table
 from tillbook.sources.sinks import partition_folders, read_folders, read_partitions, replace_partitions
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 
 OUTCOMES = """
     run_date date, status string, subject string, has_rate boolean,

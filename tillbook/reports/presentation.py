@@ -23,8 +23,8 @@ from tillbook.reports.mail import SUBJECT
 from tillbook.reports.rows import SECTIONS, TOTAL_LABEL
 from tillbook.sources.csv import read_csv_text, write_csv
 from tillbook.sources.sinks import spread, table_writer, write_table
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 
 
 def report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,5 +146,5 @@ def result_csv_export(spark: SparkSession, source_dir: str, output_dir: str | No
     results = typed(sum_with_invoices(lines, list(source_names)).withColumnsRenamed(source_names), columns)
     month = F.coalesce(F.date_format("document_date", "yyyy-MM"), F.lit("undated"))
     path = f"{output_folder(spark, output_dir)}/day_results"
-    write_csv(results.withColumn("month", month), path, ["month"])
+    write_csv(results.withColumn("month", month), path, ["month"], replace=True)
     return typed(read_csv_text(spark, path, [*results.columns, "month"]), columns)

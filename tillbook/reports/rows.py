@@ -16,12 +16,12 @@ from tillbook.functions.measures import (
 from tillbook.functions.numbers import cut_to_whole, ratio
 from tillbook.operators.currency import at_feed_rate, at_table_rate, join_rate_as_of
 from tillbook.operators.frames import typed
+from tillbook.operators.literals import literal_table
 from tillbook.operators.totals import number_rows, section_and_grand_totals
 from tillbook.plans.calendar import PERIODS, Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.figures import ROW_KEYS, store_figures
 from tillbook.rules import DOLLAR_ID
-from tillbook.sources.literals import literal_table
 from tillbook.sources.rates import feed_rates, table_rates
 from tillbook.sources.tables import Sources
 
@@ -44,7 +44,7 @@ _LABELS = ("store", "store_key", "user_id")
 def report_rows(
     sources: Sources, spec: ReportSpec, run_dates: Sequence[date], rates: DataFrame | None = None
 ) -> DataFrame:
-    """The store rows and totals of a report for all ``run_dates``, as one lazy plan.
+    """The store rows and totals of a report for all ``run_dates``, from one pass over its sales.
 
     ``rates`` replaces the report's own source of rates, and is shaped like the result of ``run_rates``.
     """

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.facts.reported_tills import shared_till_extract
 from tillbook.operators.frames import stack, typed
-from tillbook.plans.calendar import (
-    DEFAULT_MONDAY,
-    DEFAULT_MONTH_START,
-    DEFAULT_RUN_DATE,
-    as_date,
-    dates_between,
-)
+from tillbook.operators.literals import literal_table
+from tillbook.plans.calendar import DEFAULT_MONDAY, DEFAULT_MONTH_START, DEFAULT_RUN_DATE, as_date, dates_between
 from tillbook.plans.catalog import UNCHECKED_CADENCES, DueReport, due_reports
 from tillbook.plans.settings import load_settings
 from tillbook.plans.spec import TILL_MODELS, ReportSpec
@@ -24,7 +19,6 @@ from tillbook.reports.mail import run_status
 from tillbook.reports.outbox import FAILED, Outbox
 from tillbook.reports.rows import report_calendar
 from tillbook.session import run_concurrently
-from tillbook.sources.literals import literal_table
 from tillbook.sources.sinks import read_partitions, replace_partitions
 from tillbook.sources.tables import Sources
 

@@ -16,9 +16,12 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, header: bool = True) -> None:
-    """Replace the CSV files at ``path`` with ``rows``."""
-    table_writer(rebalance(rows, partition_by), partition_by).options(header=header, **_DIALECT).csv(path)
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, header: bool = True, replace: bool = False
+) -> None:
+    """Write ``rows`` as CSV files. Unless ``replace`` is set, ``path`` must not exist yet."""
+    writer = table_writer(rebalance(rows, partition_by), partition_by)
+    writer.mode("overwrite" if replace else "errorifexists").options(header=header, **_DIALECT).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], *, header: bool = True) -> DataFrame:

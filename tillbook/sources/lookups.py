@@ -24,7 +24,7 @@ def store_names(sources: Sources, country: str, code_column: str) -> DataFrame:
 
 
 def write_lookup_files(business_units: DataFrame, folder: str) -> None:
-    """Write the lookups as they are kept by hand: CSV without a header line, one folder per country."""
+    """Start a new folder of lookups to be kept by hand: CSV without a header line, one folder per country."""
     write_csv(business_units.select(*POSITIONS, "country"), folder, ["country"], header=False)
 
 

@@ -5,8 +5,8 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.literals import literal_table
-from tillbook.sources.storage import exists, names_in
+from tillbook.operators.literals import literal_table
+from tillbook.storage import exists, names_in
 
 
 def read_table(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.frames import typed
 from tillbook.sources.sinks import partition_writer, read_partitions, read_table, spread, table_writer
-from tillbook.sources.storage import exists, names_in, touch
+from tillbook.storage import exists, names_in, touch
 
 _STAGED_MARK = "_holds-"
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
 from tillbook.sources.schemas import SCHEMAS, Link, check_schema
-from tillbook.sources.storage import size_of
+from tillbook.storage import size_of
 
 # A stream that has to catch up on history still commits its progress at least this often.
 MAX_BATCH_BYTES = 1 << 40

@@ -16,7 +16,7 @@ from tillbook.sources.sinks import (
     read_table,
     table_writer,
 )
-from tillbook.sources.storage import exists
+from tillbook.storage import exists
 
 
 def run_to_end(writer: DataStreamWriter, folder: str) -> None:

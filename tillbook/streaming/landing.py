@@ -10,8 +10,8 @@ from tillbook.operators.frames import typed
 from tillbook.operators.key_ranges import near_keys
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.sinks import read_table, rebalance
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources, file_stream
+from tillbook.storage import output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch, months_in, run_to_end
 
 _LINES = """id bigint, country string, order_id bigint, product_id bigint, create_uid bigint,

@@ -15,8 +15,8 @@ from tillbook.functions.dates import load_month
 from tillbook.operators.frames import typed
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys, salted_join
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch, hold_batch, months_in
 
 _LINE = "line_id bigint, country string, order_id bigint, price_subtotal decimal(18,2)"

@@ -19,8 +19,8 @@ from tillbook.functions.measures import average_ticket, growth_pct
 from tillbook.operators.frames import MEASURES, sums
 from tillbook.sources.sinks import table_writer
 from tillbook.sources.staged import StagedTable
-from tillbook.sources.storage import output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"

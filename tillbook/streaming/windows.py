@@ -9,8 +9,8 @@ from tillbook.functions.dates import month_of
 from tillbook.operators.frames import MEASURES, sum_by, sum_with_invoices
 from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
 from tillbook.sources.staged import StagedTable
-from tillbook.sources.storage import checkpoint, output_folder
 from tillbook.sources.tables import Sources
+from tillbook.storage import checkpoint, output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch, hold_batch, months_in
 
 
