@@ -86,7 +86,8 @@ class ReportSpec:
 
     Attributes:
         name: Names the report's output folders.
-        country: The value of the sources' ``country`` column.
+        country: The value of the sources' ``country`` column. Flat invoices, movements and sales orders have
+            none and are read whole, so a further country with such a source needs a source folder of its own.
         country_name: The country as the mail's subject spells it.
         currency: The code of the local currency, as the rate feed spells it.
         model: Where the sales come from.
