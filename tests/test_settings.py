@@ -1,13 +1,18 @@
 """Reports defined in settings files."""
 
+from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import Tills, feed, values, write_sources
+from tests.support import Tills, assert_same_rows, feed, settings, values, write_sources
 from tillbook.plans import catalog
 from tillbook.plans.settings import SettingsError, load_settings, parse_settings
 from tillbook.reports import report_from_settings
+from tillbook.reports.mail import render_mails
+from tillbook.reports.rows import report_rows, run_rates
+from tillbook.sources.tables import Sources
 
 CHANGED_MX = '[[report]]\nextends = "report_mx"\n'
 
@@ -48,8 +53,8 @@ def test_mistakes_are_named(text, message):
 
 
 def test_a_new_country_needs_no_code(spark, tmp_path):
-    settings = tmp_path / "colombia.toml"
-    settings.write_text(
+    file = tmp_path / "colombia.toml"
+    file.write_text(
         """
         [[report]]
         name = "report_co"
@@ -66,8 +71,24 @@ def test_a_new_country_needs_no_code(spark, tmp_path):
     tills = Tills("CO").sell(8000, at="2025-03-15 03:00", state="paid").sell(1)
     tills.sell(4000, at="2024-03-15 12:00", state="paid")
     source = write_sources(tmp_path / "in", fx_rate=[feed("2025-03-16", '{"rates": {"COP": 4000}}')], **tills.tables())
-    rows = report_from_settings(spark, source, settings_file=settings).where("row_kind = 'store'")
+    rows = report_from_settings(spark, source, settings_file=file).where("row_kind = 'store'")
     assert values(rows, "report", "period", "sales_usd", "sales_usd_ly", "sales_growth") == [
         ("report_co", "day", 2, 1, 100),
         ("report_co", "mtd", 2, 1, 100),
     ]
+
+
+@pytest.mark.parametrize("report", ["report_hn", "report_bo", "report_bo_mapped", "report_pe", "report_ve"])
+def test_every_ticket_report_can_also_be_laid_out_year_over_year(spark, hostile_dir, report):
+    sources, run_dates = Sources(spark, hostile_dir), [date(2025, 3, 16)]
+    spec = replace(catalog.REPORTS[report], layout="year_over_year", growth="standard", total_growth="sums")
+    (mail,) = render_mails(report_rows(sources, spec, run_dates), run_rates(sources, spec, run_dates), spec).collect()
+    assert mail.status == "ok" and mail.html.count("<table") == 6
+
+
+def test_reports_with_different_cut_offs_and_clocks_are_extracted_together(spark, tmp_path, hostile_dir):
+    file = tmp_path / "two.toml"
+    file.write_text(f'{CHANGED_MX}cutoff_hour = 0\n[[report]]\nextends = "report_sv"\ntills.clock = "order"')
+    read_directly = report_from_settings(spark, hostile_dir, settings_file=file)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_same_rows(report_from_settings(spark, hostile_dir, settings_file=file), read_directly)

@@ -93,11 +93,13 @@ def test_merging_goes_on_with_the_first_missing_batch(spark, tmp_path, monkeypat
         streaming.late_rows_merge(spark, source, output)
     untouched = data_files(january)
 
-    closed = streaming.late_rows_merge(spark, source, output, open_from=date(2025, 7, 3))
-    assert values(closed, "sales", "invoices", "batches") == [(1, 1, 1), (20, 1, 2)]
     for _ in range(2):
         merged = streaming.late_rows_merge(spark, source, output)
         assert values(merged, "sales", "invoices", "batches") == [(1, 1, 1), (30, 1, 3)]
+
+    write_sources(tmp_path / "in", **tills.sell(5, loaded_at="2025-07-03").tables())
+    rest_of_quarter = streaming.late_rows_merge(spark, source, output)
+    assert values(rest_of_quarter, "sales", "invoices", "batches") == [(1, 1, 1), (35, 2, 4)]
     assert untouched and data_files(january) == untouched
 
 

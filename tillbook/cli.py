@@ -50,7 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", dest="source_dir", required=True, help="folder to read from")
         command.add_argument("--output", dest="output_dir", required=_writes_itself(job), help="folder to write to")
         command.add_argument("--cores", type=int, help="run on this machine with that many threads")
-        command.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+        command.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting"
+        )
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source_dir", "output_dir"):

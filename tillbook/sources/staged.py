@@ -46,10 +46,14 @@ class StagedTable:
 
     def needs(self, change: str) -> bool:
         """Whether the change is still to be made. A change that was stopped halfway is finished first."""
-        if unfinished := self._unfinished_change():
-            self._finish(unfinished)
+        self._recover()
         return not exists(self.spark, f"{self._applied}/{change}")
 
+    def changes(self) -> set[str]:
+        """The names of all changes made. A change that was stopped halfway is finished first."""
+        self._recover()
+        return names_in(self.spark, self._applied)
+
     def replace(self, change: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, unless this change was made before."""
         if self.needs(change):
@@ -57,6 +61,10 @@ class StagedTable:
             touch(self.spark, f"{self._staged}/{_STAGED_MARK}{change}")
             self._finish(change)
 
+    def _recover(self) -> None:
+        if unfinished := self._unfinished_change():
+            self._finish(unfinished)
+
     def _unfinished_change(self) -> str | None:
         for name in names_in(self.spark, self._staged):
             change = name.removeprefix(_STAGED_MARK)

@@ -5,7 +5,6 @@ So every batch's documents are logged, and a batch adds only those that no earli
 """
 
 from collections.abc import Sequence
-from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.facts.flat import invoice_lines
 from tillbook.facts.pos import STORE_DAY, as_sales_lines, dated_lines, with_order_and_store, with_orders_of
-from tillbook.functions.columns import first_match
+from tillbook.functions.columns import first_match, mapped
 from tillbook.functions.dates import business_date, loaded_on_time, month_of
 from tillbook.functions.measures import average_ticket, growth_pct
 from tillbook.operators.frames import MEASURES, sums
@@ -24,6 +23,7 @@ from tillbook.storage import output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
+_LOADED_THROUGH = "loaded-through-"
 _STORE_DAY_KEY = "country string, store string, business_date date"
 _STORE_MONTHS = """month date, store_name string, sales decimal(18,2), units decimal(18,4), invoices bigint,
     through_date date, ticket bigint, sales_ly decimal(18,2), sales_growth decimal(18,2)"""
@@ -53,12 +53,8 @@ class StoreDays:
         receipts = with_order_and_store(orders, with_orders_of(lines, self.sources))
         self.documents.append(_combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at"))
 
-    def needs(self, batch: int) -> bool:
-        """Whether the batch has not been merged yet."""
-        return self.table.needs(f"batch-{batch}")
-
-    def merge(self, batch: int) -> None:
-        """Upsert a logged batch: add to the store days that exist and insert the others."""
+    def merge(self, batch: int, change: str) -> None:
+        """Upsert a logged batch, as the named change: add to the store days that exist and insert the others."""
         keys = [*STORE_DAY, "month"]
         own, months = self.documents.of(batch)
         merged = (
@@ -70,7 +66,7 @@ class StoreDays:
                 F.expr("max(last_loaded_at) AS last_loaded_at"),
             )
         )
-        self.table.replace(f"batch-{batch}", merged)
+        self.table.replace(change, merged)
 
 
 def late_rows_merge(
@@ -78,26 +74,28 @@ def late_rows_merge(
     source_dir: str,
     output_dir: str | None = None,
     batch_length: Literal["week", "month", "quarter"] = "quarter",
-    open_from: date | None = None,
 ) -> DataFrame:
     """Keep a table of store days current by merging the receipt lines of each load period, oldest first.
 
-    A batch is merged once, so a restart goes on with the first one that is missing. While lines are still
-    arriving, pass today as ``open_from``: the batch that holds this date is then left for a later run.
-    All missing batches are matched with their orders in one join before they are merged one by one.
+    A merged batch is recorded under its last ``loaded_at``, and a run takes only the lines loaded after that.
+    So a restart goes on with the first missing batch, and the rest of a period that was still open becomes a
+    batch of its own. All missing batches meet their orders in one join before they are merged one by one.
     """
     sources = Sources(spark, source_dir)
     days = StoreDays(sources, f"{output_folder(spark, output_dir)}/late_rows_merge")
-    batch_start = F.trunc(F.expr("date(loaded_at)"), batch_length)
-    lines = dated_lines(sources).withColumn("batch", F.unix_date(batch_start))
-    if open_from is not None:
-        lines = lines.where(batch_start < F.trunc(F.lit(open_from), batch_length))
-
-    batches = sorted(row.batch for row in lines.select("batch").distinct().collect())
-    if missing := [batch for batch in batches if days.needs(batch)]:
-        days.log(lines.where(F.col("batch").isin(missing)))
-        for batch in missing:
-            days.merge(batch)
+    microseconds = F.expr("(loaded_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
+    lines = dated_lines(sources).withColumns(
+        {"period": F.trunc(F.expr("date(loaded_at)"), batch_length), "loaded": microseconds}
+    )
+    if merged := [int(change.removeprefix(_LOADED_THROUGH)) for change in days.table.changes()]:
+        lines = lines.where(F.col("loaded") > max(merged))
+
+    # A batch is numbered by its first load, which stays the same if it grows before a restart logs it again.
+    batches = sorted(lines.groupBy("period").agg(F.min("loaded"), F.max("loaded")).collect())
+    if batches:
+        days.log(lines.withColumn("batch", mapped("period", {period: first for period, first, _ in batches})))
+    for _, first, last in batches:
+        days.merge(first, f"{_LOADED_THROUGH}{last}")
     return days.table.read().drop("month")
 
 
@@ -120,10 +118,10 @@ def stream_daily_store_sales(
     )
 
     def merge(lines: DataFrame, batch: int) -> None:
-        if days.needs(batch):
+        if days.table.needs(change := f"batch-{batch}"):
             table_writer(lines.where("reason IS NOT NULL")).parquet(f"{folder}/set_aside/batch={batch}")
             days.log(lines.where("reason IS NULL").withColumn("batch", F.lit(batch)))
-            days.merge(batch)
+            days.merge(batch, change)
 
     for_each_batch(stream, folder, merge)
     return days.table.read().drop("month", "batches", "last_loaded_at")
