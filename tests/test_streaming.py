@@ -4,11 +4,21 @@ import itertools
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hostile import hostile_tables
-from tests.support import Tills, assert_same_rows, data_files, expected_result, run_sql, values, write_sources
+from tests.support import (
+    Tills,
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    expected_result,
+    run_sql,
+    values,
+    write_sources,
+)
 from tillbook import streaming
 from tillbook.sources.staged import StagedTable
 from tillbook.streaming.batches import BatchLog
@@ -70,6 +80,12 @@ def test_a_stream_stopped_in_its_second_batch_resumes_exactly(spark, tmp_path, m
     assert data_files(tmp_path / "out") == written
 
 
+def test_a_streamed_table_may_be_partitioned_by_country(spark, tmp_path):
+    rows = [{"id": 1, "country": "SV"}, {"id": 2, "country": "MX"}, {"id": 2, "country": "MX"}]
+    pq.write_to_dataset(arrow_table("pos_order_line", rows), tmp_path / "pos_order_line.parquet", ["country"])
+    assert values(streaming.stream_line_dedup(spark, str(tmp_path)), "id", "country") == [(1, "SV"), (2, "MX")]
+
+
 def test_late_and_undated_lines_are_set_aside(spark, tmp_path, hostile_dir):
     streaming.stream_daily_store_sales(spark, hostile_dir, tmp_path)
     expected = run_sql(
