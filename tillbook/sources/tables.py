@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
 from tillbook.sources.schemas import SCHEMAS, Link, check_schema
-from tillbook.storage import size_of
+from tillbook.storage import is_folder, size_of
 
 # A stream that has to catch up on history still commits its progress at least this often.
 MAX_BATCH_BYTES = 1 << 40
@@ -54,6 +54,8 @@ class Sources:
         """The stored table as a stream of its files, oldest first."""
         self._check(table)
         reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[table])
+        if is_folder(self.spark, self._path(table)):
+            return reader.parquet(self._path(table))
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         return reader.parquet(f"{self._folders[table]}/{{{table}.parquet}}")
 

@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of a folder's entries; none if the folder is not there."""
     file_system, location = _locate(spark, folder)
