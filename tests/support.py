@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import tillbook
+from tillbook.cli import JOBS
 from tillbook.sources.schemas import SCHEMAS
 
-SQL_FILES = {file.stem: file for file in sorted(Path(tillbook.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {
+    file.stem: file for file in sorted(Path(tillbook.__file__).parent.glob("*/sql/*.sql")) if file.stem in JOBS
+}
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:

@@ -2,12 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows
 with the logarithm of a component's size, not with the length of its chains, and the number of edges
-never grows. Each step is a minimum per node and a join, so a node with many links is no burden.
+never grows. Each step is a minimum per node and a join in which nodes with many links are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import counted_join
 from tillbook.storage import checkpoint
 
 
@@ -16,21 +17,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
     edges = checkpoint(edges.where("high <> low").distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").unionByName(centres)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = edges.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    ends = edges.selectExpr("stack(2, high, low, low, low) AS (low, least)")
+    least = ends.groupBy("low").agg(F.expr("min(least) AS least"), F.expr("count(*) AS links"))
+    return counted_join(edges, least, "low", "links", spread_by="high").selectExpr("high", "least AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
-    least = edges.groupBy("high").agg(F.expr("min(low) AS least"))
-    return edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    least = edges.groupBy("high").agg(F.expr("min(low) AS least"), F.expr("count(*) AS links"))
+    joined = counted_join(edges, least, "high", "links", spread_by="low")
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # No more keys than this can be hot, which bounds both the sketch and the copied lookup rows.
 MAX_HOT_KEYS = 1000
+# A key whose rows have been counted is dealt out in portions of about this many.
+ROWS_PER_SALT = 256
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,3 +45,20 @@ def salted_join(
     dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, count: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A salted join for a ``lookup`` whose column ``count`` already says how many of ``rows`` have each key.
+
+    Nothing has to be sketched, and each hot key gets as many salts as its count calls for. The result is that
+    of the plain join whatever the counts are. ``lookup`` is read twice.
+    """
+    most_salts = 4 * shuffle_partitions(rows.sparkSession)
+    wanted = F.least(F.ceil(F.max(count) / ROWS_PER_SALT), F.lit(most_salts)).cast("int")
+    salts = lookup.where(F.col(count) > ROWS_PER_SALT).groupBy(key).agg(wanted.alias("salts"))
+    hot = F.broadcast(salts.orderBy(F.desc("salts"), key).limit(MAX_HOT_KEYS))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.hash(spread_by), F.expr("coalesce(salts, 1)")))
+    copied = lookup.join(hot, key, "left").withColumn("salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
+    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
