@@ -111,8 +111,11 @@ def _seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     anchored = members.groupBy("node").agg(F.min("anchor").alias("anchor")).join(nodes.select("node", "size"), "node")
     members = checkpoint(members.select("bucket", "node").join(_blocks(checkpoint(anchored), block_nodes), "node"))
     met = members.groupBy("bucket").agg(F.collect_set("block").alias("met"), F.count("*").alias("members"))
-    meetings = counted_join(members, checkpoint(met), "bucket", "members", "node").withColumn("met", F.explode("met"))
-    return meetings.selectExpr("least(block, met) AS low", "greatest(block, met) AS high", "block", "node").distinct()
+    meetings = counted_join(members, checkpoint(met), "bucket", "members", "node")
+    # A node meets the same blocks in most of its buckets, so they are united before any becomes a row.
+    united = meetings.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
+    tiles = united.withColumn("met", F.explode("met"))
+    return tiles.selectExpr("least(block, met) AS low", "greatest(block, met) AS high", "block", "node")
 
 
 def _blocks(anchored: DataFrame, block_nodes: int) -> DataFrame:
