@@ -25,7 +25,9 @@ def by_brute_force(rows: list[tuple], length: int) -> Counter:
     return expected
 
 
-@pytest.mark.parametrize(("length", "chunk_bytes", "hot_anchor"), [(50, 1 << 22, 20_000), (50, 20_000, 3), (17, 50_000, 9)])
+@pytest.mark.parametrize(
+    ("length", "chunk_bytes", "hot_anchor"), [(50, 1 << 22, 20_000), (50, 20_000, 3), (17, 50_000, 9)]
+)
 def test_the_result_is_that_of_brute_force(spark, length, chunk_bytes, hot_anchor):
     rng, passage, long = random.Random(2), prose(0, 40), prose(1, 20_000, "ös")
     rows = [(n, f"{prose(n, 8)}<{passage[n : n + 45 + n % 9]}>{prose(-n, n % 4)}") for n in range(1, 60)]

@@ -107,7 +107,10 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of the features that hold: of its ancestors, its text and its place on the page."""
+    """For each block, the names of the features that hold: of its ancestors, its text and its place on the page.
+
+    Each is qualified by the block's zone, so that an ``article`` among the comments is not taken for the article.
+    """
     prose = Counter()
     for block in blocks:
         if block.element.zone != "chrome":
@@ -115,21 +118,22 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     most_prose = max(max(prose.values(), default=0), 1)
     headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
     marked = any(block.element.zone == "main" for block in blocks)
-    return [
-        [
+
+    def features(text: str, link_chars: int, element: Element) -> list[str]:
+        names = (
             "bias",
+            f"marked={marked}",
             f"tag={element.tag}",
-            f"zone={element.zone}",
-            f"zone={element.zone},marked={marked}",
             f"length={min(len(text).bit_length(), 10)}",
             f"links={min(3 * link_chars // len(text), 2)}",
             f"sentence={text[-1] in '.!?'}",
             f"prose={min(3 * prose[element.parent] // most_prose, 3)},marked={marked}",
             f"headed={element.parent in headed},marked={marked}",
             *{name for names in element.lineage for name in names},
-        ]
-        for text, link_chars, element in blocks
-    ]
+        )
+        return [f"{element.zone}:{name}" for name in names]
+
+    return [features(*block) for block in blocks]
 
 
 def _opened(tag: str, attributes: str, number: int, parent: Element) -> Element:

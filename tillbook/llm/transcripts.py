@@ -27,8 +27,8 @@ TURNS = "array<struct<role: string, text: string>>"
 OTHER = "?"
 SMOOTHING = 0.1
 # The share of probability kept for layouts that training never showed, so that a known label can overrule them.
-UNSEEN_SHARE = 0.02
-UNSEEN_LABEL_SHARE = 1e-6
+UNSEEN_SHARE = 0.005
+UNSEEN_LABEL_SHARE = 1e-8
 
 _LABEL = r"([^\W\d_][\w .-]{0,23}?)"
 _MARKER = re.compile(
@@ -49,9 +49,9 @@ class TranscriptModel:
 def train_transcript_model(labelled: DataFrame, max_labels: int = 1_000) -> TranscriptModel:
     """Count states and observations over all rows. ``turns`` lists each turn's role and raw text, marker included.
 
-    The ``max_labels`` most frequent speaker labels that mostly stand for one role are learned; the others, such
-    as people's names, are pooled. Turns with a null text or an unknown role are skipped. With no rows at all, the
-    model reads every transcript as one user turn.
+    The ``max_labels`` most frequent labels that mostly stand for one role, or for none, are learned; the others,
+    such as people's names, are pooled. Turns with a null text or an unknown role are skipped. With no rows at all,
+    the model reads every transcript as one user turn.
     """
 
     @F.arrow_udf("array<struct<channel: string, value: string, state: int>>")
@@ -63,7 +63,9 @@ def train_transcript_model(labelled: DataFrame, max_labels: int = 1_000) -> Tran
     per_state = F.array(*(F.count_if(F.col("state") == state) for state in range(STATES)))
     counted = labelled.select(F.inline(events("turns"))).groupBy("channel", "value")
     counted = checkpoint(counted.agg(per_state.alias("counts"), F.count("*").alias("total")))
-    telling = counted.where("channel = 'label' AND (value = '' OR total >= 3 AND array_max(counts) > 0.8 * total)")
+    opened = [F.col("counts")[state] for state in range(0, STATES, 2)]
+    one_sided = F.greatest(*opened, F.col("total") - sum(opened)) > 0.8 * F.col("total")
+    telling = counted.where("channel = 'label'").where((F.col("value") == "") | (F.col("total") >= 3) & one_sided)
     known = [row.value for row in telling.orderBy(F.desc("total"), "value").limit(max_labels).collect()]
     value = F.when((F.col("channel") != "label") | F.col("value").isin(known), F.col("value")).otherwise(OTHER)
     pooled = counted.groupBy("channel", value).agg(F.array(*(F.sum(F.col("counts")[s]) for s in range(STATES))))
