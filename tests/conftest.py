@@ -8,6 +8,15 @@ from tests.support import write_sources
 from tillbook.session import build_session
 from tillbook.sources.tables import Sources
 
+# Tests read only the totals of completed stages from the event log.
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
+    *(
+        f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+        for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+    ),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +26,11 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "4",
             # Thousands of tiny tasks: keep the cost of allocating memory and describing plans low.

@@ -1,6 +1,7 @@
 """Building small source folders, and comparing Spark's results with DuckDB's."""
 
 import itertools
+import json
 import re
 from collections import Counter
 from contextlib import contextmanager
@@ -170,6 +171,22 @@ def settings(spark: SparkSession, changed: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession):
+    """A list that is filled, when the block ends, with the rows that each of its stages read from files."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    wait_for_log, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
+    wait_for_log()
+    start = log.stat().st_size
+    yield counts
+    wait_for_log()
+    with log.open() as events:
+        events.seek(start)
+        stages = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerStageCompleted"')]
+    totals = (total for stage in stages for total in stage["Stage Info"]["Accumulables"])
+    counts += [total["Value"] for total in totals if total["Name"] == "internal.metrics.input.recordsRead"]
+
+
 def data_files(folder: Path) -> set[Path]:
     """The data files below a folder. Their names are unique, so any rewrite changes this set."""
     return {file.relative_to(folder) for file in folder.rglob("part-*")}

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Tills, document, entry, expected_result, run_sql
+from tests.support import Tills, document, entry, expected_result, run_sql, table_rate
 from tillbook.plans import catalog
 from tillbook.reports.legacy import CAUSES, legacy_bridge, legacy_figures_comparison
 
@@ -40,6 +40,7 @@ def test_a_user_with_tills_and_orders_doubled_last_year(bridge):
         **Tills("GT").sell(100, at="2024-03-15 12:00").sell(120).tables(),
         sale_order_line=[order | {"untaxed_amount_invoiced": 30}],
         res_users=[{"id": 1, "name_large": "A", "bussiness_units": "A"}],
+        fx_rate=[table_rate("2025-03-01", "0.13")],
     )
     assert figures["A", "sales"] == dict(rebuilt=150, mailed=150)
     assert figures["A", "sales_ly"] == dict(rebuilt=100, join_duplication=100, mailed=200)
@@ -82,6 +83,19 @@ def test_a_total_that_cut_millions_short(bridge):
     assert figures["Total", "ticket"]["mailed"] == 1117
 
 
+def test_mondays_total_misreads_millions_too(bridge):
+    tills = Tills("HN").sell(1_234_567).sell(1_000, user=2)
+    sellers = [{"id": 1, "branches": ["A"]}, {"id": 2, "branches": ["B"]}]
+    total = bridge(catalog.HN_ALL_UNITS, res_users=sellers, **tills.tables())["Total", "sales"]
+    assert total == dict(rebuilt=1_235_567, misread_total=-1_233_333, mailed=2_234)
+
+
+def test_nothing_was_mailed_before_the_first_table_rate(bridge):
+    tables = Tills("GT").sell(100).tables() | {"res_users": [{"id": 1, "name_large": "A"}]}
+    figures = bridge(catalog.GT, fx_rate=[table_rate("2025-03-17", "0.13")], **tables)
+    assert figures["A", "sales"] == dict(rebuilt=100, mail_not_sent=-100)
+
+
 def test_the_bridge_leads_from_todays_reports_to_row_by_row_joins(spark, sample_dir):
     rows = legacy_figures_comparison(spark, sample_dir).collect()
     for row in rows:
@@ -90,7 +104,7 @@ def test_the_bridge_leads_from_todays_reports_to_row_by_row_joins(spark, sample_
     month_sales = {
         row.report: row for row in rows if (row.period, row.row_kind, row.measure) == ("mtd", "total", "sales")
     }
-    assert len(month_sales) == 11
+    assert len(month_sales) == len(catalog.REPORTS) == 14
     for report, total in month_sales.items():
         stores = [row for row in expected_result(report, sample_dir).to_pylist() if row.get("row_kind") != "total"]
         assert total.rebuilt == sum(row["sales"] for row in stores if row["period"] == "mtd")

@@ -3,27 +3,39 @@
 import inspect
 import random
 import re
+from collections import Counter
 from datetime import date
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.hostile import hostile_tables
-from tests.support import assert_same_rows, expected_result, settings, values, write_sources
+from tests.support import assert_same_rows, expected_result, rows_read, settings, write_sources
 from tillbook.cli import JOBS
 from tillbook.facts.pos import indexed_lines, join_orders, pos_lines, pos_orders
-from tillbook.facts.reported_tills import shared_till_extract
+from tillbook.facts.reported_tills import with_till_slices
 from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
 from tillbook.operators.literals import literal_table
+from tillbook.operators.skew import counted_join
 from tillbook.plans import catalog
+from tillbook.plans.spec import TILL_MODELS
 from tillbook.reports.rows import report_calendar, report_rows
-from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT
+from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT, SCHEMAS
 from tillbook.sources.tables import Sources
 
 RUN_DATES = [date(2025, 3, 16)]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_HELP = NO_BROADCAST | {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+TILLS = ["pos_order_line", "pos_order"]
+TABLES_READ = dict.fromkeys(TILL_MODELS, TILLS) | {
+    "tills_and_orders": [*TILLS, "sale_order_line"],
+    "flat_invoices": ["flat_invoice"],
+    "movements": ["branch_movement"],
+    "ledger_documents": ["ledger_document", "journal_entry"],
+    "journal_postings": ["ledger_document", "journal_entry"],
+}
 # The legacy comparison returns stored results; its plans are the reports'.
 ANALYSES = [
     name
@@ -42,6 +54,10 @@ def plan_of(capsys):
     return explain
 
 
+def task_sizes(rows) -> list[int]:
+    return list(Counter(task for task, *_ in rows.select(F.spark_partition_id(), "*").collect()).values())
+
+
 def scan_of(plan: str, table: str) -> str:
     (scan,) = re.findall(rf"Location: [^\n]*/{table}\.parquet\]\n.*?ReadSchema: [^\n]*", plan, re.DOTALL)
     return scan
@@ -57,49 +73,34 @@ def test_no_analysis_pairs_all_rows_or_forces_a_table_into_memory(spark, plan_of
 
 
 @pytest.mark.parametrize("report", catalog.REPORTS)
-def test_a_report_reads_each_large_table_once(spark, plan_of, hostile_dir, report):
-    plan = plan_of(report_rows(Sources(spark, hostile_dir), catalog.REPORTS[report], RUN_DATES))
-    assert not re.search(f"{UNSCALABLE}|SinglePartition", plan)
-    scanned = re.findall(r"/(pos_\w+|sale_order_line|ledger_document|flat_invoice|branch_movement)\.parquet", plan)
-    assert scanned and len(scanned) == len(set(scanned))
-
-
-def test_country_dates_and_columns_reach_the_scan(spark, plan_of, hostile_dir):
-    scan = scan_of(plan_of(report_rows(Sources(spark, hostile_dir), catalog.SV, RUN_DATES)), "pos_order_line")
-    assert "EqualTo(country,SV)" in scan
-    assert "GreaterThanOrEqual(create_date,2025-03-01T05:00), LessThan(create_date,2025-03-16T05:00)" in scan
-    assert "product_id" not in scan and "loaded_at" not in scan
-
-
-@pytest.mark.parametrize(
-    ("spec", "table", "column"),
-    [
-        (catalog.SV, "pos_order", "id"),
-        (catalog.BO_MAPPED, "pos_order", "id"),
-        (catalog.GT, "pos_order_line", "order_id"),
-        (catalog.PA, "ledger_document", "doc_entry"),
-    ],
-    ids=lambda value: getattr(value, "name", value),
-)
-def test_narrowing_history_changes_the_scan_but_not_the_report(spark, plan_of, sample_dir, spec, table, column):
-    sources = Sources(spark, sample_dir)
-    whole = report_rows(sources, spec, RUN_DATES)
-    with settings(spark, NO_BROADCAST):
-        narrowed = report_rows(sources, spec, RUN_DATES)
-    assert f"LessThanOrEqual({column}," in scan_of(plan_of(narrowed), table)
-    assert_same_rows(narrowed, whole)
+def test_a_report_reads_each_large_table_once(spark, plan_of, sample_dir, report):
+    """Rows are counted over the whole call, so scans that run before the final plan count as well."""
+    sources, spec = Sources(spark, sample_dir), catalog.REPORTS[report]
+    with rows_read(spark) as stages:
+        rows = report_rows(sources, spec, RUN_DATES)
+        rows.collect()
+    sizes = {table: pq.read_metadata(f"{sample_dir}/{table}.parquet").num_rows for table in SCHEMAS}
+    large = [sizes[table] for table in TABLES_READ[spec.model]]
+    assert sum(large) <= sum(count for count in stages if count >= min(large)) < sum(large) + min(large)
+    assert not re.search(f"{UNSCALABLE}|SinglePartition", plan_of(rows))
+
+
+def test_only_the_needed_rows_and_columns_of_history_are_sliced(spark, plan_of, monkeypatch, sample_dir):
+    plans = []
+    monkeypatch.setattr("tillbook.sources.tables.checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    with_till_slices(Sources(spark, sample_dir), {catalog.SV: report_calendar(catalog.SV, RUN_DATES)})
+    lines, orders = scan_of(plans[0], "pos_order_line"), scan_of(plans[1], "pos_order")
+    assert "EqualTo(country,SV)" in lines and "product_id" not in lines and "loaded_at" not in lines
+    assert "LessThanOrEqual(id," in orders
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "hostile_dir"])
-def test_reports_on_both_clocks_can_share_one_extract(request, spark, dataset):
+def test_reports_on_both_clocks_can_share_their_slices(request, spark, dataset):
     sources, specs = Sources(spark, request.getfixturevalue(dataset)), [catalog.BO_MAPPED, catalog.GT]
-    expected = {spec: report_rows(sources, spec, RUN_DATES).toArrow() for spec in specs}
-    calendars = {spec: report_calendar(spec, RUN_DATES) for spec in specs}
-    with settings(spark, NO_BROADCAST), shared_till_extract(sources, calendars) as extract:
-        assert extract["pos_order_line"].count() < sources["pos_order_line"].count() / 3
-        for spec in specs:
-            assert_same_rows(report_rows(extract, spec, RUN_DATES), expected[spec])
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
+    shared = with_till_slices(sources, {spec: report_calendar(spec, RUN_DATES) for spec in specs})
+    assert shared["pos_order_line"].count() < sources["pos_order_line"].count() / 3
+    for spec in specs:
+        assert_same_rows(report_rows(shared, spec, RUN_DATES), report_rows(sources, spec, RUN_DATES))
 
 
 def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark):
@@ -131,14 +132,28 @@ def skewed_dir(tmp_path_factory) -> str:
 
 def test_copies_and_null_keys_are_spread_over_all_partitions(spark, skewed_dir):
     sources = Sources(spark, skewed_dir)
-    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, NO_HELP):
         assert set(sources.hot_keys(LINE_ORDER)) == {1, None}
         joined = join_orders(indexed_lines(sources), pos_orders(sources), sources, "left")
-        sizes = [size for _, size in values(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+        sizes = task_sizes(joined)
     assert sum(sizes) == pos_lines(sources).count()
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_a_counted_hot_key_is_spread_over_all_partitions(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    with settings(spark, NO_HELP):
+        sizes = task_sizes(counted_join(rows, rows.groupBy("key").count(), "key", "count", "id"))
+    assert sum(sizes) == 30_000 and max(sizes) < sum(sizes) / 8
+
+
+def test_the_pairs_of_a_product_in_every_basket_are_spread_over_all_partitions(spark, tmp_path):
+    lines = [{"order_id": n, "product_id": product, "qty": 1} for n in range(3_000) for product in (0, 1 + n // 3)]
+    with settings(spark, NO_HELP):
+        sizes = task_sizes(JOBS["basket_pairs"](spark, write_sources(tmp_path, pos_order_line=lines)))
+    assert sum(sizes) == 1_000 and max(sizes) < sum(sizes) / 5
+
+
 @pytest.mark.parametrize(
     "job",
     [

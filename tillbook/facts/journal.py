@@ -17,6 +17,8 @@ def journal_revenue_lines(
     sources: Sources, country: str, rules: LedgerRules, calendar: Calendar | None = None
 ) -> DataFrame:
     """The revenue lines of every entry: its own for a manual journal, otherwise its document's."""
+    if calendar is not None:
+        sources = with_journal_slice(sources, country, calendar)
     manual = manual_journal_lines(sources["journal_entry"], {country: rules}, calendar).selectExpr(
         "doc_id AS trans_id",
         "doc_type AS trans_type",
@@ -29,12 +31,19 @@ def journal_revenue_lines(
         "units",
         "line_count",
     )
-    return _posted_document_lines(sources, country, rules, calendar).unionByName(manual)
+    return _posted_document_lines(sources, country, rules).unionByName(manual)
 
 
-def _posted_document_lines(
-    sources: Sources, country: str, rules: LedgerRules, calendar: Calendar | None
-) -> DataFrame:
+def with_journal_slice(sources: Sources, country: str, calendar: Calendar) -> Sources:
+    """Sources with only the country's entries of those dates, and few documents besides the ones that they name."""
+    if sources.is_sliced("journal_entry"):
+        return sources
+    in_period = (F.col("country") == country) & within_days("ref_date", calendar)
+    sources = sources.where("journal_entry", in_period).sliced("journal_entry", ["create_uid", "loaded_at"])
+    return sources.narrowed("ledger_document", "doc_entry", sources["journal_entry"].select("created_by"))
+
+
+def _posted_document_lines(sources: Sources, country: str, rules: LedgerRules) -> DataFrame:
     """Document lines on the revenue accounts that an entry posts, once per entry, less their discount share.
 
     One entry meets one document, and lines are unpacked only afterwards. Joining line to line would
@@ -42,13 +51,9 @@ def _posted_document_lines(
     """
     of_country = F.col("country") == country
     posts_revenue = any_of(F.array_contains("entry_lines.account", account) for account in rules.accounts)
-    sources = sources.where("journal_entry", of_country & F.col("trans_type").isin(*DOCUMENT_TYPES))
-    if calendar is not None:
-        sources = sources.where("journal_entry", within_days("ref_date", calendar))
-        sources = sources.narrowed("ledger_document", "doc_entry", sources["journal_entry"].select("created_by"))
     postings = (
         sources["journal_entry"]
-        .where(posts_revenue)
+        .where(of_country & F.col("trans_type").isin(*DOCUMENT_TYPES) & posts_revenue)
         .withColumn("centres", _centres_by_account(rules))
         .selectExpr("trans_id", "trans_type", "created_by", "date(ref_date) AS business_date", "centres")
     )

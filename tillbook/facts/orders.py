@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.facts.pos import apply_product_rule
-from tillbook.operators.periods import in_business_days
+from tillbook.operators.periods import in_business_days, within_days
 from tillbook.plans.calendar import Calendar
-from tillbook.plans.spec import ReportSpec
+from tillbook.plans.spec import ProductRule, ReportSpec
 from tillbook.rules import CONFIRMED_STATES, INVOICED
 from tillbook.sources.schemas import SALE_PRODUCT
 from tillbook.sources.tables import Sources
@@ -58,6 +58,10 @@ def invoiced_order_lines(sources: Sources) -> DataFrame:
 
 def reported_order_lines(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """The sales-order lines that a report counts on the calendar's dates."""
-    read = confirmed_order_lines if spec.orders.basis == "confirmed_orders" else invoiced_order_lines
+    by_header = spec.orders.basis == "confirmed_orders"
+    read, clock = (confirmed_order_lines, "date_order") if by_header else (invoiced_order_lines, "create_date")
+    if spec.orders.products != ProductRule():
+        in_period = within_days(clock, calendar, spec.cutoff_hour)
+        sources = sources.where("sale_order_line", in_period).sliced("sale_order_line")
     lines = in_business_days(read(sources), "event_ts", calendar, spec.cutoff_hour)
     return apply_product_rule(lines, sources, spec.orders.products, SALE_PRODUCT)

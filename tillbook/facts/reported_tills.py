@@ -1,11 +1,11 @@
 """The part of the till history that some reports need, found without shuffling the rest.
 
 A line and its order may be dated far apart, so only the table whose clock a report follows can be filtered by
-date. The other one is narrowed to the ranges of order ids that this leaves.
+date. The other one is narrowed to the ranges of order ids that this leaves. Each is scanned once into a slice,
+and id ranges, hot keys and figures all come from the slices.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,8 @@ from tillbook.functions.dates import business_date
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.periods import within_days
 from tillbook.plans.calendar import Calendar
-from tillbook.plans.spec import TILL_MODELS, ReportSpec
+from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
 from tillbook.sources.tables import Sources
-from tillbook.storage import scratch_folder
 
 
 def reported_till_lines(
@@ -37,44 +36,42 @@ def reported_till_lines(
     With ``by_store``, lines get their ``store`` and those without one do not count. With ``how="left"``, lines
     whose order does not count stay, and their ``counts`` is null.
     """
-    sources = _with_lines_for(sources, {spec: calendar})
-    if spec.tills.clock == "line":
-        sources = with_orders_of(pos_lines(sources), sources)
-    else:
-        sources = sources.where("pos_order", _is_reported(spec, calendar))
+    sources = with_till_slices(sources, {spec: calendar}).where("pos_order_line", F.col("country") == spec.country)
+    dated_table = "pos_order_line" if spec.tills.clock == "line" else "pos_order"
+    sources = sources.where(dated_table, _is_reported(spec, calendar))
     orders = pos_orders(sources, spec.tills.states).selectExpr("*", "true AS counts")
     lines = join_orders(indexed_lines(sources), join_stores(orders, sources) if by_store else orders, sources, how)
     dated = lines.withColumn("business_date", business_date(f"{spec.tills.clock}_ts", spec.cutoff_hour))
     return apply_product_rule(dated, sources, spec.tills.products)
 
 
-@contextmanager
-def shared_till_extract(sources: Sources, calendars: Mapping[ReportSpec, Calendar]) -> Iterator[Sources]:
-    """Sources whose lines and orders are a temporary copy of what the reports need, unless they are small.
+def with_till_slices(
+    sources: Sources, calendars: Mapping[ReportSpec, Calendar], *, load_times: bool = False
+) -> Sources:
+    """Sources whose lines and orders are just what the reports need; ``loaded_at`` is read only on request.
 
-    History is then scanned once for all reports instead of once for each.
+    Slices that were made for several reports serve each of them as they are.
     """
     calendars = {spec: calendar for spec, calendar in calendars.items() if spec.model in TILL_MODELS}
-    if not calendars or sources.is_small("pos_order_line"):
-        yield sources
-        return
-    with scratch_folder(sources.spark) as folder:
-        lines = _with_lines_for(sources, calendars).extracted("pos_order_line", folder)
-        yield with_orders_of(pos_lines(lines), lines).extracted("pos_order", folder)
-
-
-def _with_lines_for(sources: Sources, calendars: Mapping[ReportSpec, Calendar]) -> Sources:
-    country = F.col("country")
+    if not calendars or sources.is_sliced("pos_order_line"):
+        return sources
+    unread = [] if load_times else ["loaded_at"]
     by_line = [spec for spec in calendars if spec.tills.clock == "line"]
     by_order = [spec for spec in calendars if spec.tills.clock == "order"]
+
+    country = F.col("country")
     needed = [(country == spec.country) & _is_reported(spec, calendars[spec]) for spec in by_line]
     if by_order:
-        of_reported_order = country.isin([spec.country for spec in by_order])
-        if not sources.is_small("pos_order_line"):
-            orders = sources["pos_order"].where(any_of(_is_reported(spec, calendars[spec]) for spec in by_order))
-            of_reported_order &= near_keys("order_id", orders.select("id"))
-        needed.append(of_reported_order)
-    return sources.where("pos_order_line", any_of(needed))
+        dated = sources.where("pos_order", any_of(_is_reported(spec, calendars[spec]) for spec in by_order))
+        if not by_line:
+            sources = dated = dated.sliced("pos_order", unread)
+        of_dated_order = near_keys("order_id", dated["pos_order"].select("id"))
+        needed.append(country.isin([spec.country for spec in by_order]) & of_dated_order)
+
+    has_product_rule = any(spec.tills.products != ProductRule() for spec in calendars)
+    unread_of_lines = [*unread, "id"] if has_product_rule else [*unread, "id", "product_id"]
+    sources = sources.where("pos_order_line", any_of(needed)).sliced("pos_order_line", unread_of_lines)
+    return with_orders_of(pos_lines(sources), sources).sliced("pos_order", unread) if by_line else sources
 
 
 def _is_reported(spec: ReportSpec, calendar: Calendar) -> Column:

@@ -21,12 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(keys: DataFrame) -> list:
-    """The values of the only column, null included, that would each fill half a partition on their own."""
-    most = min(2 * shuffle_partitions(keys.sparkSession), MAX_HOT_KEYS)
-    summary = keys.toDF("key").selectExpr("count(*) AS total", f"approx_top_k(key, {most}, {10 * most}) AS top")
-    total, top = summary.first()
-    return [key for key, count in top if count * most > total]
+def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """For each column, the values, null included, that would each fill half a partition. One pass finds them all."""
+    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    sketches = (f"approx_top_k({column}, {most}, {10 * most})" for column in columns)
+    ((total, *tops),) = rows.selectExpr("count(*)", *sketches).collect()
+    return {column: [key for key, count in top if count * most > total] for column, top in zip(columns, tops)}
 
 
 def salted_join(

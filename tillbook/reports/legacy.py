@@ -1,18 +1,20 @@
 """The bridge from the legacy mails to today's reports, for readers who compare the two."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.facts.reported_tills import shared_till_extract
+from tillbook.facts.reported_tills import with_till_slices
 from tillbook.operators.frames import stack, typed
-from tillbook.plans.calendar import DEFAULT_RUN_DATE, as_date
+from tillbook.plans.calendar import DEFAULT_MONDAY, DEFAULT_MONTH_START, DEFAULT_RUN_DATE, as_date
 from tillbook.plans.catalog import due_reports
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.legacy_faults import MISREAD_TOTALS, steps, with_legacy_bounds, with_misread_total
 from tillbook.reports.rows import REPORT_ROWS, finish_rows, report_calendar, run_rates
 from tillbook.session import run_concurrently
+from tillbook.sources.rates import table_rates
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint
 
@@ -23,6 +25,7 @@ CAUSES = (
     "join_duplication",
     "closed_store_moved",
     "misread_total",
+    "mail_not_sent",
 )
 
 _ROW = ("run_date", "period", "section", "row_kind", "store", "store_key", "user_id")
@@ -36,12 +39,14 @@ _SHOWN = {
 
 
 def legacy_figures_comparison(
-    spark: SparkSession, source_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    run_dates: Sequence[date] = (DEFAULT_RUN_DATE, DEFAULT_MONDAY, DEFAULT_MONTH_START),
 ) -> DataFrame:
-    """Reproduce the figures that the legacy mails showed on ``run_date``, and say why today's differ.
+    """Reproduce the figures that the legacy mails showed, and say why today's differ.
 
-    There is one row for every figure of every report due that day. ``mailed`` equals ``rebuilt`` plus the
-    six causes, each measured with those before it in force:
+    Each report is compared on the first of ``run_dates`` on which it is due, with one row for every figure.
+    ``mailed`` equals ``rebuilt`` plus the seven causes, each measured with those before it in force:
 
     - ``late_rows``: rows that were loaded after the mail went out.
     - ``date_bounds``: periods that reached past the reported day, or lost its last second.
@@ -49,15 +54,19 @@ def legacy_figures_comparison(
     - ``join_duplication``: subtotals, years or postings joined on too short a key.
     - ``closed_store_moved``: last year's sales of a closed store shown under the channel.
     - ``misread_total``: a total that cut its rows' millions short when it re-read them.
+    - ``mail_not_sent``: a report at the table rate was not mailed at all while that table had no rate yet.
 
     A figure is null on the side that lacks it. Rounding is today's on both sides, so a mailed figure that
     fell on an exact half may differ in its last digit.
     """
-    run_date = as_date(run_date)
-    specs = dict.fromkeys(report.spec for report in due_reports([run_date]))
-    calendars = {spec: report_calendar(spec, [run_date]) for spec in [*specs, *map(with_legacy_bounds, specs)]}
-    with shared_till_extract(Sources(spark, source_dir), calendars) as sources:
-        return stack(run_concurrently(spark, lambda spec: checkpoint(legacy_bridge(sources, spec, run_date)), specs))
+    compared_on = {due.spec: due.run_date for day in reversed(run_dates) for due in due_reports([as_date(day)])}
+    calendars = {
+        version: report_calendar(version, [day])
+        for spec, day in compared_on.items()
+        for version in (spec, with_legacy_bounds(spec))
+    }
+    sources = with_till_slices(Sources(spark, source_dir), calendars, load_times=True)
+    return stack(run_concurrently(spark, lambda run: checkpoint(legacy_bridge(sources, *run)), compared_on.items()))
 
 
 def legacy_bridge(sources: Sources, spec: ReportSpec, run_date: date) -> DataFrame:
@@ -72,6 +81,9 @@ def legacy_bridge(sources: Sources, spec: ReportSpec, run_date: date) -> DataFra
         misread = with_misread_total(rows.where(F.col("step") == order[-1]), spec)
         order.append("misread_total")
         rows = rows.unionByName(misread.withColumn("step", F.lit(order[-1])))
+    if spec.rate.source == "table" and table_rates(sources).where(F.col("rate_date") <= run_date).isEmpty():
+        # No rows belong to this step, so every figure ends up null.
+        order.append("mail_not_sent")
 
     values = (
         typed(rows, f"step string, {REPORT_ROWS}", missing_as_null=True)

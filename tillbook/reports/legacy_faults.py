@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.facts.journal import journal_revenue_lines
+from tillbook.facts.journal import journal_revenue_lines, with_journal_slice
 from tillbook.facts.ledger import (
     DOCUMENT_TYPES,
     document_lines,
@@ -27,6 +27,7 @@ from tillbook.functions.formats import number_text
 from tillbook.functions.measures import average_ticket
 from tillbook.operators.frames import MEASURES, sum_by
 from tillbook.operators.periods import RUN_PERIOD, in_business_days, period_totals, side_by_side
+from tillbook.operators.skew import salted_join
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.figures import (
@@ -39,7 +40,7 @@ from tillbook.reports.figures import (
 from tillbook.reports.rows import report_calendar
 from tillbook.rules import CHANNEL, CUTOFF_HOUR, LOOKUP_CODE_COLUMNS, MANUAL_JOURNAL, RUN_HOUR
 from tillbook.sources.lookups import lookup_rows
-from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.schemas import ENTRY_DOCUMENT, SCHEMAS
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint
 
@@ -56,7 +57,7 @@ WINDOW_RULES = {
     "VE": "through_next_month",
 }
 # The reports whose total re-read the printed sales of their rows.
-MISREAD_TOTALS = ("report_hn",)
+MISREAD_TOTALS = ("report_hn", "report_hn_all_units")
 
 Steps = Iterator[tuple[str, DataFrame]]
 
@@ -159,6 +160,7 @@ def _document_faults(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
 
 def _journal_faults(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Steps:
     """Besides repeated lookup rows and postings, a centre that sells no more went to the channel."""
+    sources = with_journal_slice(sources, spec.country, calendar)
     lines = journal_revenue_lines(sources, spec.country, spec.ledger, calendar)
     yield "repeated_lookup", side_by_side(_per_lookup_row(lines, sources, spec, calendar), _ROW, _AMOUNTS)
 
@@ -196,12 +198,16 @@ def _multiplied_postings(sources: Sources, spec: ReportSpec, calendar: Calendar)
         .agg(F.expr("sum(share) AS shares"), F.expr("count(*) AS discounts"))
     )
     entries = sources["journal_entry"].where(of_country & (F.col("trans_type") != MANUAL_JOURNAL))
-    posted = (
+    postings = (
         in_business_days(entries, "ref_date", calendar)
-        .selectExpr("trans_type AS doc_type", "created_by AS doc_id", "business_date", "inline(entry_lines)")
+        .withColumnsRenamed({"trans_type": "doc_type", "created_by": "doc_id"})
+        .selectExpr("trans_id", "doc_type", "doc_id", "business_date", "inline(entry_lines)")
         .where(F.col("account").isin(*spec.ledger.accounts))
-        .join(on_account, ["doc_type", "doc_id", "account"], "left")
-        .join(discounts, "doc_id", "left")
+    )
+    hot = sources.hot_keys(ENTRY_DOCUMENT)
+    postings = salted_join(postings, on_account, ["doc_id", "doc_type", "account"], hot, "trans_id", "left")
+    posted = (
+        salted_join(postings, discounts, ["doc_id"], hot, "trans_id", "left")
         .fillna({"sales": 0, "units": 0, "shares": 0, "line_count": 1, "discounts": 1})
         .selectExpr(
             "business_date",

@@ -2,19 +2,18 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.facts.reported_tills import shared_till_extract
+from tillbook.facts.reported_tills import with_till_slices
 from tillbook.operators.frames import stack, typed
 from tillbook.operators.literals import literal_table
 from tillbook.plans.calendar import DEFAULT_MONDAY, DEFAULT_MONTH_START, DEFAULT_RUN_DATE, as_date, dates_between
 from tillbook.plans.catalog import UNCHECKED_CADENCES, DueReport, due_reports
 from tillbook.plans.settings import load_settings
-from tillbook.plans.spec import TILL_MODELS, ReportSpec
+from tillbook.plans.spec import ReportSpec
 from tillbook.reports.mail import run_status
 from tillbook.reports.outbox import FAILED, Outbox
 from tillbook.reports.rows import report_calendar
@@ -143,14 +142,11 @@ def publish_all(
             return error
         return None
 
-    with ExitStack() as cleanup:
-        if sum(spec.model in TILL_MODELS for spec in wanted) > 1:
-            calendars = {spec: report_calendar(spec, days) for spec, days in wanted.items()}
-            try:
-                sources = cleanup.enter_context(shared_till_extract(sources, calendars))
-            except Exception:
-                log.exception("no shared extract; each report reads the sources itself and fails on its own")
-        return [error for error in run_concurrently(outbox.spark, publish, wanted) if error]
+    try:
+        sources = with_till_slices(sources, {spec: report_calendar(spec, days) for spec, days in wanted.items()})
+    except Exception:
+        log.exception("no shared slices; each report reads the sources itself and fails on its own")
+    return [error for error in run_concurrently(outbox.spark, publish, wanted) if error]
 
 
 def raise_failures(failures: Sequence[Exception]) -> None:

@@ -137,6 +137,10 @@ SALE_PRODUCT = Link("sale_order_line", "product_id", "product_product")
 SALE_ORDER_USER = Link("sale_order_line", "order_uid", "res_users")
 SALE_LINE_USER = Link("sale_order_line", "create_uid", "res_users")
 ENTRY_DOCUMENT = Link("journal_entry", "created_by", "ledger_document")
+LINKS = (
+    *(LINE_ORDER, LINE_PRODUCT, LINE_USER, ORDER_SESSION),
+    *(SALE_PRODUCT, SALE_ORDER_USER, SALE_LINE_USER, ENTRY_DOCUMENT),
+)
 
 
 def check_schema(table: str, stored: StructType) -> None:

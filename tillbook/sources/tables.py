@@ -1,18 +1,20 @@
 """Access to the source tables in one folder."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from copy import copy
-from threading import Lock
+from datetime import date
+from threading import RLock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.functions.dates import first_run_after
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
-from tillbook.sources.schemas import SCHEMAS, Link, check_schema
-from tillbook.storage import is_folder, size_of
+from tillbook.sources.schemas import LINKS, SCHEMAS, Link, check_schema
+from tillbook.storage import checkpoint, is_folder
 
 # A stream that has to catch up on history still commits its progress at least this often.
 MAX_BATCH_BYTES = 1 << 40
@@ -34,19 +36,17 @@ class Sources:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folders = dict.fromkeys(SCHEMAS, str(folder).rstrip("/"))
+        self._folder = str(folder).rstrip("/")
         self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
-        self._by_path: dict[str, DataFrame] = {}
-        self._locks = {table: Lock() for table in SCHEMAS}
+        self._stored: dict[str, DataFrame] = {}
+        self._locks = {table: RLock() for table in SCHEMAS}
+        # A sliced table's stored rows, and how many of the changes they have been through already.
+        self._slices: dict[str, tuple[DataFrame, int]] = {}
+        self._hot_keys: dict[str, dict[str, list]] = {table: {} for table in SCHEMAS}
 
     def __getitem__(self, table: str) -> DataFrame:
-        path = self._path(table)
-        with self._locks[table]:
-            if path not in self._by_path:
-                self._check(table)
-                self._by_path[path] = self.spark.read.schema(SCHEMAS[table]).parquet(path)
-        rows = self._by_path[path]
-        for change in self._changes:
+        rows, applied = self._slices.get(table) or (self._read(table), 0)
+        for change in self._changes[applied:]:
             rows = change(table, rows)
         return rows
 
@@ -57,7 +57,7 @@ class Sources:
         if is_folder(self.spark, self._path(table)):
             return reader.parquet(self._path(table))
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        return reader.parquet(f"{self._folders[table]}/{{{table}.parquet}}")
+        return reader.parquet(f"{self._folder}/{{{table}.parquet}}")
 
     def view(self, change: Callable[[str, DataFrame], DataFrame]) -> Self:
         """The same sources, with every table passed through ``change`` together with its name."""
@@ -72,30 +72,51 @@ class Sources:
     def narrowed(self, table: str, column: str, keys: DataFrame) -> Self:
         """A view in which ``table`` keeps every row whose ``column`` is among ``keys``, and few others.
 
-        Use it before joining a short stretch of time to all of history. Unless the table is small, it reads
-        ``keys`` once, right away.
+        Use it before joining a short stretch of time to all of history. It reads ``keys`` once, right away.
         """
-        return self if self.is_small(table) else self.where(table, near_keys(column, keys))
+        return self.where(table, near_keys(column, keys))
 
-    def extracted(self, table: str, folder: str) -> Self:
-        """Write ``table``, as this view shows it, into ``folder`` and return a view that reads it from there."""
-        extract = copy(self)
-        extract._folders = self._folders | {table: folder}
-        self[table].write.parquet(extract._path(table))
-        return extract
+    def sliced(self, table: str, unread: Collection[str] = ()) -> Self:
+        """Scan ``table`` once, as this view shows it, and return a view that reads the stored result from then on.
+
+        The ``unread`` columns are null in it. A table that is a slice already is left as it is.
+        """
+        if self.is_sliced(table):
+            return self
+        blanks = {name: F.lit(None).cast(SCHEMAS[table][name].dataType) for name in unread}
+        rows = self[table].selectExpr("*", "struct(_metadata.row_index) AS _metadata").withColumns(blanks)
+        sliced = copy(self)
+        sliced._slices = self._slices | {table: (checkpoint(rows), len(self._changes))}
+        sliced._hot_keys = self._hot_keys | {table: {}}
+        return sliced
+
+    def is_sliced(self, table: str) -> bool:
+        """Whether this view reads the table from a stored slice."""
+        return table in self._slices
 
     def hot_keys(self, link: Link) -> list:
-        """The values of a link's column that a join has to spread out; none if it needs no shuffle anyway."""
-        return [] if self.is_small(link.target) else hot_keys(self[link.table].select(link.column))
+        """The values of a link's column that a join has to spread out.
 
-    def is_small(self, table: str) -> bool:
-        """Whether the table's files are within the size up to which Spark broadcasts a table by itself."""
-        limit = self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
-        return size_of(self.spark, self._path(table)) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+        All links of a table or slice are sketched in one pass, and its views share the outcome.
+        """
+        with self._locks[link.table]:
+            if not (known := self._hot_keys[link.table]):
+                known |= hot_keys(self[link.table], *(other.column for other in LINKS if other.table == link.table))
+        return known[link.column]
+
+    def next_run(self, table: str) -> date:
+        """The first daily run that is still to come, going by the table's latest load. Earlier runs are closed."""
+        return self[table].select(first_run_after(F.max("loaded_at"))).first()[0] or date.min
+
+    def _read(self, table: str) -> DataFrame:
+        with self._locks[table]:
+            if table not in self._stored:
+                self._check(table)
+                self._stored[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._stored[table]
 
     def _path(self, table: str) -> str:
-        return f"{self._folders[table]}/{table}.parquet"
+        return f"{self._folder}/{table}.parquet"
 
     def _check(self, table: str) -> None:
         check_schema(table, self.spark.read.parquet(self._path(table)).schema)

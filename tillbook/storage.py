@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +33,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A folder that is made for the block, under a name of its own in the shared folder, and removed after it."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -73,12 +59,6 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

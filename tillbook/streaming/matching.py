@@ -56,7 +56,6 @@ class LineMatches:
         self.spark = sources.spark
         self.folder = folder
         self.max_wait = max_wait
-        self._orders_are_few = sources.is_small("pos_order")
         self._orders = BatchLog(self.spark, f"{folder}/orders", _ORDER)
         self._lines = BatchLog(self.spark, f"{folder}/lines", f"{_ARRIVED_LINE}, {_MATCH}, outcome string", "outcome")
 
@@ -88,10 +87,8 @@ class LineMatches:
         return months_in(reach.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS month"))
 
     def _match(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
-        hot = []
-        if not self._orders_are_few:
-            wanted = lines.select("order_id")
-            orders, hot = orders.where(near_keys("order_id", wanted)), hot_keys(wanted)
+        orders = orders.where(near_keys("order_id", lines.select("order_id")))
+        hot = hot_keys(lines, "order_id")["order_id"]
         joined = salted_join(typed(lines, _ARRIVED_LINE), typed(orders, _ORDER), ["order_id"], hot, "row_index", "left")
         wait = F.expr("order_loaded_at - loaded_at")
         matched = F.coalesce(F.abs(wait) <= F.lit(self.max_wait), F.lit(False))
