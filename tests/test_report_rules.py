@@ -32,6 +32,12 @@ def test_the_day_runs_from_five_up_to_five(day_rows):
     assert values(day_rows(catalog.SV, **tills.tables()), "store", "sales") == [("A", 110), ("Total", 110)]
 
 
+def test_dollars_come_from_the_feed_rate_with_all_its_digits(day_rows):
+    rate = feed(RUN_DATE, '{"rates": {"MXN": 20.000000004}}')
+    rows = day_rows(catalog.MX, fx_rate=[rate], **Tills("MX").sell(1_000_000_000).tables())
+    assert values(rows, "sales_usd") == [(49_999_999.99,)] * 2
+
+
 def test_units_are_rounded_per_receipt_and_cut_in_the_total(day_rows):
     tills = Tills("SV").sell(1, "0.995").sell(1, "0.995").sell(1, "0.9", store="B")
     rows = day_rows(catalog.SV, **tills.tables())

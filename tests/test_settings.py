@@ -44,6 +44,11 @@ def test_extending_changes_only_what_is_named():
         (CHANGED_MX + 'rate.source = "fixed"', "needs rate.per_usd"),
         (CHANGED_MX + 'model = "ledger_documents"', "needs ledger.accounts"),
         (CHANGED_MX + 'layout = "year_over_year"', "needs growth"),
+        (CHANGED_MX + 'rate.source = "table"', "rate.source table converts only GTQ"),
+        (CHANGED_MX + 'currency = "GTQ"', "currency must be MXN"),
+        (CHANGED_MX + 'country = "CO"', "must also give country_name and currency"),
+        ('[[report]]\nextends = "report_pe"\ncountry = "EC"', "country must be PE"),
+        ('[[report]]\nextends = "report_bo"\ncountry = "CO"\ncountry_name = "C"\ncurrency = "COP"', "rate.per_usd"),
         (CHANGED_MX * 2, "names must differ"),
     ],
 )

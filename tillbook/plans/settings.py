@@ -46,7 +46,12 @@ def _report(table: Any, key: str) -> ReportSpec:
         return _convert(table, ReportSpec, key)
     base = REPORTS[_convert(table["extends"], Literal[tuple(REPORTS)], f"{key}.extends")]
     changes = {name: value for name, value in table.items() if name != "extends"}
-    return _convert(changes, ReportSpec, key, base)
+    spec = _convert(changes, ReportSpec, key, base)
+    if spec.country != base.country and (inherited := sorted({"country_name", "currency"} - set(changes))):
+        raise SettingsError(f"{key} changes country, so it must also give {' and '.join(inherited)}")
+    if spec.currency != base.currency and spec.rate.source == "fixed" and "per_usd" not in changes.get("rate", {}):
+        raise SettingsError(f"{key} changes currency, so it must also give rate.per_usd or another rate.source")
+    return spec
 
 
 def _convert(value: Any, kind: Any, key: str, base: Any = None) -> Any:

@@ -9,7 +9,7 @@ from typing import Literal
 from tillbook.functions.formats import NumberStyle
 from tillbook.functions.measures import GrowthPolicy, TicketFallback
 from tillbook.plans.calendar import PERIODS, Period, WindowRule
-from tillbook.rules import CUTOFF_HOUR, TICKET_UPLIFT, CategoryList, LedgerRules
+from tillbook.rules import CURRENCIES, CUTOFF_HOUR, TABLE_RATE_CURRENCY, TICKET_UPLIFT, CategoryList, LedgerRules
 
 # Where the sales come from and what a row stands for; ``tillbook.reports.figures`` builds each.
 Model = Literal[
@@ -26,6 +26,8 @@ Model = Literal[
 TILL_MODELS = ("till_stores", "till_branches", "till_users", "mapped_users", "tills_and_orders")
 LEDGER_MODELS = ("ledger_documents", "journal_postings")
 MODELS_WITHOUT_INVOICES = (*LEDGER_MODELS, "tills_and_orders")
+# The models that read a table without a ``country`` column, and the country whose sales that table holds.
+SINGLE_COUNTRY_MODELS = {"flat_invoices": "PE", "movements": "VE", "tills_and_orders": "GT"}
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ class ReportSpec:
     Attributes:
         name: Names the report's output folders.
         country: The value of the sources' ``country`` column. Flat invoices, movements and sales orders have
-            none and are read whole, so a further country with such a source needs a source folder of its own.
+            none, so the models that read them serve only the country that those tables belong to.
         country_name: The country as the mail's subject spells it.
         currency: The code of the local currency, as the rate feed spells it.
         model: Where the sales come from.
@@ -164,3 +166,9 @@ class ReportSpec:
             yield "a fixed rate needs rate.per_usd above 0"
         if self.rate.source == "table" and self.ticket.from_unrounded_usd:
             yield "ticket.from_unrounded_usd needs a feed or fixed rate"
+        if self.rate.source == "table" and self.currency != TABLE_RATE_CURRENCY:
+            yield f"rate.source table converts only {TABLE_RATE_CURRENCY}, not {self.currency}"
+        if self.currency != CURRENCIES.get(self.country, self.currency):
+            yield f"currency must be {CURRENCIES[self.country]} for country {self.country}"
+        if self.country != SINGLE_COUNTRY_MODELS.get(self.model, self.country):
+            yield f"country must be {SINGLE_COUNTRY_MODELS[self.model]}: model {self.model} reads only its sales"

@@ -82,7 +82,7 @@ def run_rates(sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) ->
     if spec.rate.source == "fixed":
         return runs.withColumn("rate", F.lit(spec.rate.per_usd))
     if spec.rate.source == "feed":
-        feed = feed_rates(sources, [spec.currency]).selectExpr("rate_date AS run_date", "rate")
+        feed = feed_rates(sources, [spec.currency], as_quoted=True).selectExpr("rate_date AS run_date", "rate")
         return runs.join(feed, "run_date", "left")
     dollars = runs.withColumn("currency_id", F.lit(DOLLAR_ID))
     return join_rate_as_of(dollars, table_rates(sources), "currency_id", "run_date").select("run_date", "rate")
@@ -113,7 +113,7 @@ def _store_rows(figures: DataFrame, spec: ReportSpec) -> DataFrame:
         return rows
     tickets = _tickets(spec, spec.ticket.row_fallback)
     if spec.ticket.from_unrounded_usd:
-        exact = ratio("sales", F.expr("rate * invoices"), spec.ticket.places)
+        exact = ratio("sales", F.expr("rate * CAST(invoices AS DECIMAL(10, 0))"), spec.ticket.places)
         tickets["ticket_usd"] = F.coalesce(exact, tickets["ticket_usd"])
     return rows.withColumns(tickets)
 

@@ -23,6 +23,8 @@ CURRENCIES = {
 }
 # Units per dollar in the countries that never consult a rate source.
 FIXED_RATES = {"BO": Decimal("11.30"), "PA": Decimal(1), "SV": Decimal(1)}
+# The only currency that the accounting system's rate table converts.
+TABLE_RATE_CURRENCY = "GTQ"
 # The id of the dollar in the rate table, and the account whose postings give a user their own rate.
 DOLLAR_ID = 2
 RATE_ACCOUNT = "23"

@@ -19,8 +19,11 @@ def feed_payloads(sources: Sources) -> DataFrame:
     )
 
 
-def feed_quotes(sources: Sources, currencies: Sequence[str]) -> DataFrame:
-    """What each feed says about each currency: a ``status``, and ``rate`` in units per dollar if ``ok``."""
+def feed_quotes(sources: Sources, currencies: Sequence[str], *, as_quoted: bool = False) -> DataFrame:
+    """What each feed says about each currency: a ``status``, and ``rate`` in units per dollar if ``ok``.
+
+    The rate has the eight places of a stored rate, or with ``as_quoted`` all the digits that the feed gave.
+    """
     quote = F.col("quote")
     status = first_match(
         {
@@ -30,19 +33,20 @@ def feed_quotes(sources: Sources, currencies: Sequence[str]) -> DataFrame:
         },
         otherwise="invalid",
     )
+    rate = F.when(F.col("rate") > 0, json_number(quote, "decimal(27,17)")).otherwise(0) if as_quoted else F.col("rate")
     return (
         feed_payloads(sources)
         .withColumn("currency", F.explode(F.lit(list(currencies))))
         .withColumn("quote", F.try_element_at("rates", "currency"))
         .withColumn("rate", json_number(quote, "decimal(18,8)"))
         .withColumn("status", status)
-        .selectExpr("rate_date", "currency", "status", "if(status = 'ok', rate, NULL) AS rate")
+        .select("rate_date", "currency", "status", F.when(F.col("status") == "ok", rate).alias("rate"))
     )
 
 
-def feed_rates(sources: Sources, currencies: Sequence[str]) -> DataFrame:
+def feed_rates(sources: Sources, currencies: Sequence[str], *, as_quoted: bool = False) -> DataFrame:
     """The usable feed rates: ``currency``, ``rate_date`` and ``rate`` in units per dollar."""
-    return feed_quotes(sources, currencies).where("status = 'ok'").drop("status")
+    return feed_quotes(sources, currencies, as_quoted=as_quoted).where("status = 'ok'").drop("status")
 
 
 def table_rates(sources: Sources) -> DataFrame:
