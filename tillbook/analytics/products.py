@@ -11,6 +11,7 @@ from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.frames import sum_by, typed
 from tillbook.operators.ordering import with_running_total
 from tillbook.rules import NON_MERCHANDISE
+from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint
 
@@ -84,13 +85,11 @@ def product_affinity_groups(
     overlap = f"together * 100 >= (baskets_a + baskets_b - together) * {min_overlap_percent}"
     links = checkpoint(pairs.where(overlap).select("product_a", "product_b"))
     degrees = links.selectExpr("explode(array(product_a, product_b)) AS node", "1 AS links")
-    members = connected_components(links, "product_a", "product_b")
+    members = connected_components(links, "product_a", "product_b").join(sum_by(degrees, ["node"], ["links"]), "node")
+    members = checkpoint(members)
     sizes = members.groupBy("component").agg(F.expr("count(*) AS group_size"))
-    return (
-        members.join(sum_by(degrees, ["node"], ["links"]), "node")
-        .join(sizes, "component")
-        .selectExpr("node AS product_id", "links", "component AS group_id", "group_size")
-    )
+    sized = salted_join(members, sizes, ["component"], hot_keys(members, "component")["component"], "node")
+    return sized.selectExpr("node AS product_id", "links", "component AS group_id", "group_size")
 
 
 def _basket_items(sources: Sources) -> DataFrame:
@@ -101,9 +100,7 @@ def _basket_items(sources: Sources) -> DataFrame:
 
 def _product_pairs(items: DataFrame, min_together: int) -> DataFrame:
     support = items.groupBy("item").count()
-    return (
-        frequent_pairs(items, min_together)
-        .withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
-        .join(support.toDF("product_a", "baskets_a"), "product_a")
-        .join(support.toDF("product_b", "baskets_b"), "product_b")
-    )
+    pairs = checkpoint(frequent_pairs(items, min_together).toDF("product_a", "product_b", "together"))
+    hot_a, hot_b = hot_keys(pairs, "product_a", "product_b").values()
+    pairs = salted_join(pairs, support.toDF("product_a", "baskets_a"), ["product_a"], hot_a, "product_b")
+    return salted_join(pairs, support.toDF("product_b", "baskets_b"), ["product_b"], hot_b, "product_a")

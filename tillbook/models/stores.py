@@ -18,16 +18,21 @@ from tillbook.storage import checkpoint, output_folder
 WEEKDAYS = range(7)
 # k-means finds a local optimum, so the best of several starts is kept.
 KMEANS_STARTS = 3
+# A start that leaves a segment empty does not count. After this many tries, the job fails if none has counted.
+MAX_KMEANS_TRIES = 30
 # k-means draws its start partition by partition: their number must not depend on the cluster.
 PROFILE_PARTITIONS = 4
 
 
-def store_day_baseline(spark: SparkSession, source_dir: str, tolerance: float = 1e-12) -> DataFrame:
+def store_day_baseline(
+    spark: SparkSession, source_dir: str, tolerance: float = 1e-12, max_sweeps: int = 1_000_000
+) -> DataFrame:
     """Fit the expected orders of each store day as a store factor times a country-wide day factor.
 
     A plain average per day would move whenever a store opens or closes. Iterative proportional fitting
     instead rescales until expected and actual orders agree for every store and every day. Spark reduces
     the orders to store days; each country's grid of stores by dates is then fitted in a task of its own.
+    That grid does not grow with sales. The job fails if ``max_sweeps`` do not reach the tolerance.
     """
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
@@ -35,12 +40,13 @@ def store_day_baseline(spark: SparkSession, source_dir: str, tolerance: float =
         store, day = pd.factorize(days["store"])[0], pd.factorize(days["business_date"])[0]
         store_orders, day_orders = np.bincount(store, days["orders"]), np.bincount(day, days["orders"])
         expected = np.ones(len(days))
-        while True:
+        for _ in range(max_sweeps):
             expected *= (store_orders / np.bincount(store, expected))[store]
             correction = day_orders / np.bincount(day, expected)
             expected *= correction[day]
             if np.abs(correction - 1).max() <= tolerance:
                 return days.assign(expected=expected, performance=days["orders"] / expected)
+        raise ArithmeticError(f"the baseline of {days['country'].iloc[0]} did not settle in {max_sweeps} sweeps")
 
     columns = "country string, store string, business_date date, orders bigint, expected double, performance double"
     return store_day_orders(Sources(spark, source_dir)).groupBy("country").applyInPandas(fit, columns)
@@ -81,8 +87,10 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     attempts = (
         KMeans(k=segments, seed=seed, tol=0.0, maxIter=1000, predictionCol="segment").fit(points)
-        for seed in itertools.count()
+        for seed in range(MAX_KMEANS_TRIES)
     )
     complete = (model for model in attempts if np.count_nonzero(model.summary.clusterSizes) == segments)
-    best = min(itertools.islice(complete, KMEANS_STARTS), key=lambda model: round(model.summary.trainingCost, 9))
+    if not (starts := list(itertools.islice(complete, KMEANS_STARTS))):
+        raise ArithmeticError(f"no start filled all {segments} segments; ask for fewer")
+    best = min(starts, key=lambda model: round(model.summary.trainingCost, 9))
     return best.transform(points).drop("features")

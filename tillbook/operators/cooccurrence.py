@@ -10,7 +10,7 @@ for those candidates alone. No basket is capped or skipped, and no task holds mo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import hot_keys, salted_join, shuffle_partitions
 from tillbook.storage import checkpoint
 
 # Baskets up to this size are paired directly; larger ones are set aside or cut into blocks of this size.
@@ -27,7 +27,8 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
     if large_baskets.isEmpty():
         return _count(_pairs_in_small(items)).where(F.col("together") >= min_together)
 
-    large = checkpoint(items.join(large_baskets, "basket"))
+    hot_baskets, hot_items = hot_keys(items, "basket", "item").values()
+    large = checkpoint(salted_join(items, large_baskets, ["basket"], hot_baskets, "item"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = checkpoint(
         large.withColumn("place", F.row_number().over(largest_first))
@@ -35,10 +36,11 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
         .groupBy("item")
         .agg(F.expr("collect_list(basket) AS aside"))
     )
-    remaining = large.join(set_aside, "item", "left").where("aside IS NULL OR NOT array_contains(aside, basket)")
-    small = items.join(large_baskets, "basket", "left_anti")
-    candidates = _count(_pairs_in_small(small).unionByName(_pairs_in_blocks(remaining, block_size)))
-    return _add_set_aside(candidates, set_aside, large, min_together)
+    remaining = salted_join(large, set_aside, ["item"], hot_items, "basket", "left")
+    remaining = remaining.where("aside IS NULL OR NOT array_contains(aside, basket)")
+    small = salted_join(items, large_baskets, ["basket"], hot_baskets, "item", "left_anti")
+    candidates = _count(_pairs_in_small(small).unionByName(_pairs_in_blocks(remaining, block_size, hot_baskets)))
+    return _add_set_aside(candidates, set_aside, large, min_together, hot_items)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -52,10 +54,10 @@ def _pairs_in_small(items: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
+def _pairs_in_blocks(items: DataFrame, block_size: int, hot_baskets: list) -> DataFrame:
     """Deal a basket's items into blocks, and let every two blocks meet under a join key of their own."""
     blocks = items.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
-    dealt = items.join(blocks, "basket").selectExpr(
+    dealt = salted_join(items, blocks, ["basket"], hot_baskets, "item").selectExpr(
         "basket", "item", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
     )
     first = dealt.toDF("basket", "item_a", "block_a", "block_b")
@@ -68,20 +70,22 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
 
 
 def _add_set_aside(
-    candidates: DataFrame, set_aside: DataFrame, large: DataFrame, min_together: int
+    candidates: DataFrame, set_aside: DataFrame, large: DataFrame, min_together: int, hot_items: list
 ) -> DataFrame:
     """Complete the counts: for each basket that one item set aside, look up whether the other is in it."""
     lookups = """concat(
         transform(aside_a, basket -> struct(basket AS basket, item_b AS item)),
         transform(array_except(aside_b, aside_a), basket -> struct(basket AS basket, item_a AS item))
     )"""
-    return (
-        candidates.join(set_aside.toDF("item_a", "aside_a"), "item_a", "left")
-        .join(set_aside.toDF("item_b", "aside_b"), "item_b", "left")
-        .withColumn("lookups", F.expr(lookups))
+    candidates = salted_join(candidates, set_aside.toDF("item_a", "aside_a"), ["item_a"], hot_items, "item_b", "left")
+    candidates = salted_join(candidates, set_aside.toDF("item_b", "aside_b"), ["item_b"], hot_items, "item_a", "left")
+    wanted = (
+        candidates.withColumn("lookups", F.expr(lookups))
         .where(f"together + zeroifnull(array_size(lookups)) >= {min_together}")
-        .selectExpr("item_a", "item_b", "together", "inline_outer(lookups)")
-        .join(large, ["basket", "item"], "left")
+        .selectExpr("item_a", "item_b", "together", "xxhash64(item_a, item_b) AS pair", "inline_outer(lookups)")
+    )
+    return (
+        salted_join(wanted, large, ["item", "basket"], [*hot_items, None], "pair", "left")
         .groupBy("item_a", "item_b")
         .agg(F.expr("max(together) + count(size) AS together"))
         .where(F.col("together") >= min_together)
