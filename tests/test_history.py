@@ -3,12 +3,15 @@
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 
 from tests.support import Tills, assert_same_rows, data_files, html_tables, run_sql, values, write_sources
 from tillbook import reports
+from tillbook.plans import catalog
 from tillbook.reports.archive import MONDAYS, DayReportArchive
+from tillbook.reports.rows import report_rows
 from tillbook.sources.tables import Sources
 
 
@@ -18,7 +21,7 @@ from tillbook.sources.tables import Sources
         reports.backfill_ticket_reports,
         reports.backfill_yoy_reports,
         reports.backfill_month_close,
-        reports.backfill_reports,
+        partial(reports.backfill_reports, report="report_hn_all_units"),
     ],
 )
 def test_a_backfill_adds_only_the_missing_dates(spark, tmp_path, hostile_dir, backfill):
@@ -55,6 +58,46 @@ def test_the_rerun_replaces_only_mondays_and_only_once(spark, tmp_path):
     assert data_files(stored) == rerun_files
 
 
+def test_the_archive_takes_in_new_dates_open_dates_and_further_reruns(spark, tmp_path):
+    tills = Tills("SV").sell(10, at="2025-03-12 12:00", loaded_at="2025-03-12 13:00")
+    tills.sell(5, at="2025-03-12 12:00", loaded_at="2025-03-14").sell(1, at="2025-03-13 20:00", loaded_at="2025-03-14")
+
+    def archived(**options) -> list[tuple]:
+        source = write_sources(tmp_path / "in", **tills.tables())
+        stored = reports.report_archive_rerun(spark, source, tmp_path / "out", **options)
+        return [(day.day, *rest) for day, *rest in values(stored, "run_date", "revision", "sales")]
+
+    assert archived() == [(13, 1, 10), (14, 1, 1)]
+    tills.sell(2, at="2025-03-14 03:00", loaded_at="2025-03-14 04:00").sell(7, loaded_at="2025-03-15 13:00")
+    assert archived(rerun="run_date = '2025-03-13'") == [(13, 2, 15), (14, 1, 3), (16, 1, 7)]
+
+
+def test_an_open_month_is_recomputed_until_it_closes(spark, tmp_path):
+    sales = []
+
+    def after_selling(total: int, day: str) -> list[tuple]:
+        sales.append({"c_localidad": "L", "c_concepto": "VEN", "f_fecha": day, "total": total, "loaded_at": day})
+        branches = [{"country": "VE", "col0": "L", "col1": "Centro"}]
+        source = write_sources(tmp_path / "in", branch_movement=sales, business_units=branches)
+        closes = reports.backfill_month_close(spark, source, tmp_path)
+        return [total for _, total in values(closes, "run_date", "sales")]
+
+    assert after_selling(100, "2025-03-10") == [100]
+    assert after_selling(900, "2025-03-31") == [1_000]
+    assert after_selling(5, "2025-04-02") == [1_000, 5]
+    march = tmp_path / "backfill" / "rows" / "report=ve_month_close" / "run_date=2025-04-01"
+    closed = data_files(march)
+    assert after_selling(6, "2025-04-03") == [1_000, 11] and data_files(march) == closed
+
+
+def test_the_backfill_of_a_cadence_equals_single_runs_of_all_its_reports(spark, sample_dir):
+    mondays = [date(2025, 3, 10), date(2025, 3, 17)]
+    filled = reports.backfill_reports(spark, sample_dir, None, *mondays, "monday")
+    for spec in catalog.SCHEDULE["monday"]:
+        first, second = (report_rows(Sources(spark, sample_dir), spec, [day]) for day in mondays)
+        assert_same_rows(filled.where(filled.report == spec.name).drop("report"), first.union(second))
+
+
 def test_every_document_shows_the_figures_of_its_lines(spark, tmp_path, hostile_dir):
     lines = run_sql(
         hostile_dir,

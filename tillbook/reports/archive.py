@@ -1,14 +1,16 @@
 """What was published at 13:00, and how lines that arrived later change it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import STORE_DAY, dated_lines, store_receipts
+from tillbook.facts.pos import STORE_DAY, dated_lines, store_receipts, with_order_and_store, with_orders_of
 from tillbook.functions.dates import first_run_after, loaded_on_time
-from tillbook.operators.frames import sum_with_invoices, typed
+from tillbook.operators.frames import sum_by, sum_with_invoices, typed
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
-from tillbook.storage import output_folder
+from tillbook.storage import checkpoint, names_in, output_folder, touch
 
 ARCHIVE = """run_date date, country string, store string, revision int, line_count bigint,
     sales decimal(18,2), units decimal(18,4), invoices bigint"""
@@ -21,26 +23,43 @@ class DayReportArchive:
     def __init__(self, sources: Sources, folder: str):
         self.sources = sources
         self.table = StagedTable(sources.spark, f"{folder}/day_report_archive", ARCHIVE, "run_date")
+        self._open_from = f"{folder}/day_report_archive/open_from"
 
     def publish_as_first_run(self) -> None:
-        """Store revision 1 of every run date, from the lines that had arrived when it ran."""
-        self._store(1, self._lines().where(loaded_on_time()))
+        """Store revision 1 of every run date that lacks one, from the lines that had arrived when it ran.
+
+        A date that was stored before its run was due is brought up to date until that run has passed.
+        """
+        spark = self.sources.spark
+        open_from = max(map(date.fromisoformat, names_in(spark, self._open_from)), default=date.min)
+        settled = [day for day, revision in self._revisions().items() if revision > 1 or day < open_from]
+        self._store(1, self._lines_except(settled).where(loaded_on_time()))
+        touch(spark, f"{self._open_from}/{self.sources.next_run('pos_order_line')}")
 
     def rerun(self, revision: int, run_dates: str) -> None:
         """Replace the run dates that meet a SQL condition on ``run_date``, from all their lines.
 
-        A revision is stored once; asking for it again changes nothing.
+        A date that has this revision or a later one already stays as it is.
         """
-        self._store(revision, self._lines().where(run_dates))
+        done = [day for day, stored in self._revisions().items() if stored >= revision]
+        self._store(revision, self._lines_except(done).where(run_dates))
 
-    def _lines(self) -> DataFrame:
-        return dated_lines(self.sources).withColumn("run_date", F.date_add("business_date", 1))
+    def _revisions(self) -> dict[date, int]:
+        return dict(self.table.read().select("run_date", "revision").distinct().collect())
+
+    def _lines_except(self, run_dates: list[date]) -> DataFrame:
+        lines = dated_lines(self.sources).withColumn("run_date", F.date_add("business_date", 1))
+        return lines.where(~F.col("run_date").isin(run_dates))
 
     def _store(self, revision: int, lines: DataFrame) -> None:
-        reports = sum_with_invoices(store_receipts(lines, self.sources), STORE_DAY).withColumns(
-            {"run_date": F.date_add("business_date", 1), "revision": F.lit(revision)}
-        )
-        self.table.replace(f"revision-{revision}", reports)
+        change = f"change-{len(self.table.changes())}"
+        orders = checkpoint(sum_by(lines, ["order_id", "country", "business_date"]))
+        reports = sum_with_invoices(with_order_and_store(orders, with_orders_of(orders, self.sources)), STORE_DAY)
+        reports = reports.withColumns({"run_date": F.date_add("business_date", 1), "revision": F.lit(revision)})
+        reports = checkpoint(typed(reports, ARCHIVE))
+        changed = [row.run_date for row in reports.subtract(self.table.read()).select("run_date").distinct().collect()]
+        if changed:
+            self.table.replace(change, reports.where(F.col("run_date").isin(changed)))
 
 
 def report_archive_rerun(
@@ -49,7 +68,7 @@ def report_archive_rerun(
     """Archive the day reports as first published, rerun chosen dates, and return the archive.
 
     ``rerun`` is a SQL condition on ``run_date``. Only the folders of those dates are replaced, and each is
-    wholly old or wholly new even if the job is stopped.
+    wholly old or wholly new even if the job is stopped. A later call adds the run dates that are new.
     """
     archive = DayReportArchive(Sources(spark, source_dir), output_folder(spark, output_dir))
     archive.publish_as_first_run()

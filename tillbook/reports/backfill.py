@@ -1,7 +1,8 @@
 """Rebuilding a report for many run dates in one pass over the sources.
 
 Every backfill writes a folder per report and run date and records the dates it has finished. Started
-again on the same output folder, it computes only the dates that are still missing.
+again on the same output folder, it computes only the dates that are still missing. A date is not finished
+before the source has been loaded past its run, so an open day or month is computed afresh until it closes.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,22 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.flat import sale_movements
-from tillbook.facts.pos import STORE, pos_lines, store_receipts, with_orders_of
+from tillbook.facts.pos import STORE, pos_lines, with_order_and_store, with_orders_of
+from tillbook.functions.dates import month_of
 from tillbook.functions.measures import average_ticket, growth_pct
-from tillbook.operators.frames import typed
+from tillbook.operators.frames import stack, sum_by, typed
 from tillbook.operators.literals import literal_table
 from tillbook.operators.periods import RUN_PERIOD, in_business_days, period_totals
 from tillbook.operators.totals import number_rows
 from tillbook.plans import catalog
 from tillbook.plans.calendar import FIRST_RUN_DATE, LAST_RUN_DATE, ONE_DAY, Calendar, month_end, run_dates
+from tillbook.plans.spec import TILL_MODELS
 from tillbook.reports.figures import store_figures
-from tillbook.reports.outbox import Outbox
+from tillbook.reports.outbox import FAILED, Outbox
 from tillbook.reports.rows import report_calendar
-from tillbook.reports.runs import publish_unfinished, raise_failures
+from tillbook.reports.runs import publish_all, raise_failures
 from tillbook.rules import CUTOFF_HOUR
 from tillbook.sources.sinks import read_partitions, read_table, replace_partitions
 from tillbook.sources.tables import Sources
-from tillbook.storage import output_folder
+from tillbook.storage import checkpoint, output_folder
+
+# For each model, the table whose loads tell how far its sales have arrived.
+_MAIN_TABLES = dict.fromkeys(TILL_MODELS, "pos_order_line") | {
+    "flat_invoices": "flat_invoice",
+    "movements": "branch_movement",
+    "ledger_documents": "ledger_document",
+    "journal_postings": "journal_entry",
+}
 
 
 def backfill_reports(
@@ -35,16 +46,23 @@ def backfill_reports(
     output_dir: str | None = None,
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
-    cadence: str = "monday",
-    report: str = "report_hn_all_units",
+    cadence: str = "monthly",
+    report: str | None = None,
 ) -> DataFrame:
-    """Publish any of the fourteen reports, with totals and mails, for every run date of a cadence."""
-    if report not in catalog.REPORTS:
+    """Publish every report of a cadence, or just ``report``, with totals and mails, for each of its run dates."""
+    if report is not None and report not in catalog.REPORTS:
         raise ValueError(f"unknown report {report!r}; choose from {', '.join(catalog.REPORTS)}")
     dates = run_dates(first, last, cadence)
-    outbox = Outbox(spark, output_dir)
-    raise_failures(publish_unfinished(outbox, Sources(spark, source_dir), {catalog.REPORTS[report]: dates}))
-    return outbox.rows(report, dates)
+    sources, outbox = Sources(spark, source_dir), Outbox(spark, output_dir)
+    specs = [catalog.REPORTS[report]] if report else catalog.SCHEDULE[cadence]
+    progress = {spec: _Progress(sources, outbox.folder, spec.name, _MAIN_TABLES[spec.model]) for spec in specs}
+    wanted = {spec: missing for spec in specs if (missing := progress[spec].missing(dates))}
+    failures = publish_all(outbox, sources, wanted)
+    statuses = outbox.statuses([spec.name for spec in wanted], dates)
+    for spec, missing in wanted.items():
+        progress[spec].record([day for day in missing if statuses[spec.name, day] != FAILED])
+    raise_failures(failures)
+    return stack(outbox.rows(spec.name, dates).select(F.lit(spec.name).alias("report"), "*") for spec in specs)
 
 
 def backfill_ticket_reports(
@@ -61,14 +79,16 @@ def backfill_ticket_reports(
     def build(dates: Sequence[date]) -> DataFrame:
         calendar = Calendar(dates)
         lines = in_business_days(pos_lines(sources), "line_ts", calendar, CUTOFF_HOUR)
-        receipts = store_receipts(lines, with_orders_of(lines, sources))
+        orders = checkpoint(sum_by(lines, ["order_id", "country", "business_date"]))
+        receipts = with_order_and_store(orders, with_orders_of(orders, sources))
         totals = period_totals(receipts, calendar, STORE, invoices=True, document_unit_places=2)
         numbered = number_rows(totals, [*RUN_PERIOD, "country"], ["store"])
         return numbered.withColumn("ticket", average_ticket("sales", "invoices", "zero"))
 
     columns = """run_date date, period string, country string, store string, row_no int, sales decimal(18,2),
         units decimal(18,2), invoices bigint, ticket bigint"""
-    return _fill_missing(spark, output_dir, "till_tickets", run_dates(first, last, cadence), build, columns)
+    progress = _Progress(sources, output_folder(spark, output_dir), "till_tickets", "pos_order_line")
+    return progress.fill(run_dates(first, last, cadence), build, columns)
 
 
 def backfill_yoy_reports(
@@ -88,7 +108,8 @@ def backfill_yoy_reports(
 
     columns = """run_date date, period string, store string, sales decimal(18,2), sales_ly decimal(18,2),
         units decimal(18,4), units_ly decimal(18,4), sales_growth decimal(18,2), units_growth decimal(18,2)"""
-    return _fill_missing(spark, output_dir, "cr_stores", run_dates(first, last, cadence), build, columns)
+    progress = _Progress(sources, output_folder(spark, output_dir), "cr_stores", "ledger_document")
+    return progress.fill(run_dates(first, last, cadence), build, columns)
 
 
 def backfill_month_close(
@@ -101,13 +122,15 @@ def backfill_month_close(
 ) -> DataFrame:
     """Rebuild Venezuela's month closes: active branches against last year, with both kinds of ticket.
 
-    Without ``first`` and ``last``, every month that has sales is closed.
+    Without ``first`` and ``last``, every month that has sales is reported, the open one as far as it goes.
     """
     sources, spec = Sources(spark, source_dir), catalog.VE
-    if first is None or last is None:
-        earliest, latest = sale_movements(sources).agg(F.min("business_date"), F.max("business_date")).first()
-        if earliest is not None:
-            first, last = first or earliest + ONE_DAY, last or month_end(latest) + ONE_DAY
+    if first and last:
+        dates = run_dates(first, last, cadence)
+    else:
+        months = sorted(sale_movements(sources).select(month_of("business_date")).dropna().distinct().collect())
+        reporting = (run_dates(month + ONE_DAY, month_end(month) + ONE_DAY, cadence) for (month,) in months)
+        dates = [day for days in reporting for day in days if (first or day) <= day <= (last or day)]
 
     def build(dates: Sequence[date]) -> DataFrame:
         figures = store_figures(sources, spec, Calendar(dates, periods=["mtd"], with_prior=True))
@@ -122,28 +145,37 @@ def backfill_month_close(
     columns = """run_date date, store string, locations bigint, sales decimal(18,2), sales_ly decimal(18,2),
         units decimal(18,4), invoices bigint, uplifted_ticket bigint, plain_ticket decimal(18,2),
         sales_growth decimal(18,2)"""
-    dates = run_dates(first, last, cadence) if first and last else []
-    return _fill_missing(spark, output_dir, "ve_month_close", dates, build, columns)
-
-
-def _fill_missing(
-    spark: SparkSession,
-    output_dir: str | None,
-    report: str,
-    dates: Sequence[date],
-    build: Callable[[Sequence[date]], DataFrame],
-    columns: str,
-) -> DataFrame:
-    """Build and write the dates that are not recorded as finished, then return all ``dates`` as stored.
-
-    Dates are recorded after their rows are written, those without rows too. A stop in between only
-    means that their folders are replaced by the next start.
-    """
-    folder = f"{output_folder(spark, output_dir)}/backfill"
-    rows_path, record_path = f"{folder}/rows/report={report}", f"{folder}/finished/report={report}"
-    finished = {row.run_date for row in read_table(spark, record_path, "run_date date").collect()}
-    if missing := [day for day in dates if day not in finished]:
-        replace_partitions(typed(build(missing), columns), rows_path, "run_date", missing)
-        record = literal_table(spark, [(day,) for day in missing], "run_date date")
-        record.coalesce(1).write.mode("append").parquet(record_path)
-    return read_partitions(spark, rows_path, columns, "run_date", dates)
+    progress = _Progress(sources, output_folder(spark, output_dir), "ve_month_close", "branch_movement")
+    return progress.fill(dates, build, columns)
+
+
+class _Progress:
+    """Which run dates of one backfill are finished."""
+
+    def __init__(self, sources: Sources, folder: str, report: str, main_table: str):
+        self._sources = sources
+        self._main_table = main_table
+        self._rows = f"{folder}/backfill/rows/report={report}"
+        self._finished = f"{folder}/backfill/finished/report={report}"
+
+    def missing(self, dates: Sequence[date]) -> list[date]:
+        """Those of ``dates`` that are not finished."""
+        finished = {row.run_date for row in read_table(self._sources.spark, self._finished, "run_date date").collect()}
+        return [day for day in dates if day not in finished]
+
+    def record(self, written: Sequence[date]) -> None:
+        """Mark those of the written dates as finished whose run has passed, also if they have no rows."""
+        next_run = self._sources.next_run(self._main_table)
+        if closed := [(day,) for day in written if day < next_run]:
+            record = literal_table(self._sources.spark, closed, "run_date date")
+            record.coalesce(1).write.mode("append").parquet(self._finished)
+
+    def fill(self, dates: Sequence[date], build: Callable[[Sequence[date]], DataFrame], columns: str) -> DataFrame:
+        """Build, write and record the missing dates, then return all ``dates`` as stored.
+
+        A stop between writing and recording only means that those folders are replaced by the next start.
+        """
+        if missing := self.missing(dates):
+            replace_partitions(typed(build(missing), columns), self._rows, "run_date", missing)
+            self.record(missing)
+        return read_partitions(self._sources.spark, self._rows, columns, "run_date", dates)
