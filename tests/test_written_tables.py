@@ -11,6 +11,18 @@ def folders(path) -> set[str]:
     return {str(file.parent) for file in data_files(path)}
 
 
+def test_reloading_a_month_of_the_till_fact_leaves_the_other_months_untouched(spark, tmp_path):
+    tills = Tills("HN").sell(1, at="2025-02-10 12:00").sell(2, at="2025-04-02 12:00", create_date="2025-03-31 12:00")
+    table = tmp_path / "out" / "pos_sales_fact"
+    facts.pos_sales_fact(spark, write_sources(tmp_path / "in", **tills.tables()), tmp_path / "out")
+    before = data_files(table)
+
+    source = write_sources(tmp_path / "in", **tills.sell(3).sell(4, at="2025-02-11 12:00").tables())
+    fact = facts.pos_sales_fact(spark, source, tmp_path / "out", date(2025, 3, 20), date(2025, 3, 20))
+    assert values(fact, "amount") == [(1,), (2,), (3,)]
+    assert [str(file.parent) for file in before - data_files(table)] == ["country=HN/month=2025-03-01"]
+
+
 def test_the_till_fact_is_replaced_by_a_rerun(spark, tmp_path):
     tills = Tills("SV").sell(1, at="2025-04-01 04:00").sell(2, at=None)
     source = write_sources(tmp_path / "in", **tills.tables())

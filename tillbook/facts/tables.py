@@ -1,6 +1,7 @@
 """Jobs that write the sales facts as tables for other teams to query."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from tillbook.facts.pos import (
     pos_orders,
     product_categories,
     users,
+    with_orders_of,
 )
 from tillbook.functions.classify import is_non_merchandise, merchandise_units, section_of
 from tillbook.functions.columns import ColumnOrName, any_of, column, mapped
-from tillbook.functions.dates import business_date, month_of
+from tillbook.functions.dates import business_date, business_month, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import MEASURES, stack, sum_by, sum_with_invoices, typed
+from tillbook.operators.key_ranges import near_keys
 from tillbook.rules import (
     ANY_STATE_COUNTRIES,
     CREDIT_NOTE,
@@ -38,20 +41,37 @@ from tillbook.rules import (
 )
 from tillbook.sources.lookups import store_names
 from tillbook.sources.schemas import SALE_ORDER_USER, SALE_PRODUCT
-from tillbook.sources.sinks import read_table, replace_partitions, write_table
+from tillbook.sources.sinks import partition_writer, read_table, rebalance, replace_partitions, write_table
 from tillbook.sources.tables import Sources
-from tillbook.storage import output_folder
+from tillbook.storage import checkpoint, output_folder
 
 _LEDGER_KINDS = {INVOICE: "invoice", CREDIT_NOTE: "credit_note", MANUAL_JOURNAL: "manual"}
 
 
-def pos_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def pos_sales_fact(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
     """Write every receipt line with its store, receipt, category and business date, by country and month.
 
-    No line is dropped or multiplied: a broken link leaves nulls. The job fails if the written lines and
-    amounts do not add up to the source's.
+    No line is dropped or multiplied: a broken link leaves nulls. The job fails, before it replaces anything, if
+    the lines and amounts do not add up to the source's. With ``first`` or ``last``, only the months from the one
+    through the other are reloaded, and the files of all other months stay as they are.
     """
     sources = Sources(spark, source_dir)
+    is_reload = first is not None or last is not None
+
+    def in_months(timestamp: str) -> Column:
+        return business_month(timestamp).between((first or date.min).replace(day=1), last or date.max)
+
+    if is_reload:
+        of_dated_order = near_keys("order_id", sources["pos_order"].where(in_months("create_date")).select("id"))
+        needed = _by_country_clock(of_dated_order, in_months("create_date"))
+        sources = sources.where("pos_order_line", needed).sliced("pos_order_line", ["loaded_at"])
+        sources = with_orders_of(pos_lines(sources), sources).sliced("pos_order", ["loaded_at"])
     event_ts = _by_country_clock("order_ts", "line_ts")
     non_merchandise = any_of(
         (F.col("country") == country) & is_non_merchandise("category", listed)
@@ -66,20 +86,20 @@ def pos_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None
             "merchandise_units": merchandise_units("units", non_merchandise),
         }
     )
-    written = _write_by_month(
-        fact,
-        """line_id bigint, country string, user_id bigint, doc string, state string, store string,
+    columns = """line_id bigint, country string, user_id bigint, doc string, state string, store string,
         category string, event_ts timestamp_ntz, business_date date, amount decimal(18,2),
-        units decimal(18,4), merchandise_units decimal(18,4)""",
-        f"{output_folder(spark, output_dir)}/pos_sales_fact",
-        outer=["country"],
-    )
+        units decimal(18,4), merchandise_units decimal(18,4), month date"""
+    fact = checkpoint(typed(fact.withColumns({"amount": F.col("sales"), "month": month_of("business_date")}), columns))
     check_control_totals(
         "pos_sales_fact",
         pos_lines(sources).selectExpr("sales AS amount", "line_count"),
-        written.selectExpr("amount", "1 AS line_count"),
+        fact.selectExpr("amount", "1 AS line_count"),
     )
-    return written
+    path, folders = f"{output_folder(spark, output_dir)}/pos_sales_fact", ["country", "month"]
+    if not is_reload:
+        return write_table(fact, path, folders).drop("month")
+    partition_writer(rebalance(fact.where(in_months("event_ts")), folders), folders).parquet(path)
+    return read_table(spark, path, columns).drop("month")
 
 
 def order_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
