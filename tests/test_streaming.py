@@ -15,16 +15,21 @@ from tests.support import (
     assert_same_rows,
     data_files,
     expected_result,
+    rows_read,
     run_sql,
     values,
     write_sources,
 )
 from tillbook import streaming
 from tillbook.sources.staged import StagedTable
+from tillbook.sources.tables import Sources
 from tillbook.streaming.batches import BatchLog
+from tillbook.streaming.closing import DailyFeed
 
 STREAMED_TABLES = {
-    "stream_daily_store_sales": ["pos_order_line"],
+    "stream_daily_store_sales": ["pos_order_line", "pos_order"],
+    "stream_sales_corrections": ["pos_order_line", "pos_order"],
+    "incremental_daily_sales": ["pos_order_line"],
     "stream_month_to_date": ["flat_invoice"],
     "stream_line_dedup": ["pos_order_line"],
     "stream_order_line_match": ["pos_order_line", "pos_order"],
@@ -49,6 +54,8 @@ def stop_after(monkeypatch, owner: type, method: str, call: int) -> None:
     ("job", "owner", "method", "call"),
     [
         ("stream_daily_store_sales", StagedTable, "replace", 2),
+        ("stream_sales_corrections", BatchLog, "append", 2),
+        ("incremental_daily_sales", BatchLog, "append", 2),
         ("stream_month_to_date", BatchLog, "append", 2),
         ("stream_line_dedup", BatchLog, "append", 2),
         ("stream_order_line_match", BatchLog, "append", 4),
@@ -105,7 +112,7 @@ def test_merging_goes_on_with_the_first_missing_batch(spark, tmp_path, monkeypat
     january = output / "late_rows_merge" / "store_days" / "current" / "month=2025-01-01"
 
     stop_after(monkeypatch, StagedTable, "replace", 1)
-    with pytest.raises(InterruptedError):
+    with pytest.raises(StreamingQueryException, match="stopped"):
         streaming.late_rows_merge(spark, source, output)
     untouched = data_files(january)
 
@@ -113,15 +120,36 @@ def test_merging_goes_on_with_the_first_missing_batch(spark, tmp_path, monkeypat
         merged = streaming.late_rows_merge(spark, source, output)
         assert values(merged, "sales", "invoices", "batches") == [(1, 1, 1), (30, 1, 3)]
 
-    write_sources(tmp_path / "in", **tills.sell(5, loaded_at="2025-07-03").tables())
+    tills.sell(5, loaded_at="2025-07-03")
+    write_sources(tmp_path / "in", 1, pos_order_line=tills.lines[-1:], pos_order=tills.orders[-1:])
     rest_of_quarter = streaming.late_rows_merge(spark, source, output)
-    assert values(rest_of_quarter, "sales", "invoices", "batches") == [(1, 1, 1), (35, 2, 4)]
+    assert values(rest_of_quarter, "sales", "invoices", "batches") == [(1, 1, 1), (35, 2, 3)]
     assert untouched and data_files(january) == untouched
 
 
-def test_a_day_is_appended_once_when_the_stream_has_passed_it(spark, tmp_path):
-    tills = Tills("SV").sell(10, name="R").sell(20, name="R", at="2025-03-16 04:59:59.9")
-    tills.sell(1, at="2025-03-16 12:59:59").sell(2, at="2025-03-16 13:00").sell(500)
+def test_merging_takes_equal_load_times_and_late_orders_from_new_files_only(spark, tmp_path):
+    tills = Tills("SV").sell(10).sell(5).sell(2)
+    tables = tills.tables() | {"pos_order_line": tills.lines[:2] * 500, "pos_order": tills.orders[::2]}
+    source, output = write_sources(tmp_path / "in", **tables), tmp_path / "out"
+    assert values(streaming.late_rows_merge(spark, source, output), "sales") == [(5_000,)]
+
+    write_sources(tmp_path / "in", 1, pos_order=tills.orders[1:2])
+    assert values(streaming.late_rows_merge(spark, source, output), "sales") == [(7_500,)]
+
+    write_sources(tmp_path / "in", 1, pos_order_line=tills.lines[2:])
+    with rows_read(spark) as stages:
+        merged = streaming.late_rows_merge(spark, source, output)
+    assert 0 < sum(stages) < 100 and values(merged, "sales", "invoices") == [(7_502, 3)]
+    assert_same_rows(merged, expected_result("late_rows_merge", source))
+
+
+def test_days_close_on_load_times_and_every_line_is_accounted_for(spark, tmp_path):
+    tills = Tills("SV").sell(10, name="R", loaded_at="2025-03-15 12:01")
+    tills.sell(20, name="R", at="2025-03-16 04:59:59.9", loaded_at="2025-03-16 13:00")
+    tills.sell(3_000, at="2035-03-15 12:00", loaded_at="2025-03-15 12:01")
+    tills.sell(2, at="2025-03-16 13:00", loaded_at="2025-03-16 13:00:01").sell(60, store=None, loaded_at="2025-03-16")
+    tills.sell(500, loaded_at="2025-03-17 09:00").sell(400, loaded_at="2025-03-15 12:01").sell(70, at=None)
+    tills.sell(1, at="2025-03-17 14:00", loaded_at="2025-03-17 14:00")
     tables = tills.tables()
     lines = tables.pop("pos_order_line")
     source = write_sources(tmp_path / "in", **tables)
@@ -132,8 +160,26 @@ def test_a_day_is_appended_once_when_the_stream_has_passed_it(spark, tmp_path):
         return values(closed, "business_date", "sales", "invoices")
 
     assert after(0, lines[:3]) == []
-    assert after(1, lines[3:4]) == [(date(2025, 3, 15), 30, 1)]
-    assert after(2, lines[4:]) == [(date(2025, 3, 15), 30, 1)]
+    assert after(1, lines[3:5]) == [(date(2025, 3, 15), 30, 1)]
+    assert after(2, lines[5:]) == [(date(2025, 3, 15), 30, 1), (date(2025, 3, 16), 2, 1)]
+    feed = DailyFeed(Sources(spark, source), f"{tmp_path}/out/incremental_daily_sales")
+    assert values(feed.open_orders(), "sales") == [(1,)]
+    refused = {"future_dated": 3_000, "no_store": 60, "late": 500, "day_closed": 400, "undated": 70}
+    assert values(feed.set_aside(), "reason", "sales") == sorted(refused.items())
+
+
+def test_a_later_load_adds_files_and_rewrites_none(spark, tmp_path):
+    invoice = {"document_date": "2025-01-05", "total_price": 7}
+    source = write_sources(tmp_path / "in", flat_invoice=[invoice, invoice, {"total_price": 1}])
+    stored = tmp_path / "out" / "dated_sources" / "flat_invoice.parquet"
+    streaming.dated_source_load(spark, source, tmp_path / "out")
+    first_files = data_files(stored)
+
+    write_sources(tmp_path / "in", 1, flat_invoice=[invoice | {"loaded_at": "2025-03-16 13:00:01"}])
+    counted = streaming.dated_source_load(spark, source, tmp_path / "out")
+    columns = ("country", "business_date", "row_count", "added_rows", "amount")
+    assert values(counted, *columns) == [("PE", date(2025, 1, 5), 3, 1, 21), ("PE", None, 1, 0, 1)]
+    assert len(first_files) == 2 and first_files < data_files(stored)
 
 
 def test_dropped_files_are_ingested_once_and_broken_records_kept(spark, tmp_path):

@@ -5,12 +5,16 @@ under the output folder, so it can be stopped at any point and started again wit
 a row.
 """
 
+from tillbook.streaming.closing import incremental_daily_sales
+from tillbook.streaming.corrections import stream_sales_corrections
+from tillbook.streaming.dated_tables import dated_source_load
 from tillbook.streaming.landing import ingest_movement_files, stream_line_dedup
+from tillbook.streaming.ledger import stream_ledger_revenue
 from tillbook.streaming.matching import stream_order_line_match
 from tillbook.streaming.summaries import late_rows_merge, stream_daily_store_sales, stream_month_to_date
-from tillbook.streaming.windows import incremental_daily_sales, stream_ledger_revenue
 
 __all__ = [
+    "dated_source_load",
     "incremental_daily_sales",
     "ingest_movement_files",
     "late_rows_merge",
@@ -19,4 +23,5 @@ __all__ = [
     "stream_line_dedup",
     "stream_month_to_date",
     "stream_order_line_match",
+    "stream_sales_corrections",
 ]

@@ -1,17 +1,15 @@
-"""Streams whose state is small or short-lived enough to be left to Spark's own state store."""
+"""The stream of the books, whose state is small enough to be left to Spark's own state store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.ledger import revenue_lines
-from tillbook.facts.pos import STORE_DAY, as_sales_lines, with_order_and_store, with_orders_of
 from tillbook.functions.dates import month_of
-from tillbook.operators.frames import MEASURES, sum_by, sum_with_invoices
-from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
+from tillbook.operators.frames import sum_by
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
-from tillbook.streaming.batches import BatchLog, for_each_batch, hold_batch, months_in
+from tillbook.streaming.batches import for_each_batch, months_in
 
 
 def stream_ledger_revenue(
@@ -45,49 +43,3 @@ def stream_ledger_revenue(
 
     for_each_batch(sum_by(lines.where("business_date IS NOT NULL"), keys), folder, upsert, "update")
     return table.read().drop("month")
-
-
-def incremental_daily_sales(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    cutoff_hour: int = CUTOFF_HOUR,
-    lateness_hours: int = RUN_HOUR - CUTOFF_HOUR,
-) -> DataFrame:
-    """Append each store's business day to a table, once and final, when the stream has moved past it.
-
-    A day closes as soon as a line dated ``lateness_hours`` after its end has been read. Its state is then
-    freed and later lines for it are ignored; open days are not written yet. Use this for an append-only
-    feed, and ``late_rows_merge`` or a backfill to take in what came too late.
-    """
-    sources = Sources(spark, source_dir)
-    folder = f"{output_folder(spark, output_dir)}/incremental_daily_sales"
-    closed_days = BatchLog(
-        spark,
-        f"{folder}/closed_days",
-        """country string, store string, business_date date, line_count bigint, sales decimal(18,2),
-        units decimal(18,4), invoices bigint""",
-    )
-    # Watermarks need an instant. Counting from the epoch gives one without the session's time zone.
-    lines = (
-        as_sales_lines(sources.stream("pos_order_line", files_per_batch))
-        .where("line_ts IS NOT NULL")
-        .withColumn("instant", F.expr("timestamp_seconds(bigint(line_ts - TIMESTAMP_NTZ '1970-01-01'))"))
-        .withWatermark("instant", f"{lateness_hours} hours")
-    )
-    day = F.window("instant", "1 day", startTime=f"{cutoff_hour} hours")
-    order_days = sum_by(lines, [day, "country", "order_id"]).selectExpr(
-        "date(convert_timezone('UTC', window.start)) AS business_date", "country", "order_id", *MEASURES
-    )
-
-    def close(finished: DataFrame, batch: int) -> None:
-        # A day's orders all leave the state in one batch. They get their stores only now, so the order table
-        # is joined once per day instead of once per batch, and an order may arrive after its lines.
-        orders = hold_batch(spark, finished, folder)
-        if not orders.isEmpty():
-            days = sum_with_invoices(with_order_and_store(orders, with_orders_of(orders, sources)), STORE_DAY)
-            closed_days.append(days.withColumns({"month": month_of("business_date"), "batch": F.lit(batch)}))
-
-    for_each_batch(order_days, folder, close)
-    return closed_days.read().drop("month", "batch")

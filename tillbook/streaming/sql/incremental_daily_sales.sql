@@ -1,4 +1,3 @@
--- The result when all lines are read in one batch, so that none comes after its day has closed.
 WITH lines AS (
     SELECT l.*, s.config_name AS store, o.name, (l.create_date - INTERVAL 5 HOUR)::DATE AS business_date
     FROM pos_order_line l
@@ -9,5 +8,6 @@ SELECT country, store, business_date, count(*) AS line_count,
        sum(coalesce(price_subtotal, 0))::DECIMAL(18, 2) AS sales, sum(coalesce(qty, 0))::DECIMAL(18, 4) AS units,
        count(DISTINCT name) AS invoices
 FROM lines
-WHERE business_date + INTERVAL 37 HOUR <= (SELECT max(create_date) FROM pos_order_line)
+WHERE loaded_at BETWEEN create_date - INTERVAL 1 DAY AND business_date + INTERVAL 37 HOUR
+  AND business_date + INTERVAL 37 HOUR < (SELECT max(loaded_at) FROM pos_order_line)
 GROUP BY ALL

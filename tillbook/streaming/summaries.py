@@ -11,62 +11,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.flat import invoice_lines
-from tillbook.facts.pos import STORE_DAY, as_sales_lines, dated_lines, with_order_and_store, with_orders_of
-from tillbook.functions.columns import first_match, mapped
+from tillbook.facts.pos import STORE_DAY, as_sales_lines, join_stores, pos_orders, with_orders_of
+from tillbook.functions.columns import first_match
 from tillbook.functions.dates import business_date, loaded_on_time, month_of
 from tillbook.functions.measures import average_ticket, growth_pct
-from tillbook.operators.frames import MEASURES, sums
-from tillbook.sources.sinks import table_writer
+from tillbook.operators.frames import MEASURES, sums, typed
+from tillbook.operators.key_ranges import near_keys
+from tillbook.sources.sinks import read_table, table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
-from tillbook.storage import output_folder
-from tillbook.streaming.batches import BatchLog, for_each_batch
+from tillbook.storage import checkpoint, exists, output_folder, touch
+from tillbook.streaming.batches import BatchLog, document_bucket, for_each_batch
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
-_LOADED_THROUGH = "loaded-through-"
+# A load period is numbered by the stream batch that brought it, followed by its first day in eight digits.
+_PERIODS_PER_BATCH = 100_000_000
 _STORE_DAY_KEY = "country string, store string, business_date date"
+_STORE_DAY_FIGURES = (*STORE_DAY, "line_count", "sales", "units", "invoices")
 _STORE_MONTHS = """month date, store_name string, sales decimal(18,2), units decimal(18,4), invoices bigint,
     through_date date, ticket bigint, sales_ly decimal(18,2), sales_growth decimal(18,2)"""
 
 
 class StoreDays:
-    """A stored table of till sales per country, store and business date."""
+    """A stored table of till sales per country, store and business date, fed by the files that have arrived.
+
+    A line may arrive before its order. It is then kept in ``waiting``, and counted by the batch that brings the order.
+    """
 
     def __init__(self, sources: Sources, folder: str):
         self.sources = sources
-        shared = f"{_STORE_DAY_KEY}, {_MEASURE_COLUMNS}"
+        self.folder = folder
+        shared = f"{_STORE_DAY_KEY}, {_MEASURE_COLUMNS}, last_loaded_at timestamp_ntz"
         self.documents = BatchLog(
-            sources.spark, f"{folder}/documents", f"{shared}, doc string, last_loaded_at timestamp_ntz"
+            sources.spark, f"{folder}/documents", f"{shared}, doc string, period int", sorted_by="business_date"
         )
         self.table = StagedTable(
-            sources.spark,
-            f"{folder}/store_days",
-            f"{shared}, invoices bigint, batches bigint, last_loaded_at timestamp_ntz, month date",
-            "month",
+            sources.spark, f"{folder}/store_days", f"{shared}, invoices bigint, periods array<int>, month date", "month"
         )
 
-    def log(self, lines: DataFrame) -> None:
-        """Log the documents of dated lines. The lines carry their ``batch``, and may be of several."""
-        day = ["batch", "month", "country", "business_date"]
+    def arrivals(self, files_per_batch: int | None) -> DataFrame:
+        """The stream of new lines with their ``business_date``, and of the ids of new orders as ``new_order``."""
+        lines = as_sales_lines(self.sources.stream("pos_order_line", files_per_batch))
+        orders = self.sources.stream("pos_order", files_per_batch).selectExpr("id AS new_order")
+        return lines.withColumn("business_date", business_date("line_ts")).unionByName(orders, allowMissingColumns=True)
+
+    def add(self, lines: DataFrame, arrivals: DataFrame, batch: int) -> None:
+        """Count ``lines``, the wanted dated ones of a batch's ``arrivals``, one ``period`` after another."""
+        logged = f"{self.folder}/logged/{batch}"
+        if not exists(self.sources.spark, logged):
+            self._log(lines, arrivals.where("new_order IS NOT NULL").selectExpr("new_order AS order_id"), batch)
+            touch(self.sources.spark, logged)
+        for number in self.documents.batches():
+            if number // _PERIODS_PER_BATCH == batch and self.table.needs(f"batch-{number}"):
+                self._merge(number)
+
+    def _log(self, lines: DataFrame, new_orders: DataFrame, batch: int) -> None:
+        day = ["period", "country", "business_date"]
         lines = lines.withColumnRenamed("loaded_at", "last_loaded_at")
-        orders = _combine(lines, [*day, "order_id"], MEASURES, "last_loaded_at")
-        receipts = with_order_and_store(orders, with_orders_of(lines, self.sources))
-        self.documents.append(_combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at"))
-
-    def merge(self, batch: int, change: str) -> None:
-        """Upsert a logged batch, as the named change: add to the store days that exist and insert the others."""
+        columns = f"period int, country string, business_date date, order_id bigint, {_MEASURE_COLUMNS}"
+        columns = f"{columns}, last_loaded_at timestamp_ntz"
+        orders = typed(_combine(lines, [*day, "order_id"], MEASURES, "last_loaded_at"), columns)
+        if batch > 0:
+            waiting = read_table(self.sources.spark, f"{self.folder}/waiting", f"{columns}, batch bigint")
+            waiting = waiting.where((F.col("batch") < batch) & near_keys("order_id", new_orders))
+            orders = orders.unionByName(waiting.join(new_orders, "order_id", "left_semi").drop("batch"))
+        orders = checkpoint(orders)
+        sources = with_orders_of(orders, self.sources)
+        matched = checkpoint(orders.join(pos_orders(sources).selectExpr("*", "true AS known"), "order_id", "left"))
+        table_writer(typed(matched.where("known IS NULL"), columns)).parquet(f"{self.folder}/waiting/batch={batch}")
+        receipts = join_stores(matched.where("known"), sources)
+        place = {"month": month_of("business_date"), "batch": F.expr(f"{batch * _PERIODS_PER_BATCH}L + period")}
+        self.documents.append(_combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at").withColumns(place))
+
+    def _merge(self, number: int) -> None:
+        """Upsert one logged period: add to the store days that exist and insert the others."""
         keys = [*STORE_DAY, "month"]
-        own, months = self.documents.of(batch)
+        own, months = self.documents.of(number)
         merged = (
-            _with_batch(self.table.read(months), own, self.documents.before(batch, months), keys)
+            _with_batch(self.table.read(months), own, self.documents.earlier_like(own, number, months), keys)
             .groupBy(*keys)
             .agg(
                 *sums(*MEASURES, "invoices"),
-                F.expr("zeroifnull(max(batches)) + int(count(batch) > 0) AS batches"),
+                F.expr("array_union(flatten(collect_list(periods)), collect_set(period)) AS periods"),
                 F.expr("max(last_loaded_at) AS last_loaded_at"),
             )
         )
-        self.table.replace(change, merged)
+        self.table.replace(f"batch-{number}", merged)
 
 
 def late_rows_merge(
@@ -74,29 +104,23 @@ def late_rows_merge(
     source_dir: str,
     output_dir: str | None = None,
     batch_length: Literal["week", "month", "quarter"] = "quarter",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of store days current by merging the receipt lines of each load period, oldest first.
 
-    A merged batch is recorded under its last ``loaded_at``, and a run takes only the lines loaded after that.
-    So a restart goes on with the first missing batch, and the rest of a period that was still open becomes a
-    batch of its own. All missing batches meet their orders in one join before they are merged one by one.
+    A run reads only the files that are new, whatever their ``loaded_at``, and a restart goes on with the first
+    period that is not merged yet. Lines wait for their orders. The table always equals one computation over all
+    lines, and ``batches`` counts the load periods that a store day has lines from.
     """
-    sources = Sources(spark, source_dir)
-    days = StoreDays(sources, f"{output_folder(spark, output_dir)}/late_rows_merge")
-    microseconds = F.expr("(loaded_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
-    lines = dated_lines(sources).withColumns(
-        {"period": F.trunc(F.expr("date(loaded_at)"), batch_length), "loaded": microseconds}
-    )
-    if merged := [int(change.removeprefix(_LOADED_THROUGH)) for change in days.table.changes()]:
-        lines = lines.where(F.col("loaded") > max(merged))
+    days = StoreDays(Sources(spark, source_dir), f"{output_folder(spark, output_dir)}/late_rows_merge")
+    start = F.trunc(F.expr("date(loaded_at)"), batch_length)
+
+    def merge(arrivals: DataFrame, batch: int) -> None:
+        lines = arrivals.where("line_ts IS NOT NULL").withColumn("period", F.date_format(start, "yyyyMMdd"))
+        days.add(lines, arrivals, batch)
 
-    # A batch is numbered by its first load, which stays the same if it grows before a restart logs it again.
-    batches = sorted(lines.groupBy("period").agg(F.min("loaded"), F.max("loaded")).collect())
-    if batches:
-        days.log(lines.withColumn("batch", mapped("period", {period: first for period, first, _ in batches})))
-    for _, first, last in batches:
-        days.merge(first, f"{_LOADED_THROUGH}{last}")
-    return days.table.read().drop("month")
+    for_each_batch(days.arrivals(files_per_batch), days.folder, merge)
+    return days.table.read().selectExpr(*_STORE_DAY_FIGURES, "bigint(size(periods)) AS batches", "last_loaded_at")
 
 
 def stream_daily_store_sales(
@@ -106,25 +130,18 @@ def stream_daily_store_sales(
 
     A day closes at the run that reports it, eight hours after its end. A line's ``loaded_at`` decides
     whether it made it, not a watermark, so the result does not depend on how the stream is cut. Late and
-    undated lines are written to ``set_aside``.
+    undated lines are written to ``set_aside``, and lines whose order is still missing wait for it.
     """
-    sources = Sources(spark, source_dir)
-    folder = f"{output_folder(spark, output_dir)}/stream_daily_store_sales"
-    days = StoreDays(sources, folder)
-    day = business_date("line_ts")
-    reason = first_match({"undated": F.isnull("line_ts"), "late": ~loaded_on_time(day)})
-    stream = as_sales_lines(sources.stream("pos_order_line", files_per_batch)).withColumns(
-        {"business_date": day, "month": month_of(day), "reason": reason}
-    )
+    days = StoreDays(Sources(spark, source_dir), f"{output_folder(spark, output_dir)}/stream_daily_store_sales")
+    reason = first_match({"undated": F.isnull("line_ts"), "late": ~loaded_on_time()})
 
-    def merge(lines: DataFrame, batch: int) -> None:
-        if days.table.needs(change := f"batch-{batch}"):
-            table_writer(lines.where("reason IS NOT NULL")).parquet(f"{folder}/set_aside/batch={batch}")
-            days.log(lines.where("reason IS NULL").withColumn("batch", F.lit(batch)))
-            days.merge(batch, change)
+    def merge(arrivals: DataFrame, batch: int) -> None:
+        lines = arrivals.where("new_order IS NULL").drop("new_order").withColumn("reason", reason)
+        table_writer(lines.where("reason IS NOT NULL")).parquet(f"{days.folder}/set_aside/batch={batch}")
+        days.add(lines.where("reason IS NULL").withColumn("period", F.lit(0)), arrivals, batch)
 
-    for_each_batch(stream, folder, merge)
-    return days.table.read().drop("month", "batches", "last_loaded_at")
+    for_each_batch(days.arrivals(files_per_batch), days.folder, merge)
+    return days.table.read().select(*_STORE_DAY_FIGURES)
 
 
 def stream_month_to_date(
@@ -135,9 +152,8 @@ def stream_month_to_date(
     No line is too late. One for an old month also updates the growth of the same month a year later.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_month_to_date"
-    documents = BatchLog(
-        spark, f"{folder}/documents", f"store_name string, doc string, {_MEASURE_COLUMNS}, through_date date"
-    )
+    columns = f"store_name string, doc string, bucket int, {_MEASURE_COLUMNS}, through_date date"
+    documents = BatchLog(spark, f"{folder}/documents", columns, sorted_by="bucket")
     table = StagedTable(spark, f"{folder}/store_months", _STORE_MONTHS, "month")
     keys = ["month", "store_name"]
     stream = (
@@ -151,11 +167,11 @@ def stream_month_to_date(
         if not table.needs(f"batch-{batch}"):
             return
         batch_documents = _combine(lines, [*keys, "doc"], MEASURES, "through_date")
-        documents.append(batch_documents.withColumn("batch", F.lit(batch)))
+        documents.append(batch_documents.withColumns({"bucket": document_bucket(), "batch": F.lit(batch)}))
         own, months = documents.of(batch)
         changed = {*months, *(month.replace(year=month.year + 1) for month in months)}
         compared = {month.replace(year=month.year - 1) for month in months}
-        both = _with_batch(table.read(changed | compared), own, documents.before(batch, months), keys)
+        both = _with_batch(table.read(changed | compared), own, documents.earlier_like(own, batch, months), keys)
         merged = _combine(both, keys, ["sales", "units", "invoices"], "through_date")
         table.replace(f"batch-{batch}", _with_growth(merged).where(F.col("month").isin(*changed)))
 
