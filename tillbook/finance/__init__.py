@@ -7,6 +7,7 @@ from tillbook.finance.dollars import (
     sales_at_table_rate,
     user_rate_fallback,
 )
+from tillbook.finance.order_bridge import order_revenue_reconciliation
 from tillbook.finance.reconciliation import journal_document_reconciliation, unbalanced_journal_entries
 from tillbook.finance.revenue import channel_mix, header_discount_allocation, net_revenue_bridge
 
@@ -17,6 +18,7 @@ __all__ = [
     "header_discount_allocation",
     "journal_document_reconciliation",
     "net_revenue_bridge",
+    "order_revenue_reconciliation",
     "rate_source_gap",
     "sales_at_table_rate",
     "unbalanced_journal_entries",
