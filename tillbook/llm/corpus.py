@@ -12,6 +12,8 @@ from tillbook.storage import checkpoint
 
 # The largest lookup that is copied to every executor in order to leave the texts where they are.
 MAX_BROADCAST_BYTES = 64 << 20
+# The most classes, such as languages, that a training sample can have.
+MAX_STRATA = 1_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,15 +45,19 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: int | Column = 64) -> DataF
 
 def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """At most ``limit`` distinct rows for each non-null value of ``per``, drawn by a hash of the whole row."""
-    stratum = F.col(per) if per else F.lit(0)
+    stratum = F.col(per).cast("string") if per else F.lit("")
     drawn = rows.select(F.struct("*").alias("row"), stratum.alias("stratum"), uniform("*").alias("draw"))
-    sizes = broadcast_if_small(drawn.groupBy("stratum").count())
+
+    def of_stratum(some: DataFrame, figure: Column) -> Column:
+        figures = some.dropna(subset="stratum").groupBy("stratum").agg(figure).limit(MAX_STRATA + 1).collect()
+        if len(figures) > MAX_STRATA:
+            raise ValueError(f"{per} has more than {MAX_STRATA} values")
+        return F.create_map(*(F.lit(value) for pair in figures or [("", 0)] for value in pair))[F.col("stratum")]
+
     # Thinning comes first, so that no more than about ``limit`` rows of a stratum are ever shuffled.
-    thinned = drawn.join(sizes, "stratum").where(F.col("draw") * F.col("count") < limit)
-    thinned = checkpoint(thinned.dropDuplicates(["draw"]))
-    last = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit))
-    cuts = broadcast_if_small(thinned.groupBy("stratum").agg(last.alias("last")))
-    return thinned.join(cuts, "stratum").where("draw <= last").select("row.*")
+    thinned = checkpoint(drawn.where(F.col("draw") * of_stratum(drawn, F.count("*")) < limit).dropDuplicates(["draw"]))
+    last = of_stratum(thinned, F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit)))
+    return thinned.where(F.col("draw") <= last).select("row.*")
 
 
 def per_text(column: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
