@@ -3,8 +3,11 @@
 import csv
 from datetime import date
 
+import pytest
+
 from tests.support import Tills, data_files, document, feed, values, write_sources
 from tillbook import facts, quality, reports
+from tillbook.operators.controls import ControlTotalError
 
 
 def folders(path) -> set[str]:
@@ -23,6 +26,17 @@ def test_reloading_a_month_of_the_till_fact_leaves_the_other_months_untouched(sp
     assert [str(file.parent) for file in before - data_files(table)] == ["country=HN/month=2025-03-01"]
 
 
+def test_a_reload_fails_rather_than_keep_a_month_that_lost_its_lines(spark, tmp_path):
+    tills = Tills("SV").sell(1, at="2025-02-10 12:00").sell(2)
+    facts.pos_sales_fact(spark, write_sources(tmp_path / "in", **tills.tables()), tmp_path / "out")
+    before = data_files(tmp_path / "out")
+
+    source = write_sources(tmp_path / "corrected", **Tills("SV").sell(3).tables())
+    with pytest.raises(ControlTotalError, match="2025-02-01"):
+        facts.pos_sales_fact(spark, source, tmp_path / "out", date(2025, 2, 1))
+    assert data_files(tmp_path / "out") == before
+
+
 def test_the_till_fact_is_replaced_by_a_rerun(spark, tmp_path):
     tills = Tills("SV").sell(1, at="2025-04-01 04:00").sell(2, at=None)
     source = write_sources(tmp_path / "in", **tills.tables())

@@ -25,7 +25,7 @@ from tillbook.facts.pos import (
 from tillbook.functions.classify import is_non_merchandise, merchandise_units, section_of
 from tillbook.functions.columns import ColumnOrName, any_of, column, mapped
 from tillbook.functions.dates import business_date, business_month, month_of
-from tillbook.operators.controls import check_control_totals
+from tillbook.operators.controls import ControlTotalError, check_control_totals
 from tillbook.operators.frames import MEASURES, stack, sum_by, sum_with_invoices, typed
 from tillbook.operators.key_ranges import near_keys
 from tillbook.rules import (
@@ -41,7 +41,15 @@ from tillbook.rules import (
 )
 from tillbook.sources.lookups import store_names
 from tillbook.sources.schemas import SALE_ORDER_USER, SALE_PRODUCT
-from tillbook.sources.sinks import partition_writer, read_table, rebalance, replace_partitions, write_table
+from tillbook.sources.sinks import (
+    NULL_PARTITION,
+    partition_values,
+    partition_writer,
+    read_table,
+    rebalance,
+    replace_partitions,
+    write_table,
+)
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
 
@@ -59,13 +67,15 @@ def pos_sales_fact(
 
     No line is dropped or multiplied: a broken link leaves nulls. The job fails, before it replaces anything, if
     the lines and amounts do not add up to the source's. With ``first`` or ``last``, only the months from the one
-    through the other are reloaded, and the files of all other months stay as they are.
+    through the other are reloaded, and the files of all other months stay as they are. A reload also fails, with
+    nothing replaced, if a country's stored month has no lines any more; only a full load can drop that month.
     """
     sources = Sources(spark, source_dir)
     is_reload = first is not None or last is not None
+    months = (first or date.min).replace(day=1), last or date.max
 
     def in_months(timestamp: str) -> Column:
-        return business_month(timestamp).between((first or date.min).replace(day=1), last or date.max)
+        return business_month(timestamp).between(*months)
 
     if is_reload:
         of_dated_order = near_keys("order_id", sources["pos_order"].where(in_months("create_date")).select("id"))
@@ -98,10 +108,26 @@ def pos_sales_fact(
     path, folders = f"{output_folder(spark, output_dir)}/pos_sales_fact", ["country", "month"]
     if not is_reload:
         return write_table(fact, path, folders).drop("month")
-    partition_writer(rebalance(fact.where(in_months("event_ts")), folders), folders).parquet(path)
+    reloaded = fact.where(in_months("event_ts"))
+    _check_no_month_vanished(reloaded, path, *months)
+    partition_writer(rebalance(reloaded, folders), folders).parquet(path)
     return read_table(spark, path, columns).drop("month")
 
 
+def _check_no_month_vanished(reloaded: DataFrame, path: str, first: date, last: date) -> None:
+    """Spark replaces only the folders that receive rows, so any other in the range would keep outdated lines."""
+    spark = reloaded.sparkSession
+    stored = {
+        (country, month)
+        for country in partition_values(spark, path, "country")
+        for month in partition_values(spark, f"{path}/country={country}", "month")
+        if str(first) <= month <= str(last)
+    }
+    refilled = reloaded.select("country", "month").distinct().collect()
+    if vanished := stored - {(country or NULL_PARTITION, str(month)) for country, month in refilled}:
+        raise ControlTotalError(f"pos_sales_fact holds months that its source no longer has: {sorted(vanished)}")
+
+
 def order_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the categorised lines of Guatemala's confirmed sales orders in local currency, by month.
 

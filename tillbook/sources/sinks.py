@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from tillbook.operators.literals import literal_table
 from tillbook.storage import exists, names_in
 
+# How Spark spells a null or empty value in the name of a partition folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_table(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
     """A written Parquet table with exactly ``columns``; empty if nothing was written yet."""
