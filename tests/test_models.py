@@ -89,6 +89,24 @@ def test_an_opening_does_not_distort_the_baseline(spark, tmp_path):
     assert expected == pytest.approx([2, 4, 2, 4, 20])
 
 
+def test_a_baseline_that_does_not_settle_fails(spark, hostile_dir):
+    with pytest.raises(ArithmeticError, match="2 sweeps"):
+        models.store_day_baseline(spark, hostile_dir, max_sweeps=2)
+
+
+def test_a_sparse_grid_settles_in_few_sweeps(spark, data_dir):
+    """Plain sweeps need over 400 here."""
+    days = models.store_day_baseline(spark, str(data_dir / "sf0.001"), max_sweeps=120).toPandas()
+    totals = days.groupby(["country", "store"])[["orders", "expected"]].sum()
+    np.testing.assert_allclose(totals["expected"], totals["orders"], rtol=1e-9)
+
+
+def test_segments_fail_when_no_start_fills_them(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.models.stores.MAX_KMEANS_TRIES", 0)
+    with pytest.raises(ArithmeticError, match="ask for fewer"):
+        models.store_segments(spark, hostile_dir, tmp_path)
+
+
 @pytest.mark.parametrize(("dataset", "limit"), [("hostile_dir", 0.85), ("large_dir", 0.5)])
 def test_segments_are_tight_and_settled(request, spark, tmp_path, dataset, limit):
     stores = models.store_segments(spark, request.getfixturevalue(dataset), tmp_path).toPandas()

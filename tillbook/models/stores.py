@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.facts.pos import STORE, store_day_orders
 from tillbook.operators.frames import sums, typed
+from tillbook.operators.raking import fit_margins
 from tillbook.sources.sinks import write_table
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
@@ -25,31 +25,21 @@ PROFILE_PARTITIONS = 4
 
 
 def store_day_baseline(
-    spark: SparkSession, source_dir: str, tolerance: float = 1e-12, max_sweeps: int = 1_000_000
+    spark: SparkSession, source_dir: str, tolerance: float = 1e-12, max_sweeps: int = 20_000
 ) -> DataFrame:
     """Fit the expected orders of each store day as a store factor times a country-wide day factor.
 
     A plain average per day would move whenever a store opens or closes. Iterative proportional fitting
-    instead rescales until expected and actual orders agree for every store and every day. Spark reduces
-    the orders to store days; each country's grid of stores by dates is then fitted in a task of its own.
-    That grid does not grow with sales. The job fails if ``max_sweeps`` do not reach the tolerance.
+    instead rescales until expected and actual orders agree for every store and every day. Orders are read
+    once, into store days, and the fit spreads those by store and by date in turn. The job fails if
+    ``max_sweeps`` do not reach the tolerance.
     """
-
-    def fit(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values(["store", "business_date"])
-        store, day = pd.factorize(days["store"])[0], pd.factorize(days["business_date"])[0]
-        store_orders, day_orders = np.bincount(store, days["orders"]), np.bincount(day, days["orders"])
-        expected = np.ones(len(days))
-        for _ in range(max_sweeps):
-            expected *= (store_orders / np.bincount(store, expected))[store]
-            correction = day_orders / np.bincount(day, expected)
-            expected *= correction[day]
-            if np.abs(correction - 1).max() <= tolerance:
-                return days.assign(expected=expected, performance=days["orders"] / expected)
-        raise ArithmeticError(f"the baseline of {days['country'].iloc[0]} did not settle in {max_sweeps} sweeps")
-
-    columns = "country string, store string, business_date date, orders bigint, expected double, performance double"
-    return store_day_orders(Sources(spark, source_dir)).groupBy("country").applyInPandas(fit, columns)
+    margins = [STORE, ("country", "business_date")]
+    days = fit_margins(store_day_orders(Sources(spark, source_dir)), margins, "orders", tolerance, max_sweeps)
+    return typed(
+        days.selectExpr("*", "orders / expected AS performance"),
+        "country string, store string, business_date date, orders bigint, expected double, performance double",
+    )
 
 
 def store_segments(
