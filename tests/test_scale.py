@@ -23,6 +23,7 @@ from tillbook.plans.spec import TILL_MODELS
 from tillbook.reports.rows import report_calendar, report_rows
 from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT, SCHEMAS
 from tillbook.sources.tables import Sources
+from tillbook.streaming.batches import BatchLog
 
 RUN_DATES = [date(2025, 3, 16)]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -171,3 +172,15 @@ def test_the_pairs_of_a_product_in_every_basket_are_spread_over_all_partitions(s
 def test_salting_and_narrowing_keep_results_whole(spark, skewed_dir, job):
     with settings(spark, NO_BROADCAST):
         assert_same_rows(JOBS[job](spark, skewed_dir), expected_result(job, skewed_dir))
+
+
+def test_a_late_line_reads_little_more_than_its_day_of_the_log(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), "doc string, business_date date", sorted_by="business_date")
+    month = spark.range(900_000).selectExpr(
+        "string(id) AS doc", "DATE'2025-03-01' AS month", "date_add(month, int(id % 30)) AS business_date", "0 AS batch"
+    )
+    log.append(month)
+    earlier = log.earlier_like(month.where("doc = '14'"), 1, [date(2025, 3, 1)])
+    with rows_read(spark) as counts:
+        assert earlier.count() == 30_000
+    assert 30_000 <= sum(counts) <= 90_000
