@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table
 from tests.support import values
+from tillbook.llm.jobs import source_mixture
 from tillbook.llm.mixing import Mixture, draw_mixture, rake, sample_mixture
 
 COLUMNS = "doc_id long, text string, source string, lang string, subject string"
@@ -61,3 +62,9 @@ def test_contradictory_targets_are_reported():
 def test_senseless_mixtures_are_refused(wrong):
     with pytest.raises(ValueError):
         Mixture(**wrong)
+
+
+def test_the_default_mixture_covers_every_document_and_draws_half_the_tokens(spark, sample_dir):
+    drawn = source_mixture(spark, sample_dir).toPandas()
+    assert len(drawn) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+    assert np.average(drawn["probability"], weights=drawn["n_tokens"]) == pytest.approx(0.5, abs=1e-3)
