@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table
 from tests.support import data_files, values
+from tillbook.llm.jobs import document_shards
 from tillbook.llm.sharding import assign_shards, write_shards
 
 
@@ -32,6 +33,18 @@ def test_written_shards_hold_every_odd_row_and_fit_the_limit(spark, tmp_path):
     assert len(data_files(tmp_path / "shards")) == len(shards)
 
 
+def test_a_task_holds_few_shards_however_many_there_are(spark):
+    sharded = assign_shards(table(spark, [(n, prose(n, 10)) for n in range(600)]), 1_000)
+    held = sharded.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("shards"))
+    shards = [count for (count,) in values(held, "shards")]
+    assert sum(shards) > 40 and max(shards) <= 6
+
+
+def test_every_document_is_stored_once(spark, sample_dir, tmp_path):
+    given = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", F.octet_length("text"))
+    assert values(document_shards(spark, sample_dir, tmp_path), "doc_id", "n_bytes") == values(given)
+
+
 def test_small_and_empty_tables(spark, tmp_path):
     assert values(assign_shards(table(spark, [(1, "é")])), "shard", "depth", "n_bytes") == [("h", 0, 2)]
     assert write_shards(table(spark, []), f"{tmp_path}/shards").count() == 0

@@ -4,7 +4,8 @@ A shard holds the documents whose hash starts with its bits. A bucket over the b
 and no other bucket changes, so when a corpus grows, documents move only out of the shards that overflowed. See
 Fagin et al., "Extendible Hashing: A Fast Access Method for Dynamic Files" (1979).
 
-The directory is worked out on hashes and sizes alone. The texts move once, to their shards.
+The directory is worked out on hashes and sizes alone. The texts move once, to their shards, and
+there are as many tasks as shards, so a task's load follows the byte limit and not the size of the corpus.
 """
 
 from functools import reduce
@@ -19,6 +20,8 @@ HASH_BITS = 60
 # One pass over the overflowing buckets settles this many successive splits.
 BITS_PER_PASS = 6
 SHARD_BYTES = 16 << 20
+# Beyond this many shards, a task holds several, since the cost of tracking a shuffle grows with its partitions.
+MAX_TASKS = 1 << 17
 
 
 def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -52,7 +55,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     hashed like any other. Columns of the three names are replaced, and no rows give none.
     """
     directory = build_directory(docs, max_bytes)
-    shallowest, fullest = directory.selectExpr("coalesce(min(depth), 0)", "coalesce(max(bytes), 0)").first()
+    shallowest, fullest, shards = directory.selectExpr(
+        "coalesce(min(depth), 0)", "coalesce(max(bytes), 0)", f"greatest(sum(ceil(bytes / {max_bytes})), 1)"
+    ).first()
     # Indexed at the least depth, the directory needs no copies of an entry; the few entries of a slot are searched.
     entries = broadcast_if_small(directory.withColumn("slot", F.expr(f"shiftright(prefix, depth - {shallowest})")))
     hashed = docs.select(F.struct("*").alias("row"), _hash().alias("hash"), _size().alias("n_bytes"))
@@ -65,7 +70,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     if fullest > max_bytes:
         overflows = (F.col("bytes") > max_bytes) & (F.col("bytes") > F.col("n_bytes"))
         placed = placed.where(~overflows).union(_in_overflow_shards(placed.where(overflows), max_bytes))
-    return unpacked(placed.select("row", F.struct("shard", "depth", "n_bytes").alias("added"))).repartition("shard")
+    sharded = unpacked(placed.select("row", F.struct("shard", "depth", "n_bytes").alias("added")))
+    return sharded.repartition(min(shards, MAX_TASKS), "shard")
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
