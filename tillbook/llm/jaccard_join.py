@@ -1,7 +1,8 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles.
 
 1. Rows with the same shingle set become one node, so that copies are never compared.
-2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates.
+2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates. In a crowd too large
+   for one task, those close to a common template are proven to be linked, and are candidates only for the others.
 3. Nodes with candidates are dealt into blocks of bounded size, neighbours together. A tile is a block with itself
    or with another one, and holds only the nodes that have a candidate across it. A group of near copies of any
    size thus becomes many small tasks, and pairs exist only inside a task, never as rows.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import binary_array, mix, raw_bytes
 from tillbook.llm.corpus import broadcast_if_small, document_key, per_text
 from tillbook.llm.minhash import Similarity, jaccard, prune, share_a_band, shingle_sets, signatures
+from tillbook.llm.templates import template_followers
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import counted_join
 from tillbook.storage import checkpoint
@@ -64,7 +66,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     sketch = per_text("text", partial(_sketch, similarity), "struct<digest: binary, size: long, signature: binary>")
-    keyed = docs.select(document_key().alias("key"), "text")
+    keyed = docs.select(document_key().alias("key"), F.col("text").cast("string"))
     # The row with the least claim stands for its copies, and later for its class.
     claim = F.expr("struct(key.doc_id IS NULL AS no_id, key, monotonically_increasing_id() AS row)")
     rows = checkpoint(keyed.select("key", sketch.alias("sketch")).select(claim.alias("claim"), "sketch.*"))
@@ -78,11 +80,16 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         )
     )
 
-    seats = _seats(nodes, similarity, block_nodes).join(nodes.select("node", "signature"), "node")
+    members = _bucket_members(nodes, similarity)
+    anchored = members.groupBy("node").agg(F.min("anchor").alias("anchor"))
+    anchored = checkpoint(anchored.join(nodes.select("node", "claim.key", "size", "copies"), "node"))
+    anchored = _with_templates(anchored, keyed, similarity, block_nodes)
+
+    seats = _seats(members, _blocks(anchored, block_nodes)).join(nodes.select("node", "signature"), "node")
     survivors = seats.groupBy("low", "high").applyInArrow(
         _pruner(similarity), "low long, high long, block long, node long, partners binary"
     )
-    links = checkpoint(_verified(checkpoint(survivors), nodes, keyed, similarity))
+    links = checkpoint(_verified(checkpoint(survivors), nodes, keyed, similarity).union(_proven(anchored)))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(nodes.select("node", "claim"), "node")
     linked = checkpoint(linked.join(connected_components(links, "node", "root"), "node"))
@@ -100,18 +107,49 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     )
 
 
-def _seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Each ``node`` with its ``block``, once for each tile (``low``, ``high``) across which it has a candidate."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares with others, with the least of them all as ``anchor``."""
     width = 2 * similarity.band_width
     banded = nodes.selectExpr("node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     banded = banded.selectExpr("node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
-    members = checkpoint(counted_join(banded, checkpoint(buckets.where("members > 1")), "bucket", "members", "node"))
+    return checkpoint(counted_join(banded, checkpoint(buckets.where("members > 1")), "bucket", "members", "node"))
+
+
+def _with_templates(anchored: DataFrame, keyed: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Add the ``template`` that a node follows, if any. A crowd is a neighbourhood of more nodes than fit a block."""
+    crowds = checkpoint(anchored.groupBy("anchor").agg(F.count("*").alias("nodes")).where(f"nodes > {block_nodes}"))
+    if crowds.isEmpty():
+        return anchored.withColumn("template", F.lit(None).cast("long"))
+    crowded = counted_join(anchored, crowds, "anchor", "nodes", "node")
+    texts = keyed.join(broadcast_if_small(crowded.selectExpr("key", "node", "anchor AS crowd", "nodes")), "key")
+    return checkpoint(anchored.join(template_followers(texts.drop("key"), similarity), "node", "left"))
+
+
+def _proven(anchored: DataFrame) -> DataFrame:
+    """For each ``node`` that follows a template: its ``links`` to the other followers, and their ``root``."""
+    followers = anchored.where("template IS NOT NULL").select("template", "node", "copies")
+    totals = followers.groupBy("template").agg(
+        F.sum("copies").alias("total"), F.min("node").alias("root"), F.count("*").alias("nodes")
+    )
+    joined = counted_join(followers, totals.where("nodes > 1"), "template", "nodes", "node")
+    return joined.selectExpr("node", "total - copies AS links", "root")
 
-    anchored = members.groupBy("node").agg(F.min("anchor").alias("anchor")).join(nodes.select("node", "size"), "node")
-    members = checkpoint(members.select("bucket", "node").join(_blocks(checkpoint(anchored), block_nodes), "node"))
-    met = members.groupBy("bucket").agg(F.collect_set("block").alias("met"), F.count("*").alias("members"))
-    meetings = counted_join(members, checkpoint(met), "bucket", "members", "node")
+
+def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``block``, once for each tile (``low``, ``high``) across which it has a candidate."""
+    members = checkpoint(members.select("bucket", "node").join(blocks, "node"))
+    buckets = members.groupBy("bucket").agg(
+        F.collect_set(F.struct("template", "block")).alias("present"), F.count("*").alias("members")
+    )
+    # A party is a bucket's followers of one template, who meet only outsiders, or all of its other members.
+    parties = buckets.withColumn("template", F.explode(F.array_distinct("present.template"))).selectExpr(
+        "struct(bucket, template) AS party",
+        "members",
+        "filter(present, other -> coalesce(other.template <> template, true)).block AS met",
+    )
+    members = members.selectExpr("struct(bucket, template) AS party", "node", "block")
+    meetings = counted_join(members, checkpoint(parties).where("size(met) > 0"), "party", "members", "node")
     # A node meets the same blocks in most of its buckets, so they are united before any becomes a row.
     united = meetings.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
     tiles = united.withColumn("met", F.explode("met"))
@@ -119,14 +157,19 @@ def _seats(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
 
 
 def _blocks(anchored: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's block. A neighbourhood, the nodes with the same least bucket mate, stays together if it fits."""
+    """Each node's block. A neighbourhood, the nodes with the same least bucket mate, stays together if it fits.
+
+    The followers of a template are a neighbourhood of their own, and share no block with other nodes.
+    """
+    anchored = anchored.withColumn("anchor", F.coalesce("template", "anchor"))
     places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)).alias("places")
     neighbourhoods = checkpoint(anchored.groupBy("anchor").agg(places))
     shared_blocks = neighbourhoods.count() // NEIGHBOURHOODS_PER_BLOCK + 1
+    may_share = f"template IS NULL AND places * {NEIGHBOURHOODS_PER_BLOCK} <= {block_nodes}"
     shared = f"pmod(xxhash64(anchor), {shared_blocks})"
     own = f"xxhash64(anchor, pmod(xxhash64(node), ceil(places / {block_nodes})))"
     return counted_join(anchored, neighbourhoods, "anchor", "places", "node").selectExpr(
-        "node", f"if(places * {NEIGHBOURHOODS_PER_BLOCK} <= {block_nodes}, {shared}, {own}) AS block"
+        "node", "template", f"if({may_share}, {shared}, {own}) AS block"
     )
 
 

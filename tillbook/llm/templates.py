@@ -1,0 +1,61 @@
+"""Crowds of near copies whose links follow from a common template, so that no two of them have to be compared.
+
+If a text lacks ``a`` of a template's ``p`` shingles and has ``b`` others, its closeness is ``(p - 2a) / (p + 2b)``.
+Two texts share at least ``p - a1 - a2`` of at most ``p + b1 + b2`` shingles, a ratio that lies between their two
+closenesses. So all texts whose closeness reaches a threshold reach it with each other too. That holds for any
+template: a poor one has fewer followers, and never a wrong one.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.llm.arrays import slabs, tally
+from tillbook.llm.corpus import uniform
+from tillbook.llm.minhash import Similarity, shingle_sets
+from tillbook.operators.skew import counted_join
+from tillbook.storage import checkpoint
+
+# About this many texts of a crowd vote on which shingles its template has.
+VOTERS = 32
+
+
+def template_followers(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is close to its crowd's ``template``; any two with the same template are linked.
+
+    ``crowds`` has each ``node`` with its ``text``, its ``crowd`` and that crowd's number of ``nodes``. A template
+    is named by a hash of its shingles, so crowds that arrive at the same one are united.
+    """
+
+    def vote(voters: pa.Table) -> pa.Table:
+        shingles, votes = tally(np.concatenate(list(_sets(voters["text"], similarity))))
+        template = pa.array([shingles[2 * votes > len(voters)].tobytes()], pa.binary())
+        return voters.select(["crowd", "nodes"]).slice(0, 1).append_column("shingles", template)
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, templates: pa.Array) -> pa.Array:
+        unpacked = (np.frombuffer(template.as_py(), np.uint64) for template in templates)
+        found = np.fromiter(map(closeness, _sets(texts, similarity), unpacked), float)
+        return pa.array(found >= similarity.threshold)
+
+    voters = crowds.where(uniform("node") * F.col("nodes") < VOTERS).dropDuplicates(["node"])
+    templates = checkpoint(voters.groupBy("crowd").applyInArrow(vote, "crowd long, nodes long, shingles binary"))
+    paired = counted_join(crowds.drop("nodes"), templates, "crowd", "nodes", spread_by="node")
+    followers = paired.where(is_close("text", "shingles"))
+    return followers.select("node", F.xxhash64("shingles").alias("template")).distinct()
+
+
+def closeness(shingles: np.ndarray, template: np.ndarray) -> float:
+    """A lower bound on the similarity of a set with every set that is at least as close to the template."""
+    common = len(np.intersect1d(shingles, template, assume_unique=True))
+    lacking, surplus = len(template) - common, len(shingles) - common
+    return (len(template) - 2 * lacking) / (len(template) + 2 * surplus)
+
+
+def _sets(texts: pa.Array | pa.ChunkedArray, similarity: Similarity) -> Iterator[np.ndarray]:
+    for slab in slabs(texts):
+        shingles, offsets = shingle_sets(slab, similarity.shingle_words)
+        yield from np.split(shingles, offsets[1:-1])
