@@ -3,10 +3,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, reference_result, table
-from tests.support import assert_same_rows, values
-from tillbook.llm import corpus
+from tests.support import assert_same_rows, settings, values
+from tillbook.llm import corpus, decontamination
 from tillbook.llm.decontamination import drop_contaminated, find_contamination
 from tillbook.llm.jobs import benchmark_overlap
 
@@ -30,9 +31,9 @@ def by_brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(own), tuple(zip(starts, ends)), tuple(sorted(ids))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [corpus.MAX_BROADCAST_BYTES, -1])
-def test_every_window_is_found_and_nothing_else(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("filter_slots", [decontamination.FILTER_SLOTS, 1], ids=["sparse filter", "full filter"])
+def test_every_window_is_found_and_nothing_else(spark, monkeypatch, filter_slots):
+    monkeypatch.setattr(decontamination, "FILTER_SLOTS", filter_slots)
     rng, item = random.Random(1), prose(1, 30).split()
 
     def monotonous(n_words: int) -> str:
@@ -50,7 +51,25 @@ def test_every_window_is_found_and_nothing_else(spark, monkeypatch, broadcast_by
     assert actual == Counter((doc_id, *by_brute_force(text, items)) for doc_id, text in rows)
 
 
-def test_the_filter_keeps_clean_rows_even_under_the_id_of_a_contaminated_one(spark):
+def test_clean_fingerprints_stay_in_their_task_and_a_common_passage_is_spread(spark, monkeypatch):
+    joins, join = [], decontamination.salted_join
+
+    def recorded(*arguments, **options):
+        joins.append(join(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "salted_join", recorded)
+    passage = "same " * 10
+    docs = table(spark, [(n, f"{prose(n, 60)} {passage * (n % 2)}") for n in range(800)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        assert find_contamination(docs, table(spark, [(1, passage)], ITEMS)).where("size(spans) = 1").count() == 400
+        tasks = Counter(row.task for row in joins[0].withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 800 + 400 and max(tasks.values()) < 250
+
+
+@pytest.mark.parametrize("broadcast_bytes", [corpus.MAX_BROADCAST_BYTES, -1])
+def test_the_filter_keeps_clean_rows_even_under_the_id_of_a_contaminated_one(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = table(spark, [(1, prose(1, 12)), (1, "clean"), (None, prose(1, 12)), (None, None), (2, ""), (2, "")])
     kept = drop_contaminated(docs, table(spark, [(1, prose(1, 20))], ITEMS))
     assert kept.columns == docs.columns

@@ -5,6 +5,9 @@ passage that fills a whole window gets the same fingerprint at the same place on
 though under a third of the hashes are joined. Each hit is then extended word by word in both directions, which
 also discards hash collisions. See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
 (2003).
+
+The documents' fingerprints first pass a Bloom filter of the benchmark's, whose size is bounded however large the
+benchmark is. Only the few that pass leave their task, and a passage that many documents quote is salted.
 """
 
 import string
@@ -13,9 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import broadcast_if_small, document_key
+from tillbook.operators.skew import hot_keys, salted_join
+from tillbook.storage import checkpoint
 
 # A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The Bloom filter has at most this many 64-bit slots. With five million fingerprints in it, 1 to 2% of others pass.
+FILTER_SLOTS = 1 << 20
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, passage: int = 10, gram: int = 5) -> DataFrame:
@@ -58,14 +65,16 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
     # An item shorter than a passage has to be matched whole, so each such length gets a narrower window.
     lengths = sorted(row.needed for row in items.select("needed").distinct().collect()) or [passage]
 
-    item_prints = _fingerprints(items, lengths, gram).where("length = needed AND at >= 0")
+    item_prints = _with_context(_fingerprints(items, lengths, gram).where("length = needed AND at >= 0"))
     item_prints = item_prints.selectExpr(
         "fingerprint", "item_id", "length AS needed", "before AS item_before", "onward AS item_onward"
-    ).distinct()
-    size = F.expr("512 + octet_length(concat_ws('', item_id, item_before, item_onward))")
+    )
+    item_prints = checkpoint(item_prints.distinct())
 
     doc_prints = _fingerprints(docs.select(document_key().alias("key"), _words()), lengths, gram)
-    joined = doc_prints.join(broadcast_if_small(item_prints, size), "fingerprint", "left")
+    suspects = checkpoint(_with_context(_maybe_among(doc_prints, item_prints)))
+    hot = hot_keys(suspects, "fingerprint")["fingerprint"]
+    joined = salted_join(suspects, item_prints.hint("merge"), ["fingerprint"], hot, spread_by="key", how="left")
     extended = joined.where("at < 0 OR length = needed").select(
         "key",
         "n_words",
@@ -75,7 +84,6 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
         _agreeing("reverse(before)", "reverse(item_before)").alias("back"),
         _agreeing("onward", "item_onward").alias("forth"),
     )
-    # A second filter would be merged into the first, and every fingerprint would then pay for its context.
     return extended.groupBy("key", "n_words").agg(
         F.expr("count_if(at < 0) AS copies"),
         F.expr("collect_set(if(back + forth >= needed, struct(at - back AS start, at + forth AS end), NULL)) AS hits"),
@@ -83,13 +91,33 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
     )
 
 
+def _maybe_among(prints: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``prints`` whose fingerprint is null or among the ``known`` ones, and a few others."""
+    # A fingerprint is the least of several hashes, so only its low bits are evenly spread.
+    slot = F.pmod(F.shiftright("fingerprint", 18), F.lit(FILTER_SLOTS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {skip}) & 63))" for skip in (0, 6, 12)))
+    bloom = known.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
+    tested = prints.withColumn("slot", slot).join(F.broadcast(bloom), "slot", "left")
+    return tested.where(F.isnull("fingerprint") | (F.col("set_bits").bitwiseAND(bits) == bits)).drop("slot", "set_bits")
+
+
+def _with_context(prints: DataFrame) -> DataFrame:
+    """Of a text's ``words``, keep what a passage can span ``before`` each fingerprint and from it ``onward``."""
+    return (
+        prints.withColumn("reach", F.expr("greatest(least(at, width - 1), 0)"))
+        .withColumn("before", F.expr("slice(words, greatest(at, 0) - reach + 1, reach)"))
+        .withColumn("onward", F.expr("slice(words, greatest(at, 0) + 1, if(at < 0, 0, length))"))
+        .drop("words", "reach", "width")
+    )
+
+
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
 def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """Winnow ``words`` once for each passage length, and give each fingerprint its place and the words around it.
+    """Winnow ``words`` once for each passage length, and give each fingerprint the place that it is ``at``.
 
     Each text also yields one row at place -1, without a fingerprint, so that texts without hits are not lost.
     """
@@ -114,10 +142,7 @@ def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
         .withColumn("fingerprint", F.expr(f"if(start >= 0, {least}, NULL)"))
         .where(f"if(start < 0, length = {lengths[0]}, {is_new})")
         .withColumn("at", F.expr(f"CASE fingerprint {leftmost} ELSE -1 END"))
-        .withColumn("reach", F.expr("greatest(least(at, width - 1), 0)"))
-        .withColumn("before", F.expr("slice(words, greatest(at, 0) - reach + 1, reach)"))
-        .withColumn("onward", F.expr("slice(words, greatest(at, 0) + 1, length)"))
-        .drop("words", "hashes")
+        .drop("start", "hashes")
     )
 
 
