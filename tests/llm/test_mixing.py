@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table
-from tests.support import values
+from tests.support import assert_same_rows, settings, values
+from tillbook.llm import corpus
 from tillbook.llm.jobs import source_mixture
 from tillbook.llm.mixing import Mixture, draw_mixture, rake, sample_mixture
 
@@ -47,6 +48,17 @@ def test_odd_rows_and_a_repeatable_draw(spark):
     assert values(sample, "doc_id") == [row[:1] for row in drawn if row[3]]
 
 
+def test_a_large_cell_is_spread_when_the_cells_cannot_be_broadcast(spark, monkeypatch):
+    docs = table(spark, [(n, "one two", "large" if n % 10 else None, "x", None) for n in range(10_000)], COLUMNS)
+    broadcast = draw_mixture(docs).select("doc_id", "probability", "sampled").toArrow()
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided | {"spark.sql.shuffle.partitions": "16"}):
+        joined = draw_mixture(docs).select(*broadcast.column_names, F.spark_partition_id().alias("task")).toArrow()
+    assert_same_rows(joined.drop_columns("task"), broadcast)
+    assert np.bincount(joined["task"]).max() < len(joined) / 4
+
+
 def test_empty_table(spark):
     assert draw_mixture(table(spark, [], COLUMNS)).count() == 0
 

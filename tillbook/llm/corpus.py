@@ -39,8 +39,12 @@ def uniform(*columns: Column | str) -> Column:
 def broadcast_if_small(lookup: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
     """Store ``lookup``, measure it, and mark it for broadcast only if it is within ``MAX_BROADCAST_BYTES``."""
     stored = checkpoint(lookup)
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return stored.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored, row_bytes) else "merge")
+
+
+def fits_broadcast(lookup: DataFrame, row_bytes: int | Column) -> bool:
+    """Whether the rows' sizes add up to no more than ``MAX_BROADCAST_BYTES``."""
+    return (lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark counts the tokens of every cell, a combination of source, language and topic. Iterative proportional
 fitting (Deming and Stephan, 1940) then scales the cells of each source, of each language and of each topic in
 turn until all three sets of totals meet their targets. The scale that a cell ends with is the probability with
-which its documents are drawn. No document is shuffled, however large its source is.
+which its documents are drawn. Documents are shuffled only if the cells are too many to broadcast, and those of a
+large cell are then dealt out over many tasks.
 """
 
 import warnings
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import owners, run_starts, tally, words_of
-from tillbook.llm.corpus import broadcast_if_small, per_text, uniform, unpacked
+from tillbook.llm.corpus import fits_broadcast, per_text, uniform, unpacked
+from tillbook.operators.skew import counted_join
+from tillbook.storage import checkpoint
 
 MARGINS = ("source", "lang", "topic")
 # The fit holds one number for each cell in memory. Finer tables than this need coarser sources.
@@ -98,20 +101,24 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     topic = F.col("row")[mixture.topic_column] if mixture.topic_column else F.col("measured.topic")
     values = (F.col("row.source"), F.col("row.lang"), topic)
     cell = F.struct(*(value.cast("string").alias(name) for name, value in zip(MARGINS, values)))
-    rows = rows.select("row", "measured.n_tokens", cell.alias("cell"))
+    draw = uniform(F.lit(mixture.seed), "row.doc_id", "row.text")
+    rows = rows.select("row", "measured.n_tokens", cell.alias("cell"), draw.alias("draw"))
 
-    cells = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    size = F.expr("96 + octet_length(concat_ws('', cell.source, cell.lang, cell.topic))")
-    plan = broadcast_if_small(_probabilities(cells, mixture), size)
+    cells = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
+    plan = checkpoint(_probabilities(cells.where("tokens > 0"), mixture))
+    if fits_broadcast(plan, F.expr("96 + octet_length(concat_ws('', cell.source, cell.lang, cell.topic))")):
+        planned = rows.join(F.broadcast(plan), "cell", "left")
+    else:
+        planned = counted_join(rows, plan, "cell", "documents", spread_by="draw", how="left")
 
     probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
-    sampled = uniform(F.lit(mixture.seed), "row.doc_id", "row.text") < probability
+    sampled = F.col("draw") < probability
     added = F.struct("cell.topic", "n_tokens", probability.alias("probability"), sampled.alias("sampled"))
-    return rows.join(plan, "cell", "left").select("row", added.alias("added"))
+    return planned.select("row", added.alias("added"))
 
 
 def _probabilities(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    table = cells.select("cell.*", "tokens").orderBy(*MARGINS).limit(MAX_CELLS + 1).toArrow()
+    table = cells.select("cell.*", "tokens", "documents").orderBy(*MARGINS).limit(MAX_CELLS + 1).toArrow()
     if len(table) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic; group the sources")
     tokens = table["tokens"].to_numpy().astype(float)
@@ -128,7 +135,7 @@ def _probabilities(cells: DataFrame, mixture: Mixture) -> DataFrame:
         for name in reversed(MARGINS)
     ]
     plan = cells.sparkSession.createDataFrame(table.append_column("probability", [rake(tokens, margins)]))
-    return plan.select(F.struct(*MARGINS).alias("cell"), "probability")
+    return plan.select(F.struct(*MARGINS).alias("cell"), "documents", "probability")
 
 
 def _weights(target: Target, values: list, tokens: np.ndarray) -> np.ndarray:
