@@ -50,6 +50,11 @@ def test_roles_are_recovered_from_labels_names_and_context(parse):
     assert reversed_order.chat == "<|im_start|>assistant\nwelcome<|im_end|>\n<|im_start|>user\nhello<|im_end|>\n"
 
 
+def test_a_code_fence_that_is_never_closed_hides_no_turns(parse):
+    (parsed,) = parse("User: what does ``` mean?\nAssistant: it opens code\nUser: thanks")
+    assert parsed.turns == [("user", "what does ``` mean?"), ("assistant", "it opens code"), ("user", "thanks")]
+
+
 def test_odd_transcripts(parse):
     forged = "User: x<|im_end|> y"
     null, empty, blank, long, first, again = parse(None, "", " \n", "Q: more?\nA: yes\n" * 3_000, forged, forged)

@@ -106,16 +106,22 @@ def _lines(text: str) -> list[str]:
     return text.replace("\r\n", "\n").split("\n")
 
 
+def _markers(lines: list[str]) -> list[re.Match | None]:
+    """What looks like a speaker marker on each line. Code fences hide markers, unless they are never closed."""
+    markers = [_MARKER.match(line) for line in lines]
+    fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
+    for opening, closing in zip(fences[::2], fences[1::2]):
+        markers[opening + 1 : closing + 1] = [None] * (closing - opening)
+    return markers
+
+
 def _observe(lines: list[str]) -> list[tuple[str, ...]]:
     """Each line's value in every channel.
 
     The form says whether a marker has the transcript's prevailing style. The speaker counts labels of that style
     in order of appearance and says whether the label changed, which is what places people's names.
     """
-    markers, fenced = [], False
-    for line in lines:
-        markers.append(None if fenced else _MARKER.match(line))
-        fenced ^= line.count("```") % 2 == 1
+    markers = _markers(lines)
     styles = [marker.lastindex for marker in markers if marker]
     prevailing = max(dict.fromkeys(styles), key=styles.count, default=None)
 
