@@ -38,6 +38,20 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "main"),
+    [
+        ("<form><p>sign in<article><p>story<form><p>vote</form></article></form>", ["story"]),
+        ("<div class='content-sidebar-wrap'><main><p>story</main><aside>links</aside></div>", ["story"]),
+        ("<main><p>story<div class='comments'><article><p>remark</article></div></main>", ["story"]),
+        ("<div hidden><main><p>draft</main></div>", []),
+    ],
+    ids=["page in a form", "page in a layout box", "article among comments", "hidden"],
+)
+def test_a_wrapper_around_the_whole_page_does_not_hide_its_article(html, main):
+    assert [block.text for block in leaf_blocks(html) if block.element.zone == "main"] == main
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;x", "<p", "</p>", "<li>", "<a>", "<!--", "<script>", "</div>", "<div>"])))
 def test_any_markup_gives_trimmed_blocks(parts):

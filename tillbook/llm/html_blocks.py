@@ -47,13 +47,17 @@ _HIDDEN = re.compile(r"""\shidden(?:\s*$|=)|display\s*:\s*none""", re.IGNORECASE
 
 
 class Element(NamedTuple):
-    """An open block-level element. Its ``zone`` is what it and its ancestors say: main, chrome or nothing."""
+    """An open block-level element. Its ``zone`` is what it and its ancestors say: main, chrome or nothing.
+
+    Within chrome, only the tags in ``exits`` can begin the main text.
+    """
 
     tag: str
     number: int
     parent: int
     zone: str
     lineage: tuple[tuple[str, ...], ...]
+    exits: frozenset[str] = MAIN_TAGS
 
 
 class Block(NamedTuple):
@@ -144,12 +148,18 @@ def _opened(tag: str, attributes: str, number: int, parent: Element) -> Element:
     named_chrome = words & CHROME_WORDS and not words & {"has", "with", "no"}
     hidden = attributes and _HIDDEN.search(attributes)
     page_header = (tag == "header" or "header" in words) and parent.zone != "main"
-    if parent.zone == "chrome" or tag in CHROME_TAGS or named_chrome or hidden or page_header:
+    exits = parent.exits
+    # Whole pages come wrapped in a form, or in a box named for the sidebar that it holds beside the main element.
+    if hidden:
+        zone, exits = "chrome", frozenset()
+    elif named_chrome or page_header or (tag in CHROME_TAGS and tag != "form"):
+        zone, exits = "chrome", exits & {"main"}
+    elif tag == "form" or (parent.zone == "chrome" and tag not in exits):
         zone = "chrome"
     else:
         zone = "main" if tag in MAIN_TAGS or words & MAIN_WORDS else parent.zone
     names = (f"in={tag}", *(f"name={word}" for word in words))
-    return Element(tag, number, parent.number, zone, (names, *parent.lineage[: ANCESTORS - 1]))
+    return Element(tag, number, parent.number, zone, (names, *parent.lineage[: ANCESTORS - 1]), exits)
 
 
 def _decoded(text: str) -> str:
