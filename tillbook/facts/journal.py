@@ -9,6 +9,7 @@ from tillbook.operators.periods import within_days
 from tillbook.operators.skew import salted_join
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import LedgerRules
+from tillbook.sources.dated import Clock
 from tillbook.sources.schemas import ENTRY_DOCUMENT
 from tillbook.sources.tables import Sources
 
@@ -38,6 +39,7 @@ def with_journal_slice(sources: Sources, country: str, calendar: Calendar) -> So
     """Sources with only the country's entries of those dates, and few documents besides the ones that they name."""
     if sources.is_sliced("journal_entry"):
         return sources
+    sources = sources.during("journal_entry", Clock("ref_date"), calendar)
     in_period = (F.col("country") == country) & within_days("ref_date", calendar)
     sources = sources.where("journal_entry", in_period).sliced("journal_entry", ["create_uid", "loaded_at"])
     return sources.narrowed("ledger_document", "doc_entry", sources["journal_entry"].select("created_by"))

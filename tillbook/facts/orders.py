@@ -8,6 +8,7 @@ from tillbook.operators.periods import in_business_days, within_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ProductRule, ReportSpec
 from tillbook.rules import CONFIRMED_STATES, INVOICED
+from tillbook.sources.dated import Clock
 from tillbook.sources.schemas import SALE_PRODUCT
 from tillbook.sources.tables import Sources
 
@@ -60,6 +61,7 @@ def reported_order_lines(sources: Sources, spec: ReportSpec, calendar: Calendar)
     """The sales-order lines that a report counts on the calendar's dates."""
     by_header = spec.orders.basis == "confirmed_orders"
     read, clock = (confirmed_order_lines, "date_order") if by_header else (invoiced_order_lines, "create_date")
+    sources = sources.during("sale_order_line", Clock(clock, spec.cutoff_hour), calendar)
     if spec.orders.products != ProductRule():
         in_period = within_days(clock, calendar, spec.cutoff_hour)
         sources = sources.where("sale_order_line", in_period).sliced("sale_order_line")

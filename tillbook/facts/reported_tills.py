@@ -25,8 +25,11 @@ from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.periods import within_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
+from tillbook.sources.dated import Clock
 from tillbook.sources.tables import Sources
 
+_CLOCK_TABLES = {"line": "pos_order_line", "order": "pos_order"}
+
 
 def reported_till_lines(
     sources: Sources, spec: ReportSpec, calendar: Calendar, *, by_store: bool = False, how: str = "inner"
@@ -37,8 +40,7 @@ def reported_till_lines(
     whose order does not count stay, and their ``counts`` is null.
     """
     sources = with_till_slices(sources, {spec: calendar}).where("pos_order_line", F.col("country") == spec.country)
-    dated_table = "pos_order_line" if spec.tills.clock == "line" else "pos_order"
-    sources = sources.where(dated_table, _is_reported(spec, calendar))
+    sources = sources.where(_CLOCK_TABLES[spec.tills.clock], _is_reported(sources, spec, calendar))
     orders = pos_orders(sources, spec.tills.states).selectExpr("*", "true AS counts")
     lines = join_orders(indexed_lines(sources), join_stores(orders, sources) if by_store else orders, sources, how)
     dated = lines.withColumn("business_date", business_date(f"{spec.tills.clock}_ts", spec.cutoff_hour))
@@ -60,9 +62,10 @@ def with_till_slices(
     by_order = [spec for spec in calendars if spec.tills.clock == "order"]
 
     country = F.col("country")
-    needed = [(country == spec.country) & _is_reported(spec, calendars[spec]) for spec in by_line]
+    reported = {spec: _is_reported(sources, spec, calendar) for spec, calendar in calendars.items()}
+    needed = [(country == spec.country) & reported[spec] for spec in by_line]
     if by_order:
-        dated = sources.where("pos_order", any_of(_is_reported(spec, calendars[spec]) for spec in by_order))
+        dated = sources.where("pos_order", any_of(reported[spec] for spec in by_order))
         if not by_line:
             sources = dated = dated.sliced("pos_order", unread)
         of_dated_order = near_keys("order_id", dated["pos_order"].select("id"))
@@ -74,5 +77,6 @@ def with_till_slices(
     return with_orders_of(pos_lines(sources), sources).sliced("pos_order", unread) if by_line else sources
 
 
-def _is_reported(spec: ReportSpec, calendar: Calendar) -> Column:
-    return within_days("create_date", calendar, spec.cutoff_hour)
+def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:
+    near = sources.near_days(_CLOCK_TABLES[spec.tills.clock], Clock("create_date", spec.cutoff_hour), calendar)
+    return near & within_days("create_date", calendar, spec.cutoff_hour)

@@ -26,6 +26,7 @@ from tillbook.operators.periods import RUN_PERIOD, in_dates, period_totals, side
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import ReportSpec
 from tillbook.rules import CHANNEL, LOOKUP_CODE_COLUMNS
+from tillbook.sources.dated import Clock
 from tillbook.sources.lookups import store_names
 from tillbook.sources.tables import Sources
 
@@ -132,6 +133,7 @@ def seller_subtotals(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
 
 def _flat_invoices(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """A row per store code and label. Where either is null, the two years are not taken for one store."""
+    sources = sources.during("flat_invoice", Clock("document_date"), calendar)
     lines = in_dates(invoice_lines(sources["flat_invoice"]), calendar)
     totals = period_totals(lines, calendar, ["store_key", "store"], invoices=True)
     own_side = F.expr("if(store_key IS NULL OR store IS NULL, side, NULL) AS own_side")
@@ -146,7 +148,7 @@ def _movements(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFr
 
 def active_branches(sources: Sources, spec: ReportSpec, calendar: Calendar, names: DataFrame) -> DataFrame:
     """Active locations summed per store of ``names``; ``shown_units`` and ``ticket`` are rounded first."""
-    lines = in_dates(sale_movements(sources), calendar)
+    lines = in_dates(sale_movements(sources.during("branch_movement", Clock("f_fecha"), calendar)), calendar)
     totals = period_totals(lines, calendar, ["store_key"], invoices=True)
     locations = (
         side_by_side(totals, [*RUN_PERIOD, F.expr("store_key AS code")], [*_WITH_INVOICES, "line_count"])
@@ -167,6 +169,8 @@ def active_branches(sources: Sources, spec: ReportSpec, calendar: Calendar, name
 def _ledger_documents(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """A row per named profit centre: invoices, less credit notes, plus manual journals."""
     ledgers = {spec.country: spec.ledger}
+    sources = sources.during("ledger_document", Clock("doc_date"), calendar)
+    sources = sources.during("journal_entry", Clock("ref_date"), calendar)
     lines = revenue_lines(sources["ledger_document"], sources["journal_entry"], ledgers, calendar)
     return _per_centre_store(lines, sources, spec, calendar)
 

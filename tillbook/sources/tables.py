@@ -9,10 +9,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import first_run_after
 from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.skew import hot_keys
+from tillbook.plans.calendar import Calendar
+from tillbook.sources.dated import DATE_FIELDS, Clock, is_dated, on_stored_dates
 from tillbook.sources.schemas import LINKS, SCHEMAS, Link, check_schema
 from tillbook.storage import checkpoint, is_folder
 
@@ -31,7 +34,8 @@ class Sources:
     """The source tables under ``folder``: one Parquet file or folder, ``<table>.parquet``, for each.
 
     A table is listed and checked against its declared schema once, when it is first used, so everything
-    built from one instance and its views sees the same files. Threads may share an instance.
+    built from one instance and its views sees the same files. Threads may share an instance. The folder may be
+    one that ``dated_source_load`` wrote; ``during`` then skips the months and dates that a job does not need.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,11 +52,11 @@ class Sources:
         rows, applied = self._slices.get(table) or (self._read(table), 0)
         for change in self._changes[applied:]:
             rows = change(table, rows)
-        return rows
+        return rows.select(*SCHEMAS[table].names) if self._is_dated(table) else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of its files, oldest first."""
-        self._check(table)
+        self._checked_schema(table)
         reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[table])
         if is_folder(self.spark, self._path(table)):
             return reader.parquet(self._path(table))
@@ -69,6 +73,14 @@ class Sources:
         """A view in which one table is filtered."""
         return self.view(lambda name, rows: rows.where(condition) if name == table else rows)
 
+    def near_days(self, table: str, clock: Clock, calendar: Calendar) -> Column:
+        """A condition for ``where`` that passes all rows of the calendar's days, and skips what the layout allows."""
+        return on_stored_dates(table, clock, calendar) if self._is_dated(table) else F.lit(True)
+
+    def during(self, table: str, clock: Clock, calendar: Calendar) -> Self:
+        """A view in which one table is filtered by ``near_days``. Rows of other days may remain."""
+        return self.where(table, self.near_days(table, clock, calendar))
+
     def narrowed(self, table: str, column: str, keys: DataFrame) -> Self:
         """A view in which ``table`` keeps every row whose ``column`` is among ``keys``, and few others.
 
@@ -108,15 +120,21 @@ class Sources:
         """The first daily run that is still to come, going by the table's latest load. Earlier runs are closed."""
         return self[table].select(first_run_after(F.max("loaded_at"))).first()[0] or date.min
 
+    def _is_dated(self, table: str) -> bool:
+        return not self.is_sliced(table) and is_dated(table, self._read(table).schema)
+
     def _read(self, table: str) -> DataFrame:
         with self._locks[table]:
             if table not in self._stored:
-                self._check(table)
-                self._stored[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+                dates = DATE_FIELDS if is_dated(table, self._checked_schema(table)) else ()
+                reader = self.spark.read.schema(StructType([*SCHEMAS[table], *dates]))
+                self._stored[table] = reader.parquet(self._path(table))
         return self._stored[table]
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 
-    def _check(self, table: str) -> None:
-        check_schema(table, self.spark.read.parquet(self._path(table)).schema)
+    def _checked_schema(self, table: str) -> StructType:
+        stored = self.spark.read.parquet(self._path(table)).schema
+        check_schema(table, stored)
+        return stored

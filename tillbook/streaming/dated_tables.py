@@ -10,8 +10,8 @@ from tillbook.functions.dates import business_date, first_run_after, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import stack, typed
 from tillbook.plans.calendar import DEFAULT_RUN_DATE, as_date
-from tillbook.rules import CUTOFF_HOUR
 from tillbook.session import run_concurrently
+from tillbook.sources.dated import STORED_CLOCKS
 from tillbook.sources.sinks import partition_writer, read_table, rebalance
 from tillbook.sources.tables import Sources
 from tillbook.storage import output_folder
@@ -22,22 +22,20 @@ _SUM_OF = "aggregate({}, CAST(0 AS DECIMAL(28, 2)), (sum, x) -> CAST(sum + coale
 
 
 class _Layout(NamedTuple):
-    """Where a source's rows have their date, their amount and their country, the last two as SQL."""
+    """Where a source's rows have their amount and their country, as SQL."""
 
-    clock: str
-    cutoff_hour: int
     amount: str
     country: str = "country"
 
 
 _LAYOUTS = {
-    "pos_order": _Layout("create_date", CUTOFF_HOUR, "0"),
-    "pos_order_line": _Layout("create_date", CUTOFF_HOUR, "price_subtotal"),
-    "sale_order_line": _Layout("date_order", CUTOFF_HOUR, "price_subtotal", "'GT'"),
-    "ledger_document": _Layout("doc_date", 0, _SUM_OF.format("doc_lines.line_total")),
-    "journal_entry": _Layout("ref_date", 0, _SUM_OF.format("entry_lines.debit")),
-    "flat_invoice": _Layout("document_date", 0, "total_price", "'PE'"),
-    "branch_movement": _Layout("f_fecha", 0, "total", "'VE'"),
+    "pos_order": _Layout("0"),
+    "pos_order_line": _Layout("price_subtotal"),
+    "sale_order_line": _Layout("price_subtotal", "'GT'"),
+    "ledger_document": _Layout(_SUM_OF.format("doc_lines.line_total")),
+    "journal_entry": _Layout(_SUM_OF.format("entry_lines.debit")),
+    "flat_invoice": _Layout("total_price", "'PE'"),
+    "branch_movement": _Layout("total", "'VE'"),
 }
 
 
@@ -53,12 +51,15 @@ def dated_source_load(
     The rows that the run of ``run_date`` saw are the initial load, and all others are added after it. Each call
     reads only new files, and checks a load's rows and amounts against them before it publishes the load. A load has
     its own folder in each month, so it rewrites nothing and a replay doubles nothing. Undated rows have no month.
+
+    With the five other tables landed beside them, ``<output_dir>/dated_sources`` is a source folder in its own
+    right, of which a report reads only the dates that it needs.
     """
     sources, folder = Sources(spark, source_dir), f"{output_folder(spark, output_dir)}/dated_sources"
 
     def load(table: str) -> DataFrame:
         layout, path, progress = _LAYOUTS[table], f"{folder}/{table}.parquet", f"{folder}/progress/{table}"
-        day, amount = business_date(layout.clock, layout.cutoff_hour), f"coalesce({layout.amount}, 0)"
+        day, amount = business_date(*STORED_CLOCKS[table]), f"coalesce({layout.amount}, 0)"
         number = F.when(first_run_after("loaded_at") <= as_date(run_date), 1).otherwise(2)
         dated = sources.stream(table, files_per_batch).withColumns(
             {"country": F.expr(layout.country), "business_date": day, "month": month_of(day), "load": number}
