@@ -31,8 +31,13 @@ def by_brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(own), tuple(zip(starts, ends)), tuple(sorted(ids))
 
 
-@pytest.mark.parametrize("filter_slots", [decontamination.FILTER_SLOTS, 1], ids=["sparse filter", "full filter"])
-def test_every_window_is_found_and_nothing_else(spark, monkeypatch, filter_slots):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "filter_slots"),
+    [(corpus.MAX_BROADCAST_BYTES, 1), (-1, decontamination.FILTER_SLOTS), (-1, 1)],
+    ids=["broadcast", "sparse filter", "full filter"],
+)
+def test_every_window_is_found_and_nothing_else(spark, monkeypatch, broadcast_bytes, filter_slots):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(decontamination, "FILTER_SLOTS", filter_slots)
     rng, item = random.Random(1), prose(1, 30).split()
 
@@ -59,6 +64,7 @@ def test_clean_fingerprints_stay_in_their_task_and_a_common_passage_is_spread(sp
         return joins[-1]
 
     monkeypatch.setattr(decontamination, "salted_join", recorded)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
     passage = "same " * 10
     docs = table(spark, [(n, f"{prose(n, 60)} {passage * (n % 2)}") for n in range(800)])
     with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):

@@ -6,8 +6,8 @@ though under a third of the hashes are joined. Each hit is then extended word by
 also discards hash collisions. See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
 (2003).
 
-The documents' fingerprints first pass a Bloom filter of the benchmark's, whose size is bounded however large the
-benchmark is. Only the few that pass leave their task, and a passage that many documents quote is salted.
+A benchmark that is too large to broadcast is represented by a Bloom filter of bounded size. Only the few
+fingerprints that pass it leave their task, and a passage that many documents quote is salted.
 """
 
 import string
@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import broadcast_if_small, document_key
+from tillbook.llm.corpus import broadcast_if_small, document_key, fits_broadcast
 from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.storage import checkpoint
 
@@ -70,11 +70,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
         "fingerprint", "item_id", "length AS needed", "before AS item_before", "onward AS item_onward"
     )
     item_prints = checkpoint(item_prints.distinct())
+    size = F.expr("512 + octet_length(concat_ws('', item_id, item_before, item_onward))")
 
     doc_prints = _fingerprints(docs.select(document_key().alias("key"), _words()), lengths, gram)
-    suspects = checkpoint(_with_context(_maybe_among(doc_prints, item_prints)))
-    hot = hot_keys(suspects, "fingerprint")["fingerprint"]
-    joined = salted_join(suspects, item_prints.hint("merge"), ["fingerprint"], hot, spread_by="key", how="left")
+    if fits_broadcast(item_prints, size):
+        joined = _with_context(doc_prints).join(F.broadcast(item_prints), "fingerprint", "left")
+    else:
+        suspects = checkpoint(_with_context(_maybe_among(doc_prints, item_prints)))
+        hot = hot_keys(suspects, "fingerprint")["fingerprint"]
+        joined = salted_join(suspects, item_prints.hint("merge"), ["fingerprint"], hot, spread_by="key", how="left")
     extended = joined.where("at < 0 OR length = needed").select(
         "key",
         "n_words",
@@ -84,6 +88,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
         _agreeing("reverse(before)", "reverse(item_before)").alias("back"),
         _agreeing("onward", "item_onward").alias("forth"),
     )
+    # A second filter would be merged into the first, and every fingerprint would then pay for its context.
     return extended.groupBy("key", "n_words").agg(
         F.expr("count_if(at < 0) AS copies"),
         F.expr("collect_set(if(back + forth >= needed, struct(at - back AS start, at + forth AS end), NULL)) AS hits"),
@@ -106,7 +111,7 @@ def _with_context(prints: DataFrame) -> DataFrame:
     return (
         prints.withColumn("reach", F.expr("greatest(least(at, width - 1), 0)"))
         .withColumn("before", F.expr("slice(words, greatest(at, 0) - reach + 1, reach)"))
-        .withColumn("onward", F.expr("slice(words, greatest(at, 0) + 1, if(at < 0, 0, length))"))
+        .withColumn("onward", F.expr("slice(words, greatest(at, 0) + 1, length)"))
         .drop("words", "reach", "width")
     )
 
