@@ -174,7 +174,7 @@ def settings(spark: SparkSession, changed: dict[str, str]):
 @contextmanager
 def rows_read(spark: SparkSession):
     """A list that is filled, when the block ends, with the rows that each of its stages read from files."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     wait_for_log, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
     wait_for_log()
     start = log.stat().st_size
