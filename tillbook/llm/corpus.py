@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from tillbook.storage import checkpoint
 MAX_BROADCAST_BYTES = 64 << 20
 # The most classes, such as languages, that a training sample can have.
 MAX_STRATA = 1_000
+# A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +39,17 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def ascii_words(text: str) -> Column:
+    """The words of a text column, with A-Z lower-cased. Null has none."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even where ``use`` refers to it for every item of an array."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
 def broadcast_if_small(lookup: DataFrame, row_bytes: int | Column = 64) -> DataFrame:
     """Store ``lookup``, measure it, and mark it for broadcast only if it is within ``MAX_BROADCAST_BYTES``."""
     stored = checkpoint(lookup)
