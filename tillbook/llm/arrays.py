@@ -1,6 +1,6 @@
 """Vectorised helpers for the texts of one Arrow batch."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,6 +36,12 @@ def words_of(texts: pa.Array) -> Words:
     in_word = data != 0
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = np.searchsorted(starts, offsets_of(byte_lengths(lowered) + 1))
+    return Words(*hash_spans(data, starts, lengths), lengths, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash and the first eight bytes of some stretches of ``data``, which must end in eight spare bytes."""
     octets = eight_byte_view(data)
     heads = octets[starts] & LEADING_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads)
@@ -45,7 +51,7 @@ def words_of(texts: pa.Array) -> Words:
     word, skip = np.repeat(long, pieces), 8 * ranges(np.ones_like(pieces), pieces)
     tails = octets[starts[word] + skip] & LEADING_BYTES[np.minimum(lengths[word] - skip, 8)]
     np.add.at(hashes, word, mix(mix(tails) + skip.astype(np.uint64)))
-    return Words(hashes, heads, lengths, np.searchsorted(starts, offsets_of(byte_lengths(lowered) + 1)))
+    return hashes, heads
 
 
 def slabs(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
@@ -57,6 +63,13 @@ def slabs(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
         yield texts[first:end]
 
 
+def row_slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of whole rows whose column ``text`` adds up to about ``size`` bytes."""
+    for batch in batches:
+        for first, end in portions(byte_lengths(batch["text"].fill_null("")) + 1, size):
+            yield batch[first:end]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to no more than ``limit`` plus their last item."""
     firsts = run_starts(offsets_of(sizes)[:-1] // limit)
