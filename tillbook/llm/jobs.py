@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.collocations import mine_collocations
 from tillbook.llm.corpus import broadcast_if_small, fold_of, read_table
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_dedup import find_exact_duplicates
 from tillbook.llm.jaccard_join import find_near_duplicates
 from tillbook.llm.language import identify_language, train_language_model
+from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.mixing import draw_mixture
 from tillbook.llm.sharding import write_shards
 from tillbook.llm.suffix_dedup import remove_repeated_passages
+from tillbook.llm.token_alignment import align_tokens, score_links
+from tillbook.llm.token_encoding import read_vocabularies
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 from tillbook.storage import output_folder
 
@@ -84,5 +88,42 @@ def document_shards(spark: SparkSession, folder: str, output_dir: str | None = N
     return stored.select("doc_id", "shard", "depth", "n_bytes")
 
 
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence labels, and the places of the three plain phrases that are always reported."""
+    scanned = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return scanned.withColumn("base", F.expr("filter(detections, found -> found.always)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(licenses, ',') AS labels",
+        "score",
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the two tokenisations of every document line up, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), read_vocabularies(tokenizer_dir))
+    sizes = aligned.selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_cuts)) AS n_groups",
+        "n_links",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        "links",
+    )
+    scored = score_links(sizes)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations, with the counts of the phrase, its parts and all words."""
+    mined = mine_collocations(read_table(spark, folder, "documents"))
+    return mined.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
 def _covered(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
