@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import mapped
 from tillbook.llm.arrays import slabs, tally
 from tillbook.storage import checkpoint
 
@@ -15,6 +16,8 @@ from tillbook.storage import checkpoint
 MAX_BROADCAST_BYTES = 64 << 20
 # The most classes, such as languages, that a training sample can have.
 MAX_STRATA = 1_000
+# A sample is first thinned to about this many times its size, by an estimate of the number of distinct rows.
+SAMPLE_MARGIN = 1.25
 # A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -62,20 +65,31 @@ def fits_broadcast(lookup: DataFrame, row_bytes: int | Column) -> bool:
 
 
 def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """At most ``limit`` distinct rows for each non-null value of ``per``, drawn by a hash of the whole row."""
+    """``limit`` distinct rows for each non-null value of ``per``, or all if it has fewer, drawn by a hash of the row.
+
+    How often a row is repeated makes no difference.
+    """
     stratum = F.col(per).cast("string") if per else F.lit("")
     drawn = rows.select(F.struct("*").alias("row"), stratum.alias("stratum"), uniform("*").alias("draw"))
 
-    def of_stratum(some: DataFrame, figure: Column) -> Column:
+    def per_stratum(some: DataFrame, figure: Column) -> dict:
         figures = some.dropna(subset="stratum").groupBy("stratum").agg(figure).limit(MAX_STRATA + 1).collect()
         if len(figures) > MAX_STRATA:
             raise ValueError(f"{per} has more than {MAX_STRATA} values")
-        return F.create_map(*(F.lit(value) for pair in figures or [("", 0)] for value in pair))[F.col("stratum")]
-
-    # Thinning comes first, so that no more than about ``limit`` rows of a stratum are ever shuffled.
-    thinned = checkpoint(drawn.where(F.col("draw") * of_stratum(drawn, F.count("*")) < limit).dropDuplicates(["draw"]))
-    last = of_stratum(thinned, F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit)))
-    return thinned.where(F.col("draw") <= last).select("row.*")
+        return dict(figures)
+
+    # Thinning comes first, so that few more than ``limit`` rows of a stratum are ever shuffled.
+    estimates = per_stratum(drawn, F.approx_count_distinct("draw"))
+    shares = {name: (SAMPLE_MARGIN * limit + 20) / max(distinct, 1) for name, distinct in estimates.items()} or {"": 1}
+    while True:
+        thinned = checkpoint(drawn.where(F.col("draw") < mapped("stratum", shares)).dropDuplicates(["draw"]))
+        least = per_stratum(thinned, F.slice(F.sort_array(F.collect_list("draw")), 1, limit))
+        short = [name for name, share in shares.items() if share < 1 and len(least.get(name, ())) < limit]
+        if not short:
+            break
+        shares |= {name: 4 * shares[name] for name in short}
+    last = {name: max(least.get(name, ()), default=-1.0) for name in shares}
+    return thinned.where(F.col("draw") <= mapped("stratum", last)).select("row.*")
 
 
 def per_text(column: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
