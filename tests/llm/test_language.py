@@ -1,3 +1,8 @@
+import random
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +47,43 @@ def test_the_filter_drops_rejected_rows_and_fills_in_languages(spark, model):
     assert values(kept, "doc_id", "lang", "score") == [(1, "one", "extra"), (2, "given", "extra")]
 
 
+def test_a_large_script_and_a_much_repeated_language_are_learned_and_foreign_text_is_not(spark):
+    def signs(seed: int, first: int = 0x4E00) -> str:
+        rng = random.Random(seed)
+        return "".join(chr(first + rng.randrange(3_000)) for _ in range(rng.randint(10, 400)))
+
+    def texts(seeds: range) -> list[tuple]:
+        rows = [(n, prose(n, 5 + n % 90, language), language) for n in seeds for language in ("ka", "ös")]
+        return rows + [(n, signs(n), "signs") for n in seeds]
+
+    model = train_language_model(table(spark, texts(range(60)) + [(0, prose(0, 3, "ös"), "ös")] * 60_000, COLUMNS))
+    judged = identify_language(table(spark, texts(range(100, 300)), COLUMNS), model)
+    kept = judged.groupBy("lang").agg(F.expr("avg(int(lang_pred = lang AND NOT rejected))"))
+    assert [share >= 0.95 for _, share in values(kept)] == [True] * 3
+    foreign = table(spark, [(n, text) for n in range(20) for text in (prose(n, 80, "ру"), signs(n, 0xAC00) * 3)])
+    assert identify_language(foreign, model).where("NOT rejected").isEmpty()
+
+
+def test_scores_equal_cosines_by_brute_force_and_a_tie_goes_to_the_first_name(spark):
+    examples = {"b": "kaki kuta", "a": "kaki kuta", "c": "Ösch, berkaki!"}
+
+    def trigrams(text: str) -> Counter:
+        return Counter(f" {word} "[n : n + 3] for word in re.findall(r"\w+", text.lower()) for n in range(len(word)))
+
+    def vector(text: str) -> dict:
+        holders = Counter(gram for example in examples.values() for gram in trigrams(example))
+        weights = {gram: count**0.5 * (1 + np.log(4 / (1 + holders[gram]))) for gram, count in trigrams(text).items()}
+        return {gram: weight / np.linalg.norm(list(weights.values())) for gram, weight in weights.items()}
+
+    def cosine(text: str, language: str) -> float:
+        return sum(weight * vector(examples[language]).get(gram, 0) for gram, weight in vector(text).items())
+
+    model = train_language_model(table(spark, [(0, text, language) for language, text in examples.items()], COLUMNS))
+    nearest = {"kaki kaki zu": "a", "ösch ber": "c"}
+    found = values(identify_language(table(spark, list(enumerate(nearest))), model), "text", "lang_pred", "score")
+    assert found == [(text, name, pytest.approx(cosine(text, name), abs=1e-5)) for text, name in nearest.items()]
+
+
 def test_empty_tables(spark, model):
     assert identify_language(table(spark, []), model).count() == 0
     untrained = train_language_model(table(spark, [], COLUMNS))

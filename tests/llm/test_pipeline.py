@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import edited, prose, table
 from tests.support import values
+from tillbook.llm import corpus
 from tillbook.llm.corpus import bounded_sample
 
 COLUMNS = "doc_id long, text string, lang string, source string"
@@ -33,12 +35,22 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert values(result.where("shard IS NOT NULL"), "doc_id", "text") == mixed
 
 
+@pytest.mark.filterwarnings("ignore:no language was learned")
 def test_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert run(spark, str(tmp_path)).count() == 0
 
 
-def test_a_training_sample_is_bounded_in_every_stratum(spark):
-    rows = spark.range(5_000).selectExpr("if(id < 3, 'rare', 'common') AS kind", "if(id < 3000, id, 5) AS value")
-    sizes = dict(bounded_sample(rows, 100, per="kind").groupBy("kind").count().collect())
-    assert sizes["rare"] == 3 and 30 < sizes["common"] <= 100
+def test_a_corpus_without_languages_loses_only_texts_without_letters(spark):
+    docs = table(spark, [(1, prose(1, 20), None, None), (2, "123", None, None), (3, None, None, None)], COLUMNS)
+    with pytest.warns(UserWarning, match="no language was learned"):
+        assert values(dict(STAGES)["language_id"](spark, docs, ""), "doc_id", "lang") == [(1, None)]
+
+
+@pytest.mark.parametrize("margin", [corpus.SAMPLE_MARGIN, 0], ids=["first try", "thinned too far"])
+def test_a_training_sample_is_full_in_every_stratum_whatever_is_repeated(spark, monkeypatch, margin):
+    monkeypatch.setattr(corpus, "SAMPLE_MARGIN", margin)
+    kind = "CASE WHEN id < 3 THEN 'rare' WHEN id < 3000 THEN 'common' ELSE 'repeated' END AS kind"
+    rows = spark.range(200_000).selectExpr(kind, "least(id, 3200) AS value")
+    sizes = dict(bounded_sample(rows, 1_000, per="kind").groupBy("kind").count().collect())
+    assert sizes == {"rare": 3, "common": 1_000, "repeated": 201}

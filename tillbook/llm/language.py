@@ -3,10 +3,11 @@
 A text is a unit vector of TF-IDF weights over its letter trigrams. Each language's examples are clustered, so
 that its scripts, registers or dialects get centroids of their own, and a text takes the language of the centroid
 with the highest cosine. Short texts are far from every centroid, so a text is rejected by comparing its cosine
-with what is usual for examples of its length.
+with what is usual for that language's examples of its length.
 """
 
-from dataclasses import dataclass, replace
+import warnings
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,89 +15,100 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import offsets_of, owners, slabs, tally
-from tillbook.llm.corpus import bounded_sample, document_frequencies, per_text, with_fields
+from tillbook.llm.arrays import slabs, tally
+from tillbook.llm.corpus import bounded_sample, per_text, with_fields
+from tillbook.llm.vectors import (
+    FEATURE_BITS,
+    FEATURES,
+    Counts,
+    Vectors,
+    cluster,
+    directions,
+    inverse_frequencies,
+    non_empty,
+    row_sums,
+    unit_vectors,
+)
 
 UNDETERMINED = "und"
-FEATURE_BITS = 16
-FEATURES = 1 << FEATURE_BITS
 CLUSTERING_STEPS = 6
 # Smaller clusters are made of outliers, and a centroid of their own would let such texts through.
 MIN_CLUSTER_SHARE = 0.05
 # Low enough for a text that mixes two languages to pass.
 MIN_CLOSENESS = 0.4
+# From this code point on, scripts have thousands of signs. Their trigrams hardly ever recur, so each sign counts alone.
+FIRST_IDEOGRAPH = 0x3400
 RESULT = "struct<lang_pred: string, score: double, rejected: boolean, n_letters: long>"
 
+_PROFILE = "lang string, centroid array<float>, log_lengths array<double>, usual_cosines array<double>"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The centroids are the columns of a matrix with one row per hashed trigram; ``languages`` names each."""
+    """The centroids are the columns of a matrix with one row per hashed n-gram; ``languages`` names each.
+
+    ``usual`` gives, for each of them, binary logarithms of numbers of letters and its language's median cosine there.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    # The median cosine of the examples, by the binary logarithm of their number of letters.
-    log_lengths: tuple[float, ...] = (0.0,)
-    usual_cosines: tuple[float, ...] = (0.0,)
+    usual: tuple[tuple[list[float], list[float]], ...]
 
 
 def train_language_model(labelled: DataFrame, centroids: int = 3, max_examples: int = 1_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null ``lang`` or without letters teach nothing.
 
     Document frequencies are counted over all labelled rows. Each language is clustered into up to ``centroids``
-    groups in a task of its own, on at most ``max_examples`` distinct texts.
+    groups in a task of its own, on at most ``max_examples`` distinct texts, however often any is repeated.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    counted = document_frequencies(labelled, lambda texts: _trigram_counts(texts)[1]).toArrow()
-    documents = np.bincount(counted["feature"].to_numpy(), counted["documents"].to_numpy(), FEATURES)
-    idf = (1 + np.log((1 + labelled.count()) / (1 + documents))).astype(np.float32)
-
-    def cluster(examples: pa.Table) -> pa.Table:
-        found = _cluster(examples["text"].sort(), idf, centroids)
-        vectors = pa.array(list(found), pa.list_(pa.float32()))
-        return pa.table({"lang": examples["lang"][: len(found)], "centroid": vectors})
-
+    idf = 1 + inverse_frequencies(labelled, _ngram_counts)
     sample = bounded_sample(labelled, max_examples, per="lang")
-    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>").toArrow().sort_by("lang")
+    found = sample.groupBy("lang").applyInArrow(lambda examples: _profile(examples, idf, centroids), _PROFILE)
+    found = found.toArrow().sort_by("lang")
     matrix = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    model = LanguageModel(idf, np.ascontiguousarray(matrix.T), tuple(found["lang"].to_pylist()))
-
-    scored = identify_language(sample, model).where("n_letters > 0")
-    usual = sorted(scored.groupBy(F.round(F.log2("n_letters"))).agg(F.median("score")).collect())
-    if not usual:
-        return model
-    log_lengths, cosines = zip(*usual)
-    return replace(model, log_lengths=log_lengths, usual_cosines=cosines)
+    usual = zip(found["log_lengths"].to_pylist(), found["usual_cosines"].to_pylist())
+    return LanguageModel(idf, np.ascontiguousarray(matrix.T), tuple(found["lang"].to_pylist()), tuple(usual))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score``, ``rejected`` and ``n_letters``, from the whole ``text``.
 
-    A text is rejected if its cosine is at most ``min_closeness`` times the usual one at its length; it still gets
-    its nearest language. Of equally near languages the first by name wins. A text that is null or has no letter
-    is ``und``, with score 0, and is rejected, and so is every text if the model knows no language. Every row is
-    judged on its own, without a shuffle, so repeated rows stay. Columns of the four names are replaced.
+    A text is rejected if its cosine is at most ``min_closeness`` times what is usual for its nearest language at its
+    length; it still gets that language. Of equally near languages the first by name wins. A text that is null or has
+    no letter is ``und``, with score 0, and is rejected, and so is every text if the model knows no language. Every row
+    is judged on its own, without a shuffle, so repeated rows stay and no rows give none. Columns of the four names
+    are replaced.
     """
     return with_fields(docs, per_text("text", partial(_classify, model, min_closeness), RESULT))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
-    """The rows that are not rejected. A null ``lang`` becomes the predicted one; nothing else changes."""
+    """The rows that are not rejected. A null ``lang`` becomes the predicted one; nothing else changes.
+
+    A model that knows no language has no grounds to reject a text. It warns, and drops only those without letters.
+    """
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model, min_closeness)
+    if not model.languages:
+        warnings.warn("no language was learned, so every text with a letter stays", stacklevel=2)
+        return judged.where("n_letters > 0").select("row.*")
     completed = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return judged.where("NOT rejected").select(completed.alias("row")).select("row.*")
 
 
 def _classify(model: LanguageModel, min_closeness: float, texts: pa.Array) -> pa.Array:
-    offsets, features, weights, n_letters = _unit_vectors(texts, model.idf)
+    vectors, n_letters = _vectors(texts, model.idf)
     # The first column stands for no language, and wins only where there is no other.
-    cosines = np.column_stack([np.full(len(texts), -1.0), _cosines(offsets, features, weights, model.centroids)])
+    cosines = np.column_stack([np.full(len(texts), -1.0), vectors.dot(model.centroids).round(6)])
     nearest = np.where(n_letters > 0, cosines.argmax(axis=1), 0)
     scores = cosines.max(axis=1).clip(0, 1)
-    # Below the shortest examples, the usual cosine is taken to fall with the square root of the length.
-    log_length = np.log2(np.maximum(n_letters, 1))
-    usual = np.interp(log_length, model.log_lengths, model.usual_cosines)
-    usual *= 2 ** (np.minimum(log_length - model.log_lengths[0], 0) / 2)
+    usual = np.zeros(len(texts))
+    for number, (log_lengths, medians) in enumerate(model.usual, 1):
+        own = np.flatnonzero(nearest == number)
+        log_length = np.log2(n_letters[own])
+        # Below the shortest examples, the usual cosine is taken to fall with the square root of the length.
+        usual[own] = np.interp(log_length, log_lengths, medians) * 2 ** (np.minimum(log_length - log_lengths[0], 0) / 2)
     fields = {
         "lang_pred": pa.array([UNDETERMINED, *model.languages]).take(nearest),
         "score": scores,
@@ -106,8 +118,8 @@ def _classify(model: LanguageModel, min_closeness: float, texts: pa.Array) -> pa
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and count of each distinct trigram: a letter with its two neighbours, blank at a word's end."""
+def _ngram_counts(texts: pa.Array) -> Counts:
+    """An n-gram for each letter: itself with its two neighbours, blank at a word's end, or an ideograph alone."""
     strings = texts.to_pylist()
     points = np.frombuffer(" ".join(["", *strings, " "]).encode("utf-32-le"), "<u4").astype(np.intp)
     present = np.flatnonzero(np.bincount(points)).tolist()
@@ -116,6 +128,8 @@ def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     letters = folded[points]
 
     hashes = (letters[:-2] * np.uint32(0x01000193) + letters[1:-1]) * np.uint32(0x01000193) + letters[2:]
+    if present[-1] >= FIRST_IDEOGRAPH:
+        hashes = np.where(letters[1:-1] >= FIRST_IDEOGRAPH, letters[1:-1], hashes)
     hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
     cell_type = np.uint32 if len(texts) <= 1 << (32 - FEATURE_BITS) else np.uint64
     rows = np.repeat(np.arange(len(texts), dtype=cell_type) << FEATURE_BITS, [len(text) + 1 for text in strings])
@@ -123,48 +137,30 @@ def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return (cells >> FEATURE_BITS).astype(np.intp), (cells & (FEATURES - 1)).astype(np.intp), counts
 
 
-def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse TF-IDF vectors as offsets, features and weights, and each text's number of letters."""
-    rows, features, counts = _trigram_counts(texts)
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
-    weights /= np.repeat(np.sqrt(_row_sums(weights**2, offsets)), np.diff(offsets))
-    return offsets, features, weights, _row_sums(counts, offsets)
-
-
-def _row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(offsets) - 1, values.dtype)
-    filled = np.flatnonzero(np.diff(offsets))
-    sums[filled] = np.add.reduceat(values, offsets[filled])
-    return sums
-
-
-def _cosines(offsets: np.ndarray, features: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    cosines = np.empty((len(offsets) - 1, centroids.shape[1]))
-    for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        cosines[row] = weights[start:end] @ centroids.take(features[start:end], axis=0)
-    return cosines
-
-
-def _cluster(texts: pa.ChunkedArray, idf: np.ndarray, clusters: int) -> np.ndarray:
-    """Spherical k-means. It starts from slices of the texts in the order of their cosine to the longest one."""
-    offsets, features, weights, n_letters = zip(*(_unit_vectors(slab, idf) for slab in slabs(texts)))
-    sizes, n_letters = np.concatenate([np.diff(part) for part in offsets]), np.concatenate(n_letters)
-    offsets, features, weights = offsets_of(sizes[sizes > 0]), np.concatenate(features), np.concatenate(weights)
-    if not len(features):
-        return np.empty((0, FEATURES), np.float32)
-    rows = owners(offsets)
-
-    def centres(groups: list[np.ndarray]) -> np.ndarray:
-        sums = np.column_stack([np.bincount(features, weights * members[rows], FEATURES) for members in groups])
-        return (sums / np.linalg.norm(sums, axis=0)).astype(np.float32)
-
-    longest = np.arange(len(offsets) - 1) == n_letters[sizes > 0].argmax()
-    ranks = _cosines(offsets, features, weights, centres([longest]))[:, 0].argsort(kind="stable").argsort()
-    assigned = ranks * clusters // len(ranks)
-    for _ in range(CLUSTERING_STEPS):
-        counts = np.bincount(assigned)
-        large = np.flatnonzero(counts >= min(MIN_CLUSTER_SHARE * len(assigned), counts.max()))
-        centroids = centres([assigned == cluster for cluster in large])
-        assigned = _cosines(offsets, features, weights, centroids).argmax(axis=1)
-    return centroids.T
+def _vectors(texts: pa.Array, idf: np.ndarray) -> tuple[Vectors, np.ndarray]:
+    """Each text's vector and number of letters."""
+    counts = _ngram_counts(texts)
+    vectors = unit_vectors(counts, len(texts), idf)
+    return vectors, row_sums(counts[2], vectors.offsets)
+
+
+def _profile(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
+    """A row for each centroid of one language. Clustering starts from the texts' cosines to the longest one."""
+    parts, n_letters = zip(*(_vectors(slab, idf) for slab in slabs(examples["text"].sort())))
+    vectors, n_letters = non_empty(parts), np.concatenate(n_letters)
+    n_letters, centroids, log_lengths, medians = n_letters[n_letters > 0], [], [], []
+    if len(n_letters):
+        longest = vectors.sums([np.arange(len(n_letters)) == n_letters.argmax()])
+        ranks = vectors.dot(longest)[:, 0].argsort(kind="stable").argsort()
+        groups = cluster(vectors, ranks * clusters // len(ranks), CLUSTERING_STEPS, MIN_CLUSTER_SHARE)
+        sums, is_member = vectors.sums(groups), np.column_stack(groups)
+        # An example is taken out of its own centroid, or it would look nearer than any new text can come.
+        products = vectors.dot(sums)
+        squares = (sums**2).sum(axis=0) - is_member * (2 * products - 1)
+        cosines = ((products - is_member) / np.sqrt(np.maximum(squares, 1))).max(axis=1).clip(0, 1)
+        sizes = np.log2(n_letters).round()
+        centroids, log_lengths = list(directions(sums).T), np.unique(sizes)
+        medians = [np.median(cosines[sizes == size]) for size in log_lengths]
+    curves = (pa.array([curve] * len(centroids), pa.list_(pa.float64())) for curve in (log_lengths, medians))
+    columns = [examples["lang"][: len(centroids)], pa.array(centroids, pa.list_(pa.float32())), *curves]
+    return pa.table(columns, ["lang", "centroid", "log_lengths", "usual_cosines"])
