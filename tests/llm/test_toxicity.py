@@ -8,7 +8,7 @@ from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows, values
 from tillbook.llm.corpus import fold_of, read_table
 from tillbook.llm.jobs import toxicity_scores
-from tillbook.llm.toxicity import risk_gradient, score_toxicity, train_toxicity_model
+from tillbook.llm.toxicity import ToxicityModel, estimate_prior, risk_gradient, score_toxicity, train_toxicity_model
 
 
 def insulting(seed: int, n_words: int = 40) -> str:
@@ -41,8 +41,36 @@ def test_a_negative_risk_estimate_is_climbed_instead_of_followed():
     assert overfitted == pytest.approx([0.2 * 0.99, -0.01])
 
 
-def test_held_out_documents_are_classified_well(spark, large_dir):
-    scored = toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
+def test_the_slope_is_that_of_the_risk_written_out():
+    log_odds, confirmed = np.random.default_rng(0).normal(size=12), np.arange(12) < 4
+
+    def risk(scores: np.ndarray) -> float:
+        as_toxic, as_clean = np.log1p(np.exp(-scores)), np.log1p(np.exp(scores))
+        of_clean = as_clean[~confirmed].mean() - 0.3 * as_clean[confirmed].mean()
+        return 0.3 * as_toxic[confirmed].mean() + max(of_clean, 0)
+
+    slopes = [(risk(log_odds + step) - risk(log_odds - step)) / 2e-6 for step in 1e-6 * np.eye(12)]
+    assert risk_gradient(log_odds, confirmed, 0.3) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_an_even_score_counts_as_toxic(spark):
+    undecided = ToxicityModel(np.empty(0, np.uint64), np.empty(0), bias=0.0)
+    assert values(score_toxicity(table(spark, [(1, "text")]), undecided), "score", "predicted") == [(0.5, 1)]
+
+
+@pytest.mark.parametrize("prior", [0.02, 0.25])
+def test_the_prior_is_recovered_from_scores(prior):
+    rng = np.random.default_rng(1)
+    unlabelled = rng.normal(size=20_000) + 6 * (rng.random(20_000) < prior)
+    assert estimate_prior(rng.normal(size=2_000) + 6, unlabelled) == pytest.approx(prior, rel=0.15)
+
+
+@pytest.mark.parametrize("known", ["true", "toxic = 1"], ids=["all labels", "only toxic labels"])
+def test_held_out_documents_are_classified_well(spark, large_dir, tmp_path, known):
+    labels = read_table(spark, large_dir, "labels")
+    labels.where(known).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
+    scored = toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
     rates = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[1] >= 0.9 and rates[0] <= 0.01
 

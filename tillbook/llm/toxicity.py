@@ -30,6 +30,10 @@ TYPICAL_WORDS = 200
 # The L1 penalty is divided by the number of toxic examples, so that it fades as the evidence grows.
 L1_PENALTY = 0.03
 L2_PENALTY = 1e-5
+# An unknown prior is estimated on so many folds, from a first guess, and toxic texts are taken to be a minority.
+PRIOR_FOLDS = 3
+FIRST_GUESS = 0.1
+MAX_ESTIMATE = 0.4
 
 
 @dataclass(frozen=True)
@@ -42,46 +46,79 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = 20_000, max_features: int = 2_000
+    toxic: DataFrame,
+    unlabelled: DataFrame,
+    prior: float | None = None,
+    max_examples: int = 20_000,
+    max_features: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of confirmed ``toxic`` rows and of ``unlabelled`` rows.
 
-    ``prior`` is the share of toxic texts among the unlabelled ones. At most ``max_examples`` distinct texts of
-    each kind are used, and each reaches the fit as at most ``max_features`` numbers. Repeated texts count once.
-    Without examples of both kinds, or with a prior of 0 or 1, the model gives every text the prior.
+    ``prior`` is the share of toxic texts among the unlabelled ones; if it is not known, it is estimated from the same
+    rows. At most ``max_examples`` distinct texts of each kind are used, and each reaches the fit as at most
+    ``max_features`` numbers. Repeated texts count once. Without examples of both kinds, or with a prior of 0 or 1, the
+    model gives every text the prior, or 0 if there is none.
     """
-    if not 0 <= prior <= 1:
+    if prior is not None and not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
     both = toxic.selectExpr("text", "true AS confirmed").union(unlabelled.selectExpr("text", "false"))
     sample = bounded_sample(both, max_examples, per="confirmed")
     sizes = dict(sample.groupBy("confirmed").count().collect())
-    prior_odds = math.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     if len(sizes) < 2 or prior in (0, 1):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior_odds)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _log_odds(prior or 0))
 
-    features = _telling_features(sample, sizes[True], sizes[False], prior, max_features)
+    features = _telling_features(sample, sizes[True], sizes[False], prior or FIRST_GUESS, max_features)
     vector = per_text("text", partial(_vectors_as_lists, features), "array<struct<column: int, value: float>>")
-    examples = sample.select("confirmed", vector.alias("vector")).toArrow()
+    fold = F.pmod(F.hash("text"), F.lit(PRIOR_FOLDS)).alias("fold")
+    examples = sample.select("confirmed", fold, vector.alias("vector")).toArrow()
     vectors = examples["vector"].combine_chunks()
     rows = owners(offsets_of(vectors.value_lengths().to_numpy()))
     columns, values = (field.to_numpy() for field in vectors.flatten().flatten())
-    confirmed = examples["confirmed"].to_numpy()
+    confirmed, folds = examples["confirmed"].to_numpy(), examples["fold"].to_numpy()
+
+    def log_odds(parameters: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * parameters[columns], len(confirmed)) + parameters[-1]
+
+    def fit(used: np.ndarray, prior: float) -> np.ndarray:
+        def gradient(parameters: np.ndarray) -> np.ndarray:
+            weights, slopes = parameters[:-1], np.zeros(len(confirmed))
+            slopes[used] = risk_gradient(log_odds(parameters)[used], confirmed[used], prior)
+            penalty = L1_PENALTY / sizes[True] * np.sign(weights) + L2_PENALTY * weights
+            return np.append(np.bincount(columns, values * slopes[rows], len(weights)) + penalty, slopes.sum())
+
+        return descend(gradient, np.append(np.zeros(len(features)), _log_odds(prior)), steps=250, rate=0.2)
+
+    if prior is None:
+        # Each text is ranked by a model that has not seen it, and a wrong prior hardly changes the ranking.
+        ranking = np.zeros(len(confirmed))
+        for unseen in (folds == number for number in range(PRIOR_FOLDS)):
+            if len(np.unique(confirmed[~unseen])) == 2:
+                ranking[unseen] = log_odds(fit(~unseen, FIRST_GUESS))[unseen]
+        prior = estimate_prior(ranking[confirmed], ranking[~confirmed])
+    fitted = fit(np.ones(len(confirmed), bool), prior)
+    return ToxicityModel(features, fitted[:-1], float(fitted[-1]))
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias = parameters[:-1], parameters[-1]
-        slopes = risk_gradient(np.bincount(rows, values * weights[columns], len(confirmed)) + bias, confirmed, prior)
-        penalty = L1_PENALTY / sizes[True] * np.sign(weights) + L2_PENALTY * weights
-        return np.append(np.bincount(columns, values * slopes[rows], len(weights)) + penalty, slopes.sum())
 
-    fitted = descend(gradient, np.append(np.zeros(len(features)), prior_odds), steps=250, rate=0.2)
-    return ToxicityModel(features, fitted[:-1], float(fitted[-1]))
+def estimate_prior(of_toxic: np.ndarray, of_unlabelled: np.ndarray) -> float:
+    """The toxic share of the unlabelled texts, from the scores of both kinds.
+
+    Above a score that only toxic texts reach, the unlabelled texts are as frequent as that share of the toxic ones. The
+    threshold is the one with the lowest upper bound on the ratio; see Garg et al., "Mixture Proportion Estimation and
+    PU Learning" (2021). Scores that tell nothing apart would give 1, so the estimate is kept to ``MAX_ESTIMATE``.
+    """
+    thresholds = np.unique(of_toxic)
+    toxic, unlabelled = (1 - np.searchsorted(np.sort(own), thresholds) / len(own) for own in (of_toxic, of_unlabelled))
+    doubt = 0.5 / math.sqrt(len(of_toxic)) + 0.5 / math.sqrt(len(of_unlabelled))
+    best = ((unlabelled + doubt) / toxic).argmin()
+    return float(np.clip(unlabelled[best] / toxic[best], 0.5 / (len(of_unlabelled) + 1), MAX_ESTIMATE))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``: 1 from 0.5 up, else 0.
 
     Every row is scored on its own, without a shuffle, so repeated rows stay and nulls in other columns do not
-    matter. Null and empty texts get the model's score for no evidence. Columns of the two names are replaced.
+    matter. Null and empty texts get the model's score for no evidence. Columns of the two names are replaced, and
+    no rows give none.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -150,5 +187,9 @@ def _vectors_as_lists(features: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), cells)
 
 
+def _log_odds(probability: float) -> float:
+    return math.log(max(probability, 1e-9) / max(1 - probability, 1e-9))
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
