@@ -59,6 +59,35 @@ def test_a_large_cell_is_spread_when_the_cells_cannot_be_broadcast(spark, monkey
     assert np.bincount(joined["task"]).max() < len(joined) / 4
 
 
+def test_planted_topics_are_recovered_and_evened_out(spark):
+    rng = random.Random(0)
+    vocabularies = {subject: prose(seed, 150).split() for seed, subject in enumerate("pqrs")}
+    subjects = rng.choices("pqrs", [8, 4, 2, 1], k=900)
+    words = (rng.choices(vocabularies[subject], k=20) + rng.choices(prose(9, 50).split(), k=30) for subject in subjects)
+    rows = [(n, " ".join(own), "a", "x", subjects[n]) for n, own in enumerate(words)]
+    drawn = draw_mixture(table(spark, rows, COLUMNS), Mixture(topic=0, token_share=0.2, topics=4, topic_examples=400))
+    found = values(drawn.groupBy("topic", "subject").agg(F.sum("probability")))
+    assert found == [(str(number), subject, pytest.approx(45)) for number, subject in enumerate("pqrs")]
+
+
+def test_raking_equals_scaling_a_dense_table_in_turns():
+    tokens = np.random.default_rng(0).integers(100, 900, size=(3, 2, 4)).astype(float)
+    targets = [np.array(shares) * 600 for shares in ([0.5, 0.3, 0.2], [0.4, 0.6], [0.25] * 4)]
+    fitted = tokens.copy()
+    for axis in [0, 1, 2] * 200:
+        others = tuple({0, 1, 2} - {axis})
+        fitted *= np.expand_dims(targets[axis] / fitted.sum(axis=others), others)
+    margins = [(index.ravel(), target) for index, target in zip(np.indices(tokens.shape), targets)]
+    assert rake(tokens.ravel(), margins) == pytest.approx((fitted / tokens).ravel(), rel=1e-4)
+
+
+def test_columns_with_the_names_of_the_results_are_replaced(spark):
+    docs = table(spark, [(1, "one two", "a", "x", None)], COLUMNS)
+    names = ["topic", "n_tokens", "probability", "sampled"]
+    drawn = draw_mixture(docs.withColumns(dict.fromkeys(names, F.lit("clash"))), Mixture(token_share=1))
+    assert values(drawn, *names) == [("0", 2, 1, True)]
+
+
 def test_empty_table(spark):
     assert draw_mixture(table(spark, [], COLUMNS)).count() == 0
 

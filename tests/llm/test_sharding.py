@@ -45,6 +45,11 @@ def test_every_document_is_stored_once(spark, sample_dir, tmp_path):
     assert values(document_shards(spark, sample_dir, tmp_path), "doc_id", "n_bytes") == values(given)
 
 
+def test_columns_with_the_names_of_the_results_are_replaced(spark):
+    docs = table(spark, [(1, "é")]).withColumns(dict.fromkeys(["shard", "depth", "n_bytes"], F.lit("clash")))
+    assert values(assign_shards(docs), "shard", "depth", "n_bytes") == [("h", 0, 2)]
+
+
 def test_small_and_empty_tables(spark, tmp_path):
     assert values(assign_shards(table(spark, [(1, "é")])), "shard", "depth", "n_bytes") == [("h", 0, 2)]
     assert write_shards(table(spark, []), f"{tmp_path}/shards").count() == 0

@@ -10,22 +10,22 @@ large cell are then dealt out over many tasks.
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import owners, run_starts, tally, words_of
+from tillbook.llm.arrays import words_of
 from tillbook.llm.corpus import fits_broadcast, per_text, uniform, unpacked
+from tillbook.llm.topics import TopicModel, train_topic_model
 from tillbook.operators.skew import counted_join
 from tillbook.storage import checkpoint
 
 MARGINS = ("source", "lang", "topic")
 # The fit holds one number for each cell in memory. Finer tables than this need coarser sources.
 MAX_CELLS = 2_000_000
-KEYWORD_BYTES = 7
-KEYWORD_TOPICS = 8
 
 Target = float | Mapping[str | None, float]
 
@@ -35,8 +35,9 @@ class Mixture:
     """The token shares to aim for, and the share of all tokens to draw.
 
     A target is either weights by value, where values that are not listed get none, or an exponent on the present
-    shares: 1 keeps them and 0 makes them equal. Without a ``topic_column``, a text's topic is its keyword, the
-    most frequent of its long words, hashed into ``KEYWORD_TOPICS`` groups.
+    shares: 1 keeps them and 0 makes them equal. For topics the exponent applies within each language, since a topic
+    may occur in only one, and must not then undo that language's target. Without a ``topic_column``, every text gets
+    the nearest of ``topics`` clusters that are found among at most ``topic_examples`` texts.
     """
 
     source: Target = 0.5
@@ -45,6 +46,8 @@ class Mixture:
     token_share: float = 0.5
     topic_column: str | None = None
     seed: int = 0
+    topics: int = 8
+    topic_examples: int = 2_000
 
     def __post_init__(self):
         if not 0 < self.token_share <= 1:
@@ -96,7 +99,8 @@ def rake(
 
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    measured = per_text("text", _measure, "struct<n_tokens: long, topic: string>")
+    model = None if mixture.topic_column else train_topic_model(docs, mixture.topics, mixture.topic_examples)
+    measured = per_text("text", partial(_measure, model), "struct<n_tokens: long, topic: string>")
     rows = docs.select(F.struct("*").alias("row"), measured.alias("measured"))
     topic = F.col("row")[mixture.topic_column] if mixture.topic_column else F.col("measured.topic")
     values = (F.col("row.source"), F.col("row.lang"), topic)
@@ -130,10 +134,13 @@ def _probabilities(cells: DataFrame, mixture: Mixture) -> DataFrame:
     }
     eligible = tokens * np.all([weights[name][indices[name]] > 0 for name in MARGINS], axis=0)
     budget = mixture.token_share * tokens.sum()
-    margins = [
-        (indices[name], _allot(budget, weights[name], np.bincount(indices[name], eligible)))
-        for name in reversed(MARGINS)
-    ]
+    wanted = {name: _allot(budget, weights[name], np.bincount(indices[name], eligible)) for name in MARGINS}
+    if not isinstance(mixture.topic, Mapping):
+        wanted["topic"] = np.zeros(len(weights["topic"]))
+        for language, share in enumerate(wanted["lang"]):
+            available = np.bincount(indices["topic"], eligible * (indices["lang"] == language))
+            wanted["topic"] += _allot(share, (available > 0) * available**mixture.topic, available)
+    margins = [(indices[name], wanted[name]) for name in reversed(MARGINS)]
     plan = cells.sparkSession.createDataFrame(table.append_column("probability", [rake(tokens, margins)]))
     return plan.select(F.struct(*MARGINS).alias("cell"), "documents", "probability")
 
@@ -155,13 +162,7 @@ def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndar
         exhausted |= short
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    """Each text's number of words and keyword topic. A tie between keywords goes to the greater hash."""
+def _measure(model: TopicModel | None, texts: pa.Array) -> pa.Array:
     words = words_of(texts)
-    long = np.flatnonzero(words.lengths >= KEYWORD_BYTES)
-    cells, counts = tally(owners(words.offsets)[long] << 32 | (words.hashes[long] >> 32).view(np.int64))
-    firsts = run_starts(cells >> 32)
-    keywords = np.full(len(texts), -1)
-    keywords[cells[firsts] >> 32] = np.maximum.reduceat(counts << 32 | cells & 0xFFFFFFFF, firsts)
-    topics = pa.array(keywords % KEYWORD_TOPICS, mask=keywords < 0).cast(pa.string())
+    topics = model.topics_of(words) if model else pa.nulls(len(texts), pa.string())
     return pa.StructArray.from_arrays([np.diff(words.offsets), topics], ["n_tokens", "topic"])
