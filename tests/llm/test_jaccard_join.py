@@ -4,15 +4,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, prose, table
 from tests.support import values
 from tillbook.llm import jaccard_join
 from tillbook.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 from tillbook.llm.minhash import Similarity, prune, share_a_band, shingle_sets, signatures
-from tillbook.llm.templates import closeness
 
 
 def shingles(text: str | None) -> set:
@@ -44,24 +41,19 @@ def test_classes_and_links_are_those_of_brute_force(spark, block_nodes):
     assert Counter(values(found)) == by_brute_force(rows)
 
 
-def test_the_followers_of_a_template_meet_only_outsiders(spark, monkeypatch):
-    seats, seat = [], jaccard_join._seats
-    monkeypatch.setattr(jaccard_join, "_seats", lambda *frames: seats.append(seat(*frames)) or seats[-1])
-    template = prose(0, 120)
-    rows = [(n, edited(template, n, changes)) for n, changes in enumerate([4, 3, 2, 2] + [1] * 500)]
-    rows += [rows[10], (600, rows[11][1]), (None, template)]
+def test_a_crowd_of_many_blocks_equals_brute_force(spark):
+    original = prose(0, 120)
+    rows = [(n, edited(original, n, changes)) for n, changes in enumerate([4, 3, 2, 2] + [1, 2] * 250)]
+    rows += [rows[10], (600, rows[11][1]), (None, original)]
     found = find_near_duplicates(table(spark, rows), block_nodes=16)
     assert Counter(values(found)) == by_brute_force(rows)
-    # Meeting every block of the crowd would take 32 seats for each text.
-    assert seats[0].count() < 4 * len(rows)
 
 
-@given(*[st.sets(st.integers(0, 30), max_size=6)] * 2)
-def test_two_sets_are_at_least_as_similar_as_the_farther_one_is_close(first_changes, second_changes):
-    template = set(range(20))
-    first, second = template ^ first_changes, template ^ second_changes
-    bound = min(closeness(np.array(list(own)), np.array(list(template))) for own in (first, second))
-    assert len(first & second) / len(first | second) >= bound
+def test_near_copies_travel_as_their_differences():
+    texts = [edited(prose(0, 500), n, 2) for n in range(100)]
+    block = pa.table({"block": [0] * 100, "node": range(100), "copies": [1] * 100, "text": texts})
+    *differences, common = map(len, jaccard_join._as_differences(block, 5)["shingles"].to_pylist())
+    assert common == 8 * 496 and max(differences) <= 8 * 2 * 2 * 5
 
 
 def test_one_row_of_each_class_stays(spark):

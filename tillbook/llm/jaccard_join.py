@@ -1,14 +1,14 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles.
 
 1. Rows with the same shingle set become one node, so that copies are never compared.
-2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates. In a crowd too large
-   for one task, those close to a common template are proven to be linked, and are candidates only for the others.
+2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates.
 3. Nodes with candidates are dealt into blocks of bounded size, neighbours together. A tile is a block with itself
    or with another one, and holds only the nodes that have a candidate across it. A group of near copies of any
    size thus becomes many small tasks, and pairs exist only inside a task, never as rows.
 4. Each tile prunes its candidates on signatures alone, by their posterior probability of reaching the threshold.
 5. Only nodes with surviving candidates have their shingles fetched, and each tile verifies those exactly. It
-   reports every node's number of links and its local component, from which the classes follow.
+   reports every node's number of links and its local component, from which the classes follow. The shingles that
+   most of a block has travel to a tile once, and each node brings only how it differs from them.
 """
 
 from functools import partial
@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import binary_array, mix, raw_bytes
+from tillbook.llm.arrays import binary_array, mix, offsets_of, raw_bytes, slabs, tally
 from tillbook.llm.corpus import broadcast_if_small, document_key, per_text
 from tillbook.llm.minhash import Similarity, jaccard, prune, share_a_band, shingle_sets, signatures
-from tillbook.llm.templates import template_followers
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import counted_join
 from tillbook.storage import checkpoint
@@ -82,14 +81,13 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
 
     members = _bucket_members(nodes, similarity)
     anchored = members.groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = checkpoint(anchored.join(nodes.select("node", "claim.key", "size", "copies"), "node"))
-    anchored = _with_templates(anchored, keyed, similarity, block_nodes)
+    anchored = checkpoint(anchored.join(nodes.select("node", "size"), "node"))
 
     seats = _seats(members, _blocks(anchored, block_nodes)).join(nodes.select("node", "signature"), "node")
     survivors = seats.groupBy("low", "high").applyInArrow(
         _pruner(similarity), "low long, high long, block long, node long, partners binary"
     )
-    links = checkpoint(_verified(checkpoint(survivors), nodes, keyed, similarity).union(_proven(anchored)))
+    links = checkpoint(_verified(checkpoint(survivors), nodes, keyed, similarity))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(nodes.select("node", "claim"), "node")
     linked = checkpoint(linked.join(connected_components(links, "node", "root"), "node"))
@@ -116,40 +114,11 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return checkpoint(counted_join(banded, checkpoint(buckets.where("members > 1")), "bucket", "members", "node"))
 
 
-def _with_templates(anchored: DataFrame, keyed: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Add the ``template`` that a node follows, if any. A crowd is a neighbourhood of more nodes than fit a block."""
-    crowds = checkpoint(anchored.groupBy("anchor").agg(F.count("*").alias("nodes")).where(f"nodes > {block_nodes}"))
-    if crowds.isEmpty():
-        return anchored.withColumn("template", F.lit(None).cast("long"))
-    crowded = counted_join(anchored, crowds, "anchor", "nodes", "node")
-    texts = keyed.join(broadcast_if_small(crowded.selectExpr("key", "node", "anchor AS crowd", "nodes")), "key")
-    return checkpoint(anchored.join(template_followers(texts.drop("key"), similarity), "node", "left"))
-
-
-def _proven(anchored: DataFrame) -> DataFrame:
-    """For each ``node`` that follows a template: its ``links`` to the other followers, and their ``root``."""
-    followers = anchored.where("template IS NOT NULL").select("template", "node", "copies")
-    totals = followers.groupBy("template").agg(
-        F.sum("copies").alias("total"), F.min("node").alias("root"), F.count("*").alias("nodes")
-    )
-    joined = counted_join(followers, totals.where("nodes > 1"), "template", "nodes", "node")
-    return joined.selectExpr("node", "total - copies AS links", "root")
-
-
 def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``node`` with its ``block``, once for each tile (``low``, ``high``) across which it has a candidate."""
     members = checkpoint(members.select("bucket", "node").join(blocks, "node"))
-    buckets = members.groupBy("bucket").agg(
-        F.collect_set(F.struct("template", "block")).alias("present"), F.count("*").alias("members")
-    )
-    # A party is a bucket's followers of one template, who meet only outsiders, or all of its other members.
-    parties = buckets.withColumn("template", F.explode(F.array_distinct("present.template"))).selectExpr(
-        "struct(bucket, template) AS party",
-        "members",
-        "filter(present, other -> coalesce(other.template <> template, true)).block AS met",
-    )
-    members = members.selectExpr("struct(bucket, template) AS party", "node", "block")
-    meetings = counted_join(members, checkpoint(parties).where("size(met) > 0"), "party", "members", "node")
+    buckets = members.groupBy("bucket").agg(F.collect_set("block").alias("met"), F.count("*").alias("members"))
+    meetings = counted_join(members, checkpoint(buckets), "bucket", "members", "node")
     # A node meets the same blocks in most of its buckets, so they are united before any becomes a row.
     united = meetings.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
     tiles = united.withColumn("met", F.explode("met"))
@@ -157,35 +126,46 @@ def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _blocks(anchored: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's block. A neighbourhood, the nodes with the same least bucket mate, stays together if it fits.
-
-    The followers of a template are a neighbourhood of their own, and share no block with other nodes.
-    """
-    anchored = anchored.withColumn("anchor", F.coalesce("template", "anchor"))
+    """Each node's block. A neighbourhood, the nodes with the same least bucket mate, stays together if it fits."""
     places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)).alias("places")
     neighbourhoods = checkpoint(anchored.groupBy("anchor").agg(places))
     shared_blocks = neighbourhoods.count() // NEIGHBOURHOODS_PER_BLOCK + 1
-    may_share = f"template IS NULL AND places * {NEIGHBOURHOODS_PER_BLOCK} <= {block_nodes}"
+    may_share = f"places * {NEIGHBOURHOODS_PER_BLOCK} <= {block_nodes}"
     shared = f"pmod(xxhash64(anchor), {shared_blocks})"
     own = f"xxhash64(anchor, pmod(xxhash64(node), ceil(places / {block_nodes})))"
     return counted_join(anchored, neighbourhoods, "anchor", "places", "node").selectExpr(
-        "node", "template", f"if({may_share}, {shared}, {own}) AS block"
+        "node", f"if({may_share}, {shared}, {own}) AS block"
     )
 
 
 def _verified(survivors: DataFrame, nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and ``node`` with links there: the number of ``links``, and the ``root`` of its component."""
-    wanted = nodes.join(survivors, "node", "left_semi").select("claim.key", "node", "copies")
+    wanted = nodes.join(survivors.select("node", "block").distinct(), "node")
 
-    def pack(texts: pa.Array) -> pa.Array:
-        return binary_array(*shingle_sets(texts, similarity.shingle_words))
+    def encode(block: pa.Table) -> pa.Table:
+        return _as_differences(block, similarity.shingle_words)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity.threshold)
 
-    texts = keyed.join(broadcast_if_small(wanted), "key").dropDuplicates(["node"])
-    sets = texts.select("node", "copies", per_text("text", pack, "binary").alias("shingles"))
-    return survivors.join(sets, "node").groupBy("low", "high").applyInArrow(verify, "node long, links long, root long")
+    texts = keyed.join(broadcast_if_small(wanted.select("claim.key", "block", "node", "copies")), "key")
+    blocks = texts.drop("key").dropDuplicates(["node"]).groupBy("block")
+    sets = checkpoint(blocks.applyInArrow(encode, "block long, node long, copies long, shingles binary"))
+    seats = survivors.join(sets.drop("block"), "node")
+    commons = survivors.select("low", "high", "block").distinct().join(sets.where("node IS NULL"), "block")
+    tiles = seats.unionByName(commons, allowMissingColumns=True).groupBy("low", "high")
+    return tiles.applyInArrow(verify, "node long, links long, root long")
+
+
+def _as_differences(block: pa.Table, shingle_words: int) -> pa.Table:
+    """A row without a node for the shingles that most of a block's texts have, and for each how it differs."""
+    parts = (shingle_sets(slab, shingle_words) for slab in slabs(block["text"]))
+    sets = [own for shingles, offsets in parts for own in np.split(shingles, offsets[1:-1])]
+    shingles, holders = tally(np.concatenate(sets))
+    common = shingles[2 * holders > len(sets)]
+    packed = [*(np.setxor1d(own, common, assume_unique=True).tobytes() for own in sets), common.tobytes()]
+    rows = pa.concat_tables([block.drop_columns("text"), block.select(["block"])[:1]], promote_options="default")
+    return rows.append_column("shingles", pa.array(packed, pa.binary()))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
@@ -226,10 +206,15 @@ def _pruner(similarity: Similarity):
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    tile, _, _ = _sides(tile)
+    commons = tile.filter(tile["node"].is_null())
+    common = dict(zip(commons["block"].to_pylist(), commons["shingles"].to_pylist()))
+    tile, _, _ = _sides(tile.filter(tile["node"].is_valid()))
+    sets = [
+        np.setxor1d(np.frombuffer(own, np.uint64), np.frombuffer(common[block], np.uint64), assume_unique=True)
+        for own, block in zip(tile["shingles"].to_pylist(), tile["block"].to_pylist())
+    ]
     first, second = np.nonzero(np.unpackbits(raw_bytes(tile["partners"])[0].reshape(len(tile), -1), axis=1))
-    shingles, offsets = raw_bytes(tile["shingles"])
-    similar = jaccard(shingles.view(np.uint64), offsets // 8, first, second) >= threshold
+    similar = jaccard(np.concatenate(sets), offsets_of([len(own) for own in sets]), first, second) >= threshold
     ends = np.concatenate([first[similar], second[similar]])
     others = np.concatenate([second[similar], first[similar]])
 
