@@ -6,21 +6,24 @@ though under a third of the hashes are joined. Each hit is then extended word by
 also discards hash collisions. See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
 (2003).
 
+An item shorter than a passage is a single window, with a single fingerprint. A document hashes a run of such a length
+only at the words that some short item may begin with, so all lengths together cost one more look-up for each word.
+
 A benchmark that is too large to broadcast is represented by a Bloom filter of bounded size. Only the few
 fingerprints that pass it leave their task, and a passage that many documents quote is salted.
 """
 
-import string
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import broadcast_if_small, document_key, fits_broadcast
+from tillbook.llm.corpus import ascii_words, broadcast_if_small, document_key, fits_broadcast
 from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.storage import checkpoint
 
-# A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The first words of short items are hashed into this many groups, each of which lists its items' lengths.
+OPENING_GROUPS = 1 << 14
 # The Bloom filter has at most this many 64-bit slots. With five million fingerprints in it, 1 to 2% of others pass.
 FILTER_SLOTS = 1 << 20
 
@@ -60,23 +63,24 @@ def _hits(docs: DataFrame, benchmark: DataFrame, passage: int, gram: int) -> Dat
     """Each distinct document's ``key``, ``n_words``, number of ``copies``, confirmed ``hits`` and ``item_ids``."""
     if not 1 <= gram <= passage:
         raise ValueError("gram must be between 1 and passage")
-    items = benchmark.select(F.col("item_id").cast("string"), _words()).where("size(words) > 0")
-    items = items.withColumn("needed", F.least(F.size("words"), F.lit(passage)))
-    # An item shorter than a passage has to be matched whole, so each such length gets a narrower window.
-    lengths = sorted(row.needed for row in items.select("needed").distinct().collect()) or [passage]
+    items = benchmark.select(F.col("item_id").cast("string"), _words())
+    short = items.where(f"size(words) BETWEEN 1 AND {passage - 1}")
+    openings = dict(short.groupBy(F.expr(_opening_group("words[0]"))).agg(F.collect_set(F.size("words"))).collect())
 
-    item_prints = _with_context(_fingerprints(items, lengths, gram).where("length = needed AND at >= 0"))
+    whole = short.selectExpr("*", "xxhash64(words) AS fingerprint", "0 AS at", "size(words) AS length")
+    winnowed = _fingerprints(items, passage, gram).where("at >= 0").drop("n_words")
+    item_prints = _with_context(winnowed.unionByName(whole), passage - gram)
     item_prints = item_prints.selectExpr(
         "fingerprint", "item_id", "length AS needed", "before AS item_before", "onward AS item_onward"
     )
     item_prints = checkpoint(item_prints.distinct())
     size = F.expr("512 + octet_length(concat_ws('', item_id, item_before, item_onward))")
 
-    doc_prints = _fingerprints(docs.select(document_key().alias("key"), _words()), lengths, gram)
+    doc_prints = _fingerprints(docs.select(document_key().alias("key"), _words()), passage, gram, openings)
     if fits_broadcast(item_prints, size):
-        joined = _with_context(doc_prints).join(F.broadcast(item_prints), "fingerprint", "left")
+        joined = _with_context(doc_prints, passage - gram).join(F.broadcast(item_prints), "fingerprint", "left")
     else:
-        suspects = checkpoint(_with_context(_maybe_among(doc_prints, item_prints)))
+        suspects = checkpoint(_with_context(_maybe_among(doc_prints, item_prints), passage - gram))
         hot = hot_keys(suspects, "fingerprint")["fingerprint"]
         joined = salted_join(suspects, item_prints.hint("merge"), ["fingerprint"], hot, spread_by="key", how="left")
     extended = joined.where("at < 0 OR length = needed").select(
@@ -106,59 +110,56 @@ def _maybe_among(prints: DataFrame, known: DataFrame) -> DataFrame:
     return tested.where(F.isnull("fingerprint") | (F.col("set_bits").bitwiseAND(bits) == bits)).drop("slot", "set_bits")
 
 
-def _with_context(prints: DataFrame) -> DataFrame:
+def _with_context(prints: DataFrame, reach: int) -> DataFrame:
     """Of a text's ``words``, keep what a passage can span ``before`` each fingerprint and from it ``onward``."""
     return (
-        prints.withColumn("reach", F.expr("greatest(least(at, width - 1), 0)"))
+        prints.withColumn("reach", F.expr(f"greatest(least(at, {reach}), 0)"))
         .withColumn("before", F.expr("slice(words, greatest(at, 0) - reach + 1, reach)"))
         .withColumn("onward", F.expr("slice(words, greatest(at, 0) + 1, length)"))
-        .drop("words", "reach", "width")
+        .drop("words", "reach")
     )
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    return ascii_words("text").alias("words")
 
 
-def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """Winnow ``words`` once for each passage length, and give each fingerprint the place that it is ``at``.
+def _opening_group(word: str) -> str:
+    return f"int(xxhash64({word}) & {OPENING_GROUPS - 1})"
 
-    Each text also yields one row at place -1, without a fingerprint, so that texts without hits are not lost.
-    """
-    widest = max(lengths) - min(gram, max(lengths)) + 1
-    hashed = (
-        texts.withColumn("length", F.explode(F.lit(lengths)))
-        .withColumns({"n_words": F.size("words"), "width": F.expr(f"length - least(length, {gram}) + 1")})
-        .withColumn("hashes", _gram_hashes({min(gram, length) for length in lengths}))
-    )
-    windows = "slice(sequence(-1, n_words), 1, greatest(n_words - length + 2, 1))"
 
-    def hash_at(offset: int) -> str:
-        return f"if({offset} < width, get(hashes, start + {offset}), NULL)"
+def _fingerprints(texts: DataFrame, passage: int, gram: int, openings: dict[int, list[int]] | None = None) -> DataFrame:
+    """Winnow ``words``, and give each fingerprint the place that it is ``at`` and the ``length`` that it stands for.
 
-    least = f"least({', '.join(map(hash_at, range(widest)))}, NULL)"
-    earlier = ", ".join(f"if({n} < width, get(hashes, start + {n - 1}), NULL)" for n in range(widest))
-    leftmost = " ".join(f"WHEN {hash_at(offset)} THEN start + {offset}" for offset in range(widest))
+    Where a word's group is in ``openings``, the runs of the listed lengths that begin with it are fingerprints too.
+    Each text also yields one row at place -1, without a fingerprint, so that texts without hits are not lost.
+    """
+    run = ", ".join(["word", *(f"words[i + {offset}]" for offset in range(1, gram))])
+    hashes = f"transform(slice(words, 1, greatest(size(words) - {gram - 1}, 0)), (word, i) -> xxhash64({run}))"
+    window = [f"get(hashes, start + {offset})" for offset in range(-1, passage - gram + 1)]
+    least, earlier = (f"least({', '.join(some)}, NULL)" for some in (window[1:], window[:-1]))
+    leftmost = " ".join(f"WHEN {held} THEN start + {offset}" for offset, held in enumerate(window[1:]))
     # The choice moves only when the least hash changes, or when the chosen one has just left the window.
-    is_new = f"start = 0 OR fingerprint <> least({earlier}, NULL) OR fingerprint = get(hashes, start - 1)"
-    return (
-        hashed.withColumn("start", F.expr(f"explode({windows})"))
+    is_new = f"start = 0 OR fingerprint <> {earlier} OR fingerprint = {window[0]}"
+    # Starts from 0 up are windows, and those from -2 down are the single words, from the first on.
+    starts = f"sequence({'-1 - n_words' if openings else -1}, greatest(n_words - {passage}, -1))"
+    prints = (
+        texts.withColumns({"n_words": F.size("words"), "hashes": F.expr(hashes)})
+        .withColumn("start", F.expr(f"explode({starts})"))
         .withColumn("fingerprint", F.expr(f"if(start >= 0, {least}, NULL)"))
-        .where(f"if(start < 0, length = {lengths[0]}, {is_new})")
-        .withColumn("at", F.expr(f"CASE fingerprint {leftmost} ELSE -1 END"))
-        .drop("start", "hashes")
+        .where(f"start < 0 OR {is_new}")
+        .withColumn("at", F.expr(f"if(start < 0, -2 - start, CASE fingerprint {leftmost} END)"))
+        .drop("hashes")
+    )
+    if not openings:
+        return prints.withColumn("length", F.lit(passage)).drop("start")
+    listed = json.dumps([openings.get(group, []) for group in range(OPENING_GROUPS)], separators=(",", ":"))
+    lengths = F.from_json(F.lit(listed), "array<array<int>>")[F.expr(_opening_group("words[at]"))]
+    return (
+        prints.withColumn("length", F.explode(F.when(F.col("start") < -1, lengths).otherwise(F.lit([passage]))))
+        .withColumn("fingerprint", F.expr("if(start < -1, xxhash64(slice(words, at + 1, length)), fingerprint)"))
+        .drop("start")
     )
-
-
-def _gram_hashes(sizes: set[int]) -> Column:
-    """The hash of every run of words of the row's gram size, which is one of ``sizes``."""
-    cases = []
-    for size in sorted(sizes):
-        run = ", ".join(["word", *(f"words[i + {offset}]" for offset in range(1, size))])
-        heads = f"slice(words, 1, greatest(n_words - {size - 1}, 0))"
-        cases.append(f"WHEN {size} THEN transform({heads}, (word, i) -> xxhash64({run}))")
-    return F.expr(f"CASE length - width + 1 {' '.join(cases)} END")
 
 
 def _agreeing(left: str, right: str) -> Column:
