@@ -1,11 +1,14 @@
 """All chat turns and speaker names here are made up for the test."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import prose, table
-from tillbook.llm.transcripts import TURNS, format_transcripts, train_transcript_model
+from tillbook.llm import transcripts
+from tillbook.llm.transcripts import OTHER, STATES, TURNS, format_transcripts, train_transcript_model
 
 
 def labelled_chat(seed: int) -> tuple:
@@ -21,12 +24,15 @@ def labelled_chat(seed: int) -> tuple:
 
 
 @pytest.fixture(scope="module")
-def parse(spark):
+def model(spark):
     rows = [labelled_chat(n) for n in range(300)] + [(None,), ([],), ([("narrator", "x"), ("user", None), None],)]
-    model = train_transcript_model(table(spark, rows, f"turns {TURNS}"))
+    return train_transcript_model(table(spark, rows, f"turns {TURNS}"))
 
-    def parsed(*transcripts: str | None) -> list:
-        rows = table(spark, list(enumerate(transcripts)), "number long, transcript string")
+
+@pytest.fixture(scope="module")
+def parse(spark, model):
+    def parsed(*texts: str | None) -> list:
+        rows = table(spark, list(enumerate(texts)), "number long, transcript string")
         return sorted(format_transcripts(rows, model).select("number", "turns", "chat").collect())
 
     return parsed
@@ -50,6 +56,24 @@ def test_roles_are_recovered_from_labels_names_and_context(parse):
     assert reversed_order.chat == "<|im_start|>assistant\nwelcome<|im_end|>\n<|im_start|>user\nhello<|im_end|>\n"
 
 
+def test_a_tool_has_its_own_turn_though_training_showed_none(parse):
+    (parsed,) = parse("User: rain?\nTool: 12 mm\nsince noon\nAssistant: yes")
+    assert parsed.turns == [("user", "rain?"), ("tool", "12 mm\nsince noon"), ("assistant", "yes")]
+
+
+def test_decoding_equals_trying_every_sequence_of_states(parse, model):
+    rng = random.Random(0)
+    choices = ["User: why?", "A: so", "Zed: well", "Note: mind", "[System] obey", "plain words", "Tool: 7"]
+    texts = ["\n".join(rng.sample(choices, 4)) for _ in range(25)]
+    paths = np.array(list(itertools.product(range(STATES), repeat=4)))
+    for text, parsed in zip(texts, parse(*texts)):
+        lines = text.split("\n")
+        scores = model.initial[paths[:, 0]] + model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        for states, seen in zip(paths.T, transcripts._observe(lines)):
+            scores += sum(channel.get(value, channel[OTHER]) for channel, value in zip(model.emissions, seen))[states]
+        assert parsed.turns == transcripts._turns(lines, paths[scores.argmax()])
+
+
 def test_a_code_fence_that_is_never_closed_hides_no_turns(parse):
     (parsed,) = parse("User: what does ``` mean?\nAssistant: it opens code\nUser: thanks")
     assert parsed.turns == [("user", "what does ``` mean?"), ("assistant", "it opens code"), ("user", "thanks")]

@@ -19,7 +19,8 @@ from tillbook.llm.corpus import per_text, unpacked
 from tillbook.llm.learning import viterbi
 from tillbook.storage import checkpoint
 
-ROLES = ("user", "assistant", "system")
+# The last role stands for any that is not listed, or is not known.
+ROLES = ("user", "assistant", "system", "tool", "other")
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 STATES = 2 * len(ROLES)
 CHANNELS = ("label", "form", "speaker", "length", "ending")
@@ -50,8 +51,9 @@ def train_transcript_model(labelled: DataFrame, max_labels: int = 1_000) -> Tran
     """Count states and observations over all rows. ``turns`` lists each turn's role and raw text, marker included.
 
     The ``max_labels`` most frequent labels that mostly stand for one role, or for none, are learned; the others,
-    such as people's names, are pooled. Turns with a null text or an unknown role are skipped. With no rows at all,
-    the model reads every transcript as one user turn.
+    such as people's names, are pooled. A role's own name is always known as its label. A turn with a null or unlisted
+    role counts as ``other``, and one with a null text is skipped. With no rows at all, the model reads text without
+    such a name as one user turn.
     """
 
     @F.arrow_udf("array<struct<channel: string, value: string, state: int>>")
@@ -73,6 +75,8 @@ def train_transcript_model(labelled: DataFrame, max_labels: int = 1_000) -> Tran
     counts = {channel: {OTHER: [0] * STATES} for channel in (*CHANNELS, "previous")}
     for channel, value, found in pooled.collect():
         counts[channel][value] = found
+    for number, role in enumerate(ROLES):
+        counts["label"].setdefault(role, [0] * STATES)[2 * number] += 1
     return _estimate(counts)
 
 
@@ -81,7 +85,7 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
 
     Turns are trimmed, and those without text are left out. Null and blank transcripts have no turns and an empty
     chat. A tie between roles goes to the user. Every row is decoded on its own, without a shuffle, so repeated
-    rows stay and nulls in other columns do not matter. Columns of the two names are replaced.
+    rows stay and nulls in other columns do not matter. Columns of the two names are replaced, and no rows give none.
     """
 
     def parse(texts: pa.Array) -> pa.Array:
@@ -146,8 +150,8 @@ def _events(turns: list[dict] | None) -> list[tuple[str, str, int]]:
     """The channel, value and state of each observation in a labelled transcript, with the state before it."""
     lines, states = [], []
     for turn in turns or []:
-        if turn and turn["role"] in ROLES and turn["text"] is not None:
-            opening, own = 2 * ROLES.index(turn["role"]), _lines(turn["text"])
+        if turn and turn["text"] is not None:
+            opening, own = 2 * ROLES.index(turn["role"] if turn["role"] in ROLES else ROLES[-1]), _lines(turn["text"])
             lines += own
             states += [opening] + [opening + 1] * (len(own) - 1)
     return [
@@ -167,6 +171,9 @@ def _estimate(counts: dict[str, dict[str, list[int]]]) -> TranscriptModel:
 
     def emission(channel: str) -> dict[str, np.ndarray]:
         seen = np.array(list(counts[channel].values()), float)
+        # A state that training never showed is taken to look like all the states that open, or continue, a turn.
+        alike = np.tile(seen.reshape(len(seen), -1, 2).sum(axis=1), len(ROLES))
+        seen = np.where(seen.any(axis=0), seen, alike)
         shares = seen / np.maximum(seen.sum(axis=0), 1)
         smoothed = shares + (UNSEEN_LABEL_SHARE if channel == "label" else UNSEEN_SHARE) / len(seen)
         return dict(zip(counts[channel], np.log(smoothed / smoothed.sum(axis=0))))
