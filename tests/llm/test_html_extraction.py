@@ -1,13 +1,17 @@
 """All pages here are made up for the test."""
 
+import itertools
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, table
 from tests.support import values
-from tillbook.llm.html_blocks import block_features, leaf_blocks
+from tillbook.llm.html_blocks import leaf_blocks, lines_of
 from tillbook.llm.html_extraction import extract_main_text, label_by_markup, train_extraction_model
+from tillbook.llm.html_features import block_features
+from tillbook.llm.page_layouts import made_up_page, made_up_pages
 
 COLUMNS = "page_id long, html string, main_text string"
 
@@ -76,6 +80,34 @@ def test_markup_labels_the_article_without_what_surrounds_it(spark):
     assert values(label_by_markup(pages), "main_text") == [("head\nbody",)]
 
 
-def test_a_model_without_training_pages_extracts_nothing(spark):
-    model = train_extraction_model(table(spark, [], COLUMNS))
-    assert values(extract_main_text(table(spark, [page(1)], COLUMNS), model), "text") == [("",)]
+def test_training_on_no_pages_is_refused(spark):
+    with pytest.raises(ValueError, match="no labelled page"):
+        train_extraction_model(table(spark, [], COLUMNS))
+
+
+def test_pages_of_a_thousand_blocks_are_learned_from_however_often_one_is_repeated(spark):
+    long_pages = [(n, html * 125, "\n".join([text] * 125)) for n, html, text in map(page, range(4))]
+    training = table(spark, long_pages, COLUMNS)
+    model = train_extraction_model(training.union(table(spark, [(9, "<p>x", "x")] * 20_000, COLUMNS)), max_pages=5)
+    assert values(extract_main_text(table(spark, [page(7, 20)], COLUMNS), model), "text") == [page(7, 20)[2:]]
+
+
+def test_decoding_equals_trying_every_labelling_and_is_mostly_right(spark):
+    model = train_extraction_model(made_up_pages(spark, 600))
+    held_out = [(seed, *made_up_page(seed).values()) for seed in range(5_000, 5_400)]
+    extracted = extract_main_text(table(spark, held_out, COLUMNS), model).collect()
+    found, wanted = ({line for row in extracted for line in row[name].split("\n")} for name in ("text", "main_text"))
+    assert len(found & wanted) > 0.95 * len(found | wanted)
+
+    small = [row for row in extracted if row.n_blocks <= 12]
+    for row in small:
+        blocks = leaf_blocks(row.html)
+        odds = [sum(model.weights.get(name, 0) for name in names) for names in block_features(blocks)]
+
+        def score(labels: tuple) -> float:
+            moves = sum(model.transitions[pair] for pair in itertools.pairwise(labels))
+            return moves + sum(itertools.compress(odds, labels))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert row.text == "\n".join(lines_of(itertools.compress(blocks, best)))
+    assert len(small) > 5

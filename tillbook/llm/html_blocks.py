@@ -1,17 +1,24 @@
-"""A page as a sequence of leaf blocks, the stretches of text between block-level tags, and their features."""
+"""A page as a sequence of leaf blocks: the stretches of visible text between block-level tags.
+
+Any other element, known or not, flows within its line. If its name suggests an advert or the like, its text is a block
+of its own on that line, so that it can be left out without breaking the sentence around it.
+"""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
-# HTML elements: those that flow within a line, those without content, and those whose content is never page text.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var".split()
+# HTML elements: those that begin a line, those without content, and those whose content is never page text.
+BLOCK_LEVEL = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol optgroup option p pre "
+    "search section select summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg"
+UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg|audio|video|canvas|datalist"
 # For each element whose end tag may be left out, the start tags that end it. A paragraph ends at any block.
 ENDED_BY = {
     "head": {"body"},
@@ -25,14 +32,19 @@ ENDED_BY = {
 }
 # Elements, and words in class, id and role attributes, that commonly name the main text or what surrounds it.
 MAIN_TAGS = frozenset({"article", "main"})
-CHROME_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
+CHROME_TAGS = frozenset("aside button dialog footer form label menu nav search select".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
 CHROME_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
+    "ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A block is described by this many of its nearest ancestors.
+# Words that add nothing to a name such as "comment-list".
+FILLER_WORDS = frozenset(
+    "area bar block bottom box buttons container inline inner item links list posts primary section site slot top unit "
+    "wrap wrapper".split()
+)
+# A block is described by this many of its nearest ancestors, and of the nearest boxes among them.
 ANCESTORS = 4
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -41,125 +53,178 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN = re.compile(r"""\shidden(?:\s*$|=)|display\s*:\s*none""", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Element(NamedTuple):
-    """An open block-level element. Its ``zone`` is what it and its ancestors say: main, chrome or nothing.
+class Box(NamedTuple):
+    """An element that looks like chrome, by its ``cue``.
 
-    Within chrome, only the tags in ``exits`` can begin the main text.
+    The ``naming`` says how plainly: by its ``tag``, by a ``whole`` name such as "comment-list", or by only a ``part``
+    of one, as in "related-work".
     """
 
-    tag: str
     number: int
-    parent: int
-    zone: str
-    lineage: tuple[tuple[str, ...], ...]
+    kind: str
+    naming: str
+    cue: str
+
+
+class Element(NamedTuple):
+    """The open block-level element, with the ``boxes`` around the text and whether any ancestor ``is_marked`` as main.
+
+    The ``zone`` is a first guess from those alone: main, chrome or nothing. Within chrome, only the tags in ``exits``
+    can begin the main text.
+    """
+
+    tag: str = ""
+    number: int = 0
+    parent: int = 0
+    zone: str = ""
+    lineage: tuple[tuple[str, ...], ...] = ()
     exits: frozenset[str] = MAIN_TAGS
+    boxes: tuple[Box, ...] = ()
+    is_marked: bool = False
+    is_hidden: bool = False
 
 
 class Block(NamedTuple):
+    """Some ``text``, and the same with its white space as it stands on its ``line``."""
+
     text: str
     link_chars: int
     element: Element
+    line: int
+    raw: str
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Any string is accepted."""
-    blocks, parts, link_chars, in_link, position = [], [], 0, False, 0
-    stack, open_tags = [Element("", 0, 0, "", ())], Counter()
-
-    def end_block() -> None:
-        nonlocal link_chars
-        if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, link_chars, stack[-1]))
-        parts.clear()
-        link_chars = 0
-
+    page, position = _Page(), 0
     for number, markup in enumerate(_MARKUP.finditer(html), 1):
         start, end = markup.span()
         if start > position:
-            parts.append(_decoded(html[position:start]))
-            link_chars += in_link and len(parts[-1].strip())
+            page.add_text(html[position:start])
         position = end
         _, closing, tag, attributes = markup.groups()
-        tag = tag and tag.lower()
-        if tag == "a":
-            in_link = not closing
-        elif tag == "br":
-            parts.append(" ")
+        if tag and closing:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes, number)
+    page.add_text(html[position:])
+    page.end_block()
+    return page.blocks
+
+
+def lines_of(blocks: Iterable[Block]) -> list[str]:
+    """The text of each line that some of the blocks stand on."""
+    lines = (list(own) for _, own in groupby(blocks, lambda block: block.line))
+    return [own[0].text if len(own) == 1 else " ".join("".join(block.raw for block in own).split()) for own in lines]
+
+
+class _Page:
+    """The blocks so far, and the open tags, each with the element that holds within it."""
+
+    def __init__(self):
+        self.blocks: list[Block] = []
+        self._stack, self._depths = [("", Element())], defaultdict(list)
+        self._parts, self._link_chars, self._in_link, self._line = [], 0, False, 0
+
+    @property
+    def _element(self) -> Element:
+        return self._stack[-1][1]
+
+    def add_text(self, markup: str) -> None:
+        if not self._element.is_hidden:
+            self._parts.append(_decoded(markup))
+            self._link_chars += self._in_link and len(self._parts[-1].strip())
+
+    def open(self, tag: str, attributes: str, number: int) -> None:
+        self._in_link |= tag == "a"
+        if tag == "br":
+            self.add_text(" ")
         elif tag == "hr":
-            end_block()
-        elif tag and tag not in INLINE and tag not in VOID:
-            if parts:
-                end_block()
-            if not closing:
-                while stack[-1].tag == "p" or tag in ENDED_BY.get(stack[-1].tag, ()):
-                    open_tags[stack.pop().tag] -= 1
-                stack.append(_opened(tag, attributes, number, stack[-1]))
-                open_tags[tag] += 1
-            elif open_tags[tag]:
-                while (closed := stack.pop().tag) != tag:
-                    open_tags[closed] -= 1
-                open_tags[tag] -= 1
-                in_link = False
-    parts.append(_decoded(html[position:]))
-    end_block()
-    return blocks
-
-
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of the features that hold: of its ancestors, its text and its place on the page.
-
-    Each is qualified by the block's zone, so that an ``article`` among the comments is not taken for the article.
-    """
-    prose = Counter()
-    for block in blocks:
-        if block.element.zone != "chrome":
-            prose[block.element.parent] += len(block.text) - block.link_chars
-    most_prose = max(max(prose.values(), default=0), 1)
-    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    marked = any(block.element.zone == "main" for block in blocks)
-
-    def features(text: str, link_chars: int, element: Element) -> list[str]:
-        names = (
-            "bias",
-            f"marked={marked}",
-            f"tag={element.tag}",
-            f"length={min(len(text).bit_length(), 10)}",
-            f"links={min(3 * link_chars // len(text), 2)}",
-            f"sentence={text[-1] in '.!?'}",
-            f"prose={min(3 * prose[element.parent] // most_prose, 3)},marked={marked}",
-            f"headed={element.parent in headed},marked={marked}",
-            *{name for names in element.lineage for name in names},
-        )
-        return [f"{element.zone}:{name}" for name in names]
-
-    return [features(*block) for block in blocks]
+            self.end_block()
+        elif tag in BLOCK_LEVEL:
+            self.end_block()
+            while self._element.tag == "p" or tag in ENDED_BY.get(self._element.tag, ()):
+                self._pop(self._element.tag)
+            self._push(tag, _opened(tag, attributes, number, self._element))
+        elif tag not in VOID and not attributes.endswith("/"):
+            inner = _opened(tag, attributes, number, self._element)
+            if inner.boxes != self._element.boxes:
+                self.end_block(ends_line=False)
+            self._push(tag, inner)
+
+    def close(self, tag: str) -> None:
+        self._in_link &= tag != "a" and tag not in BLOCK_LEVEL
+        if tag == "br":
+            self.add_text(" ")
+        elif depths := self._depths[tag]:
+            outer, inner = (element for _, element in self._stack[depths[-1] - 1 : depths[-1] + 1])
+            ends_line = self._element.number != outer.number
+            # The end of a plain inline element does not end a block that was opened within it.
+            if ends_line and inner is outer:
+                return
+            if ends_line or self._element.boxes != outer.boxes:
+                self.end_block(ends_line)
+            self._pop(tag)
+
+    def end_block(self, ends_line: bool = True) -> None:
+        raw = "".join(self._parts)
+        if text := " ".join(raw.split()):
+            self.blocks.append(Block(text, self._link_chars, self._element, self._line, raw))
+        if text or ends_line:
+            self._parts, self._link_chars = [], 0
+        self._line += ends_line
+
+    def _push(self, tag: str, element: Element) -> None:
+        self._depths[tag].append(len(self._stack))
+        self._stack.append((tag, element))
+
+    def _pop(self, tag: str) -> None:
+        depth = self._depths[tag][-1]
+        while len(self._stack) > depth:
+            self._depths[self._stack.pop()[0]].pop()
 
 
 def _opened(tag: str, attributes: str, number: int, parent: Element) -> Element:
-    words = set()
+    """The element that holds within a tag. For a plain inline one, that is still the parent."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = parent.is_hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     # Classes on the root elements describe the whole layout, as in "has-sidebar", and not a part of it.
-    if attributes and tag not in ("html", "body"):
-        words = {word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))}
-    named_chrome = words & CHROME_WORDS and not words & {"has", "with", "no"}
-    hidden = attributes and _HIDDEN.search(attributes)
-    page_header = (tag == "header" or "header" in words) and parent.zone != "main"
-    exits = parent.exits
+    given = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = [{word.lower() for word in _NAME_WORDS.findall(name)} for name in [*given.split(), *[tag] * ("-" in tag)]]
+    words = set().union(*names)
+    box = _box(tag, names, number, parent)
+    boxes = (box, *parent.boxes[: ANCESTORS - 1]) if box else parent.boxes
+    if tag not in BLOCK_LEVEL:
+        if not box and is_hidden == parent.is_hidden:
+            return parent
+        return parent._replace(zone="chrome", boxes=boxes, is_hidden=is_hidden)
+
+    is_main, exits = tag in MAIN_TAGS or bool(words & MAIN_WORDS), parent.exits
     # Whole pages come wrapped in a form, or in a box named for the sidebar that it holds beside the main element.
-    if hidden:
-        zone, exits = "chrome", frozenset()
-    elif named_chrome or page_header or (tag in CHROME_TAGS and tag != "form"):
-        zone, exits = "chrome", exits & {"main"}
-    elif tag == "form" or (parent.zone == "chrome" and tag not in exits):
+    if box:
+        zone, exits = "chrome", exits if tag == "form" else exits & {"main"}
+    elif parent.zone == "chrome" and tag not in exits:
         zone = "chrome"
     else:
-        zone = "main" if tag in MAIN_TAGS or words & MAIN_WORDS else parent.zone
-    names = (f"in={tag}", *(f"name={word}" for word in words))
-    return Element(tag, number, parent.number, zone, (names, *parent.lineage[: ANCESTORS - 1]), exits)
+        zone = "main" if is_main else parent.zone
+    lineage = ((f"in={tag}", *(f"name={word}" for word in words)), *parent.lineage[: ANCESTORS - 1])
+    return Element(tag, number, parent.number, zone, lineage, exits, boxes, parent.is_marked or is_main, is_hidden)
+
+
+def _box(tag: str, names: list[set[str]], number: int, parent: Element) -> Box | None:
+    kind = tag if tag in BLOCK_LEVEL else "code" if parent.tag == "pre" else "inline"
+    if tag in CHROME_TAGS or (tag == "header" and not parent.is_marked):
+        return Box(number, kind, "tag", tag)
+    cues = CHROME_WORDS if parent.is_marked or not names else CHROME_WORDS | {"header"}
+    if not (named := [name for name in names if name & cues]):
+        return None
+    whole = [name for name in named if name - cues <= FILLER_WORDS]
+    return Box(number, kind, "whole" if whole else "part", min((whole or named)[0] & cues))
 
 
 def _decoded(text: str) -> str:
@@ -167,4 +232,4 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # Python refuses to read numbers of thousands of digits. No character has such a code.
-        return unescape(re.sub(r"&#\d{1000,};?", "\ufffd", text))
+        return unescape(re.sub(r"&#\d{1000,};?", "�", text))

@@ -8,6 +8,7 @@ paragraph stays with its article, and a wordy comment stays out. See Lafferty et
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of, owners
-from tillbook.llm.corpus import bounded_sample, per_text, with_fields
-from tillbook.llm.html_blocks import block_features, leaf_blocks
+from tillbook.llm.corpus import bounded_sample, per_text, uniform, with_fields
+from tillbook.llm.html_blocks import leaf_blocks, lines_of
+from tillbook.llm.html_features import block_features
 from tillbook.llm.learning import descend, forward_backward, viterbi
+from tillbook.llm.page_layouts import made_up_pages
+from tillbook.storage import checkpoint
 
 # A feature of fewer training pages than this says more about one page than about pages.
 MIN_PAGES = 3
-# Longer pages are left out of the training sample, which bounds its size. Extraction has no such limit.
-MAX_TRAINING_BLOCKS = 300
 L2_PENALTY = 1.0
 
 
@@ -35,19 +37,43 @@ class ExtractionModel:
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Training labels for free: the ``html`` and ``main_text`` of the pages whose markup says where the article is."""
+    """Training labels for free: the ``html`` and ``main_text`` of the pages whose markup says where the article is.
 
-    def marked_text(htmls: pa.Array) -> pa.Array:
-        blocks = map(leaf_blocks, htmls.to_pylist())
-        return pa.array(["\n".join(block.text for block in page if block.element.zone == "main") for page in blocks])
+    A page with a name that may or may not stand for chrome, such as "related-work", does not say so.
+    """
+
+    def marked_text(html: str) -> str:
+        blocks = leaf_blocks(html)
+        if any(box.naming == "part" for block in blocks for box in block.element.boxes):
+            return ""
+        return "\n".join(lines_of(block for block in blocks if block.element.zone == "main"))
+
+    main_text = per_text("html", lambda htmls: pa.array(map(marked_text, htmls.to_pylist()), pa.string()), "string")
+    return pages.select("html", main_text.alias("main_text")).where("main_text <> ''")
 
-    return pages.select("html", per_text("html", marked_text, "string").alias("main_text")).where("main_text <> ''")
+
+def train_without_labels(pages: DataFrame, max_pages: int = 1_500) -> ExtractionModel:
+    """Fit the field to ``max_pages`` pages: up to a quarter labelled by their own markup, and the others made up.
+
+    The made-up pages show it where names mislead or are missing, so it works even if no page's markup is of any help.
+    Labels are looked for in ever more of the pages, and in all of them before fewer will do.
+    """
+    wanted = max_pages // 4
+    share = 2 * max(wanted, 1) / max(pages.count(), 1)
+    while True:
+        own = bounded_sample(checkpoint(label_by_markup(pages.where(uniform("html") < share))), wanted)
+        if share >= 1 or own.count() == wanted:
+            break
+        share *= 8
+    labelled = own.union(made_up_pages(pages.sparkSession, max_pages - wanted))
+    return train_extraction_model(checkpoint(labelled), max_pages)
 
 
 def train_extraction_model(labelled: DataFrame, max_pages: int = 1_500) -> ExtractionModel:
     """Fit the field to at most ``max_pages`` distinct rows of ``html`` and ``main_text``, which has a block per line.
 
-    Rows with a null in either column teach nothing. A model trained on no pages extracts nothing.
+    Pages of any length count, but rows with a null in either column teach nothing. A model that has learned nothing
+    would empty every page, so having no labelled text at all is an error; ``train_without_labels`` needs none.
     """
 
     @F.arrow_udf("array<struct<features: array<string>, main: boolean>>")
@@ -57,7 +83,9 @@ def train_extraction_model(labelled: DataFrame, max_pages: int = 1_500) -> Extra
 
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
     pages = sample.select(F.xxhash64("*").alias("order"), describe("html", "main_text").alias("blocks")).toArrow()
-    return _fit([page for page in pages.sort_by("order")["blocks"].to_pylist() if page])
+    if not (described := [page for page in pages.sort_by("order")["blocks"].to_pylist() if page]):
+        raise ValueError("there is no labelled page with any text")
+    return _fit(described)
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
@@ -65,7 +93,7 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
 
     Null, empty and textless pages give an empty text; broken or cut-off markup is read as far as it goes. Every
     row is decoded on its own, without a shuffle, so repeated rows stay and nulls in other columns do not matter.
-    A tie between the labels goes against main text. Columns of the two names are replaced.
+    A tie between the labels goes against main text. Columns of the two names are replaced, and no rows give none.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -74,7 +102,7 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
         odds = [sum([weight(name, 0.0) for name in names]) for page in parsed for names in block_features(page)]
         offsets = offsets_of([len(page) for page in parsed])
         is_main = iter(viterbi(_state_scores(np.array(odds)), model.transitions, offsets).tolist())
-        texts = ["\n".join([block.text for block in page if next(is_main)]) for page in parsed]
+        texts = ["\n".join(lines_of([block for block in page if next(is_main)])) for page in parsed]
         return pa.StructArray.from_arrays([texts, np.diff(offsets)], ["text", "n_blocks"])
 
     return with_fields(pages, per_text("html", extract, "struct<text: string, n_blocks: long>"))
@@ -82,10 +110,16 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
 
 def _labelled_blocks(html: str, main_text: str) -> list[dict]:
     blocks, lines = leaf_blocks(html), {" ".join(line.split()) for line in main_text.split("\n")}
-    if len(blocks) > MAX_TRAINING_BLOCKS:
-        return []
-    described = zip(blocks, block_features(blocks))
-    return [{"features": sorted(names), "main": block.text in lines} for block, names in described]
+    labels = []
+    for _, own in groupby(blocks, lambda block: block.line):
+        own = list(own)
+        least_boxed = min(len(block.element.boxes) for block in own)
+        is_plain = [len(block.element.boxes) == least_boxed for block in own]
+        if lines_of(own)[0] in lines:
+            labels += [True] * len(own)
+        else:
+            labels += is_plain if lines_of(compress(own, is_plain))[0] in lines else [False] * len(own)
+    return [{"features": sorted(names), "main": main} for names, main in zip(block_features(blocks), labels)]
 
 
 def _fit(pages: list[list[dict]]) -> ExtractionModel:
@@ -106,7 +140,7 @@ def _fit(pages: list[list[dict]]) -> ExtractionModel:
         surplus = np.bincount(columns, (states[:, 1] - labels)[rows], len(numbers))
         return np.concatenate([moves.ravel() - observed_moves, surplus]) + L2_PENALTY * parameters
 
-    fitted = descend(gradient, np.zeros(4 + len(numbers)), steps=60, rate=0.2)
+    fitted = descend(gradient, np.zeros(4 + len(numbers)), steps=120, rate=0.3)
     return ExtractionModel(dict(zip(numbers, fitted[4:].tolist())), fitted[:4].reshape(2, 2))
 
 

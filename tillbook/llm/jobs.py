@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables of a folder: ``documents``, ``labels`` and ``benchmark``."""
+"""The corpus operators applied to the tables of a folder: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tillbook.llm.collocations import mine_collocations
 from tillbook.llm.corpus import broadcast_if_small, fold_of, read_table
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_dedup import find_exact_duplicates
+from tillbook.llm.html_extraction import extract_main_text, train_without_labels
 from tillbook.llm.jaccard_join import find_near_duplicates
 from tillbook.llm.language import identify_language, train_language_model
 from tillbook.llm.licenses import scan_licenses
@@ -22,13 +23,14 @@ from tillbook.storage import output_folder
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. A fifth of the documents is ``held_out`` of training, to measure the model on.
 
-    Labels supply the confirmed toxic examples and the class prior; no document is shown to the model as clean.
+    Labels supply the confirmed toxic examples; no document is shown to the model as clean. If some are labelled clean,
+    the labels also give the class prior, and otherwise it is estimated.
     """
     held_out = fold_of("doc_id", 5).eqNullSafe(0)
     docs = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
     labels = read_table(spark, folder, "labels").where(~held_out)
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    prior = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    (prior,) = labels.agg(F.expr("nullif(avg(int(toxic)), 1)")).first()
     confirmed = docs.join(broadcast_if_small(labels.where("toxic").select("doc_id")), "doc_id", "left_semi")
     model = train_toxicity_model(confirmed, docs.where("NOT held_out"), prior)
     return score_toxicity(docs, model).drop("text")
@@ -42,6 +44,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, train_without_labels(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those that equal it but for white space."""
     return find_exact_duplicates(read_table(spark, folder, "documents"))
