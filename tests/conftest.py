@@ -8,7 +8,7 @@ from tests.support import write_sources
 from tillbook.session import build_session
 from tillbook.sources.tables import Sources
 
-# Tests read only the totals of completed stages from the event log.
+# Tests read only the ends of jobs and the totals of completed stages from the event log.
 UNLOGGED_EVENTS = [
     *(f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
     *(

@@ -172,21 +172,35 @@ def settings(spark: SparkSession, changed: dict[str, str]):
 
 
 @contextmanager
-def rows_read(spark: SparkSession):
-    """A list that is filled, when the block ends, with the rows that each of its stages read from files."""
+def logged_events(spark: SparkSession, kind: str):
+    """A list that is filled, when the block ends, with the events of one kind that Spark logged during it."""
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
-    wait_for_log, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
+    wait_for_log, found = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, []
     wait_for_log()
     start = log.stat().st_size
-    yield counts
+    yield found
     wait_for_log()
     with log.open() as events:
         events.seek(start)
-        stages = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerStageCompleted"')]
+        found += [json.loads(line) for line in events if line.startswith(f'{{"Event":"SparkListener{kind}"')]
+
+
+@contextmanager
+def rows_read(spark: SparkSession):
+    """A list that is filled, when the block ends, with the rows that each of its stages read from files."""
+    counts = []
+    with logged_events(spark, "StageCompleted") as stages:
+        yield counts
     totals = (total for stage in stages for total in stage["Stage Info"]["Accumulables"])
     counts += [total["Value"] for total in totals if total["Name"] == "internal.metrics.input.recordsRead"]
 
 
+def delivered(output: Path, run_date: str, cadence: str, country: str, part: str = "deliveries") -> str:
+    """The one file of a delivery."""
+    (file,) = (output / part / f"run_date={run_date}" / f"cadence={cadence}" / f"country={country}").glob("part-*")
+    return file.read_text(encoding="utf-8")
+
+
 def data_files(folder: Path) -> set[Path]:
     """The data files below a folder. Their names are unique, so any rewrite changes this set."""
     return {file.relative_to(folder) for file in folder.rglob("part-*")}

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from tests.support import Tills, assert_same_rows, rows_read, values, write_sources
+from tillbook.facts.orders import reported_order_lines
 from tillbook.plans import catalog
-from tillbook.reports.rows import report_rows
+from tillbook.reports.rows import report_calendar, report_rows
 from tillbook.session import run_concurrently
 from tillbook.sources.dated import STORED_CLOCKS
 from tillbook.sources.schemas import SCHEMAS
@@ -52,6 +53,20 @@ def test_a_report_skips_the_other_months_of_its_country(spark, dated, report, ta
     assert 0 < max(stages) < history / 5
 
 
+@pytest.mark.parametrize("report", ["report_gt", "report_gt_invoiced_lines", "report_gt_all_units"])
+def test_order_lines_are_skipped_by_either_of_their_clocks(spark, dated, report):
+    spec = catalog.REPORTS[report]
+    with rows_read(spark) as stages:
+        reported_order_lines(dated, spec, report_calendar(spec, RUN_DATES)).collect()
+    products = dated["product_product"].count()
+    assert 0 < max(set(stages) - {products}) < dated["sale_order_line"].count() / 5
+
+
+def test_a_line_is_found_by_its_own_date_however_far_that_is_from_its_header(spark, edges):
+    rows = report_rows(edges, catalog.GT_ALL_UNITS, [date(2025, 4, 1)])
+    assert values(rows.where("period = 'mtd' AND row_kind = 'store'"), "sales") == [(1 + 20,)]
+
+
 @pytest.mark.parametrize(("cutoff_hour", "sales"), [(0, 1 + 10), (5, 10 + 100), (8, 100 + 1000)])
 def test_another_cutoff_hour_reaches_into_the_neighbouring_dates(spark, edges, cutoff_hour, sales):
     rows = report_rows(edges, replace(catalog.SV, cutoff_hour=cutoff_hour), [date(2025, 4, 1)])
@@ -60,8 +75,13 @@ def test_another_cutoff_hour_reaches_into_the_neighbouring_dates(spark, edges, c
 
 @pytest.fixture(scope="module")
 def edges(spark, tmp_path_factory) -> Sources:
-    """Sales just before and after 05:00 at both ends of March."""
+    """Sales just before and after 05:00 at both ends of March, and order lines that are dated unlike their headers."""
     tills = Tills("SV").sell(1, at="2025-03-01 02:00").sell(10, at="2025-03-01 07:00")
     tills.sell(100, at="2025-04-01 02:00").sell(1000, at="2025-04-01 07:00")
     folder = tmp_path_factory.mktemp("edges")
-    return dated_copy(spark, write_sources(folder / "raw", **tills.tables()), folder)
+    dated = [(1, "2023-07-09", "2025-03-09"), (20, None, "2025-03-09"), (300, "2025-03-09", None)]
+    order_lines = [
+        {"invoice_status": "invoiced", "price_subtotal": amount, "date_order": ordered, "create_date": created}
+        for amount, ordered, created in dated
+    ]
+    return dated_copy(spark, write_sources(folder / "raw", sale_order_line=order_lines, **tills.tables()), folder)

@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
@@ -71,9 +71,9 @@ def _option(parameter: inspect.Parameter) -> dict:
         kind = next(member for member in get_args(kind) if member is not NoneType)
     if get_origin(kind) is Sequence:
         kind, option["nargs"] = get_args(kind)[0], "+"
-    if kind is date:
-        required = parameter.default is not None
-        return option | {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": required}
+    if kind in (date, datetime):
+        shape = "YYYY-MM-DD" if kind is date else "YYYY-MM-DDTHH:MM"
+        return option | {"type": kind.fromisoformat, "metavar": shape, "required": parameter.default is not None}
     if kind is bool:
         return {"action": "store_true"}
     values = {"choices": get_args(kind)} if get_origin(kind) is Literal else {"type": kind}

@@ -7,7 +7,7 @@ the join to trip over. Where it does not, the ``join_`` functions salt the hot k
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.classify import is_non_merchandise, merchandise_units
@@ -15,7 +15,7 @@ from tillbook.functions.dates import business_date, month_of
 from tillbook.operators.frames import MEASURES, sum_by
 from tillbook.operators.skew import salted_join
 from tillbook.plans.spec import ProductRule
-from tillbook.rules import INVOICED
+from tillbook.rules import ANY_STATE_COUNTRIES, INVOICED
 from tillbook.sources.schemas import LINE_ORDER, LINE_PRODUCT, LINE_USER, ORDER_SESSION, Link
 from tillbook.sources.tables import Sources
 
@@ -75,6 +75,11 @@ def invoiced_orders(sources: Sources) -> DataFrame:
     return orders.withColumns({"business_date": day, "month": month_of(day)})
 
 
+def is_reported_state() -> Column:
+    """Whether the ``country`` of a line counts an order in this ``state`` as a sale."""
+    return F.col("country").isin(*ANY_STATE_COUNTRIES) | (F.col("state") == INVOICED)
+
+
 def session_stores(sources: Sources) -> DataFrame:
     """The ``store`` of every session whose till is known."""
     sessions = sources["pos_session"].where("config_name IS NOT NULL")

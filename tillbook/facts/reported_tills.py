@@ -2,7 +2,7 @@
 
 A line and its order may be dated far apart, so only the table whose clock a report follows can be filtered by
 date. The other one is narrowed to the ranges of order ids that this leaves. Each is scanned once into a slice,
-and id ranges, hot keys and figures all come from the slices.
+by a job that gathers its id ranges and hot keys on the way.
 """
 
 from collections.abc import Mapping
@@ -10,18 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import (
-    apply_product_rule,
-    indexed_lines,
-    join_orders,
-    join_stores,
-    pos_lines,
-    pos_orders,
-    with_orders_of,
-)
+from tillbook.facts.pos import apply_product_rule, indexed_lines, join_orders, join_stores, pos_orders
 from tillbook.functions.columns import any_of
 from tillbook.functions.dates import business_date
-from tillbook.operators.key_ranges import near_keys
 from tillbook.operators.periods import within_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
@@ -68,13 +59,15 @@ def with_till_slices(
         dated = sources.where("pos_order", any_of(reported[spec] for spec in by_order))
         if not by_line:
             sources = dated = dated.sliced("pos_order", unread)
-        of_dated_order = near_keys("order_id", dated["pos_order"].select("id"))
+        of_dated_order = dated.near_ids_of("pos_order", "order_id")
         needed.append(country.isin([spec.country for spec in by_order]) & of_dated_order)
 
     has_product_rule = any(spec.tills.products != ProductRule() for spec in calendars)
     unread_of_lines = [*unread, "id"] if has_product_rule else [*unread, "id", "product_id"]
     sources = sources.where("pos_order_line", any_of(needed)).sliced("pos_order_line", unread_of_lines)
-    return with_orders_of(pos_lines(sources), sources).sliced("pos_order", unread) if by_line else sources
+    if not by_line:
+        return sources
+    return sources.where("pos_order", sources.near_ids_of("pos_order_line", "id")).sliced("pos_order", unread)
 
 
 def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:

@@ -20,7 +20,6 @@ from tillbook.facts.pos import (
     pos_orders,
     product_categories,
     users,
-    with_orders_of,
 )
 from tillbook.functions.classify import is_non_merchandise, merchandise_units, section_of
 from tillbook.functions.columns import ColumnOrName, any_of, column, mapped
@@ -81,21 +80,9 @@ def pos_sales_fact(
         of_dated_order = near_keys("order_id", sources["pos_order"].where(in_months("create_date")).select("id"))
         needed = _by_country_clock(of_dated_order, in_months("create_date"))
         sources = sources.where("pos_order_line", needed).sliced("pos_order_line", ["loaded_at"])
-        sources = with_orders_of(pos_lines(sources), sources).sliced("pos_order", ["loaded_at"])
-    event_ts = _by_country_clock("order_ts", "line_ts")
-    non_merchandise = any_of(
-        (F.col("country") == country) & is_non_merchandise("category", listed)
-        for country, listed in TILL_NON_MERCHANDISE.items()
-    )
-    categorised = join_products(indexed_lines(sources), product_categories(sources), sources, "left")
-    orders = join_stores(pos_orders(sources), sources, "left")
-    fact = join_orders(categorised, orders, sources, "left").withColumns(
-        {
-            "event_ts": event_ts,
-            "business_date": business_date(event_ts),
-            "merchandise_units": merchandise_units("units", non_merchandise),
-        }
-    )
+        sources = sources.where("pos_order", sources.near_ids_of("pos_order_line", "id"))
+        sources = sources.sliced("pos_order", ["loaded_at"])
+    fact = resolved_till_lines(sources)
     columns = """line_id bigint, country string, user_id bigint, doc string, state string, store string,
         category string, event_ts timestamp_ntz, business_date date, amount decimal(18,2),
         units decimal(18,4), merchandise_units decimal(18,4), month date"""
@@ -128,6 +115,24 @@ def _check_no_month_vanished(reloaded: DataFrame, path: str, first: date, last:
         raise ControlTotalError(f"pos_sales_fact holds months that its source no longer has: {sorted(vanished)}")
 
 
+def resolved_till_lines(sources: Sources) -> DataFrame:
+    """Every receipt line with its order, store and category, and the date and units by its country's rules."""
+    event_ts = _by_country_clock("order_ts", "line_ts")
+    non_merchandise = any_of(
+        (F.col("country") == country) & is_non_merchandise("category", listed)
+        for country, listed in TILL_NON_MERCHANDISE.items()
+    )
+    categorised = join_products(indexed_lines(sources), product_categories(sources), sources, "left")
+    orders = join_stores(pos_orders(sources), sources, "left")
+    return join_orders(categorised, orders, sources, "left").withColumns(
+        {
+            "event_ts": event_ts,
+            "business_date": business_date(event_ts),
+            "merchandise_units": merchandise_units("units", non_merchandise),
+        }
+    )
+
+
 def order_sales_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the categorised lines of Guatemala's confirmed sales orders in local currency, by month.
 

@@ -1,5 +1,8 @@
 """Business dates and period titles. Timestamps carry no zone, so the session's zone never matters."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +35,12 @@ def load_month(loaded_at: ColumnOrName = "loaded_at") -> Column:
     return month_of(column(loaded_at).cast("date"))
 
 
+def is_among(day: str, dates: Collection[date]) -> Column:
+    """``isin`` for years' worth of dates, built as one expression instead of one call to the JVM for each."""
+    listed = ", ".join(f"DATE '{value}'" for value in sorted(dates))
+    return F.expr(f"{day} IN ({listed})" if dates else "false")
+
+
 def first_run_after(loaded_at: ColumnOrName) -> Column:
     """The date of the first daily run that sees a row. A row loaded on the very hour is seen."""
     return F.date_add(business_date(column(loaded_at) - F.expr("INTERVAL 1 MICROSECOND"), RUN_HOUR), 1)

@@ -5,21 +5,30 @@ ranges lets a scan of the table they point to skip most row groups, and keeps th
 the join's shuffle. If ids are scattered, the ranges are merely wider.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import any_of
-
 MAX_RANGES = 16
 # Ids are grouped by their logarithm, so a stray huge one costs one range, and there are at most 63 * 512 groups.
 GROUPS_PER_DOUBLING = 512
+# Document numbers count up within each of their series. So many series are told apart, and share so many ranges.
+MAX_SERIES = 4_096
+MAX_NUMBER_RANGES = 256
+
+_LEADING_BITS = GROUPS_PER_DOUBLING.bit_length()
 
 
 def near_keys(column: str, keys: DataFrame) -> Column:
     """A filter that passes every value of the only column of ``keys``, and what lies closely between them."""
-    return any_of(F.expr(f"{column} BETWEEN {low}L AND {high}L") for low, high in key_ranges(keys))
+    return in_ranges(column, key_ranges(keys))
+
+
+def in_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """A filter that passes the ids in any of the ranges, bounds included."""
+    return F.expr(" OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in ranges) or "false")
 
 
 def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
@@ -30,7 +39,51 @@ def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
         .groupBy(F.expr(f"floor(log2(greatest(key, 1)) * {GROUPS_PER_DOUBLING})"))
         .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"))
     )
-    spans = sorted((group.low, group.high) for group in groups.collect())
+    return _bridged(sorted((group.low, group.high) for group in groups.collect()))
+
+
+def key_cells(column: str) -> Column:
+    """An aggregate from which ``cell_ranges`` tells about the same as ``key_ranges``, but which needs no shuffle.
+
+    A cell is all ids with the same leading bits. The negative ones share a single cell.
+    """
+    trailing = f"greatest(length(bin({column})) - {_LEADING_BITS}, 0)"
+    cell = f"if({column} < 0, -1, shiftleft(shiftright({column}, {trailing}), {trailing}))"
+    return F.expr(f"struct(min({column}) AS least, max({column}) AS greatest, collect_set({cell}) AS cells)")
+
+
+def cell_ranges(least: int, greatest: int, cells: list[int]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that cover the ids which ``key_cells`` has seen."""
+
+    def span(cell: int) -> tuple[int, int]:
+        last = cell + (1 << max(cell.bit_length() - _LEADING_BITS, 0)) - 1
+        return least if cell < 0 else max(cell, least), min(last, greatest)
+
+    return _bridged([span(cell) for cell in sorted(cells)])
+
+
+def near_numbers(column: str, numbers: DataFrame) -> Column:
+    """``near_keys`` for document numbers: texts that are a series followed by a counter."""
+    series = (
+        numbers.toDF("number")
+        .where("number IS NOT NULL")
+        .groupBy(F.expr("trim(TRAILING '0123456789' FROM number)"))
+        .agg(F.expr("hex(min(number)) AS low"), F.expr("hex(max(number)) AS high"))
+    )
+    spans = series.orderBy("low").limit(MAX_SERIES).collect()
+    step = len(spans) // MAX_NUMBER_RANGES + 1
+    neighbours = (spans[first : first + step] for first in range(0, len(spans), step))
+    tests = [
+        f"{column} BETWEEN string(X'{some[0].low}') AND string(X'{max(span.high for span in some)}')"
+        for some in neighbours
+    ]
+    if len(spans) == MAX_SERIES:
+        tests.append(f"{column} >= string(X'{spans[-1].low}')")
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _bridged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans, joined across all but the widest gaps."""
     if not spans:
         return []
     widest_gaps_first = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])

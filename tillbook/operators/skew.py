@@ -7,7 +7,7 @@ the lookup are copied to meet them.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No more keys than this can be hot, which bounds both the sketch and the copied lookup rows.
@@ -23,10 +23,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     """For each column, the values, null included, that would each fill half a partition. One pass finds them all."""
-    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    sketches = (f"approx_top_k({column}, {most}, {10 * most})" for column in columns)
-    ((total, *tops),) = rows.selectExpr("count(*)", *sketches).collect()
-    return {column: [key for key, count in top if count * most > total] for column, top in zip(columns, tops)}
+    (found,) = rows.select(*(hot_values(rows.sparkSession, column) for column in columns)).collect()
+    return dict(zip(columns, found))
+
+
+def hot_values(spark: SparkSession, column: str, counters: int = 10 * MAX_HOT_KEYS) -> Column:
+    """The aggregate behind ``hot_keys``, from a sketch of at most so many ``counters``."""
+    most = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS, counters // 3)
+    top = f"approx_top_k({column}, {most}, {min(10 * most, counters)})"
+    return F.expr(f"filter({top}, entry -> entry.count * {most} > count(*)).item")
 
 
 def salted_join(

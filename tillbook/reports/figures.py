@@ -7,6 +7,7 @@ into a store, so lookups meet a few rows instead of all lines and the channel is
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from tillbook.functions.text import title_case
 from tillbook.operators.frames import sum_by
 from tillbook.operators.periods import RUN_PERIOD, in_dates, period_totals, side_by_side
 from tillbook.plans.calendar import Calendar
-from tillbook.plans.spec import ReportSpec
+from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
 from tillbook.rules import CHANNEL, LOOKUP_CODE_COLUMNS
+from tillbook.session import run_together
 from tillbook.sources.dated import Clock
 from tillbook.sources.lookups import store_names
 from tillbook.sources.tables import Sources
@@ -38,11 +40,37 @@ ROW_KEYS = {
     "till_branches": ("store", "store_key", "user_id"),
     "flat_invoices": ("store_key", "store", "own_side"),
 }
+_TILLS = ("pos_order_line", "pos_order")
+_BOOKS = ("ledger_document", "journal_entry", "business_units")
+_TABLES = {
+    "till_stores": (*_TILLS, "pos_session"),
+    "till_branches": (*_TILLS, "res_users"),
+    "till_users": (*_TILLS, "pos_session", "res_users"),
+    "mapped_users": (*_TILLS, "res_users"),
+    "tills_and_orders": (*_TILLS, "sale_order_line", "res_users"),
+    "flat_invoices": ("flat_invoice",),
+    "movements": ("branch_movement", "business_units"),
+    "ledger_documents": _BOOKS,
+    "journal_postings": _BOOKS,
+}
 
 
 def store_figures(sources: Sources, spec: ReportSpec, calendar: Calendar) -> DataFrame:
     """The figures of the report's rows for every run in the calendar, each with its ``section``."""
-    return split_sections(_BUILDERS[spec.model](sources, spec, calendar), spec)
+    # Opening a table takes a job of its own, for which the slices need not wait.
+    figures, *_ = run_together(
+        sources.spark,
+        lambda: _BUILDERS[spec.model](sources, spec, calendar),
+        *(partial(sources.__getitem__, table) for table in tables_read(spec)),
+    )
+    return split_sections(figures, spec)
+
+
+def tables_read(spec: ReportSpec) -> tuple[str, ...]:
+    """The source tables that a report's figures come from."""
+    rules = {"tills_and_orders": (spec.tills, spec.orders)}.get(spec.model, (spec.tills,))
+    has_product_rule = spec.model in TILL_MODELS and any(rule.products != ProductRule() for rule in rules)
+    return (*_TABLES[spec.model], "product_product") if has_product_rule else _TABLES[spec.model]
 
 
 def split_sections(figures: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -123,10 +151,11 @@ def seller_subtotals(sources: Sources, spec: ReportSpec, calendar: Calendar) ->
 
     by_till_label = ("till_label", seller_store("till_label"))
     by_order_label = ("order_label", F.upper("order_label"))
-    tills = labelled(reported_till_lines(sources, spec, calendar), *by_till_label)
-    orders = labelled(
-        reported_order_lines(sources, spec, calendar),
-        *(by_order_label if spec.orders.basis == "confirmed_orders" else by_till_label),
+    of_orders = by_order_label if spec.orders.basis == "confirmed_orders" else by_till_label
+    tills, orders = run_together(
+        sources.spark,
+        lambda: labelled(reported_till_lines(sources, spec, calendar), *by_till_label),
+        lambda: labelled(reported_order_lines(sources, spec, calendar), *of_orders),
     )
     return tills.withColumn("is_order", F.lit(False)).unionByName(orders.withColumn("is_order", F.lit(True)))
 

@@ -14,7 +14,7 @@ from tillbook.functions.measures import (
     total_growth_from_sums,
 )
 from tillbook.functions.numbers import cut_to_whole, ratio
-from tillbook.operators.currency import at_feed_rate, at_table_rate, join_rate_as_of
+from tillbook.operators.currency import at_feed_rate, at_table_rate
 from tillbook.operators.frames import typed
 from tillbook.operators.literals import literal_table
 from tillbook.operators.totals import number_rows, section_and_grand_totals
@@ -49,8 +49,13 @@ def report_rows(
     ``rates`` replaces the report's own source of rates, and is shaped like the result of ``run_rates``.
     """
     figures = store_figures(sources, spec, report_calendar(spec, run_dates))
-    rows = finish_rows(figures, run_rates(sources, spec, run_dates) if rates is None else rates, spec)
-    return typed(rows.withColumn("store_type", F.lit(spec.store_type)), REPORT_ROWS, missing_as_null=True)
+    return rows_of_figures(figures, run_rates(sources, spec, run_dates) if rates is None else rates, spec)
+
+
+def rows_of_figures(figures: DataFrame, rates: DataFrame, spec: ReportSpec) -> DataFrame:
+    """The second half of ``report_rows``, for a caller who has the figures and rates already."""
+    rows = finish_rows(figures, rates, spec).withColumn("store_type", F.lit(spec.store_type))
+    return typed(rows, REPORT_ROWS, missing_as_null=True)
 
 
 def finish_rows(figures: DataFrame, runs: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -84,8 +89,17 @@ def run_rates(sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) ->
     if spec.rate.source == "feed":
         feed = feed_rates(sources, [spec.currency], as_quoted=True).selectExpr("rate_date AS run_date", "rate")
         return runs.join(feed, "run_date", "left")
-    dollars = runs.withColumn("currency_id", F.lit(DOLLAR_ID))
-    return join_rate_as_of(dollars, table_rates(sources), "currency_id", "run_date").select("run_date", "rate")
+    # Runs take their place among the rates, and each looks back to the last of those.
+    quotes = table_rates(sources).selectExpr("currency_id", "rate_date AS run_date", "struct(rate) AS quote")
+    timeline = quotes.union(runs.selectExpr(str(DOLLAR_ID), "run_date", "NULL"))
+    latest = "last(quote, true) OVER (PARTITION BY currency_id ORDER BY run_date) AS latest"
+    return timeline.selectExpr("*", latest).where("quote IS NULL").select("run_date", "latest.rate")
+
+
+def settled_rates(sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) -> DataFrame:
+    """``run_rates``, looked up once and for all, so that a report's rows and its mail are sure to agree."""
+    rates = run_rates(sources, spec, run_dates)
+    return literal_table(sources.spark, rates.collect(), rates.schema)
 
 
 def _store_rows(figures: DataFrame, spec: ReportSpec) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     # Skip the sorts of a merge join when every measured partition of one side fits a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each task of a slice reports a few kilobytes of statistics, which count as results.
+    "spark.driver.maxResultSize": "8g",
     # A scheduled run generates far more than the default hundred classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -47,3 +49,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         # Wrapped once per item: each thread needs its own copy of the caller's job group and pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for different jobs that do not depend on each other."""
+    return run_concurrently(spark, lambda job: job(), jobs)

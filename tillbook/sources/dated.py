@@ -1,9 +1,11 @@
 """The layout of sources that are kept by date, and the filter that reads only some dates of them.
 
 Such a table has a folder for each ``month`` and files sorted by ``business_date``. Spark skips nothing by a
-timestamp without time zone, but it does skip folders and row groups by these two columns.
+timestamp without time zone, but it does skip folders and row groups by these two columns. Sales order lines
+are reported by two clocks, their header's and their own, so within each month they are kept by ``line_month`` too.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -15,8 +17,6 @@ from tillbook.functions.columns import any_of
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import CUTOFF_HOUR
 
-DATE_FIELDS = (StructField("business_date", DateType()), StructField("month", DateType()))
-
 
 class Clock(NamedTuple):
     """The column that dates a row, and the hour at which its day starts."""
@@ -36,20 +36,40 @@ STORED_CLOCKS = {
 }
 
 
-def is_dated(table: str, stored: StructType) -> bool:
-    """Whether a table has the columns that ``dated_source_load`` adds, so that its dates follow the stored clock."""
-    has_dates = all(field in stored.fields for field in DATE_FIELDS)
-    return table in STORED_CLOCKS and has_dates and {"load", "batch"} <= set(stored.names)
+class StoredDate(NamedTuple):
+    """The columns that hold the ``day`` and the ``month`` of a row by one clock."""
+
+    clock: Clock
+    day: str = "business_date"
+    month: str = "month"
+
+    def fields(self) -> list[StructField]:
+        return [StructField(self.day, DateType()), StructField(self.month, DateType())]
+
+
+_SECOND_DATES = {"sale_order_line": (StoredDate(Clock("create_date", CUTOFF_HOUR), "line_date", "line_month"),)}
+
+
+def dates_to_store(table: str) -> tuple[StoredDate, ...]:
+    """The dates by which a table is kept, from the outer folders to the inner ones."""
+    return (StoredDate(STORED_CLOCKS[table]), *_SECOND_DATES.get(table, ())) if table in STORED_CLOCKS else ()
+
+
+def stored_dates(table: str, stored: StructType) -> tuple[StoredDate, ...]:
+    """Those of them that a stored table has. None count unless ``dated_source_load`` wrote it, and so set them."""
+    if not {"load", "batch"} <= set(stored.names):
+        return ()
+    return tuple(dates for dates in dates_to_store(table) if all(field in stored.fields for field in dates.fields()))
 
 
-def on_stored_dates(table: str, clock: Clock, calendar: Calendar) -> Column:
-    """A filter on a dated table's own date columns that passes every row which ``clock`` puts in the calendar."""
-    stored = STORED_CLOCKS[table]
-    if clock.column != stored.column:
+def on_stored_dates(dates: Iterable[StoredDate], clock: Clock, calendar: Calendar) -> Column:
+    """A filter on a table's stored dates that passes every row which ``clock`` puts in the calendar."""
+    stored = next((some for some in dates if some.clock.column == clock.column), None)
+    if stored is None:
         return F.lit(True)
-    slack = timedelta(days=0 if clock == stored else 1)
+    slack = timedelta(days=0 if clock == stored.clock else 1)
     return any_of(
-        F.col("month").between((start - slack).replace(day=1), end + slack)
-        & F.col("business_date").between(start - slack, end + slack)
+        F.col(stored.month).between((start - slack).replace(day=1), end + slack)
+        & F.col(stored.day).between(start - slack, end + slack)
         for start, end in calendar.ranges()
     )

@@ -1,24 +1,29 @@
 """Access to the source tables in one folder."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from copy import copy
-from datetime import date
 from threading import RLock
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillbook.functions.dates import first_run_after
-from tillbook.operators.key_ranges import near_keys
-from tillbook.operators.skew import hot_keys
+from tillbook.operators.key_ranges import cell_ranges, in_ranges, key_cells, near_keys
+from tillbook.operators.literals import literal_table
+from tillbook.operators.observed import observed
+from tillbook.operators.skew import hot_keys, hot_values
 from tillbook.plans.calendar import Calendar
-from tillbook.sources.dated import DATE_FIELDS, Clock, is_dated, on_stored_dates
+from tillbook.sources.dated import Clock, StoredDate, on_stored_dates, stored_dates
+from tillbook.sources.frontier import LoadFrontier
 from tillbook.sources.schemas import LINKS, SCHEMAS, Link, check_schema
 from tillbook.storage import checkpoint, is_folder
 
+# The column by whose values a slice of a table narrows the table that it is joined to.
+_NARROWING_IDS = {"pos_order": "id", "pos_order_line": "order_id", "journal_entry": "created_by"}
+# The size of the hot-key sketch that each task of a slice sends to the driver: about 12 KB for a column.
+SLICE_SKETCH_COUNTERS = 768
 # A stream that has to catch up on history still commits its progress at least this often.
 MAX_BATCH_BYTES = 1 << 40
 
@@ -30,6 +35,14 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
+class _Slice(NamedTuple):
+    """The rows that stand in for a table, how many of a view's changes they have been through, and their ids."""
+
+    rows: DataFrame
+    applied: int = 0
+    id_ranges: list[tuple[int, int]] | None = None
+
+
 class Sources:
     """The source tables under ``folder``: one Parquet file or folder, ``<table>.parquet``, for each.
 
@@ -42,17 +55,32 @@ class Sources:
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
-        self._stored: dict[str, DataFrame] = {}
+        self._stored: dict[str, tuple[DataFrame, tuple[StoredDate, ...]]] = {}
         self._locks = {table: RLock() for table in SCHEMAS}
-        # A sliced table's stored rows, and how many of the changes they have been through already.
-        self._slices: dict[str, tuple[DataFrame, int]] = {}
+        self._slices: dict[str, _Slice] = {}
         self._hot_keys: dict[str, dict[str, list]] = {table: {} for table in SCHEMAS}
+        self._frontiers: dict[str, LoadFrontier] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows, applied = self._slices.get(table) or (self._read(table), 0)
+        rows, applied, _ = self._slices.get(table) or _Slice(self._read(table)[0])
         for change in self._changes[applied:]:
             rows = change(table, rows)
-        return rows.select(*SCHEMAS[table].names) if self._is_dated(table) else rows
+        return rows.select(*SCHEMAS[table].names) if self._dates(table) else rows
+
+    def files(self, table: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each of the table's files. None of them is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(table))
+        return listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+    def in_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's ``files``."""
+        self._read(table)
+        if not paths:
+            return literal_table(self.spark, [], SCHEMAS[table])
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if is_folder(self.spark, self._path(table)):
+            reader = reader.option("basePath", self._path(table))
+        return reader.parquet(*paths).select(*SCHEMAS[table].names)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of its files, oldest first."""
@@ -75,7 +103,7 @@ class Sources:
 
     def near_days(self, table: str, clock: Clock, calendar: Calendar) -> Column:
         """A condition for ``where`` that passes all rows of the calendar's days, and skips what the layout allows."""
-        return on_stored_dates(table, clock, calendar) if self._is_dated(table) else F.lit(True)
+        return on_stored_dates(self._dates(table), clock, calendar)
 
     def during(self, table: str, clock: Clock, calendar: Calendar) -> Self:
         """A view in which one table is filtered by ``near_days``. Rows of other days may remain."""
@@ -91,17 +119,41 @@ class Sources:
     def sliced(self, table: str, unread: Collection[str] = ()) -> Self:
         """Scan ``table`` once, as this view shows it, and return a view that reads the stored result from then on.
 
-        The ``unread`` columns are null in it. A table that is a slice already is left as it is.
+        The same job gathers the slice's hot keys and ranges of ids, so planning its joins takes no further pass. The
+        ``unread`` columns are null in it. A table that is a slice already is left as it is.
         """
         if self.is_sliced(table):
             return self
-        blanks = {name: F.lit(None).cast(SCHEMAS[table][name].dataType) for name in unread}
-        rows = self[table].selectExpr("*", "struct(_metadata.row_index) AS _metadata").withColumns(blanks)
-        sliced = copy(self)
-        sliced._slices = self._slices | {table: (checkpoint(rows), len(self._changes))}
-        sliced._hot_keys = self._hot_keys | {table: {}}
+        columns = (
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" if field.name in unread else field.name
+            for field in SCHEMAS[table]
+        )
+        rows = self[table].selectExpr(*columns, "struct(_metadata.row_index) AS _metadata")
+        linked = [link.column for link in LINKS if link.table == table and link.column not in unread]
+        figures = {column: hot_values(self.spark, column, SLICE_SKETCH_COUNTERS) for column in linked}
+        if table in _NARROWING_IDS:
+            figures["ids"] = key_cells(_NARROWING_IDS[table])
+        stored, found = observed(rows, checkpoint, figures)
+        sliced = self.with_rows(table, stored, cell_ranges(*found.pop("ids")) if "ids" in found else None)
+        sliced._hot_keys[table] |= found
         return sliced
 
+    def with_rows(self, table: str, rows: DataFrame, id_ranges: list[tuple[int, int]] | None = None) -> Self:
+        """A view in which ``rows``, with a ``_metadata.row_index`` of their own, are a slice of the table."""
+        replaced = copy(self)
+        replaced._slices = self._slices | {table: _Slice(rows, len(self._changes), id_ranges)}
+        replaced._hot_keys = self._hot_keys | {table: {}}
+        return replaced
+
+    def near_ids_of(self, table: str, column: str) -> Column:
+        """A filter on ``column`` of another table that passes all rows which ``table`` joins to, and few others.
+
+        For a slice this costs nothing; otherwise the table's ids are read once, right away.
+        """
+        if self.is_sliced(table) and (known := self._slices[table].id_ranges) is not None:
+            return in_ranges(column, known)
+        return near_keys(column, self[table].select(_NARROWING_IDS[table]))
+
     def is_sliced(self, table: str) -> bool:
         """Whether this view reads the table from a stored slice."""
         return table in self._slices
@@ -116,19 +168,22 @@ class Sources:
                 known |= hot_keys(self[link.table], *(other.column for other in LINKS if other.table == link.table))
         return known[link.column]
 
-    def next_run(self, table: str) -> date:
-        """The first daily run that is still to come, going by the table's latest load. Earlier runs are closed."""
-        return self[table].select(first_run_after(F.max("loaded_at"))).first()[0] or date.min
+    def frontier(self, table: str) -> LoadFrontier:
+        """How far the whole stored table has been loaded. It is read for this once, however often that is asked."""
+        with self._locks[table]:
+            if table not in self._frontiers:
+                self._frontiers[table] = LoadFrontier.of(self._read(table)[0], key=SCHEMAS[table].names[0])
+        return self._frontiers[table]
 
-    def _is_dated(self, table: str) -> bool:
-        return not self.is_sliced(table) and is_dated(table, self._read(table).schema)
+    def _dates(self, table: str) -> tuple[StoredDate, ...]:
+        return () if self.is_sliced(table) else self._read(table)[1]
 
-    def _read(self, table: str) -> DataFrame:
+    def _read(self, table: str) -> tuple[DataFrame, tuple[StoredDate, ...]]:
         with self._locks[table]:
             if table not in self._stored:
-                dates = DATE_FIELDS if is_dated(table, self._checked_schema(table)) else ()
-                reader = self.spark.read.schema(StructType([*SCHEMAS[table], *dates]))
-                self._stored[table] = reader.parquet(self._path(table))
+                dates = stored_dates(table, self._checked_schema(table))
+                schema = StructType([*SCHEMAS[table], *(field for stored in dates for field in stored.fields())])
+                self._stored[table] = self.spark.read.schema(schema).parquet(self._path(table)), dates
         return self._stored[table]
 
     def _path(self, table: str) -> str:

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import business_date, first_run_after, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import stack, typed
+from tillbook.operators.literals import literal_table
+from tillbook.operators.observed import observed
 from tillbook.plans.calendar import DEFAULT_RUN_DATE, as_date
 from tillbook.session import run_concurrently
-from tillbook.sources.dated import STORED_CLOCKS
-from tillbook.sources.sinks import partition_writer, read_table, rebalance
+from tillbook.sources.dated import dates_to_store, stored_dates
+from tillbook.sources.sinks import partition_values, partition_writer, read_table, rebalance
 from tillbook.sources.tables import Sources
 from tillbook.storage import output_folder
 from tillbook.streaming.batches import for_each_batch, hold_batch
 
-_FOLDERS = ("country", "month", "load", "batch")
+_LOADS = (1, 2)
 _SUM_OF = "aggregate({}, CAST(0 AS DECIMAL(28, 2)), (sum, x) -> CAST(sum + coalesce(x, 0) AS DECIMAL(28, 2)))"
 
 
@@ -49,8 +51,9 @@ def dated_source_load(
     """Store the seven growing sources unchanged, with ``business_date``, and count what is stored for each date.
 
     The rows that the run of ``run_date`` saw are the initial load, and all others are added after it. Each call
-    reads only new files, and checks a load's rows and amounts against them before it publishes the load. A load has
-    its own folder in each month, so it rewrites nothing and a replay doubles nothing. Undated rows have no month.
+    reads only new files, and those once. The rows and amounts of each load are counted as they are read, and checked
+    against a staged copy before that is published. A load has its own folder in each month, so it rewrites nothing
+    and a replay doubles nothing. Undated rows have no month.
 
     With the five other tables landed beside them, ``<output_dir>/dated_sources`` is a source folder in its own
     right, of which a report reads only the dates that it needs.
@@ -59,19 +62,28 @@ def dated_source_load(
 
     def load(table: str) -> DataFrame:
         layout, path, progress = _LAYOUTS[table], f"{folder}/{table}.parquet", f"{folder}/progress/{table}"
-        day, amount = business_date(*STORED_CLOCKS[table]), f"coalesce({layout.amount}, 0)"
-        number = F.when(first_run_after("loaded_at") <= as_date(run_date), 1).otherwise(2)
-        dated = sources.stream(table, files_per_batch).withColumns(
-            {"country": F.expr(layout.country), "business_date": day, "month": month_of(day), "load": number}
-        )
+        amount, dates = f"coalesce({layout.amount}, 0)", dates_to_store(table)
+        if partition_values(spark, path, "country"):
+            # All folders of a table must have the same depth, so one that exists goes on as it began.
+            dates = stored_dates(table, spark.read.parquet(path).schema)
+        folders = ["country", *(stored.month for stored in dates), "load", "batch"]
+        number = F.when(first_run_after("loaded_at") <= as_date(run_date), _LOADS[0]).otherwise(_LOADS[1])
+        dated = sources.stream(table, files_per_batch).withColumns({"country": F.expr(layout.country), "load": number})
+        for clock, day, month in dates:
+            dated = dated.withColumn(day, business_date(*clock)).withColumn(month, month_of(day))
+        controls = {
+            f"load_{number}_{name}": F.expr(f"CAST(if(load = {number}, {value}, 0) AS decimal(28,2))")
+            for number in _LOADS
+            for name, value in (("rows", 1), ("amount", amount))
+        }
 
         def publish(arrived: DataFrame, batch: int) -> None:
-            for rows in (arrived.where("load = 1"), arrived.where("load = 2")):
-                staged = hold_batch(spark, rows, progress)
-                totals = (side.selectExpr("1 AS row_count", f"{amount} AS amount") for side in (rows, staged))
-                check_control_totals(table, *totals)
-                gathered = rebalance(staged.withColumn("batch", F.lit(batch)), _FOLDERS)
-                partition_writer(gathered.sortWithinPartitions(*_FOLDERS, "business_date"), _FOLDERS).parquet(path)
+            sums = {name: F.sum(value) for name, value in controls.items()}
+            staged, read = observed(arrived, lambda rows: hold_batch(spark, rows, progress), sums)
+            written = staged.withColumns(controls).select(*controls)
+            check_control_totals(table, literal_table(spark, [tuple(read.values())], written.schema), written)
+            gathered = rebalance(staged.withColumn("batch", F.lit(batch)), folders)
+            partition_writer(gathered.sortWithinPartitions(*folders, "business_date"), folders).parquet(path)
 
         for_each_batch(dated, progress, publish)
         counted = read_table(spark, path, dated.schema).groupBy("country", "business_date").agg(
