@@ -11,19 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.hostile import hostile_tables
-from tests.support import assert_same_rows, expected_result, rows_read, settings, write_sources
+from tests.support import assert_same_rows, expected_result, logged_events, rows_read, settings, write_sources
 from tillbook.cli import JOBS
 from tillbook.facts.pos import indexed_lines, join_orders, pos_lines, pos_orders
 from tillbook.facts.reported_tills import with_till_slices
-from tillbook.operators.key_ranges import MAX_RANGES, key_ranges
+from tillbook.operators.key_ranges import MAX_RANGES, MAX_SERIES, cell_ranges, key_cells, key_ranges, near_numbers
 from tillbook.operators.literals import literal_table
 from tillbook.operators.skew import counted_join
 from tillbook.plans import catalog
 from tillbook.plans.spec import TILL_MODELS
 from tillbook.reports.rows import report_calendar, report_rows
+from tillbook.sources import tables
 from tillbook.sources.schemas import ENTRY_DOCUMENT, LINE_ORDER, ORDER_SESSION, SALE_PRODUCT, SCHEMAS
 from tillbook.sources.tables import Sources
-from tillbook.streaming.batches import BatchLog
+from tillbook.storage import checkpoint
+from tillbook.streaming.compacted import CompactedLog
 
 RUN_DATES = [date(2025, 3, 16)]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,7 +90,7 @@ def test_a_report_reads_each_large_table_once(spark, plan_of, sample_dir, report
 
 def test_only_the_needed_rows_and_columns_of_history_are_sliced(spark, plan_of, monkeypatch, sample_dir):
     plans = []
-    monkeypatch.setattr("tillbook.sources.tables.checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    monkeypatch.setattr(tables, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
     with_till_slices(Sources(spark, sample_dir), {catalog.SV: report_calendar(catalog.SV, RUN_DATES)})
     lines, orders = scan_of(plans[0], "pos_order_line"), scan_of(plans[1], "pos_order")
     assert "EqualTo(country,SV)" in lines and "product_id" not in lines and "loaded_at" not in lines
@@ -104,6 +106,38 @@ def test_reports_on_both_clocks_can_share_their_slices(request, spark, dataset):
         assert_same_rows(report_rows(shared, spec, RUN_DATES), report_rows(sources, spec, RUN_DATES))
 
 
+@pytest.mark.parametrize(("report", "most"), [("report_gt", 29), ("report_bo", 21)])
+def test_publishing_a_report_takes_few_jobs(spark, sample_dir, report, most):
+    with logged_events(spark, "JobEnd") as jobs:
+        JOBS[report](spark, sample_dir).collect()
+    assert 0 < len(jobs) <= most
+
+
+def test_a_slice_knows_its_hot_keys_and_ids_without_a_further_job(spark, skewed_dir):
+    sliced = Sources(spark, skewed_dir).sliced("pos_order_line")
+    with logged_events(spark, "JobEnd") as jobs:
+        assert set(sliced.hot_keys(LINE_ORDER)) == {1, None}
+        near = sliced.near_ids_of("pos_order_line", "order_id")
+    assert not jobs and sliced["pos_order_line"].where(~near).isEmpty()
+
+
+@pytest.mark.parametrize("series", [3, MAX_SERIES + 50])
+def test_ranges_of_document_numbers_cover_every_number(spark, series):
+    numbers = [(f"Caja {n}ñ/{counter}",) for n in range(series) for counter in (500, 507)]
+    numbers = literal_table(spark, [*numbers, ("",), ("it's",), ("\\",), (None,)], "doc string")
+    near = near_numbers("doc", numbers)
+    assert numbers.where(near).count() == 2 * series + 3
+    assert literal_table(spark, [("Caja 0ñ/499",)], "doc string").where(near).isEmpty()
+
+
+def test_cells_cover_every_key_and_reach_a_fraction_of_a_percent_beyond(spark):
+    keys = [-(2**63), -5, 0, 1_023, 1_025, 2**63 - 1, *range(10**6, 11 * 10**5, 37)]
+    seen = literal_table(spark, [(key,) for key in [*keys, None]], "id bigint").select(key_cells("id")).first()[0]
+    ranges = cell_ranges(*seen)
+    covered = [key for key in [*keys, 1, 998_000, 1_103_000, 10**15] if any(low <= key <= high for low, high in ranges)]
+    assert len(ranges) <= MAX_RANGES and covered == keys
+
+
 def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark):
     draw = random.Random(5)
     keys = [-(2**63), 0, 2**63 - 1, *(draw.randrange(10**6, 11 * 10**5) for _ in range(2000))]
@@ -120,15 +154,15 @@ def test_key_ranges_cover_every_key_and_skip_wide_gaps(spark):
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory) -> str:
     """The hostile tables with one key, null, or one group of copies on a third of the rows."""
-    tables = hostile_tables()
-    lines = tables["pos_order_line"]
+    hostile = hostile_tables()
+    lines = hostile["pos_order_line"]
     copied = {"id": -1, "country": "MX", "order_id": 1, "product_id": 1, "create_uid": 1, "price_subtotal": 1}
     orphans = [{"id": -2 - number, "country": "MX"} for number in range(len(lines))]
     lines += [copied | {"create_date": "2025-03-15 12:00"}] * len(lines) + orphans
     for link in (ORDER_SESSION, ENTRY_DOCUMENT, SALE_PRODUCT):
-        for row in tables[link.table][::3]:
+        for row in hostile[link.table][::3]:
             row[link.column] = 1
-    return write_sources(tmp_path_factory.mktemp("skewed"), **tables)
+    return write_sources(tmp_path_factory.mktemp("skewed"), **hostile)
 
 
 def test_copies_and_null_keys_are_spread_over_all_partitions(spark, skewed_dir):
@@ -175,11 +209,11 @@ def test_salting_and_narrowing_keep_results_whole(spark, skewed_dir, job):
 
 
 def test_a_late_line_reads_little_more_than_its_day_of_the_log(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), "doc string, business_date date", sorted_by="business_date")
+    log = CompactedLog(spark, str(tmp_path / "log"), "doc string, business_date date", sorted_by="business_date")
     month = spark.range(900_000).selectExpr(
         "string(id) AS doc", "DATE'2025-03-01' AS month", "date_add(month, int(id % 30)) AS business_date", "0 AS batch"
     )
-    log.append(month)
+    log.append(month, 0)
     earlier = log.earlier_like(month.where("doc = '14'"), 1, [date(2025, 3, 1)])
     with rows_read(spark) as counts:
         assert earlier.count() == 30_000

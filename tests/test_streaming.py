@@ -25,6 +25,7 @@ from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
 from tillbook.streaming.batches import BatchLog
 from tillbook.streaming.closing import DailyFeed
+from tillbook.streaming.compacted import CompactedLog
 
 STREAMED_TABLES = {
     "stream_daily_store_sales": ["pos_order_line", "pos_order"],
@@ -54,11 +55,11 @@ def stop_after(monkeypatch, owner: type, method: str, call: int) -> None:
     ("job", "owner", "method", "call"),
     [
         ("stream_daily_store_sales", StagedTable, "replace", 2),
-        ("stream_sales_corrections", BatchLog, "append", 2),
-        ("incremental_daily_sales", BatchLog, "append", 2),
-        ("stream_month_to_date", BatchLog, "append", 2),
+        ("stream_sales_corrections", CompactedLog, "append", 4),
+        ("incremental_daily_sales", CompactedLog, "append", 4),
+        ("stream_month_to_date", CompactedLog, "append", 2),
         ("stream_line_dedup", BatchLog, "append", 2),
-        ("stream_order_line_match", BatchLog, "append", 4),
+        ("stream_order_line_match", BatchLog, "append", 2),
         ("stream_ledger_revenue", StagedTable, "replace", 2),
     ],
 )
@@ -150,6 +151,7 @@ def test_days_close_on_load_times_and_every_line_is_accounted_for(spark, tmp_pat
     tills.sell(2, at="2025-03-16 13:00", loaded_at="2025-03-16 13:00:01").sell(60, store=None, loaded_at="2025-03-16")
     tills.sell(500, loaded_at="2025-03-17 09:00").sell(400, loaded_at="2025-03-15 12:01").sell(70, at=None)
     tills.sell(1, at="2025-03-17 14:00", loaded_at="2025-03-17 14:00")
+    tills.sell(0, at=None, loaded_at="2025-03-16 13:00:01").sell(0, at=None, loaded_at="2025-03-17 14:00")
     tables = tills.tables()
     lines = tables.pop("pos_order_line")
     source = write_sources(tmp_path / "in", **tables)
@@ -160,12 +162,33 @@ def test_days_close_on_load_times_and_every_line_is_accounted_for(spark, tmp_pat
         return values(closed, "business_date", "sales", "invoices")
 
     assert after(0, lines[:3]) == []
-    assert after(1, lines[3:5]) == [(date(2025, 3, 15), 30, 1)]
-    assert after(2, lines[5:]) == [(date(2025, 3, 15), 30, 1), (date(2025, 3, 16), 2, 1)]
+    assert after(1, lines[3:5]) == []
+    assert after(2, lines[9:10]) == [(date(2025, 3, 15), 30, 1)]
+    assert after(3, lines[5:9] + lines[10:]) == [(date(2025, 3, 15), 30, 1), (date(2025, 3, 16), 2, 1)]
     feed = DailyFeed(Sources(spark, source), f"{tmp_path}/out/incremental_daily_sales")
     assert values(feed.open_orders(), "sales") == [(1,)]
     refused = {"future_dated": 3_000, "no_store": 60, "late": 500, "day_closed": 400, "undated": 70}
-    assert values(feed.set_aside(), "reason", "sales") == sorted(refused.items())
+    assert values(feed.set_aside(), "reason", "sales") == sorted([*refused.items(), ("undated", 0), ("undated", 0)])
+
+
+def test_a_late_line_and_a_late_order_each_make_a_version(spark, tmp_path):
+    tills = Tills("SV").sell(10, name="R", loaded_at="2025-03-16 13:00").sell(5, name="R", loaded_at="2025-03-16 13:01")
+    tills.sell(2, loaded_at="2025-03-15 12:30").sell(99, loaded_at="2025-03-15 12:30")
+    tills.orders[2]["loaded_at"] = "2025-03-19 08:00"
+    source = write_sources(tmp_path / "in", **(tills.tables() | {"pos_order": tills.orders[:3]}))
+    versions = streaming.stream_sales_corrections(spark, source).selectExpr(
+        "period", "day(run_date)", "sales", "invoices", "waited_lines", "day(replaced_on)"
+    )
+    expected = [(16, 10, 1, 0, 17), (17, 15, 1, 0, 19), (19, 17, 2, 1, None)]
+    assert values(versions) == [(period, *version) for period in ("day", "month") for version in expected]
+
+
+def test_a_load_reads_its_source_once_and_its_staged_copy_twice(spark, tmp_path):
+    invoices = [{"total_price": 1, "loaded_at": loaded_at} for loaded_at in ("2025-01-01", "2025-06-01")] * 500
+    source = write_sources(tmp_path / "in", flat_invoice=invoices)
+    with rows_read(spark) as stages:
+        streaming.dated_source_load(spark, source, tmp_path / "out")
+    assert sum(stages) == 3 * len(invoices)
 
 
 def test_a_later_load_adds_files_and_rewrites_none(spark, tmp_path):

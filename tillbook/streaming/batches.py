@@ -1,9 +1,9 @@
-"""Running a stream batch by batch, and remembering earlier batches in tables."""
+"""Running a stream batch by batch, and publishing each batch as it comes."""
 
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,6 @@ from tillbook.sources.sinks import (
     rebalance,
     table_writer,
 )
-from tillbook.storage import exists
 
 
 def run_to_end(writer: DataStreamWriter, folder: str) -> None:
@@ -46,11 +45,6 @@ def hold_batch(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/current_batch", rows.schema)
 
 
-def document_bucket() -> Column:
-    """One of a thousand groups for ``doc``, to sort a log by where a document may recur on any day of a month."""
-    return F.pmod(F.hash("doc"), F.lit(1000))
-
-
 def months_in(rows: DataFrame) -> list[date]:
     """The distinct values of ``month``: the partitions that a batch touches."""
     return sorted(row.month for row in rows.select("month").distinct().collect())
@@ -59,27 +53,20 @@ def months_in(rows: DataFrame) -> list[date]:
 class BatchLog:
     """An append-only table with a folder per ``month`` and ``batch``, optionally below an ``outer`` column.
 
-    Appending a batch again replaces its folders, so a replay doubles nothing. This is the memory of the
-    jobs that may never call a row too late: a state store without a watermark would hold all history,
-    whereas a batch reads only the months of this table that it touches. Files are sorted by ``sorted_by``,
-    a column with few values, so that within a month a batch skips the row groups of the values that it lacks.
+    Appending a batch again replaces its folders, so a replay doubles nothing. No other file ever changes, so that
+    readers can follow the table by its files; what only the job itself reads belongs in a ``CompactedLog``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: str, outer: str | None = None, sorted_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: str, outer: str | None = None):
         self.spark = spark
         self.path = path
         self.columns = f"{columns}, month date, batch bigint"
         self.outer = outer
-        self.sorted_by = sorted_by
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that carry their ``month`` and ``batch``."""
         folders = [self.outer, "month", "batch"] if self.outer else ["month", "batch"]
-        order = [*folders, self.sorted_by] if self.sorted_by else folders
-        gathered = rebalance(typed(rows, self.columns), folders).sortWithinPartitions(*order)
-        partition_writer(gathered, folders).parquet(self.path)
+        partition_writer(rebalance(typed(rows, self.columns), folders), folders).parquet(self.path)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some months."""
@@ -94,31 +81,6 @@ class BatchLog:
         """The rows that earlier batches stored for some months."""
         return self.read(months).where(F.col("batch") < batch)
 
-    def earlier_like(self, own: DataFrame, batch: int, months: Collection[date]) -> DataFrame:
-        """``before``, narrowed to the values of ``sorted_by`` that occur in the batch's ``own`` rows."""
-        touched = [row[0] for row in own.select(self.sorted_by).distinct().collect()]
-        return self.before(batch, months).where(F.col(self.sorted_by).isin(touched))
-
-    def batches(self) -> list[int]:
-        """The numbers of all batches that stored rows, in order."""
-        months = [
-            f"{parent}/month={month}"
-            for parent in self._parents()
-            for month in partition_values(self.spark, parent, "month")
-        ]
-        return sorted({int(batch) for month in months for batch in partition_values(self.spark, month, "batch")})
-
-    def of(self, batch: int) -> tuple[DataFrame, list[date]]:
-        """The rows of one batch and their months. Only its own folders are listed, so Spark knows its size."""
-        candidates = {
-            f"{parent}/month={month}/batch={batch}": date.fromisoformat(month)
-            for parent in self._parents()
-            for month in partition_values(self.spark, parent, "month")
-        }
-        folders = [folder for folder in candidates if exists(self.spark, folder)]
-        months = sorted({candidates[folder] for folder in folders})
-        return read_folders(self.spark, self.path, folders, self.columns), months
-
     def _parents(self) -> list[str]:
         if self.outer is None:
             return [self.path]

@@ -1,31 +1,34 @@
 """An append-only feed of closed business days. Its folder holds::
 
     open_orders/   the lines that made their day's deadline, summed per order and day
-    seen/          for each batch, the days that it brought lines for and its latest load
     closed_days/   the feed
-    closed/        the days that each closing took care of; written last
+    closed/        the days that are in the feed; written last
     set_aside/     everything that will never be in the feed, with the reason
+
+The feed gains a folder only when a day closes, and the other tables are compacted as batches come, so the number of
+files does not follow the number of batches.
 """
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.pos import STORE_DAY, as_sales_lines, join_stores, pos_orders, with_orders_of
 from tillbook.functions.columns import first_match
-from tillbook.functions.dates import business_date, month_of
-from tillbook.operators.frames import sum_by, sum_with_invoices, typed
-from tillbook.operators.literals import literal_table
+from tillbook.functions.dates import business_date, is_among, load_month, month_of
+from tillbook.operators.frames import sum_with_invoices, typed
 from tillbook.rules import CUTOFF_HOUR, RUN_HOUR
-from tillbook.sources.sinks import read_table, table_writer
+from tillbook.sources.state import StateFile
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch
+from tillbook.streaming.compacted import CompactedLog
+from tillbook.streaming.order_days import ORDER_DAY, OrderDays
 
-_MEASURES = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
-_ORDER_DAY = f"country string, order_id bigint, business_date date, {_MEASURES}"
-_SET_ASIDE = f"reason string, line_id bigint, line_ts timestamp_ntz, loaded_at timestamp_ntz, {_ORDER_DAY}"
+_STORE_DAY = """country string, store string, business_date date, line_count bigint, sales decimal(18,2),
+    units decimal(18,4), invoices bigint"""
+_SET_ASIDE = f"reason string, line_id bigint, line_ts timestamp_ntz, loaded_at timestamp_ntz, {ORDER_DAY}"
 
 
 def incremental_daily_sales(
@@ -35,18 +38,22 @@ def incremental_daily_sales(
     files_per_batch: int | None = None,
     cutoff_hour: int = CUTOFF_HOUR,
     lateness_hours: int = RUN_HOUR - CUTOFF_HOUR,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Append each store's business day to a table, once and final, when the loads have moved past its deadline.
 
     The deadline is ``lateness_hours`` after the day's end. Only ``loaded_at`` says whether a line made it and
-    whether a day is over, so a till with a wrong clock affects no other line. Days are closed after all that has
-    arrived was read, so batch boundaries do not matter. Every line is in a closed day, in an open one, or in
-    ``set_aside`` as undated, late, future-dated, delivered after its day was closed, or without a store.
+    whether a day is over, so a till with a wrong clock affects no other line. It takes two different lines that were
+    loaded after a deadline to close its day, so neither does one wrong ``loaded_at``; with ``as_of``, the present
+    time, later loads are not believed at all. Days are closed after all that has arrived was read, so batch
+    boundaries do not matter. Every line is in a closed day, in an open one, or in ``set_aside`` as undated, late,
+    future-dated, delivered after its day was closed, or without a store.
     """
     feed = DailyFeed(
         Sources(spark, source_dir),
         f"{output_folder(spark, output_dir)}/incremental_daily_sales",
         24 + cutoff_hour + lateness_hours,
+        as_of,
     )
     lines = as_sales_lines(feed.sources.stream("pos_order_line", files_per_batch))
     for_each_batch(lines.withColumn("business_date", business_date("line_ts", cutoff_hour)), feed.folder, feed.take)
@@ -57,61 +64,56 @@ def incremental_daily_sales(
 class DailyFeed:
     """The tables of the feed. A day's deadline is ``deadline_hours`` after the midnight that begins its date."""
 
-    def __init__(self, sources: Sources, folder: str, deadline_hours: int = 24 + RUN_HOUR):
+    def __init__(
+        self, sources: Sources, folder: str, deadline_hours: int = 24 + RUN_HOUR, as_of: datetime | None = None
+    ):
         self.sources = sources
         self.folder = folder
+        self.closed_days = BatchLog(sources.spark, f"{folder}/closed_days", _STORE_DAY)
         self._deadline_hours = deadline_hours
-        self._orders = BatchLog(sources.spark, f"{folder}/open_orders", _ORDER_DAY, sorted_by="business_date")
-        store_day = f"country string, store string, business_date date, {_MEASURES}, invoices bigint"
-        self.closed_days = BatchLog(sources.spark, f"{folder}/closed_days", store_day)
+        self._as_of = as_of
+        self._orders = OrderDays(sources.spark, f"{folder}/open_orders")
+        self._closings = StateFile(sources.spark, f"{folder}/closed")
+        self._refused = CompactedLog(sources.spark, f"{folder}/set_aside/lines", _SET_ASIDE, "reason")
+        self._storeless = CompactedLog(sources.spark, f"{folder}/set_aside/orders", ORDER_DAY, "business_date")
 
     def take(self, lines: DataFrame, batch: int) -> None:
         """Add a batch's lines to their open days, or set them aside."""
+        deadline = F.expr(f"CAST(business_date AS timestamp_ntz) + INTERVAL {self._deadline_hours} HOURS")
         reasons = {
             "undated": F.isnull("line_ts"),
-            "late": F.col("loaded_at") > self._deadline(),
+            "late": F.col("loaded_at") > deadline,
             "future_dated": F.expr("line_ts > loaded_at + INTERVAL 1 DAY"),
-            "day_closed": F.col("business_date").isin(list(self._closings())),
+            "day_closed": is_among("business_date", self._closed()),
         }
-        lines = lines.withColumn("reason", first_match(reasons))
-        self._set_aside(lines.where("reason IS NOT NULL"), f"batch-{batch}")
-        orders = sum_by(lines.where("reason IS NULL"), ["country", "order_id", "business_date"])
-        self._orders.append(orders.withColumns({"month": month_of("business_date"), "batch": F.lit(batch)}))
-        day = F.expr("if(reason IS NULL, business_date, NULL) AS business_date")
-        seen = lines.groupBy(day).agg(F.max("loaded_at").alias("loaded_at"))
-        table_writer(seen).parquet(f"{self.folder}/seen/batch={batch}")
+        lines = lines.withColumns({"reason": first_match(reasons), "month": load_month(), "batch": F.lit(batch)})
+        self._refused.append(lines.where("reason IS NOT NULL"), batch)
+        self._orders.add(lines, "reason IS NULL", batch, self._as_of)
 
     def close_due_days(self) -> None:
         """Append the open days whose deadline has passed. Orders get their stores only now, so they may come late."""
-        spark, closings = self.sources.spark, self._closings()
-        seen = read_table(spark, f"{self.folder}/seen", "business_date date, loaded_at timestamp_ntz")
-        passed = seen.where(self._deadline() < seen.select(F.max("loaded_at")).scalar()).select("business_date")
-        if not (due := sorted({row.business_date for row in passed.distinct().collect()} - set(closings))):
+        closed, passed = self._closed(), self._orders.frontier().passed(self._as_of)
+        wait = timedelta(hours=self._deadline_hours)
+        due = {day for day in self._orders.days() - closed if passed and passed - datetime.combine(day, time()) >= wait}
+        if not due:
             return
-        closing = max(closings.values(), default=-1) + 1
-        orders = self._orders.read({day.replace(day=1) for day in due}).where(F.col("business_date").isin(due))
+        closing = self._closings.load().get("count", 0)
+        place = {"month": month_of("business_date"), "batch": F.lit(closing)}
+        orders = self._orders.read(due)
         sources = with_orders_of(orders, self.sources)
         receipts = checkpoint(orders.join(join_stores(pos_orders(sources), sources), "order_id", "left"))
-        self._set_aside(receipts.where("store IS NULL").withColumn("reason", F.lit("no_store")), f"closing-{closing}")
-        days = sum_with_invoices(receipts.where("store IS NOT NULL"), STORE_DAY)
-        self.closed_days.append(days.withColumns({"month": month_of("business_date"), "batch": F.lit(closing)}))
-        record = literal_table(spark, [(day,) for day in due], "business_date date")
-        table_writer(record.coalesce(1)).parquet(f"{self.folder}/closed/closing={closing}")
+        self._storeless.append(receipts.where("store IS NULL").withColumns(place), closing)
+        self.closed_days.append(sum_with_invoices(receipts.where("store IS NOT NULL"), STORE_DAY).withColumns(place))
+        self._closings.save({"count": closing + 1, "days": sorted(closed | due)})
 
     def open_orders(self) -> DataFrame:
         """The sums per order of the days that are not closed yet."""
-        return self._orders.read().where(~F.col("business_date").isin(list(self._closings())))
+        return self._orders.read(self._orders.days() - self._closed())
 
     def set_aside(self) -> DataFrame:
         """The lines that will never be in the feed; those without a store are summed per order."""
-        return read_table(self.sources.spark, f"{self.folder}/set_aside", _SET_ASIDE)
-
-    def _deadline(self) -> Column:
-        return F.expr(f"CAST(business_date AS timestamp_ntz) + INTERVAL {self._deadline_hours} HOURS")
-
-    def _closings(self) -> dict[date, int]:
-        closed = read_table(self.sources.spark, f"{self.folder}/closed", "business_date date, closing bigint")
-        return dict(closed.collect())
+        storeless = self._storeless.read().withColumn("reason", F.lit("no_store"))
+        return typed(self._refused.read().unionByName(storeless, allowMissingColumns=True), _SET_ASIDE)
 
-    def _set_aside(self, rows: DataFrame, step: str) -> None:
-        table_writer(typed(rows, _SET_ASIDE, missing_as_null=True)).parquet(f"{self.folder}/set_aside/step={step}")
+    def _closed(self) -> set[date]:
+        return set(map(date.fromisoformat, self._closings.load().get("days", [])))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.facts.pos import STORE_DAY, as_sales_lines, session_stores
 from tillbook.functions.columns import first_match
-from tillbook.functions.dates import business_date, first_run_after, month_of
+from tillbook.functions.dates import business_date, first_run_after, load_month, month_of
 from tillbook.operators.controls import check_control_totals
 from tillbook.operators.frames import MEASURES, stack, sum_by, typed
 from tillbook.operators.key_ranges import near_keys
@@ -14,7 +14,8 @@ from tillbook.sources.sinks import read_table, write_table
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
-from tillbook.streaming.batches import BatchLog, document_bucket, for_each_batch
+from tillbook.streaming.batches import for_each_batch
+from tillbook.streaming.compacted import CompactedLog
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
 _LINE = f"""line_id bigint, row_index bigint, country string, order_id bigint, line_ts timestamp_ntz,
@@ -52,9 +53,10 @@ class SalesVersions:
         self.sources = sources
         self.folder = folder
         self.table = StagedTable(sources.spark, f"{folder}/versions", f"{_VERSION}, month date", "month")
-        counted = f"""country string, store string, business_date date, doc string, bucket int, run_date date,
+        counted = f"""country string, store string, business_date date, doc string, run_date date,
             {_MEASURE_COLUMNS}, waited_lines bigint"""
-        self._documents = BatchLog(sources.spark, f"{folder}/documents", counted, sorted_by="bucket")
+        self._documents = CompactedLog(sources.spark, f"{folder}/documents", counted, sorted_by="doc")
+        self._orders = CompactedLog(sources.spark, f"{folder}/orders", _ORDER, sorted_by="order_id")
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
         """Take in a batch of lines and orders. The versions are written last, so a replay starts over or is skipped."""
@@ -62,14 +64,13 @@ class SalesVersions:
             return
         lines, waited = typed(arrivals.where("line_count IS NOT NULL"), _LINE), self.waiting()
         new_orders = self._log_orders(arrivals.where("line_count IS NULL"), batch)
-        all_orders = read_table(self.sources.spark, f"{self.folder}/orders", _ORDER)
-        tried = _with_orders(lines, all_orders)
+        tried = _with_orders(lines, typed(self._orders.read(), _ORDER))
         tried = checkpoint(tried.unionByName(_with_orders(waited, new_orders)) if batch else tried)
 
         waiting = write_table(typed(tried.where("outcome = 'waiting'"), _LINE), self._waiting_after(batch))
         refused = typed(tried.where("outcome IN ('undated', 'no_store')"), f"{_LINE}, outcome string")
         set_aside = write_table(refused, f"{self.folder}/set_aside/batch={batch}")
-        self._documents.append(_documents(tried.where("outcome = 'counted'")).withColumn("batch", F.lit(batch)))
+        self._documents.append(_documents(tried.where("outcome = 'counted'")).withColumn("batch", F.lit(batch)), batch)
         own, months = self._documents.of(batch)
         check_control_totals(
             "stream_sales_corrections",
@@ -93,8 +94,9 @@ class SalesVersions:
     def _log_orders(self, orders: DataFrame, batch: int) -> DataFrame:
         hot = hot_keys(orders, "session_id")["session_id"]
         orders = salted_join(orders, session_stores(self.sources), ["session_id"], hot, "order_id", "left")
-        orders = typed(orders.withColumn("order_run", first_run_after("loaded_at")), _ORDER)
-        return write_table(orders.sortWithinPartitions("order_id"), f"{self.folder}/orders/batch={batch}")
+        placed = {"order_run": first_run_after("loaded_at"), "month": load_month(), "batch": F.lit(batch)}
+        self._orders.append(orders.withColumns(placed), batch)
+        return typed(self._orders.of(batch)[0], _ORDER)
 
 
 def _with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def _documents(lines: DataFrame) -> DataFrame:
         }
     )
     documents = sum_by(entered, [*STORE_DAY, "doc", "run_date"], [*MEASURES, "waited_lines"])
-    return documents.withColumns({"month": month_of("business_date"), "bucket": document_bucket()})
+    return documents.withColumn("month", month_of("business_date"))
 
 
 def _per_period(documents: DataFrame) -> DataFrame:

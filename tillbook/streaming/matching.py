@@ -18,6 +18,7 @@ from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.tables import Sources
 from tillbook.storage import output_folder
 from tillbook.streaming.batches import BatchLog, for_each_batch, hold_batch, months_in
+from tillbook.streaming.compacted import CompactedLog
 
 _LINE = "line_id bigint, country string, order_id bigint, price_subtotal decimal(18,2)"
 _ARRIVED_LINE = f"{_LINE}, row_index bigint, loaded_at timestamp_ntz"
@@ -56,7 +57,7 @@ class LineMatches:
         self.spark = sources.spark
         self.folder = folder
         self.max_wait = max_wait
-        self._orders = BatchLog(self.spark, f"{folder}/orders", _ORDER)
+        self._orders = CompactedLog(self.spark, f"{folder}/orders", _ORDER, sorted_by="order_id")
         self._lines = BatchLog(self.spark, f"{folder}/lines", f"{_ARRIVED_LINE}, {_MATCH}, outcome string", "outcome")
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
@@ -64,7 +65,7 @@ class LineMatches:
         arrivals = hold_batch(self.spark, arrivals, self.folder)
         place = {"month": load_month(), "batch": F.lit(batch)}
         new_orders = arrivals.where("line_id IS NULL").withColumn("order_loaded_at", F.col("loaded_at"))
-        self._orders.append(new_orders.withColumns(place))
+        self._orders.append(new_orders.withColumns(place), batch)
 
         months = self._months_in_reach(arrivals)
         tried = self._match(arrivals.where("line_id IS NOT NULL"), self._orders.before(batch + 1, months))

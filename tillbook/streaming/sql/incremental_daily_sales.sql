@@ -9,5 +9,6 @@ SELECT country, store, business_date, count(*) AS line_count,
        count(DISTINCT name) AS invoices
 FROM lines
 WHERE loaded_at BETWEEN create_date - INTERVAL 1 DAY AND business_date + INTERVAL 37 HOUR
-  AND business_date + INTERVAL 37 HOUR < (SELECT max(loaded_at) FROM pos_order_line)
+  AND business_date + INTERVAL 37 HOUR < (
+      SELECT loaded_at FROM (SELECT DISTINCT id, loaded_at FROM pos_order_line) ORDER BY loaded_at DESC LIMIT 1 OFFSET 1)
 GROUP BY ALL

@@ -21,7 +21,8 @@ from tillbook.sources.sinks import read_table, table_writer
 from tillbook.sources.staged import StagedTable
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, exists, output_folder, touch
-from tillbook.streaming.batches import BatchLog, document_bucket, for_each_batch
+from tillbook.streaming.batches import for_each_batch
+from tillbook.streaming.compacted import CompactedLog
 
 _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
 # A load period is numbered by the stream batch that brought it, followed by its first day in eight digits.
@@ -42,7 +43,7 @@ class StoreDays:
         self.sources = sources
         self.folder = folder
         shared = f"{_STORE_DAY_KEY}, {_MEASURE_COLUMNS}, last_loaded_at timestamp_ntz"
-        self.documents = BatchLog(
+        self.documents = CompactedLog(
             sources.spark, f"{folder}/documents", f"{shared}, doc string, period int", sorted_by="business_date"
         )
         self.table = StagedTable(
@@ -61,8 +62,8 @@ class StoreDays:
         if not exists(self.sources.spark, logged):
             self._log(lines, arrivals.where("new_order IS NOT NULL").selectExpr("new_order AS order_id"), batch)
             touch(self.sources.spark, logged)
-        for number in self.documents.batches():
-            if number // _PERIODS_PER_BATCH == batch and self.table.needs(f"batch-{number}"):
+        for number in self.documents.latest_batches():
+            if self.table.needs(f"batch-{number}"):
                 self._merge(number)
 
     def _log(self, lines: DataFrame, new_orders: DataFrame, batch: int) -> None:
@@ -81,7 +82,8 @@ class StoreDays:
         table_writer(typed(matched.where("known IS NULL"), columns)).parquet(f"{self.folder}/waiting/batch={batch}")
         receipts = join_stores(matched.where("known"), sources)
         place = {"month": month_of("business_date"), "batch": F.expr(f"{batch * _PERIODS_PER_BATCH}L + period")}
-        self.documents.append(_combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at").withColumns(place))
+        documents = _combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at")
+        self.documents.append(documents.withColumns(place), batch)
 
     def _merge(self, number: int) -> None:
         """Upsert one logged period: add to the store days that exist and insert the others."""
@@ -152,8 +154,8 @@ def stream_month_to_date(
     No line is too late. One for an old month also updates the growth of the same month a year later.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_month_to_date"
-    columns = f"store_name string, doc string, bucket int, {_MEASURE_COLUMNS}, through_date date"
-    documents = BatchLog(spark, f"{folder}/documents", columns, sorted_by="bucket")
+    columns = f"store_name string, doc string, {_MEASURE_COLUMNS}, through_date date"
+    documents = CompactedLog(spark, f"{folder}/documents", columns, sorted_by="doc")
     table = StagedTable(spark, f"{folder}/store_months", _STORE_MONTHS, "month")
     keys = ["month", "store_name"]
     stream = (
@@ -167,7 +169,7 @@ def stream_month_to_date(
         if not table.needs(f"batch-{batch}"):
             return
         batch_documents = _combine(lines, [*keys, "doc"], MEASURES, "through_date")
-        documents.append(batch_documents.withColumns({"bucket": document_bucket(), "batch": F.lit(batch)}))
+        documents.append(batch_documents.withColumn("batch", F.lit(batch)), batch)
         own, months = documents.of(batch)
         changed = {*months, *(month.replace(year=month.year + 1) for month in months)}
         compared = {month.replace(year=month.year - 1) for month in months}
