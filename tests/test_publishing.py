@@ -10,6 +10,7 @@ import pytest
 from tests.support import (
     Tills,
     data_files,
+    delivered,
     document,
     expected_result,
     feed,
@@ -22,8 +23,8 @@ from tillbook.plans.catalog import REPORTS
 from tillbook.sources.schemas import SchemaError
 
 
-def mail(output: Path, report: str, run_date: str = "2025-03-16", part: str = "mail") -> str:
-    (file,) = (output / part / f"report={report}" / f"run_date={run_date}").glob("part-*")
+def mail(output: Path, report: str, run_date: str = "2025-03-16") -> str:
+    (file,) = (output / "mail" / f"report={report}" / f"run_date={run_date}").glob("part-*")
     return file.read_text(encoding="utf-8")
 
 
@@ -95,6 +96,10 @@ def test_a_rerun_replaces_only_its_own_date_and_may_turn_into_a_notice(spark, tm
 def test_the_scheduled_run_logs_what_each_report_holds(spark, tmp_path, sample_dir):
     log = reports.scheduled_run(spark, sample_dir, tmp_path).collect()
     assert len({(row.run_date, row.cadence, row.country) for row in log}) == len(log) == 17 + 18 + 12
+    assert len(data_files(tmp_path / "deliveries")) == len(log)
+    for row in log:
+        mailed = html_tables(delivered(tmp_path, str(row.run_date), row.cadence, row.country))
+        assert sum(line[0].isdigit() for table in mailed.values() for line in table) == row.day_rows + row.mtd_rows
 
     own_dates = {"report_bo_mapped": 1, "report_gt_all_units": 1, "report_hn_all_units": 17}
     for report in REPORTS:
@@ -127,19 +132,20 @@ def test_a_failed_report_holds_up_no_other_and_is_run_again(spark, tmp_path):
     with pytest.raises(ExceptionGroup) as failure:
         reports.scheduled_run(spark, source, output, monday)
     assert failure.group_contains(SchemaError)
-    assert "flat_invoice.store_name is missing" in mail(output, "report_pe", "2025-03-17")
+    assert "flat_invoice.store_name is missing" in delivered(output, "2025-03-17", "daily", "PE", "failures")
 
     statuses = {(row.cadence, row.country): row.status for row in spark.read.parquet(f"{output}/run_log").collect()}
     assert statuses["daily", "PE"] == "failed"
     assert statuses["daily", "CR"] == statuses["daily", "SV"] == "empty"
     assert statuses["monday", "CR"] == statuses["daily", "VE"] == "no_rate"
-    assert len(html_tables(mail(output, "report_cr", "2025-03-17", "unchecked_mail"))) == 6
+    assert len(html_tables(delivered(output, "2025-03-17", "monday", "CR"))) == 6
+    assert "No hay ventas" in delivered(output, "2025-03-17", "daily", "CR")
 
-    finished = {file for file in data_files(output) if file.parts[0] != "run_log" and "report_pe" not in str(file)}
+    finished = {file for file in data_files(output) if file.parts[0] != "run_log" and "country=PE" not in file.parts}
     write_sources(tmp_path / "in", flat_invoice=[])
     log = reports.scheduled_run(spark, source, output, monday)
     assert values(log.where("country = 'PE'"), "status") == [("no_rate",)]
-    assert log.count() == 12 and finished <= data_files(output)
+    assert log.count() == len(data_files(output / "deliveries")) == 12 and finished <= data_files(output)
 
 
 def test_the_command_line_runs_a_job(spark, tmp_path, monkeypatch, capsys):

@@ -20,6 +20,9 @@ ERROR_SUBJECT = "Error en el Informe de Ventas"
 CHANNEL_TITLES = {"day": "CANAL MODERNO FECHA A FECHA", "mtd": "CANAL MODERNO ACUMULADO"}
 GRAND_TOTAL_TITLES = {"day": "TOTAL FECHA A FECHA", "mtd": "TOTAL ACUMULADO"}
 
+# The status of a run whose report could not be computed.
+FAILED = "failed"
+
 NO_RATE_WARNING = "<p><strong>Sin tasa de cambio válida: faltan las cifras en USD.</strong></p>"
 _NO_SALES = {"day": "No hay ventas del día.", "mtd": "No hay ventas en el acumulado del mes."}
 _YEAR, _PRIOR_YEAR = "{year}", "{prior_year}"

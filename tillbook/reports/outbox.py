@@ -3,13 +3,12 @@
     rows/report=<name>/run_date=<date>/       the report's rows and totals, as Parquet
     mail/report=<name>/run_date=<date>/       one UTF-8 file: the HTML document, or an error notice
     outcomes/report=<name>/run_date=<date>/   status, subject and counts, as Parquet
-    unchecked_mail/...                        the document of an empty run, if a cadence wants it anyway
 
-The outcome is written last, so a run that has one is complete and a mailer can pick it up.
+The outcome is written last, so a run that has one is complete and a mailer can pick it up. Scheduled runs write
+the same rows, but mail them once for each cadence: see ``tillbook.reports.deliveries``.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +16,20 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import typed
 from tillbook.operators.literals import literal_table
+from tillbook.operators.observed import observed
 from tillbook.plans.spec import ReportSpec
-from tillbook.reports.mail import error_notice, render_mails
-from tillbook.reports.rows import REPORT_ROWS, report_rows, run_rates
+from tillbook.reports.figures import store_figures
+from tillbook.reports.mail import FAILED, error_notice, render_mails
+from tillbook.reports.rows import REPORT_ROWS, report_calendar, rows_of_figures, settled_rates
+from tillbook.session import run_together
 from tillbook.sources.sinks import partition_folders, read_folders, read_partitions, replace_partitions
 from tillbook.sources.tables import Sources
-from tillbook.storage import checkpoint, output_folder
+from tillbook.storage import output_folder
 
 OUTCOMES = """
     run_date date, status string, subject string, has_rate boolean,
     day_rows bigint, mtd_rows bigint, mtd_sales decimal(18,2)
 """
-FAILED = "failed"
 
 
 class Outbox:
@@ -40,15 +41,20 @@ class Outbox:
 
     def publish(self, sources: Sources, spec: ReportSpec, run_dates: Sequence[date]) -> DataFrame:
         """Compute a report for the run dates, replace their folders and return the rows as written."""
-        # One rate per run date, looked up once so that the rows and the mail are sure to agree.
-        rates = run_rates(sources, spec, run_dates)
-        rates = literal_table(self.spark, rates.collect(), rates.schema)
-        computed = report_rows(sources, spec, run_dates, rates)
-        replace_partitions(computed, self._path("rows", spec.name), "run_date", run_dates)
-        rows = self.rows(spec.name, run_dates)
+        figures, rates = run_together(
+            self.spark,
+            lambda: store_figures(sources, spec, report_calendar(spec, run_dates)),
+            lambda: settled_rates(sources, spec, run_dates),
+        )
+        rows = self.write_rows(rows_of_figures(figures, rates, spec), spec.name, run_dates)
         self._deliver(render_mails(rows, rates, spec), spec, run_dates)
         return rows
 
+    def write_rows(self, rows: DataFrame, report: str, run_dates: Sequence[date]) -> DataFrame:
+        """Replace a report's rows for the run dates, and return them as written."""
+        replace_partitions(rows, self._path("rows", report), "run_date", run_dates)
+        return self.rows(report, run_dates)
+
     def publish_failure(self, spec: ReportSpec, run_dates: Sequence[date], reason: str) -> None:
         """Write an error notice for each run date of a report that could not be computed."""
         failures = literal_table(
@@ -56,14 +62,6 @@ class Outbox:
         )
         self._deliver(failures.withColumns(error_notice(spec, F.col("reason"))), spec, run_dates)
 
-    def publish_unchecked_mail(self, sources: Sources, spec: ReportSpec, run_date: date) -> None:
-        """Render an ``empty`` run after all, once, for the readers who get their mail regardless."""
-        path = self._path("unchecked_mail", spec.name)
-        if not partition_folders(self.spark, path, "run_date", [run_date]):
-            rows, runs = self.rows(spec.name, [run_date]), run_rates(sources, spec, [run_date])
-            mail = render_mails(rows, runs, replace(spec, required_periods=()))
-            replace_partitions(mail.select("run_date", "html"), path, "run_date", [run_date], "text")
-
     def rows(self, report: str, run_dates: Sequence[date]) -> DataFrame:
         """A report's published rows."""
         return read_partitions(self.spark, self._path("rows", report), REPORT_ROWS, "run_date", run_dates)
@@ -85,10 +83,15 @@ class Outbox:
         return {(report, day): status for report, day, status in outcomes.collect()}
 
     def _deliver(self, mails: DataFrame, spec: ReportSpec, run_dates: Sequence[date]) -> None:
-        mails = checkpoint(typed(mails, f"{OUTCOMES}, html string", missing_as_null=True))
-        documents = mails.select("run_date", "html")
-        replace_partitions(documents, self._path("mail", spec.name), "run_date", run_dates, "text")
-        replace_partitions(mails.drop("html"), self._path("outcomes", spec.name), "run_date", run_dates)
+        def write_documents(rendered: DataFrame) -> None:
+            documents = rendered.select("run_date", "html")
+            replace_partitions(documents, self._path("mail", spec.name), "run_date", run_dates, "text")
+
+        # There is one outcome for each run date, and being a set they bear a task that is run twice.
+        mails = typed(mails, f"{OUTCOMES}, html string", missing_as_null=True)
+        _, seen = observed(mails, write_documents, {"outcomes": F.collect_set(F.struct(*mails.columns[:-1]))})
+        outcomes = literal_table(self.spark, seen["outcomes"], OUTCOMES)
+        replace_partitions(outcomes, self._path("outcomes", spec.name), "run_date", run_dates)
 
     def _folders(self, part: str, reports: Sequence[str], run_dates: Sequence[date]) -> list[str]:
         return [

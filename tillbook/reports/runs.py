@@ -1,22 +1,23 @@
 """Jobs that publish several reports at once."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.facts.reported_tills import with_till_slices
+from tillbook.functions.columns import mapped
+from tillbook.functions.dates import is_among
 from tillbook.operators.frames import stack, typed
-from tillbook.operators.literals import literal_table
 from tillbook.plans.calendar import DEFAULT_MONDAY, DEFAULT_MONTH_START, DEFAULT_RUN_DATE, as_date, dates_between
-from tillbook.plans.catalog import UNCHECKED_CADENCES, DueReport, due_reports
+from tillbook.plans.catalog import DueReport, due_reports
 from tillbook.plans.settings import load_settings
 from tillbook.plans.spec import ReportSpec
-from tillbook.reports.mail import run_status
-from tillbook.reports.outbox import FAILED, Outbox
-from tillbook.reports.rows import report_calendar
+from tillbook.reports.deliveries import Deliveries
+from tillbook.reports.outbox import Outbox
+from tillbook.reports.rows import report_calendar, report_rows, settled_rates
 from tillbook.session import run_concurrently
 from tillbook.sources.sinks import read_partitions, replace_partitions
 from tillbook.sources.tables import Sources
@@ -35,30 +36,16 @@ def scheduled_run(
 ) -> DataFrame:
     """Publish every report that is due on the run dates, and return the run log.
 
-    The log has a row per run date, cadence and country. A report that two cadences ask for is published
-    once, and one that is already in the outbox is not published again, so a stopped run can simply be
-    restarted. A report that fails gets an error notice and does not hold up the others; the failures
-    are raised together after the log is written.
+    There is one mail and one row of the log per run date, cadence and country. The rows of a report that two cadences
+    ask for are computed once. Nothing that was delivered is computed or written again, so a stopped run can simply be
+    restarted. A report that fails gets error notices and does not hold up the others; the failures are raised together
+    after the log is written.
     """
     run_dates = sorted({as_date(day) for day in run_dates})
-    sources, outbox = Sources(spark, source_dir), Outbox(spark, output_dir)
-    due = due_reports(run_dates)
-    wanted: dict[ReportSpec, set[date]] = {}
-    for report in due:
-        wanted.setdefault(report.spec, set()).add(report.run_date)
-    failures = publish_unfinished(outbox, sources, {spec: sorted(days) for spec, days in wanted.items()})
-    _publish_unchecked_mails(outbox, sources, due)
-
-    schedule = literal_table(
-        spark,
-        [(report.run_date, report.cadence, report.spec.country, report.spec.name) for report in due],
-        "run_date date, cadence string, country string, report string",
-    )
-    overlooks_gap = F.col("cadence").isin(*UNCHECKED_CADENCES) & (F.col("status") == "empty")
-    entries = schedule.join(outbox.outcomes([spec.name for spec in wanted], run_dates), ["report", "run_date"])
-    entries = entries.withColumn("status", F.when(overlooks_gap, run_status(())).otherwise(F.col("status")))
+    outbox, due = Outbox(spark, output_dir), due_reports(run_dates)
+    records, failures = deliver_unfinished(outbox, Sources(spark, source_dir), due)
     path = f"{outbox.folder}/run_log"
-    replace_partitions(typed(entries, RUN_LOG), path, "run_date", run_dates)
+    replace_partitions(typed(records, RUN_LOG), path, "run_date", run_dates)
     raise_failures(failures)
     return read_partitions(spark, path, RUN_LOG, "run_date", run_dates)
 
@@ -73,20 +60,11 @@ def report_mail_layouts(
     """
     run_date = as_date(run_date)
     past_month = dates_between(run_date - timedelta(days=31), run_date)
-    latest = {report.spec: report.run_date for report in due_reports(past_month)}
-    outbox = Outbox(spark, output_dir)
-    wanted = {spec: [day] for spec, day in latest.items()}
-    raise_failures(publish_unfinished(outbox, Sources(spark, source_dir), wanted))
-
-    runs = literal_table(
-        spark,
-        [(spec.name, day, spec.country, spec.layout) for spec, day in latest.items()],
-        "report string, run_date date, country string, layout string",
-    )
-    published = [spec.name for spec in latest], sorted(set(latest.values()))
-    key = ["report", "run_date"]
+    latest = {delivery.spec: delivery for day in past_month for delivery in reversed(due_reports([day]))}
+    records, failures = deliver_unfinished(Outbox(spark, output_dir), Sources(spark, source_dir), latest.values())
+    raise_failures(failures)
     return typed(
-        runs.join(outbox.outcomes(*published), key).join(outbox.mails(*published), key),
+        records.withColumn("layout", mapped("report", {spec.name: spec.layout for spec in latest})),
         """report string, country string, run_date date, layout string, status string, subject string,
         html string""",
     )
@@ -113,55 +91,73 @@ def report_from_settings(
     )
 
 
-def publish_unfinished(
-    outbox: Outbox, sources: Sources, wanted: Mapping[ReportSpec, Sequence[date]]
-) -> list[Exception]:
-    """``publish_all`` for those runs that have no outcome yet or have failed."""
-    all_dates = sorted({day for days in wanted.values() for day in days})
-    statuses = outbox.statuses([spec.name for spec in wanted], all_dates)
-    unfinished = {
-        spec: [day for day in days if statuses.get((spec.name, day), FAILED) == FAILED]
-        for spec, days in wanted.items()
-    }
-    return publish_all(outbox, sources, {spec: days for spec, days in unfinished.items() if days})
-
-
-def publish_all(
-    outbox: Outbox, sources: Sources, wanted: Mapping[ReportSpec, Sequence[date]]
-) -> list[Exception]:
+def deliver_unfinished(
+    outbox: Outbox, sources: Sources, due: Collection[DueReport]
+) -> tuple[DataFrame, list[Exception]]:
+    """Make those deliveries that are not finished yet. Return the records of all, and the errors of failed reports."""
+    deliveries = Deliveries(outbox.spark, outbox.folder)
+    finished = deliveries.finished(due)
+    unfinished: dict[ReportSpec, list[DueReport]] = {}
+    for delivery in due:
+        if delivery not in finished:
+            unfinished.setdefault(delivery.spec, []).append(delivery)
+    # Rows that one cadence has been sent stay as they are, so that the others get the same figures.
+    sent = {(delivery.spec, delivery.run_date) for delivery in finished}
+    dates = {spec: sorted({delivery.run_date for delivery in own}) for spec, own in unfinished.items()}
+    to_compute = {spec: [day for day in days if (spec, day) not in sent] for spec, days in dates.items()}
+
+    def deliver(sliced: Sources, spec: ReportSpec) -> None:
+        rates = settled_rates(sliced, spec, dates[spec])
+        if to_compute[spec]:
+            computed = report_rows(sliced, spec, to_compute[spec], rates.where(is_among("run_date", to_compute[spec])))
+            outbox.write_rows(computed, spec.name, to_compute[spec])
+        deliveries.deliver(unfinished[spec], outbox.rows(spec.name, dates[spec]), rates)
+
+    def give_notice(spec: ReportSpec, reason: str) -> None:
+        deliveries.report_failure(unfinished[spec], reason)
+
+    failures = run_reports(sources, to_compute, deliver, give_notice)
+    return deliveries.records(due), failures
+
+
+def publish_all(outbox: Outbox, sources: Sources, wanted: Mapping[ReportSpec, Sequence[date]]) -> list[Exception]:
     """Publish each report for all its run dates in one pass, and return the errors of those that failed."""
+    return run_reports(
+        sources,
+        wanted,
+        lambda sliced, spec: outbox.publish(sliced, spec, wanted[spec]),
+        lambda spec, reason: outbox.publish_failure(spec, wanted[spec], reason),
+    )
+
+
+def run_reports(
+    sources: Sources,
+    wanted: Mapping[ReportSpec, Sequence[date]],
+    run: Callable[[Sources, ReportSpec], object],
+    give_notice: Callable[[ReportSpec, str], None] | None = None,
+) -> list[Exception]:
+    """Run reports side by side, on shared slices for their run dates, and return the errors of any that fail."""
 
-    def publish(spec: ReportSpec) -> Exception | None:
+    def guarded(spec: ReportSpec) -> Exception | None:
         try:
-            outbox.publish(sources, spec, wanted[spec])
+            run(sources, spec)
         except Exception as error:
             log.exception("%s failed", spec.name)
-            reason = f"{type(error).__name__}: {error}".splitlines()[0]
-            outbox.publish_failure(spec, wanted[spec], reason)
+            if give_notice:
+                give_notice(spec, f"{type(error).__name__}: {error}".splitlines()[0])
             error.add_note(f"while publishing {spec.name}")
             return error
         return None
 
     try:
-        sources = with_till_slices(sources, {spec: report_calendar(spec, days) for spec, days in wanted.items()})
+        calendars = {spec: report_calendar(spec, days) for spec, days in wanted.items() if days}
+        sources = with_till_slices(sources, calendars)
     except Exception:
         log.exception("no shared slices; each report reads the sources itself and fails on its own")
-    return [error for error in run_concurrently(outbox.spark, publish, wanted) if error]
+    return [error for error in run_concurrently(sources.spark, guarded, wanted) if error]
 
 
 def raise_failures(failures: Sequence[Exception]) -> None:
     """Raise the errors of failed reports as one group, if there are any."""
     if failures:
         raise ExceptionGroup(f"{len(failures)} of the reports failed; the first: {failures[0]}", failures)
-
-
-def _publish_unchecked_mails(outbox: Outbox, sources: Sources, due: Sequence[DueReport]) -> None:
-    exempt = [report for report in due if report.cadence in UNCHECKED_CADENCES and report.spec.required_periods]
-    if not exempt:
-        return
-    statuses = outbox.statuses(
-        sorted({report.spec.name for report in exempt}), [report.run_date for report in exempt]
-    )
-    for run_date, _, spec in exempt:
-        if statuses[spec.name, run_date] == "empty":
-            outbox.publish_unchecked_mail(sources, spec, run_date)
