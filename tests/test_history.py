@@ -77,6 +77,8 @@ def test_an_open_month_is_recomputed_until_it_closes(spark, tmp_path):
 
     def after_selling(total: int, day: str) -> list[tuple]:
         sales.append({"c_localidad": "L", "c_concepto": "VEN", "f_fecha": day, "total": total, "loaded_at": day})
+        # It takes a second row to show that the loads have come this far.
+        sales.append({"id": 1, "c_concepto": "TRS", "loaded_at": day})
         branches = [{"country": "VE", "col0": "L", "col1": "Centro"}]
         source = write_sources(tmp_path / "in", branch_movement=sales, business_units=branches)
         closes = reports.backfill_month_close(spark, source, tmp_path)

@@ -1,16 +1,29 @@
 """What was published at 13:00, and how lines that arrived later change it."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.facts.pos import STORE_DAY, dated_lines, store_receipts, with_order_and_store, with_orders_of
-from tillbook.functions.dates import first_run_after, loaded_on_time
-from tillbook.operators.frames import sum_by, sum_with_invoices, typed
+from tillbook.facts.pos import (
+    STORE_DAY,
+    as_sales_lines,
+    dated_lines,
+    store_receipts,
+    with_order_and_store,
+    with_orders_of,
+)
+from tillbook.functions.dates import business_date, first_run_after, is_among
+from tillbook.operators.frames import sum_with_invoices, typed
+from tillbook.operators.literals import literal_table
+from tillbook.plans.calendar import ONE_DAY
+from tillbook.sources.arrivals import arrivals_since
 from tillbook.sources.staged import StagedTable
+from tillbook.sources.state import StateFile
 from tillbook.sources.tables import Sources
-from tillbook.storage import checkpoint, names_in, output_folder, touch
+from tillbook.storage import checkpoint, output_folder
+from tillbook.streaming.order_days import OrderDays
 
 ARCHIVE = """run_date date, country string, store string, revision int, line_count bigint,
     sales decimal(18,2), units decimal(18,4), invoices bigint"""
@@ -18,59 +31,95 @@ MONDAYS = "weekday(run_date) = 0"
 
 
 class DayReportArchive:
-    """The published day reports of the till stores, in a folder per run date."""
+    """The published day reports of the till stores, in a folder per run date.
 
-    def __init__(self, sources: Sources, folder: str):
+    Each source file is read once, into sums per order and day, and dates are reported from those. No revision is final
+    before the loads have passed its run: until then every call brings it up to date.
+    """
+
+    def __init__(self, sources: Sources, folder: str, as_of: datetime | None = None):
         self.sources = sources
-        self.table = StagedTable(sources.spark, f"{folder}/day_report_archive", ARCHIVE, "run_date")
-        self._open_from = f"{folder}/day_report_archive/open_from"
+        self._folder = f"{folder}/day_report_archive"
+        self._as_of = as_of
+        self.table = StagedTable(sources.spark, self._folder, ARCHIVE, "run_date")
+        self._orders = OrderDays(sources.spark, f"{self._folder}/order_days")
+        self._state = StateFile(sources.spark, f"{self._folder}/progress")
 
     def publish_as_first_run(self) -> None:
-        """Store revision 1 of every run date that lacks one, from the lines that had arrived when it ran.
-
-        A date that was stored before its run was due is brought up to date until that run has passed.
-        """
-        spark = self.sources.spark
-        open_from = max(map(date.fromisoformat, names_in(spark, self._open_from)), default=date.min)
-        settled = [day for day, revision in self._revisions().items() if revision > 1 or day < open_from]
-        self._store(1, self._lines_except(settled).where(loaded_on_time()))
-        touch(spark, f"{self._open_from}/{self.sources.next_run('pos_order_line')}")
+        """Store revision 1 of every run date that lacks one, and bring the dates that were open up to date."""
+        run_dates, stored = self._run_dates(), self._revisions()
+        open_from = date.fromisoformat(self._state.load().get("open_from", str(date.min)))
+        self._store({day: stored.get(day, 1) for day in run_dates if day not in stored or day >= open_from})
+        if (next_run := self._orders.frontier().next_run(self._as_of)) > open_from:
+            self._remember(open_from=next_run)
 
     def rerun(self, revision: int, run_dates: str) -> None:
         """Replace the run dates that meet a SQL condition on ``run_date``, from all their lines.
 
         A date that has this revision or a later one already stays as it is.
         """
-        done = [day for day, stored in self._revisions().items() if stored >= revision]
-        self._store(revision, self._lines_except(done).where(run_dates))
+        known = literal_table(self.sources.spark, [(day,) for day in self._run_dates()], "run_date date")
+        stored = self._revisions()
+        self._store({day: revision for (day,) in known.where(run_dates).collect() if stored.get(day, 0) < revision})
+
+    def _run_dates(self) -> set[date]:
+        """The run dates that have lines, after taking in the files that are new; all of them if one was replaced."""
+        table = "pos_order_line"
+        new = arrivals_since(self._state.load().get("listing", 0), self.sources, table, f"{self._folder}/listings")
+        if new.lost:
+            self._orders.clear()
+        if new.lost or new.new_files:
+            lines = as_sales_lines(self.sources.in_files(table, new.new_files))
+            dated = lines.withColumn("business_date", business_date("line_ts"))
+            self._orders.add(dated, "line_ts IS NOT NULL", new.listing, self._as_of)
+            self._remember(listing=new.listing)
+        return {day + ONE_DAY for day in self._orders.days()}
 
     def _revisions(self) -> dict[date, int]:
-        return dict(self.table.read().select("run_date", "revision").distinct().collect())
-
-    def _lines_except(self, run_dates: list[date]) -> DataFrame:
-        lines = dated_lines(self.sources).withColumn("run_date", F.date_add("business_date", 1))
-        return lines.where(~F.col("run_date").isin(run_dates))
-
-    def _store(self, revision: int, lines: DataFrame) -> None:
-        change = f"change-{len(self.table.changes())}"
-        orders = checkpoint(sum_by(lines, ["order_id", "country", "business_date"]))
-        reports = sum_with_invoices(with_order_and_store(orders, with_orders_of(orders, self.sources)), STORE_DAY)
-        reports = reports.withColumns({"run_date": F.date_add("business_date", 1), "revision": F.lit(revision)})
-        reports = checkpoint(typed(reports, ARCHIVE))
-        changed = [row.run_date for row in reports.subtract(self.table.read()).select("run_date").distinct().collect()]
-        if changed:
-            self.table.replace(change, reports.where(F.col("run_date").isin(changed)))
+        """The stored revisions. They are noted after each change, and read from the table if a stop came between."""
+        state, changes = self._state.load(), len(self.table.changes())
+        if state.get("changes", 0) == changes:
+            return {date.fromisoformat(day): revision for day, revision in state.get("revisions", [])}
+        revisions = dict(self.table.read().select("run_date", "revision").distinct().collect())
+        self._remember(changes=changes, revisions=sorted(revisions.items()))
+        return revisions
+
+    def _store(self, wanted: Mapping[date, int]) -> None:
+        """Compute a revision of some run dates: the first from the lines that were on time, any other from all."""
+        if not wanted:
+            return
+        spark, stored = self.sources.spark, self._revisions()
+        runs = [(day - ONE_DAY, day, revision) for day, revision in wanted.items()]
+        orders = self._orders.read([day for day, _, _ in runs])
+        sources = with_orders_of(orders, self.sources)
+        runs = F.broadcast(literal_table(spark, runs, "business_date date, run_date date, revision int"))
+        receipts = with_order_and_store(orders.join(runs, "business_date").where("on_time OR revision > 1"), sources)
+        reports = checkpoint(typed(sum_with_invoices(receipts, ["run_date", "revision", *STORE_DAY]), ARCHIVE))
+        differing = reports.subtract(self.table.read(wanted))
+        if changed := dict(differing.select("run_date", "revision").distinct().collect()):
+            changes = len(self.table.changes())
+            self.table.replace(f"change-{changes}", reports.where(is_among("run_date", changed)))
+            self._remember(changes=changes + 1, revisions=sorted((stored | changed).items()))
+
+    def _remember(self, **entries) -> None:
+        self._state.save(self._state.load() | entries)
 
 
 def report_archive_rerun(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rerun: str = MONDAYS, revision: int = 2
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    rerun: str = MONDAYS,
+    revision: int = 2,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Archive the day reports as first published, rerun chosen dates, and return the archive.
 
     ``rerun`` is a SQL condition on ``run_date``. Only the folders of those dates are replaced, and each is
-    wholly old or wholly new even if the job is stopped. A later call adds the run dates that are new.
+    wholly old or wholly new even if the job is stopped. A later call reads only new files, adds the run dates that
+    are new, and updates those whose run had not passed. Loads after ``as_of``, the present time, let no run pass.
     """
-    archive = DayReportArchive(Sources(spark, source_dir), output_folder(spark, output_dir))
+    archive = DayReportArchive(Sources(spark, source_dir), output_folder(spark, output_dir), as_of)
     archive.publish_as_first_run()
     archive.rerun(revision, rerun)
     return archive.table.read()

@@ -3,10 +3,11 @@
 Every backfill writes a folder per report and run date and records the dates it has finished. Started
 again on the same output folder, it computes only the dates that are still missing. A date is not finished
 before the source has been loaded past its run, so an open day or month is computed afresh until it closes.
+How far that is, is read once for each table; loads after ``as_of``, the present time, are not believed.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from tillbook.plans import catalog
 from tillbook.plans.calendar import FIRST_RUN_DATE, LAST_RUN_DATE, ONE_DAY, Calendar, month_end, run_dates
 from tillbook.plans.spec import TILL_MODELS
 from tillbook.reports.figures import store_figures
-from tillbook.reports.outbox import FAILED, Outbox
+from tillbook.reports.mail import FAILED
+from tillbook.reports.outbox import Outbox
 from tillbook.reports.rows import report_calendar
 from tillbook.reports.runs import publish_all, raise_failures
 from tillbook.rules import CUTOFF_HOUR
+from tillbook.session import run_concurrently
 from tillbook.sources.sinks import read_partitions, read_table, replace_partitions
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint, output_folder
@@ -48,6 +51,7 @@ def backfill_reports(
     last: date = LAST_RUN_DATE,
     cadence: str = "monthly",
     report: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Publish every report of a cadence, or just ``report``, with totals and mails, for each of its run dates."""
     if report is not None and report not in catalog.REPORTS:
@@ -55,12 +59,12 @@ def backfill_reports(
     dates = run_dates(first, last, cadence)
     sources, outbox = Sources(spark, source_dir), Outbox(spark, output_dir)
     specs = [catalog.REPORTS[report]] if report else catalog.SCHEDULE[cadence]
-    progress = {spec: _Progress(sources, outbox.folder, spec.name, _MAIN_TABLES[spec.model]) for spec in specs}
+    progress = {spec: _Progress(sources, outbox.folder, spec.name, _MAIN_TABLES[spec.model], as_of) for spec in specs}
     wanted = {spec: missing for spec in specs if (missing := progress[spec].missing(dates))}
     failures = publish_all(outbox, sources, wanted)
     statuses = outbox.statuses([spec.name for spec in wanted], dates)
-    for spec, missing in wanted.items():
-        progress[spec].record([day for day in missing if statuses[spec.name, day] != FAILED])
+    written = {spec: [day for day in days if statuses[spec.name, day] != FAILED] for spec, days in wanted.items()}
+    run_concurrently(spark, lambda spec: progress[spec].record(written[spec]), written)
     raise_failures(failures)
     return stack(outbox.rows(spec.name, dates).select(F.lit(spec.name).alias("report"), "*") for spec in specs)
 
@@ -72,6 +76,7 @@ def backfill_ticket_reports(
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
     cadence: str = "daily",
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the day and month-to-date ticket rows of every till store for every run date."""
     sources = Sources(spark, source_dir)
@@ -87,7 +92,7 @@ def backfill_ticket_reports(
 
     columns = """run_date date, period string, country string, store string, row_no int, sales decimal(18,2),
         units decimal(18,2), invoices bigint, ticket bigint"""
-    progress = _Progress(sources, output_folder(spark, output_dir), "till_tickets", "pos_order_line")
+    progress = _Progress(sources, output_folder(spark, output_dir), "till_tickets", "pos_order_line", as_of)
     return progress.fill(run_dates(first, last, cadence), build, columns)
 
 
@@ -98,6 +103,7 @@ def backfill_yoy_reports(
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
     cadence: str = "daily",
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild Costa Rica's store rows against last year for every run date, leap day included."""
     sources, spec = Sources(spark, source_dir), catalog.CR
@@ -108,7 +114,7 @@ def backfill_yoy_reports(
 
     columns = """run_date date, period string, store string, sales decimal(18,2), sales_ly decimal(18,2),
         units decimal(18,4), units_ly decimal(18,4), sales_growth decimal(18,2), units_growth decimal(18,2)"""
-    progress = _Progress(sources, output_folder(spark, output_dir), "cr_stores", "ledger_document")
+    progress = _Progress(sources, output_folder(spark, output_dir), "cr_stores", "ledger_document", as_of)
     return progress.fill(run_dates(first, last, cadence), build, columns)
 
 
@@ -119,6 +125,7 @@ def backfill_month_close(
     first: date | None = None,
     last: date | None = None,
     cadence: str = "monthly",
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild Venezuela's month closes: active branches against last year, with both kinds of ticket.
 
@@ -145,16 +152,17 @@ def backfill_month_close(
     columns = """run_date date, store string, locations bigint, sales decimal(18,2), sales_ly decimal(18,2),
         units decimal(18,4), invoices bigint, uplifted_ticket bigint, plain_ticket decimal(18,2),
         sales_growth decimal(18,2)"""
-    progress = _Progress(sources, output_folder(spark, output_dir), "ve_month_close", "branch_movement")
+    progress = _Progress(sources, output_folder(spark, output_dir), "ve_month_close", "branch_movement", as_of)
     return progress.fill(dates, build, columns)
 
 
 class _Progress:
     """Which run dates of one backfill are finished."""
 
-    def __init__(self, sources: Sources, folder: str, report: str, main_table: str):
+    def __init__(self, sources: Sources, folder: str, report: str, main_table: str, as_of: datetime | None):
         self._sources = sources
         self._main_table = main_table
+        self._as_of = as_of
         self._rows = f"{folder}/backfill/rows/report={report}"
         self._finished = f"{folder}/backfill/finished/report={report}"
 
@@ -165,7 +173,7 @@ class _Progress:
 
     def record(self, written: Sequence[date]) -> None:
         """Mark those of the written dates as finished whose run has passed, also if they have no rows."""
-        next_run = self._sources.next_run(self._main_table)
+        next_run = self._sources.frontier(self._main_table).next_run(self._as_of)
         if closed := [(day,) for day in written if day < next_run]:
             record = literal_table(self._sources.spark, closed, "run_date date")
             record.coalesce(1).write.mode("append").parquet(self._finished)
