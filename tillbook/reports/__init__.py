@@ -26,6 +26,7 @@ from tillbook.reports.countries import (
 from tillbook.reports.coverage import literal_window_gap, report_completeness, run_calendar
 from tillbook.reports.legacy import legacy_figures_comparison
 from tillbook.reports.presentation import report_display_table, report_documents, report_totals, result_csv_export
+from tillbook.reports.refresh import refresh_reports, stale_report_refresh
 from tillbook.reports.runs import report_from_settings, report_mail_layouts, scheduled_run
 
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "late_row_restatement",
     "legacy_figures_comparison",
     "literal_window_gap",
+    "refresh_reports",
     "report_archive_rerun",
     "report_bo",
     "report_bo_mapped",
@@ -60,4 +62,5 @@ __all__ = [
     "result_csv_export",
     "run_calendar",
     "scheduled_run",
+    "stale_report_refresh",
 ]
