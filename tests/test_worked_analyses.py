@@ -139,3 +139,14 @@ def test_each_disagreement_with_the_journal_has_its_issue(run):
         ("13", 5, "date", 1, 10, 10),
         ("13", 6, "no_document", 1, None, 10),
     ]
+
+
+def test_the_change_in_sales_is_split_into_its_six_effects(spark, tmp_path):
+    tills, before = Tills("MX"), {"at": "2024-03-15 12:00"}
+    tills.sell(100, 10, **before).sell(66, 6).sell(100, 3, category="Faldas", **before).sell(300, 10, category="Faldas")
+    tills.sell(40, 1, category="Capas").sell(25, 1, category="Velos", **before)
+    tills.sell(-5, 1, category="Cupones").sell(-8, 1, category="Cupones", **before)
+    tills.sell(9, store="Closed", **before).sell(1_000, at="2025-04-15 12:00")
+    bridge = JOBS["price_volume_mix"](spark, write_sources(tmp_path, **tills.tables())).drop("country", "month")
+    # Price: 66 - 6 * 10 and 300 - 10 * 33.33..; volume: 200 * (16 / 13 - 1).
+    assert values(bridge) == [("A", 401, 217, -27.33, 46.15, 147.18, 40, -25, 3), ("Closed", 0, 9, 0, 0, 0, 0, -9, 0)]

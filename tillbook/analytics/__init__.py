@@ -7,6 +7,7 @@ from tillbook.analytics.estimates import (
     audit_order_sample,
 )
 from tillbook.analytics.growth import growth_policy_comparison, like_for_like_growth, weekday_aligned_growth
+from tillbook.analytics.price_volume import price_volume_mix
 from tillbook.analytics.products import basket_pairs, product_abc_classes, product_affinity_groups, top_products
 from tillbook.analytics.stores import (
     branch_user_groups,
@@ -26,6 +27,7 @@ __all__ = [
     "branch_user_groups",
     "growth_policy_comparison",
     "like_for_like_growth",
+    "price_volume_mix",
     "product_abc_classes",
     "product_affinity_groups",
     "running_store_sales",
