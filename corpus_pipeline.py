@@ -26,7 +26,8 @@ from tillbook.storage import output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are far from every language in ``lang``, and those without letters or text.
 
-    A null ``lang`` is filled in with the prediction. Repeated rows share their fate.
+    A null ``lang`` is filled in with the prediction. If it is null throughout, there is nothing to learn from: the
+    stage warns and keeps every text that has a letter. Repeated rows share their fate.
     """
     return drop_unidentified(docs, train_language_model(docs))
 
