@@ -3,13 +3,14 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import prose, table
 from tests.support import values
-from tillbook.llm import corpus, token_encoding
+from tillbook.llm import corpus
 from tillbook.llm.jobs import token_alignments
 from tillbook.llm.token_alignment import align_tokens, count_links, score_links
 from tillbook.llm.token_encoding import PairEncoder, read_vocabularies
@@ -73,12 +74,14 @@ def test_the_job_equals_brute_force(spark, tmp_path, monkeypatch, groups_of, bro
     assert Counter(values(token_alignments(spark, str(tmp_path)))) == wanted
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch, vocabularies, groups_of):
-    monkeypatch.setattr(token_encoding, "REMEMBERED_CHARACTERS", 500)
-    encoder = PairEncoder(vocabularies)
-    for text in scrambles(5_000):
+@pytest.mark.parametrize("by_word", [True, False])
+def test_encoding_word_by_word_equals_encoding_whole_texts(vocabularies, groups_of, by_word):
+    encoder, texts = PairEncoder(vocabularies), [None, *scrambles(5_000), ""]
+    assert encoder.by_word
+    encoder.by_word = by_word
+    for text, encoded in zip(texts, encoder.encode([pa.array([text], pa.string()) for text in texts]), strict=True):
         whole = [[token for group in groups_of(text) for token in group[side]] for side in (0, 1)]
-        assert [tokens.ids.tolist() for tokens in encoder.encode([text])] == whole
+        assert [tokens.ids.tolist() for tokens in encoded] == whole
 
 
 def test_cuts_divide_the_ids_into_their_groups(spark, vocabularies, groups_of):

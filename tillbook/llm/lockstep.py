@@ -13,7 +13,7 @@ from tillbook.llm.arrays import offsets_of, owners, portions, ranges, run_starts
 from tillbook.llm.token_encoding import Tokens
 
 # A long text takes a further lane about this often, so that it does not go on alone when all others have finished.
-LANE_TOKENS = 256
+LANE_TOKENS = 64
 PAIRS_AT_ONCE = 1 << 20
 # Token ids are packed into numbers of this many bits, two to a 64-bit key, beside the number of their text.
 ID_BITS = 20
@@ -83,7 +83,9 @@ def linked_pairs(a: Tokens, b: Tokens, groups: Groups) -> LinkedPairs:
 
 def spelled_groups(a: Tokens, b: Tokens, groups: Groups) -> list[bytes]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``, with the ids in decimal."""
-    digits = np.arange(max(a.ids.max(initial=0), b.ids.max(initial=0)) + 1).astype("S8")
+    digits = np.zeros(1 << ID_BITS, "S8")
+    used = np.flatnonzero(np.bincount(np.append(a.ids, b.ids)))
+    digits[used] = used
     cells = np.empty(len(a.ids) + len(b.ids), "S8")
     cells[ranges(groups.a[:-1] + groups.b[:-1], np.diff(groups.a))] = digits[a.ids]
     cells[ranges(groups.a[1:] + groups.b[:-1], np.diff(groups.b))] = digits[b.ids]

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import offsets_of, row_slabs
 from tillbook.llm.corpus import fits_broadcast, unpacked
 from tillbook.llm.lockstep import ID_BITS, linked_pairs, merge, spelled_groups
-from tillbook.llm.token_encoding import PairEncoder, Vocabularies
+from tillbook.llm.token_encoding import PairEncoder, Tokens, Vocabularies
 from tillbook.operators.skew import counted_join
 from tillbook.sources.sinks import write_table
 from tillbook.storage import checkpoint, output_folder
 
+# So much text advances in lockstep. More lanes share the cost of a step, but take more memory.
+BATCH_BYTES = 1 << 20
+# Within so much text, a word is tokenised only once.
+CHUNK_BYTES = 32 << 20
 ALIGNMENT = """doc_id long, a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>, groups string,
     n_links long, links array<struct<a_id: int, b_id: int, n_links: long>>"""
 
@@ -38,9 +42,11 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for rows in row_slabs(batches):
+        for chunk in row_slabs(batches, CHUNK_BYTES):
             encoder = encoder or _checked_encoder(Vocabularies(*shared.value))
-            yield _aligned(rows, encoder)
+            parts = list(row_slabs([chunk], BATCH_BYTES))
+            for rows, (a, b) in zip(parts, encoder.encode([rows["text"] for rows in parts])):
+                yield _aligned(rows["doc_id"], a, b)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, ALIGNMENT)
 
@@ -86,8 +92,7 @@ def _checked_encoder(vocabularies: Vocabularies) -> PairEncoder:
     return encoder
 
 
-def _aligned(rows: pa.RecordBatch, encoder: PairEncoder) -> pa.RecordBatch:
-    a, b = encoder.encode(rows["text"].to_pylist())
+def _aligned(doc_ids: pa.Array, a: Tokens, b: Tokens) -> pa.RecordBatch:
     groups = merge(a, b)
     pairs = linked_pairs(a, b, groups)
 
@@ -100,7 +105,7 @@ def _aligned(rows: pa.RecordBatch, encoder: PairEncoder) -> pa.RecordBatch:
 
     links = pa.StructArray.from_arrays([pairs.a_ids, pairs.b_ids, pairs.n_links], ["a_id", "b_id", "n_links"])
     columns = {
-        "doc_id": rows["doc_id"],
+        "doc_id": doc_ids,
         "a_ids": lists(a.offsets, a.ids),
         "b_ids": lists(b.offsets, b.ids),
         "a_cuts": cuts(groups.a, a.offsets),

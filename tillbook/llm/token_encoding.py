@@ -1,25 +1,17 @@
 """Texts as the token ids of a byte-level BPE tokenizer and of a SentencePiece one, and the bytes of those tokens."""
 
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import offsets_of
-
-# An encoder forgets the words that it has seen once they add up to this many characters.
-REMEMBERED_CHARACTERS = 6 << 20
-
-# A word runs from a space up to the next space that follows something else than white space.
-_WORD = re.compile(r"\s++\S*+(?:[^\S ]\s*+\S*+)*+(?:\s++\Z)?")
-_SPANS_WORDS = re.compile(rb"\S ")
+from tillbook.llm.arrays import binary_array, offsets_of, ranges, raw_bytes, slabs
 
 
 class Vocabularies(NamedTuple):
@@ -51,52 +43,80 @@ def read_vocabularies(
 class PairEncoder:
     """Encodes texts with both tokenizers: a space before each text, and no special tokens.
 
-    Where no token of either vocabulary reaches from one word into the next, a text's tokens are those of its words.
-    Each word then goes through the tokenizers once, however often it occurs.
+    Where no token of either vocabulary reaches across the end of a word, a text's tokens are those of the segments
+    between such ends. Each distinct segment then goes through the tokenizers once, however often it occurs.
     """
 
     def __init__(self, vocabularies: Vocabularies):
         self.sides = (_byte_level_side(vocabularies.byte_level), _piece_side(vocabularies.pieces))
-        spans_words = any(_SPANS_WORDS.search(token) for side in self.sides for token in side.token_bytes)
-        self._split = (lambda text: [text]) if spans_words else _WORD.findall
-
-    def encode(self, texts: list[str | None]) -> tuple[Tokens, Tokens]:
-        """The tokens of both sides. A text that is null or empty, or that either side does not give back, has none."""
-        split = [self._split(f" {text}") if text else [] for text in texts]
-        distinct = set(chain.from_iterable(split))
-        garbled = set().union(*(side.learn(distinct) for side in self.sides))
-        if garbled:
-            split = [words if garbled.isdisjoint(words) else [] for words in split]
-        return self.sides[0].tokens(split), self.sides[1].tokens(split)
-
-
-class _Side:
-    """One tokenizer, with the packed ids of the words that it has encoded so far."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], token_bytes: list[bytes]):
-        self.token_bytes = token_bytes
-        self._encode = encode
-        self._sizes = np.array([len(token) for token in token_bytes])
-        self._packed: dict[str, bytes] = {}
-        self._characters = 0
-
-    def learn(self, words: set[str]) -> set[str]:
-        """Encode the words that are new, and return those whose tokens do not spell them."""
-        if self._characters > REMEMBERED_CHARACTERS:
-            self._packed, self._characters = {}, 0
-        new, garbled, spelling = list(words.difference(self._packed)), set(), self.token_bytes.__getitem__
-        self._characters += sum(map(len, new))
-        for word, ids in zip(new, self._encode(new)):
-            if b"".join(map(spelling, ids)) == word.encode():
-                self._packed[word] = array("i", ids).tobytes()
-            else:
-                garbled.add(word)
-        return garbled
-
-    def tokens(self, split: list[list[str]]) -> Tokens:
-        packed = [b"".join(map(self._packed.__getitem__, words)) for words in split]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return Tokens(ids, np.cumsum(self._sizes[ids]), offsets_of([len(text) // 4 for text in packed]))
+        self.by_word = not any(len(_word_ends(*raw_bytes(side.token_bytes))) for side in self.sides)
+
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[Tokens, Tokens]]:
+        """The tokens of each batch. A text that is null or empty, or that either side does not give back, has none."""
+        segments, text_offsets = zip(*map(self._segments, batches))
+        coded = pa.chunked_array(segments).dictionary_encode().combine_chunks()
+        encoded = [side.encode(coded.dictionary) for side in self.sides]
+        is_garbled = ~(encoded[0].is_faithful & encoded[1].is_faithful)
+        per_batch = np.split(coded.indices.to_numpy(), offsets_of([len(own) for own in segments])[1:-1])
+        for codes, offsets in zip(per_batch, text_offsets):
+            is_whole, counts = np.diff(offsets_of(is_garbled[codes])[offsets]) == 0, np.diff(offsets)
+            codes, offsets = codes[np.repeat(is_whole, counts)], offsets_of(counts * is_whole)
+            yield encoded[0].spell(codes, offsets), encoded[1].spell(codes, offsets)
+
+    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The segments of all texts, and the offsets between which those of each lie."""
+        data, offsets = raw_bytes(pa.array([f" {text}" if text else "" for text in texts.to_pylist()], pa.string()))
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[offsets] = True
+        if self.by_word:
+            is_bound[_word_ends(data, offsets)] = True
+        bounds = np.flatnonzero(is_bound)
+        return binary_array(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
+
+
+class _Encoded(NamedTuple):
+    """The token ids of some segments, between ``offsets``, their sizes, and whether they give each segment back."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
+    is_faithful: np.ndarray
+
+    def spell(self, codes: np.ndarray, text_offsets: np.ndarray) -> Tokens:
+        starts = self.offsets[codes]
+        counts = self.offsets[codes + 1] - starts
+        places = ranges(starts, counts)
+        return Tokens(self.ids[places], np.cumsum(self.sizes[places]), offsets_of(counts)[text_offsets])
+
+
+class _Side(NamedTuple):
+    """One tokenizer, and the bytes of each of its tokens; special ones have none."""
+
+    tokenise: Callable[[list[str]], Iterable[list[int]]]
+    token_bytes: pa.Array
+
+    def encode(self, segments: pa.Array) -> _Encoded:
+        parts = (pa.array(self.tokenise(some.to_pylist()), pa.list_(pa.int32())) for some in slabs(segments))
+        lists = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        ids, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+        data, ends = raw_bytes(self.token_bytes.take(ids))
+        is_faithful = pc.equal(binary_array(data, ends[offsets]), segments.view(pa.binary()))
+        return _Encoded(ids, np.diff(ends).astype(np.int32), offsets, is_faithful.to_numpy(zero_copy_only=False))
+
+
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places within the texts where a space follows a visible character, or an ASCII non-letter an ASCII letter.
+
+    Leaving out a place only costs time. So a character with the same first byte as some white space counts as such.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    may_be_blank = data <= ord(" ")
+    may_be_blank[1:] |= data[:-1] == 0xC2
+    may_be_blank[2:] |= data[:-2] - np.uint8(0xE1) < 3
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = (data[1:] == ord(" ")) & ~may_be_blank[:-1] | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_end[offsets] = False
+    return np.flatnonzero(is_end)
 
 
 def _byte_level_side(definition: str) -> _Side:
@@ -107,24 +127,31 @@ def _byte_level_side(definition: str) -> _Side:
     # Such vocabularies spell a printable byte as itself, and the others in order from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     unescaped = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
-    entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
+    special = {number for number, token in tokenizer.get_added_tokens_decoder().items() if token.special}
+
+    def entry_bytes(number: int) -> bytes:
+        entry = "" if number in special else tokenizer.id_to_token(number) or ""
+        return entry.translate(unescaped).encode("latin-1", "ignore")
 
-    def encode(words: list[str]) -> list[list[int]]:
-        # Word by word rather than as a batch, which would start threads beyond the task's one core.
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    def tokenise(segments: list[str]) -> list[list[int]]:
+        # One by one rather than as a batch, which would start threads beyond the task's one core.
+        return [tokenizer.encode(segment, add_special_tokens=False).ids for segment in segments]
 
-    return _Side(encode, [entry.translate(unescaped).encode("latin-1", "ignore") for entry in entries])
+    return _Side(tokenise, pa.array(map(entry_bytes, range(max(tokenizer.get_vocab().values()) + 1))))
 
 
 def _piece_side(model: bytes) -> _Side:
     processor = SentencePieceProcessor(model_proto=model)
+    stand_in_tokens = len(processor.encode("a"))
 
     def piece_bytes(number: int) -> bytes:
-        piece = processor.id_to_piece(number)
-        return bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace("▁", " ").encode()
+        piece = "" if processor.is_control(number) or processor.is_unknown(number) else processor.id_to_piece(number)
+        return bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace("\u2581", " ").encode()
 
-    def encode(words: list[str]) -> list[list[int]]:
-        # This tokenizer puts the leading space back itself.
-        return processor.encode([word[1:] for word in words], num_threads=1)
+    def tokenise(segments: list[str]) -> list[list[int]]:
+        # This tokenizer puts a space before every text. Where a segment has none to give up, a word takes that space.
+        skipped = [0 if segment[0] == " " != segment else stand_in_tokens for segment in segments]
+        texts = [f"a{segment}" if skip else segment[1:] for segment, skip in zip(segments, skipped)]
+        return [ids[skip:] for ids, skip in zip(processor.encode(texts, num_threads=1), skipped)]
 
-    return _Side(encode, [piece_bytes(number) for number in range(processor.get_piece_size())])
+    return _Side(tokenise, pa.array(map(piece_bytes, range(processor.get_piece_size()))))
