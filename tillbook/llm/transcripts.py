@@ -69,7 +69,7 @@ def train_transcript_model(labelled: DataFrame, max_labels: int = 1_000) -> Tran
     one_sided = F.greatest(*opened, F.col("total") - sum(opened)) > 0.8 * F.col("total")
     telling = counted.where("channel = 'label'").where((F.col("value") == "") | (F.col("total") >= 3) & one_sided)
     known = [row.value for row in telling.orderBy(F.desc("total"), "value").limit(max_labels).collect()]
-    value = F.when((F.col("channel") != "label") | F.col("value").isin(known), F.col("value")).otherwise(OTHER)
+    value = F.when((F.col("channel") != "label") | F.col("value").isin(*known, *ROLES), F.col("value")).otherwise(OTHER)
     pooled = counted.groupBy("channel", value).agg(F.array(*(F.sum(F.col("counts")[s]) for s in range(STATES))))
 
     counts = {channel: {OTHER: [0] * STATES} for channel in (*CHANNELS, "previous")}
