@@ -33,11 +33,10 @@ def spark(tmp_path_factory):
             "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "4",
-            # Thousands of tiny tasks: keep the cost of allocating memory and describing plans low.
+            # Thousands of tiny tasks: keep the cost of allocating memory low.
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,6 @@
 """The outbox, the mails, the scheduled run and the command line."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -167,3 +167,7 @@ def test_the_command_line_never_assumes_a_date(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(command)
     assert "--run-dates" in capsys.readouterr().err
+
+    refresh = ["refresh_reports", *command[1:], "--first", "2025-03-01", "--last", "2025-03-16"]
+    assert cli.build_parser().parse_args(refresh).cutoff is None
+    assert cli.build_parser().parse_args([*refresh, "--cutoff", "2025-03-15T20:00"]).cutoff == datetime(2025, 3, 15, 20)

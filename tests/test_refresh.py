@@ -3,9 +3,21 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Tills, data_files, document, entry, feed, html_tables, rows_read, values, write_sources
+from tests.support import (
+    Tills,
+    data_files,
+    document,
+    entry,
+    expected_result,
+    feed,
+    html_tables,
+    rows_read,
+    values,
+    write_sources,
+)
 from tillbook import reports
 from tillbook.plans import catalog
 from tillbook.plans.calendar import PERIODS, run_dates
@@ -15,6 +27,7 @@ from tillbook.reports.revisions import Revisions
 from tillbook.reports.rows import report_rows
 from tillbook.reports.staleness import loaded_through
 from tillbook.session import run_concurrently
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.tables import Sources
 
 CUTOFF, LATE = datetime(2025, 3, 15, 20), "2025-03-20"
@@ -155,3 +168,20 @@ def test_all_nine_reports_equal_fresh_runs_at_both_cutoffs(spark, tmp_path, host
         else:
             outcome = ["kept", 1] if Counter(old) == Counter(new) else ["corrected", 2]
             assert found == [*outcome, *figures(new), *figures(old)[2:]]
+
+
+def test_a_run_among_all_of_history_agrees_with_the_sql_of_its_report(spark, tmp_path, sample_dir):
+    summary = reports.stale_report_refresh(spark, sample_dir).collect()
+    assert len({row[:2] for row in summary}) == len(summary) == 9 * 547
+    for table in SCHEMAS:
+        visible = [("loaded_at", "<=", CUTOFF)] if "loaded_at" in SCHEMAS[table].names else None
+        pq.write_table(pq.read_table(f"{sample_dir}/{table}.parquet", filters=visible), tmp_path / f"{table}.parquet")
+
+    def sales(rows: list[dict], period: str) -> list:
+        return [row["sales"] for row in rows if row["period"] == period and row.get("row_kind") != "total"]
+
+    for row in (row for row in summary if row.run_date == date(2025, 3, 16)):
+        old, new = (expected_result(row.report, folder).to_pylist() for folder in (str(tmp_path), sample_dir))
+        assert row.status == ("kept" if sorted(map(str, old)) == sorted(map(str, new)) else "corrected")
+        amounts = [sales(rows, period) for rows in (new, old) for period in PERIODS]
+        assert row[4:] == (*map(len, amounts[:2]), *map(sum, amounts))

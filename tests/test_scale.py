@@ -15,7 +15,15 @@ from tests.support import assert_same_rows, expected_result, logged_events, rows
 from tillbook.cli import JOBS
 from tillbook.facts.pos import indexed_lines, join_orders, pos_lines, pos_orders
 from tillbook.facts.reported_tills import with_till_slices
-from tillbook.operators.key_ranges import MAX_RANGES, MAX_SERIES, cell_ranges, key_cells, key_ranges, near_numbers
+from tillbook.operators.key_ranges import (
+    MAX_NUMBER_RANGES,
+    MAX_RANGES,
+    MAX_SERIES,
+    cell_ranges,
+    key_cells,
+    key_ranges,
+    near_numbers,
+)
 from tillbook.operators.literals import literal_table
 from tillbook.operators.skew import counted_join
 from tillbook.plans import catalog
@@ -127,7 +135,8 @@ def test_ranges_of_document_numbers_cover_every_number(spark, series):
     numbers = literal_table(spark, [*numbers, ("",), ("it's",), ("\\",), (None,)], "doc string")
     near = near_numbers("doc", numbers)
     assert numbers.where(near).count() == 2 * series + 3
-    assert literal_table(spark, [("Caja 0ñ/499",)], "doc string").where(near).isEmpty()
+    between_series = literal_table(spark, [("Caja 0ñ/499",)], "doc string")
+    assert between_series.where(near).isEmpty() == (series < MAX_NUMBER_RANGES)
 
 
 def test_cells_cover_every_key_and_reach_a_fraction_of_a_percent_beyond(spark):

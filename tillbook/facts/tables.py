@@ -12,6 +12,7 @@ from tillbook.facts.ledger import document_lines, revenue_lines, with_centre_sto
 from tillbook.facts.orders import confirmed_order_lines
 from tillbook.facts.pos import (
     indexed_lines,
+    is_reported_state,
     join_orders,
     join_products,
     join_stores,
@@ -28,10 +29,8 @@ from tillbook.operators.controls import ControlTotalError, check_control_totals
 from tillbook.operators.frames import MEASURES, stack, sum_by, sum_with_invoices, typed
 from tillbook.operators.key_ranges import near_keys
 from tillbook.rules import (
-    ANY_STATE_COUNTRIES,
     CREDIT_NOTE,
     INVOICE,
-    INVOICED,
     LEDGERS,
     MANUAL_JOURNAL,
     NON_MERCHANDISE,
@@ -220,7 +219,7 @@ def group_sales_lines(sources: Sources) -> DataFrame:
     receipts = sum_by(line_days, ["order_id", "country", "line_date"]).join(pos_orders(sources), "order_id")
     tills = (
         join_stores(receipts, sources, "left")
-        .where(F.col("country").isin(*ANY_STATE_COUNTRIES) | (F.col("state") == INVOICED))
+        .where(is_reported_state())
         .withColumn("business_date", _by_country_clock(business_date("order_ts"), "line_date"))
         .selectExpr("*", "'pos' AS model", "store AS store_key")
     )

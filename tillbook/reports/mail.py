@@ -1,6 +1,6 @@
 """The mail of a report run: its status, subject and HTML, in the report's own layout."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,33 +56,28 @@ def render_mails(rows: DataFrame, runs: DataFrame, spec: ReportSpec) -> DataFram
     The status is ``empty`` if a required period has no store row, and the mail is then an error notice.
     It is ``no_rate`` if dollars are missing, which the mail says at its top, and otherwise ``ok``.
     """
-    cells = _cells(spec)
-    tables = mail_tables(spec)
-    summary = (
-        rows.withColumn("markup", table_row("row_no", list(cells.values())))
-        .groupBy("run_date")
-        .agg(
-            *(F.expr(f"count_if(row_kind = 'store' AND period = '{p}') AS {p}_rows") for p in PERIODS),
-            F.expr("sum(sales) FILTER (WHERE row_kind = 'store' AND period = 'mtd') AS mtd_sales"),
-            *(table_body(table.rows).alias(f"body_{index}") for index, table in enumerate(tables)),
-        )
-    )
+    return mail_renderer(spec)(rows, runs)
+
+
+def mail_renderer(spec: ReportSpec) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """``render_mails`` for one report. Its many expressions can be built while the rows are still being computed."""
+    cells, tables = _cells(spec), mail_tables(spec)
+    markup = table_row("row_no", list(cells.values()))
+    summary = [
+        F.expr("collect_list(run) AS runs"),
+        *(F.expr(f"count_if(row_kind = 'store' AND period = '{p}') AS {p}_rows") for p in PERIODS),
+        F.expr("sum(if(row_kind = 'store' AND period = 'mtd', sales, 0)) AS mtd_sales"),
+        *(table_body(table.rows).alias(f"body_{index}") for index, table in enumerate(tables)),
+    ]
     years = {
         _YEAR: F.expr("string(year(run_date - 1))"),
         _PRIOR_YEAR: F.expr("string(year(run_date - 1) - 1)"),
     }
-    mails = (
-        runs.join(summary, "run_date", "left")
-        .fillna(0, ["day_rows", "mtd_rows", "mtd_sales"])
-        .withColumn("has_rate", F.isnotnull("rate"))
-        .withColumns(
-            {
-                "status": run_status(spec.required_periods),
-                "day_label": spanish_day(F.date_sub("run_date", 1)),
-                "header": replace_text(F.lit(table_header(["#", *cells])), years),
-            }
-        )
-    )
+    labels = {
+        "status": run_status(spec.required_periods),
+        "day_label": spanish_day(F.date_sub("run_date", 1)),
+        "header": replace_text(F.lit(table_header(["#", *cells])), years),
+    }
 
     subject = F.lit(f"{SUBJECT} {spec.country_name}")
     parts = [F.when(~F.col("has_rate"), NO_RATE_WARNING)] + [
@@ -92,12 +87,16 @@ def render_mails(rows: DataFrame, runs: DataFrame, spec: ReportSpec) -> DataFram
     gaps = F.concat_ws(" ", *(F.when(F.expr(f"{p}_rows = 0"), _NO_SALES[p]) for p in PERIODS))
     document = {"subject": subject, "html": page(escape_html(subject), parts)}
     is_empty = F.expr("status = 'empty'")
-    return mails.withColumns(
-        {
-            name: F.when(is_empty, notice).otherwise(document[name])
-            for name, notice in error_notice(spec, gaps).items()
-        }
-    )
+    mail = {name: F.when(is_empty, text).otherwise(document[name]) for name, text in error_notice(spec, gaps).items()}
+
+    def render(rows: DataFrame, runs: DataFrame) -> DataFrame:
+        # The runs are grouped along with the rows, which keeps those without any and spares a join.
+        runs = runs.selectExpr("run_date", "struct(*) AS run")
+        both = rows.withColumn("markup", markup).unionByName(runs, allowMissingColumns=True)
+        mails = both.groupBy("run_date").agg(*summary).selectExpr("* EXCEPT (run_date, runs)", "inline(runs)")
+        return mails.withColumn("has_rate", F.isnotnull("rate")).withColumns(labels).withColumns(mail)
+
+    return render
 
 
 def run_status(required_periods: Sequence[Period]) -> Column:

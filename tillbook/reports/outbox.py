@@ -19,7 +19,7 @@ from tillbook.operators.literals import literal_table
 from tillbook.operators.observed import observed
 from tillbook.plans.spec import ReportSpec
 from tillbook.reports.figures import store_figures
-from tillbook.reports.mail import FAILED, error_notice, render_mails
+from tillbook.reports.mail import FAILED, error_notice, mail_renderer
 from tillbook.reports.rows import REPORT_ROWS, report_calendar, rows_of_figures, settled_rates
 from tillbook.session import run_together
 from tillbook.sources.sinks import partition_folders, read_folders, read_partitions, replace_partitions
@@ -46,8 +46,11 @@ class Outbox:
             lambda: store_figures(sources, spec, report_calendar(spec, run_dates)),
             lambda: settled_rates(sources, spec, run_dates),
         )
-        rows = self.write_rows(rows_of_figures(figures, rates, spec), spec.name, run_dates)
-        self._deliver(render_mails(rows, rates, spec), spec, run_dates)
+        computed = rows_of_figures(figures, rates, spec)
+        rows, render = run_together(
+            self.spark, lambda: self.write_rows(computed, spec.name, run_dates), lambda: mail_renderer(spec)
+        )
+        self._deliver(render(rows, rates), spec, run_dates)
         return rows
 
     def write_rows(self, rows: DataFrame, report: str, run_dates: Sequence[date]) -> DataFrame:
@@ -71,12 +74,6 @@ class Outbox:
         folders = self._folders("outcomes", reports, run_dates)
         return read_folders(self.spark, f"{self.folder}/outcomes", folders, f"report string, {OUTCOMES}")
 
-    def mails(self, reports: Sequence[str], run_dates: Sequence[date]) -> DataFrame:
-        """The published documents and notices: ``report``, ``run_date`` and ``html``."""
-        reader = self.spark.read.schema("html string, report string, run_date date")
-        folders = self._folders("mail", reports, run_dates)
-        return reader.option("basePath", f"{self.folder}/mail").text(folders, wholetext=True)
-
     def statuses(self, reports: Sequence[str], run_dates: Sequence[date]) -> dict[tuple[str, date], str]:
         """The status of each pair of report and run date that has an outcome."""
         outcomes = self.outcomes(reports, run_dates).selectExpr("report", "run_date", "status")

@@ -16,6 +16,8 @@ CONCURRENT_JOBS = 7
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A second line of defence behind salting: split any join partition that still turns out too large.
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,6 +27,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Each task of a slice reports a few kilobytes of statistics, which count as results.
     "spark.driver.maxResultSize": "8g",
+    # Those statistics reach the job as an event, which must not be dropped in a burst of finishing tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # A scheduled run generates far more than the default hundred classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -57,7 +57,9 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 def partition_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions that ``rows`` fall in, once all of them are written."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    # Its marker of success would be written to the staging folder and go with that.
+    options = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
 
 
 def rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
