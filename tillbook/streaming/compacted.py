@@ -70,8 +70,8 @@ class CompactedLog:
         wanted = used if months is None else used.keys() & map(str, months)
         return self._read((month, slot) for month in wanted for slot in used[month])
 
-    def before(self, batch: int, months: Collection[date]) -> DataFrame:
-        """The rows that earlier batches stored for some months."""
+    def before(self, batch: int, months: Collection[date] | None = None) -> DataFrame:
+        """The rows that earlier batches stored, for all months or for some."""
         return self.read(months).where(F.col("batch") < batch if batch else F.lit(False))
 
     def earlier_like(self, own: DataFrame, batch: int, months: Collection[date]) -> DataFrame:

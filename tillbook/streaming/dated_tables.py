@@ -81,7 +81,8 @@ def dated_source_load(
             sums = {name: F.sum(value) for name, value in controls.items()}
             staged, read = observed(arrived, lambda rows: hold_batch(spark, rows, progress), sums)
             written = staged.withColumns(controls).select(*controls)
-            check_control_totals(table, literal_table(spark, [tuple(read.values())], written.schema), written)
+            in_source = literal_table(spark, [tuple(read.values())], written.schema.toNullable())
+            check_control_totals(table, in_source, written)
             gathered = rebalance(staged.withColumn("batch", F.lit(batch)), folders)
             partition_writer(gathered.sortWithinPartitions(*folders, "business_date"), folders).parquet(path)
 

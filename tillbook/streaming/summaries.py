@@ -17,10 +17,11 @@ from tillbook.functions.dates import business_date, loaded_on_time, month_of
 from tillbook.functions.measures import average_ticket, growth_pct
 from tillbook.operators.frames import MEASURES, sums, typed
 from tillbook.operators.key_ranges import near_keys
-from tillbook.sources.sinks import read_table, table_writer
+from tillbook.sources.sinks import table_writer
 from tillbook.sources.staged import StagedTable
+from tillbook.sources.state import StateFile
 from tillbook.sources.tables import Sources
-from tillbook.storage import checkpoint, exists, output_folder, touch
+from tillbook.storage import checkpoint, output_folder
 from tillbook.streaming.batches import for_each_batch
 from tillbook.streaming.compacted import CompactedLog
 
@@ -28,6 +29,8 @@ _MEASURE_COLUMNS = "line_count bigint, sales decimal(18,2), units decimal(18,4)"
 # A load period is numbered by the stream batch that brought it, followed by its first day in eight digits.
 _PERIODS_PER_BATCH = 100_000_000
 _STORE_DAY_KEY = "country string, store string, business_date date"
+_ORDER_DAY = f"""period int, country string, business_date date, order_id bigint, {_MEASURE_COLUMNS},
+    last_loaded_at timestamp_ntz"""
 _STORE_DAY_FIGURES = (*STORE_DAY, "line_count", "sales", "units", "invoices")
 _STORE_MONTHS = """month date, store_name string, sales decimal(18,2), units decimal(18,4), invoices bigint,
     through_date date, ticket bigint, sales_ly decimal(18,2), sales_growth decimal(18,2)"""
@@ -49,6 +52,8 @@ class StoreDays:
         self.table = StagedTable(
             sources.spark, f"{folder}/store_days", f"{shared}, invoices bigint, periods array<int>, month date", "month"
         )
+        self._waiting = CompactedLog(sources.spark, f"{folder}/waiting", _ORDER_DAY, sorted_by="order_id")
+        self._logged = StateFile(sources.spark, f"{folder}/logged")
 
     def arrivals(self, files_per_batch: int | None) -> DataFrame:
         """The stream of new lines with their ``business_date``, and of the ids of new orders as ``new_order``."""
@@ -58,10 +63,9 @@ class StoreDays:
 
     def add(self, lines: DataFrame, arrivals: DataFrame, batch: int) -> None:
         """Count ``lines``, the wanted dated ones of a batch's ``arrivals``, one ``period`` after another."""
-        logged = f"{self.folder}/logged/{batch}"
-        if not exists(self.sources.spark, logged):
+        if self._logged.load() != {"batch": batch}:
             self._log(lines, arrivals.where("new_order IS NOT NULL").selectExpr("new_order AS order_id"), batch)
-            touch(self.sources.spark, logged)
+            self._logged.save({"batch": batch})
         for number in self.documents.latest_batches():
             if self.table.needs(f"batch-{number}"):
                 self._merge(number)
@@ -69,17 +73,16 @@ class StoreDays:
     def _log(self, lines: DataFrame, new_orders: DataFrame, batch: int) -> None:
         day = ["period", "country", "business_date"]
         lines = lines.withColumnRenamed("loaded_at", "last_loaded_at")
-        columns = f"period int, country string, business_date date, order_id bigint, {_MEASURE_COLUMNS}"
-        columns = f"{columns}, last_loaded_at timestamp_ntz"
-        orders = typed(_combine(lines, [*day, "order_id"], MEASURES, "last_loaded_at"), columns)
+        orders = typed(_combine(lines, [*day, "order_id"], MEASURES, "last_loaded_at"), _ORDER_DAY)
         if batch > 0:
-            waiting = read_table(self.sources.spark, f"{self.folder}/waiting", f"{columns}, batch bigint")
-            waiting = waiting.where((F.col("batch") < batch) & near_keys("order_id", new_orders))
-            orders = orders.unionByName(waiting.join(new_orders, "order_id", "left_semi").drop("batch"))
+            waiting = self._waiting.before(batch).where(near_keys("order_id", new_orders))
+            orders = orders.union(typed(waiting.join(new_orders, "order_id", "left_semi"), _ORDER_DAY))
         orders = checkpoint(orders)
         sources = with_orders_of(orders, self.sources)
         matched = checkpoint(orders.join(pos_orders(sources).selectExpr("*", "true AS known"), "order_id", "left"))
-        table_writer(typed(matched.where("known IS NULL"), columns)).parquet(f"{self.folder}/waiting/batch={batch}")
+        # Waiting lines are looked up by order and never by date, so they share one month of their log.
+        unplaced = {"month": F.expr("DATE '1970-01-01'"), "batch": F.lit(batch)}
+        self._waiting.append(matched.where("known IS NULL").withColumns(unplaced), batch)
         receipts = join_stores(matched.where("known"), sources)
         place = {"month": month_of("business_date"), "batch": F.expr(f"{batch * _PERIODS_PER_BATCH}L + period")}
         documents = _combine(receipts, [*day, "store", "doc"], MEASURES, "last_loaded_at")
