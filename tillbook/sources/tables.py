@@ -70,6 +70,8 @@ class Sources:
     def files(self, table: str) -> DataFrame:
         """The ``path``, ``length`` and ``modified`` time of each of the table's files. None of them is opened."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(table))
+        # Spark would size its tasks for reading the files.
+        listed = listed.coalesce(self.spark.sparkContext.defaultParallelism)
         return listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
 
     def in_files(self, table: str, paths: Sequence[str]) -> DataFrame:
