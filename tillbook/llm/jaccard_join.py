@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_array, mix, offsets_of, raw_bytes, slabs, tally
@@ -84,7 +84,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     anchored = checkpoint(anchored.join(nodes.select("node", "size"), "node"))
 
     seats = _seats(members, _blocks(anchored, block_nodes)).join(nodes.select("node", "signature"), "node")
-    survivors = seats.groupBy("low", "high").applyInArrow(
+    survivors = _as_tiles(seats).applyInArrow(
         _pruner(similarity), "low long, high long, block long, node long, partners binary"
     )
     links = checkpoint(_verified(checkpoint(survivors), nodes, keyed, similarity))
@@ -125,6 +125,11 @@ def _seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return tiles.selectExpr("least(block, met) AS low", "greatest(block, met) AS high", "block", "node")
 
 
+def _as_tiles(seats: DataFrame) -> GroupedData:
+    """Tiles differ much in size, so they are dealt to tasks by their rows and not by their number."""
+    return seats.repartitionByRange("low", "high").groupBy("low", "high")
+
+
 def _blocks(anchored: DataFrame, block_nodes: int) -> DataFrame:
     """Each node's block. A neighbourhood, the nodes with the same least bucket mate, stays together if it fits."""
     places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)).alias("places")
@@ -153,7 +158,7 @@ def _verified(survivors: DataFrame, nodes: DataFrame, keyed: DataFrame, similari
     sets = checkpoint(blocks.applyInArrow(encode, "block long, node long, copies long, shingles binary"))
     seats = survivors.join(sets.drop("block"), "node")
     commons = survivors.select("low", "high", "block").distinct().join(sets.where("node IS NULL"), "block")
-    tiles = seats.unionByName(commons, allowMissingColumns=True).groupBy("low", "high")
+    tiles = _as_tiles(seats.unionByName(commons, allowMissingColumns=True))
     return tiles.applyInArrow(verify, "node long, links long, root long")
 
 
