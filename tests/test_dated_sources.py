@@ -67,6 +67,23 @@ def test_a_line_is_found_by_its_own_date_however_far_that_is_from_its_header(spa
     assert values(rows.where("period = 'mtd' AND row_kind = 'store'"), "sales") == [(1 + 20,)]
 
 
+def test_the_table_of_the_other_clock_is_opened_only_in_months_that_hold_a_needed_id(spark, tmp_path):
+    tills = Tills("GT").sell(1).sell(20).sell(300, at="2025-06-15 12:00").sell(4_000).sell(50_000)
+    tills.lines[1]["create_date"], tills.lines[3]["create_date"] = "2025-05-15 12:00", None
+    tills.lines[4]["country"], tills.orders[4]["create_date"] = "SV", "2025-04-15 12:00"
+    raw = write_sources(tmp_path / "raw", **(tills.tables() | {"pos_order_line": tills.lines[2:]}))
+    dated_source_load(spark, raw, tmp_path)
+    sources = dated_copy(spark, write_sources(tmp_path / "raw", 1, pos_order_line=tills.lines[:2]), tmp_path)
+    of_june = list(tmp_path.glob("dated_sources/pos_order*/country=GT/month=2025-06-01/*/*/part-*"))
+    for file in of_june:
+        file.write_text("made unreadable for the test")
+
+    def month_total(spec) -> list[tuple]:
+        return values(report_rows(sources, spec, RUN_DATES).where("period = 'mtd' AND row_kind = 'total'"), "sales")
+
+    assert len(of_june) == 2 and month_total(catalog.GT) == [(4_021,)] and month_total(catalog.SV) == [(50_000,)]
+
+
 @pytest.mark.parametrize(("cutoff_hour", "sales"), [(0, 1 + 10), (5, 10 + 100), (8, 100 + 1000)])
 def test_another_cutoff_hour_reaches_into_the_neighbouring_dates(spark, edges, cutoff_hour, sales):
     rows = report_rows(edges, replace(catalog.SV, cutoff_hour=cutoff_hour), [date(2025, 4, 1)])

@@ -123,10 +123,12 @@ def test_publishing_a_report_takes_few_jobs(spark, sample_dir, report, most):
 
 def test_a_slice_knows_its_hot_keys_and_ids_without_a_further_job(spark, skewed_dir):
     sliced = Sources(spark, skewed_dir).sliced("pos_order_line")
+    orders = sliced["pos_order"]
     with logged_events(spark, "JobEnd") as jobs:
         assert set(sliced.hot_keys(LINE_ORDER)) == {1, None}
-        near = sliced.near_ids_of("pos_order_line", "order_id")
-    assert not jobs and sliced["pos_order_line"].where(~near).isEmpty()
+        near = sliced.joins_to("pos_order_line")
+    assert not jobs and sliced["pos_order_line"].selectExpr("order_id AS id").where(~near).isEmpty()
+    assert orders.where(near).count() > 800
 
 
 @pytest.mark.parametrize("series", [3, MAX_SERIES + 50])

@@ -42,7 +42,7 @@ def with_journal_slice(sources: Sources, country: str, calendar: Calendar) -> So
     sources = sources.during("journal_entry", Clock("ref_date"), calendar)
     in_period = (F.col("country") == country) & within_days("ref_date", calendar)
     sources = sources.where("journal_entry", in_period).sliced("journal_entry", ["create_uid", "loaded_at"])
-    return sources.where("ledger_document", sources.near_ids_of("journal_entry", "doc_entry"))
+    return sources.where("ledger_document", sources.joins_to("journal_entry"))
 
 
 def _posted_document_lines(sources: Sources, country: str, rules: LedgerRules) -> DataFrame:

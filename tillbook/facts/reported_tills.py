@@ -59,7 +59,7 @@ def with_till_slices(
         dated = sources.where("pos_order", any_of(reported[spec] for spec in by_order))
         if not by_line:
             sources = dated = dated.sliced("pos_order", unread)
-        of_dated_order = dated.near_ids_of("pos_order", "order_id")
+        of_dated_order = dated.joins_to("pos_order")
         needed.append(country.isin([spec.country for spec in by_order]) & of_dated_order)
 
     has_product_rule = any(spec.tills.products != ProductRule() for spec in calendars)
@@ -67,7 +67,7 @@ def with_till_slices(
     sources = sources.where("pos_order_line", any_of(needed)).sliced("pos_order_line", unread_of_lines)
     if not by_line:
         return sources
-    return sources.where("pos_order", sources.near_ids_of("pos_order_line", "id")).sliced("pos_order", unread)
+    return sources.where("pos_order", sources.joins_to("pos_order_line")).sliced("pos_order", unread)
 
 
 def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:

@@ -79,8 +79,7 @@ def pos_sales_fact(
         of_dated_order = near_keys("order_id", sources["pos_order"].where(in_months("create_date")).select("id"))
         needed = _by_country_clock(of_dated_order, in_months("create_date"))
         sources = sources.where("pos_order_line", needed).sliced("pos_order_line", ["loaded_at"])
-        sources = sources.where("pos_order", sources.near_ids_of("pos_order_line", "id"))
-        sources = sources.sliced("pos_order", ["loaded_at"])
+        sources = sources.where("pos_order", sources.joins_to("pos_order_line")).sliced("pos_order", ["loaded_at"])
     fact = resolved_till_lines(sources)
     columns = """line_id bigint, country string, user_id bigint, doc string, state string, store string,
         category string, event_ts timestamp_ntz, business_date date, amount decimal(18,2),

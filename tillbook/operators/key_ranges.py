@@ -5,7 +5,7 @@ ranges lets a scan of the table they point to skip most row groups, and keeps th
 the join's shuffle. If ids are scattered, the ranges are merely wider.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +62,17 @@ def cell_ranges(least: int, greatest: int, cells: list[int]) -> list[tuple[int,
     return _bridged([span(cell) for cell in sorted(cells)])
 
 
+def united(ranges: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that cover all the given ones."""
+    apart: list[tuple[int, int]] = []
+    for low, high in sorted(map(tuple, ranges)):
+        if apart and low <= apart[-1][1] + 1:
+            apart[-1] = apart[-1][0], max(apart[-1][1], high)
+        else:
+            apart.append((low, high))
+    return _bridged(apart)
+
+
 def near_numbers(column: str, numbers: DataFrame) -> Column:
     """``near_keys`` for document numbers: texts that are a series followed by a counter."""
     series = (

@@ -5,17 +5,25 @@ timestamp without time zone, but it does skip folders and row groups by these tw
 are reported by two clocks, their header's and their own, so within each month they are kept by ``line_month`` too.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillbook.functions.columns import any_of
+from tillbook.operators.key_ranges import cell_ranges, key_cells, united
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import CUTOFF_HOUR
+from tillbook.sources.state import StateFile
+from tillbook.storage import exists, names_in
+
+# An empty file that tells a copy without any rows from a folder that lacks its files.
+COPY_MARK = "_dated_copy"
+# The column by which a table is searched when a report follows the clock of another.
+SOUGHT_IDS = {"pos_order": "id", "pos_order_line": "order_id", "ledger_document": "doc_entry"}
 
 
 class Clock(NamedTuple):
@@ -62,6 +70,11 @@ def stored_dates(table: str, stored: StructType) -> tuple[StoredDate, ...]:
     return tuple(dates for dates in dates_to_store(table) if all(field in stored.fields for field in dates.fields()))
 
 
+def is_empty_copy(spark: SparkSession, table_path: str) -> bool:
+    """Whether the table was loaded from a source that has had no rows so far."""
+    return exists(spark, f"{table_path}/{COPY_MARK}") and not any("=" in name for name in names_in(spark, table_path))
+
+
 def on_stored_dates(dates: Iterable[StoredDate], clock: Clock, calendar: Calendar) -> Column:
     """A filter on a table's stored dates that passes every row which ``clock`` puts in the calendar."""
     stored = next((some for some in dates if some.clock.column == clock.column), None)
@@ -73,3 +86,34 @@ def on_stored_dates(dates: Iterable[StoredDate], clock: Clock, calendar: Calenda
         & F.col(stored.day).between(start - slack, end + slack)
         for start, end in calendar.ranges()
     )
+
+
+class MonthlyIds:
+    """For each month of a dated table, a few ranges that cover its values of the column in ``SOUGHT_IDS``.
+
+    A line may be dated far from its order, so dates cannot tell which months hold the lines of some orders. These
+    ranges can, without a look into every file of all history.
+    """
+
+    _MONTH = "coalesce(string(month), 'undated')"
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._state = StateFile(spark, f"{table_path}/_monthly_ids")
+
+    def add(self, rows: DataFrame, column: str, *, is_first: bool) -> None:
+        """Widen the ranges before ``rows`` are published. A table whose first rows were not added never gets any."""
+        if not (state := self._state.load()) and not is_first:
+            return
+        months = state.get("months", {})
+        for month, cells in rows.groupBy(F.expr(self._MONTH)).agg(key_cells(column)).collect():
+            months[month] = united([*months.get(month, []), *cell_ranges(*cells)])
+        self._state.save({"months": months})
+
+    def may_hold(self, ranges: Collection[tuple[int, int]]) -> Column:
+        """A filter that skips the months which are known to have no id in any of the ranges."""
+        needless = [
+            month
+            for month, held in self._state.load().get("months", {}).items()
+            if not any(first <= high and low <= last for first, last in held for low, high in ranges)
+        ]
+        return ~F.expr(self._MONTH).isin(needless)

@@ -6,22 +6,33 @@ from threading import RLock
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillbook.operators.key_ranges import cell_ranges, in_ranges, key_cells, near_keys
+from tillbook.operators.key_ranges import cell_ranges, in_ranges, key_cells, key_ranges, near_keys
 from tillbook.operators.literals import literal_table
 from tillbook.operators.observed import observed
 from tillbook.operators.skew import hot_keys, hot_values
 from tillbook.plans.calendar import Calendar
-from tillbook.sources.dated import Clock, StoredDate, on_stored_dates, stored_dates
+from tillbook.sources.dated import (
+    SOUGHT_IDS,
+    Clock,
+    MonthlyIds,
+    StoredDate,
+    is_empty_copy,
+    on_stored_dates,
+    stored_dates,
+)
 from tillbook.sources.frontier import LoadFrontier
 from tillbook.sources.schemas import LINKS, SCHEMAS, Link, check_schema
 from tillbook.storage import checkpoint, is_folder
 
-# The column by whose values a slice of a table narrows the table that it is joined to.
-_NARROWING_IDS = {"pos_order": "id", "pos_order_line": "order_id", "journal_entry": "created_by"}
+# The column by whose values a slice of a table narrows another table, and that other table.
+_NARROWING = {
+    "pos_order": ("id", "pos_order_line"),
+    "pos_order_line": ("order_id", "pos_order"),
+    "journal_entry": ("created_by", "ledger_document"),
+}
 # The size of the hot-key sketch that each task of a slice sends to the driver: about 12 KB for a column.
 SLICE_SKETCH_COUNTERS = 768
 # A stream that has to catch up on history still commits its progress at least this often.
@@ -133,8 +144,8 @@ class Sources:
         rows = self[table].selectExpr(*columns, "struct(_metadata.row_index) AS _metadata")
         linked = [link.column for link in LINKS if link.table == table and link.column not in unread]
         figures = {column: hot_values(self.spark, column, SLICE_SKETCH_COUNTERS) for column in linked}
-        if table in _NARROWING_IDS:
-            figures["ids"] = key_cells(_NARROWING_IDS[table])
+        if table in _NARROWING:
+            figures["ids"] = key_cells(_NARROWING[table][0])
         stored, found = observed(rows, checkpoint, figures)
         sliced = self.with_rows(table, stored, cell_ranges(*found.pop("ids")) if "ids" in found else None)
         sliced._hot_keys[table] |= found
@@ -147,14 +158,17 @@ class Sources:
         replaced._hot_keys = self._hot_keys | {table: {}}
         return replaced
 
-    def near_ids_of(self, table: str, column: str) -> Column:
-        """A filter on ``column`` of another table that passes all rows which ``table`` joins to, and few others.
+    def joins_to(self, table: str) -> Column:
+        """A filter for the lines of these orders, the orders of these lines, or the documents of these entries.
 
-        For a slice this costs nothing; otherwise the table's ids are read once, right away.
+        It passes all that ``table`` joins to and few others, and in a dated layout skips the months that hold none. For
+        a slice it costs nothing; otherwise the table's ids are read once, right away.
         """
-        if self.is_sliced(table) and (known := self._slices[table].id_ranges) is not None:
-            return in_ranges(column, known)
-        return near_keys(column, self[table].select(_NARROWING_IDS[table]))
+        column, other = _NARROWING[table]
+        if not self.is_sliced(table) or (ranges := self._slices[table].id_ranges) is None:
+            ranges = key_ranges(self[table].select(column))
+        near = in_ranges(SOUGHT_IDS[other], ranges)
+        return near & MonthlyIds(self.spark, self._path(other)).may_hold(ranges) if self._dates(other) else near
 
     def is_sliced(self, table: str) -> bool:
         """Whether this view reads the table from a stored slice."""
@@ -192,6 +206,8 @@ class Sources:
         return f"{self._folder}/{table}.parquet"
 
     def _checked_schema(self, table: str) -> StructType:
+        if is_empty_copy(self.spark, self._path(table)):
+            return SCHEMAS[table]
         stored = self.spark.read.parquet(self._path(table)).schema
         check_schema(table, stored)
         return stored

@@ -13,10 +13,10 @@ from tillbook.operators.literals import literal_table
 from tillbook.operators.observed import observed
 from tillbook.plans.calendar import DEFAULT_RUN_DATE, as_date
 from tillbook.session import run_concurrently
-from tillbook.sources.dated import dates_to_store, stored_dates
+from tillbook.sources.dated import COPY_MARK, SOUGHT_IDS, MonthlyIds, dates_to_store, stored_dates
 from tillbook.sources.sinks import partition_values, partition_writer, read_table, rebalance
 from tillbook.sources.tables import Sources
-from tillbook.storage import output_folder
+from tillbook.storage import output_folder, touch
 from tillbook.streaming.batches import for_each_batch, hold_batch
 
 _LOADS = (1, 2)
@@ -83,10 +83,13 @@ def dated_source_load(
             written = staged.withColumns(controls).select(*controls)
             in_source = literal_table(spark, [tuple(read.values())], written.schema.toNullable())
             check_control_totals(table, in_source, written)
+            if table in SOUGHT_IDS:
+                MonthlyIds(spark, path).add(staged, SOUGHT_IDS[table], is_first=batch == 0)
             gathered = rebalance(staged.withColumn("batch", F.lit(batch)), folders)
             partition_writer(gathered.sortWithinPartitions(*folders, "business_date"), folders).parquet(path)
 
         for_each_batch(dated, progress, publish)
+        touch(spark, f"{path}/{COPY_MARK}")
         counted = read_table(spark, path, dated.schema).groupBy("country", "business_date").agg(
             F.expr("count(*) AS row_count"),
             F.expr("count_if(load = 2) AS added_rows"),
