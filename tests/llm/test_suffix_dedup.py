@@ -41,6 +41,13 @@ def test_the_result_is_that_of_brute_force(spark, length, chunk_bytes, hot_ancho
     assert actual == by_brute_force(rows, length)
 
 
+def test_a_row_that_is_repeated_very_often_keeps_all_its_repeats(spark):
+    rows = [(1, prose(1, 30)), (2, prose(2, 30))] + [(None, f"{prose(1, 20)} {prose(3, 20)}")] * 5_000
+    found = remove_repeated_passages(table(spark, rows)).collect()
+    actual = Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    assert actual == by_brute_force(rows, 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, prose(1, 30))]])
 def test_tables_without_repeats(spark, rows):
     found = remove_repeated_passages(table(spark, rows)).collect()

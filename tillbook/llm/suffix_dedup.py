@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import binary_array, offsets_of, owners, portions, ranges, raw_bytes, run_starts, tally
 from tillbook.llm.pieces import Distinct, Pieces, anchor_runs, covered_spans, gather, window_hashes
 from tillbook.llm.suffix_sorting import sort_suffixes
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import hot_values, shuffle_partitions
 
 # What chunks and parts send each other: all records from one sender to one receiver make one row.
 PARCEL = "receiver int, sender int, records binary, payload binary"
@@ -42,6 +42,8 @@ CHUNKS_PER_COUNTER = 4
 BATCH_BYTES = 1 << 15
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
+_ROW_HASH = "hash(doc_id, text)"
+
 
 def remove_repeated_passages(
     docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20, hot_anchor: int = 20_000
@@ -60,14 +62,21 @@ def remove_repeated_passages(
     if length < 16:
         raise ValueError("length must be at least 16 bytes")
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(coalesce(text, '') AS binary) AS text")
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = F.zeroifnull(F.sum(F.length("text")))
+    total, repeated = texts.agg(size, hot_values(docs.sparkSession, _ROW_HASH)).first()
     chunks = max(math.ceil(total / chunk_bytes), shuffle_partitions(docs.sparkSession))
+    texts = texts.withColumn("copies", F.lit(1).cast("long"))
+    if repeated:
+        # The repeats of a row would all fall in one chunk, so those of a very frequent one travel as a number.
+        is_repeated = F.expr(_ROW_HASH).isin(repeated)
+        united = texts.where(is_repeated).groupBy("doc_id", "text").count()
+        texts = texts.where(~is_repeated).union(united)
     steps = _Steps(length, math.ceil(chunks / CHUNKS_PER_COUNTER), chunks, hot_anchor)
 
     def chunked():
         # All three uses have the same plan, so Spark shuffles the texts once and reads that shuffle three times.
-        chunk = F.pmod(F.hash("doc_id", "text"), F.lit(chunks))
-        return texts.select(chunk.alias("chunk"), "*").toDF("chunk", "doc_id", "text").groupBy("chunk")
+        chunk = F.pmod(F.expr(_ROW_HASH), F.lit(chunks))
+        return texts.select(chunk.alias("chunk"), "*").toDF("chunk", "doc_id", "text", "copies").groupBy("chunk")
 
     reports = chunked().applyInArrow(lambda chunk: steps.report_anchors(chunk), PARCEL)
     notices = reports.groupBy("receiver").applyInArrow(lambda mail: steps.count_anchors(mail), PARCEL)
@@ -76,7 +85,8 @@ def remove_repeated_passages(
     verdicts = pieces.groupBy("receiver").applyInArrow(lambda mail: steps.judge_pieces(mail), PARCEL)
     answers = notices.withColumn("verdict", F.lit(False)).union(verdicts.withColumn("verdict", F.lit(True)))
     answered = chunked().cogroup(answers.groupBy("receiver"))
-    return answered.applyInArrow(lambda chunk, mail: steps.cut(chunk, mail), RESULT)
+    results = answered.applyInArrow(lambda chunk, mail: steps.cut(chunk, mail), f"{RESULT}, copies long")
+    return results.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
 class _Chunk:
@@ -84,7 +94,7 @@ class _Chunk:
 
     def __init__(self, rows: pa.Table, length: int, counters: int):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["chunk"][0].as_py(), rows["doc_id"]
+        self.number, self.doc_ids, self.copies = rows["chunk"][0].as_py(), rows["doc_id"], rows["copies"]
         self.data, self.offsets = raw_bytes(rows["text"])
         self.starts, self.windows, anchors = anchor_runs(self.data, self.offsets, length)
         # An anchor goes by its address: the task that counts it, and a 32-bit tag within that task.
@@ -164,6 +174,7 @@ class _Steps:
                 "n_bytes": np.diff(chunk.offsets),
                 "spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
                 "kept": binary_array(kept, chunk.offsets - offsets_of(ends - starts)[span_offsets]),
+                "copies": chunk.copies,
             }
         )
 
