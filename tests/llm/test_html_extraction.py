@@ -33,10 +33,11 @@ def page(seed: int, paragraphs: int = 4) -> tuple:
         ('<div title="a > b">one<div>two</div>three</div></span></div>', ["one", "two", "three"]),
         ("<p>1 < 2<hr>next<p class='cut", ["1 < 2", "next"]),
         ("<svg/><p>seen<script>never closed", ["seen"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c", "d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
     ],
-    ids=["inline", "unseen", "nested", "cut off", "unclosed", "deep", "huge reference"],
+    ids=["inline", "unseen", "nested", "cut off", "unclosed", "stray end", "deep", "huge reference"],
 )
 def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks

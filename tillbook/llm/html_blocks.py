@@ -170,6 +170,8 @@ class _Page:
             if ends_line or self._element.boxes != outer.boxes:
                 self.end_block(ends_line)
             self._pop(tag)
+        elif tag in BLOCK_LEVEL:
+            self.end_block()
 
     def end_block(self, ends_line: bool = True) -> None:
         raw = "".join(self._parts)
