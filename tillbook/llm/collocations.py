@@ -27,11 +27,11 @@ def mine_collocations(
     """
     counts = checkpoint(frequent_phrases(docs, min_count, max_words))
     sizes = counts.where("phrase = ''").selectExpr("lang", "count AS n_words")
-    ranked = _leaders(score_phrases(counts, absorbed_percent), top).join(sizes, "lang")
+    ranked = _leaders(score_phrases(counts, max_words, absorbed_percent), top).join(sizes, "lang")
     return ranked.select("lang", "rank", "phrase", "count", "left_count", "right_count", "n_words", "score")
 
 
-def score_phrases(counts: DataFrame, absorbed_percent: int = 50) -> DataFrame:
+def score_phrases(counts: DataFrame, max_words: int = 3, absorbed_percent: int = 50) -> DataFrame:
     """The phrases that are not absorbed, each with its weakest cut. The arithmetic is exact, in 38 digits."""
     parts = (
         counts.where("contains(phrase, ' ')")
@@ -54,17 +54,27 @@ def score_phrases(counts: DataFrame, absorbed_percent: int = 50) -> DataFrame:
     absorbs = f"100 * CAST(count AS decimal(19)) >= {absorbed_percent} * CAST(part_count AS decimal(19))"
     messages = joined.selectExpr(
         "lang",
-        f"""stack(2, phrase, count, struct(cut, NOT is_left, part_count),
-            if({absorbs} AND contains(part, ' '), part, NULL), part_count, NULL) AS (phrase, count, side)""",
+        f"""stack(2, phrase, count, if(is_left, cut, -cut),
+            if({absorbs} AND contains(part, ' '), part, NULL), part_count, 0) AS (phrase, count, side)""",
+        "part_count",
     )
+    cuts = range(1, max_words)
+    sides = {f"left_{cut}": cut for cut in cuts} | {f"right_{cut}": -cut for cut in cuts}
     phrases = (
         messages.where("phrase IS NOT NULL")
         .groupBy("lang", "phrase", "count")
-        .agg(F.expr("sort_array(collect_list(side)).part_count AS sides"), F.expr("bool_or(side IS NULL) AS absorbed"))
+        .agg(
+            F.expr("bool_or(side = 0) AS absorbed"),
+            *(F.expr(f"max(if(side = {side}, part_count, NULL)) AS {name}") for name, side in sides.items()),
+        )
     )
-    score = f"CAST(count AS decimal(19)) * count * {SCORE_SCALE} div (CAST(sides[n] AS decimal(19)) * sides[n + 1])"
-    cut = f"struct({score} AS score, n, sides[n] AS left_count, sides[n + 1] AS right_count)"
-    weakest = F.expr(f"array_min(transform(sequence(0, size(sides) - 2, 2), n -> {cut}))")
+
+    def scored_at(cut: int) -> str:
+        left, right = f"left_{cut}", f"right_{cut}"
+        score = f"CAST(count AS decimal(19)) * count * {SCORE_SCALE} div (CAST({left} AS decimal(19)) * {right})"
+        return f"if({left} > 0, struct({score} AS score, {cut}, {left} AS left_count, {right} AS right_count), NULL)"
+
+    weakest = F.expr(f"least({', '.join(map(scored_at, cuts))}, NULL)")
     scored = phrases.where("NOT absorbed").withColumn("weakest", weakest)
     return scored.select("lang", "phrase", "count", "weakest.left_count", "weakest.right_count", "weakest.score")
 

@@ -36,6 +36,7 @@ from tillbook.storage import checkpoint
 
 # No phrase reaches across one of these.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
+MAX_SHARDS = 64
 # The phrases of about this much text are sorted at a time, by a sender as well as by a receiver.
 CHUNK_BYTES = 8 << 20
 # A sender splits its hashes into at most this many parcels. More ranges than that are reached in several hops.
@@ -43,8 +44,11 @@ FAN_OUT = 256
 # The filter has a 64-bit slot for every four candidates, but no more slots than this: 64 MB.
 MAX_FILTER_SLOTS = 1 << 23
 SLOTS_PER_ROW = 1 << 12
+ROWS_PER_BATCH = 1 << 16
 
 _FOLDED = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ").lower()
+# Only the upper six bytes of a hash travel, and the lowest bits of those name its shard.
+_UNSENT_BITS = 16
 _PARCELS = "team long, hash_range long, hashes binary"
 
 
@@ -71,8 +75,8 @@ def frequent_phrases(
     A null ``lang`` is ``und``, and null and empty texts have no words. Texts are read whole, repeated rows count each,
     other columns are ignored, and no rows give none.
     """
-    if min(min_count, shards) < 1 or max_words < 2:
-        raise ValueError("min_count and shards must be positive, and max_words at least 2")
+    if min_count < 1 or max_words < 2 or not 1 <= shards <= MAX_SHARDS:
+        raise ValueError(f"min_count must be positive, max_words at least 2, and shards from 1 to {MAX_SHARDS}")
     texts = docs.selectExpr("coalesce(string(lang), 'und') AS lang", "coalesce(string(text), '') AS text")
     candidates = _locally_frequent(texts, math.ceil(min_count / shards), max_words, shards, chunk_bytes)
     bloom = docs.sparkSession.sparkContext.broadcast(_united(checkpoint(candidates)))
@@ -81,9 +85,10 @@ def frequent_phrases(
         for chunk in row_slabs(batches, chunk_bytes):
             found = pa.concat_tables(_occurrences(rows, max_words, bloom.value) for rows in row_slabs([chunk]))
             summed = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
-            yield from summed.rename_columns(["lang", "phrase", "count"]).to_batches()
+            yield from summed.rename_columns(["lang", "phrase", "count"]).to_batches(ROWS_PER_BATCH)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, count long")
+    # The counts are summed already, so they go straight to the shuffle instead of through another hash table.
+    counted = texts.mapInArrow(count, "lang string, phrase string, count long").repartition("lang", "phrase")
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
@@ -96,13 +101,14 @@ def _locally_frequent(texts: DataFrame, support: int, max_words: int, shards: in
     teams = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
     hops = max(math.ceil(math.log(teams, FAN_OUT)), 1)
     fan = math.ceil(teams ** (1 / hops))
-    shard_bits = (shards - 1).bit_length()
+    low_bits = _UNSENT_BITS + (shards - 1).bit_length()
 
     def parcels(hashes: np.ndarray, team: int, hop: int) -> pa.RecordBatch:
         hashes = _at_most(support, np.sort(hashes))
         hash_ranges = ((hashes >> 32) * np.uint64(fan**hop) >> 32).view(np.int64)
         starts = run_starts(hash_ranges)
-        found, packed = hash_ranges[starts], binary_array(hashes, np.append(starts, len(hashes)))
+        upper = hashes.view(np.uint16).reshape(-1, 4)[:, 1:]
+        found, packed = hash_ranges[starts], binary_array(upper, 3 * np.append(starts, len(hashes)))
         united = np.full_like(found, team % fan ** (hops - hop))
         return pa.record_batch({"team": united, "hash_range": found, "hashes": packed})
 
@@ -111,8 +117,8 @@ def _locally_frequent(texts: DataFrame, support: int, max_words: int, shards: in
             hashes = [np.empty(0, np.uint64)]
             for rows in row_slabs([chunk]):
                 words = _words(rows)
-                shard = (words.text_hashes % np.uint64(shards))[words.texts]
-                hashes += [own >> shard_bits << shard_bits | shard[at] for _, at, own in _phrases(words, max_words)]
+                shard = (words.text_hashes % np.uint64(shards) << _UNSENT_BITS)[words.texts]
+                hashes += [own >> low_bits << low_bits | shard[at] for _, at, own in _phrases(words, max_words)]
             yield parcels(np.concatenate(hashes), chunk["sender"][0].as_py(), 1)
 
     def forward(hop: int):
@@ -121,7 +127,7 @@ def _locally_frequent(texts: DataFrame, support: int, max_words: int, shards: in
     def mine(got: pa.Table) -> pa.Table:
         hashes = np.sort(_unpacked(got))
         last = hashes[support - 1 :]
-        frequent = last[last == hashes[: len(last)]] >> shard_bits << shard_bits
+        frequent = last[last == hashes[: len(last)]] >> low_bits << low_bits
         return pa.table({"hash": _at_most(1, frequent).view(np.int64)})
 
     sent = texts.withColumn("sender", F.spark_partition_id()).mapInArrow(send, _PARCELS)
@@ -138,7 +144,8 @@ def _at_most(copies: int, ordered: np.ndarray) -> np.ndarray:
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
-    return raw_bytes(parcels["hashes"])[0].view(np.uint64)
+    upper = raw_bytes(parcels["hashes"])[0].view(np.uint16).reshape(-1, 3)
+    return np.pad(upper, [(0, 0), (1, 0)]).ravel().view(np.uint64)
 
 
 def _united(candidates: DataFrame) -> np.ndarray:
