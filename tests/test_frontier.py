@@ -1,8 +1,10 @@
-"""How far a source counts as loaded, and what one wrong load time may and may not do."""
+"""How far a source counts as loaded, and what wrong load times may and may not do."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import Tills, data_files, rows_read, values, write_sources
 from tillbook import reports, streaming
@@ -13,6 +15,7 @@ from tillbook.streaming import compacted
 from tillbook.streaming.closing import DailyFeed
 
 STRAY = "2035-01-01"
+MARCH = ["2025-03-14", "2025-03-15", "2025-03-16"]
 
 
 @pytest.mark.parametrize(
@@ -35,6 +38,41 @@ def test_the_next_run(spark, loads, as_of, next_run):
     assert str(frontier.next_run(as_of)) == str(frontier.trimmed(as_of).next_run(as_of)) == next_run
 
 
+def loaded_on(*days: str) -> LoadFrontier:
+    """The frontier of two rows on each of the days, loaded in the hour after 15:00."""
+    hours = ((datetime.fromisoformat(day) - datetime(1970, 1, 1)) // timedelta(hours=1) + 15 for day in days)
+    return LoadFrontier((hour, row) for hour in hours for row in (1, 2))
+
+
+@pytest.mark.parametrize(
+    ("days", "passed"),
+    [
+        (["2025-03-16", STRAY], "2025-03-16"),
+        ([*MARCH, "2027-05-01", STRAY, "2035-01-02", "9999-12-31"], "2025-03-16"),
+        (["1970-01-01", *MARCH], "2025-03-16"),
+        ([*MARCH, "2025-08-01", "2025-08-02"], "2025-03-16"),
+        ([*MARCH, "2025-08-01", "2025-08-02", "2025-08-03"], "2025-08-03"),
+        (["2025-01-01", "2025-02-01"], "2025-02-01"),
+    ],
+    ids=["a wrong file", "many wrong files", "a reset clock", "just after an outage", "recovered", "monthly loads"],
+)
+def test_the_frontier_leaps_only_to_sustained_loads(days, passed):
+    assert loaded_on(*days).passed() == datetime.fromisoformat(f"{passed} 15:00")
+
+
+def test_the_present_time_vouches_for_the_first_load_after_an_outage():
+    assert loaded_on(*MARCH, "2025-08-01", STRAY).passed(datetime(2025, 8, 2)) == datetime(2025, 8, 1, 15)
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 60), st.integers(0, 1)), max_size=4)))
+def test_trimming_after_each_batch_changes_no_frontier(batches):
+    whole = trimmed = LoadFrontier()
+    for batch in batches:
+        loads = LoadFrontier((month * 30 * 24 + hour, row) for month, hour, row in batch)
+        whole, trimmed = whole | loads, (trimmed | loads).trimmed()
+        assert trimmed.passed() == whole.passed()
+
+
 def arriving(tmp_path, tills: Tills):
     """Adds a file with some of the lines to a source folder that has all the orders."""
     write_sources(tmp_path / "in", **(tills.tables() | {"pos_order_line": []}))
@@ -49,6 +87,18 @@ def test_one_stray_load_time_closes_no_day(spark, tmp_path):
     assert values(streaming.incremental_daily_sales(spark, arrive(2, 4), tmp_path), "sales") == [(1_000,)]
 
 
+def test_a_whole_file_from_a_wrong_clock_closes_no_day_and_freezes_no_report(spark, tmp_path):
+    tills = Tills("SV").sell(100, loaded_at="2025-03-15 12:01")
+    for hour in range(20):
+        tills.sell(7, loaded_at=f"{STRAY} {hour:02}:30")
+    tills.sell(900, loaded_at="2025-03-15 18:00").sell(1, at=None, loaded_at="2025-03-16 14:00")
+    arrive = arriving(tmp_path, tills)
+    assert streaming.incremental_daily_sales(spark, source := arrive(0, 21), tmp_path).isEmpty()
+    assert values(reports.report_archive_rerun(spark, source, tmp_path), "sales") == [(100,)]
+    assert values(streaming.incremental_daily_sales(spark, arrive(21, 23), tmp_path), "sales") == [(1_000,)]
+    assert values(reports.report_archive_rerun(spark, source, tmp_path), "sales") == [(1_000,)]
+
+
 def test_the_feed_does_not_keep_a_file_for_every_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compacted, "SLOTS_PER_TIER", 1)
     tills = Tills("SV")

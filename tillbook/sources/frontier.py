@@ -1,12 +1,17 @@
 """How far a table has been loaded, which decides whether a day or a run is over.
 
 The latest ``loaded_at`` will not do, because a single row with a wrong stamp would close every day at once, and
-for good. A full hour counts as passed only when two different rows were loaded after it. A caller who knows the
-time can also give it as ``as_of``; no number of rows moves the frontier beyond that.
+for good. A full hour counts as passed only when two different rows were loaded after it.
+
+A loader with a wrong clock stamps whole files, though, and a large table gathers stray rows over the years. So the
+frontier does not leap over a long pause either, until loads have gone on for some days beyond it, as they do after a
+real outage. A caller who knows the time can give it as ``as_of`` instead: all loads before it are believed, and no
+number of rows moves the frontier beyond it.
 """
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,6 +19,11 @@ from pyspark.sql import functions as F
 
 from tillbook.rules import RUN_HOUR
 
+# Load dates that are at most this far apart form one stretch; enough for a table that is loaded once a month.
+MAX_PAUSE_DAYS = 45
+# A stretch with loads on this many dates is believed, however long the pause before it.
+SUSTAINED_DATES = 3
+
 _EPOCH = datetime(1970, 1, 1)
 _HOUR = timedelta(hours=1)
 
@@ -42,8 +52,8 @@ class LoadFrontier:
 
     def passed(self, as_of: datetime | None = None) -> datetime | None:
         """The latest full hour that the loads have passed, if any. Hours from ``as_of`` on are not believed."""
-        believed = self._believed(as_of)
-        return _EPOCH + believed[-2][0] * _HOUR if len(believed) > 1 else None
+        hour = self._passed_hour(as_of)
+        return None if hour is None else _EPOCH + hour * _HOUR
 
     def next_run(self, as_of: datetime | None = None) -> date:
         """The first daily run that is still to come. Earlier runs are closed."""
@@ -51,8 +61,28 @@ class LoadFrontier:
         return (passed + (24 - RUN_HOUR) * _HOUR).date() if passed else date.min
 
     def trimmed(self, as_of: datetime | None = None) -> Self:
-        """Without the witnesses that the frontier has left behind."""
-        return type(self)(self.witnesses[max(len(self._believed(as_of)) - 2, 0) :])
+        """With only one witness for each date that the frontier has left behind."""
+        if (passed := self._passed_hour(as_of)) is None:
+            return self
+        behind = {hour // 24: (hour, witness) for hour, witness in self.witnesses if hour < passed}
+        return type(self)([*behind.values(), *(entry for entry in self.witnesses if entry[0] >= passed)])
+
+    def _passed_hour(self, as_of: datetime | None) -> int | None:
+        hours = [hour for hour, _ in self.witnesses if as_of is None or hour * _HOUR < as_of - _EPOCH]
+        if len(hours) < 2:
+            return None
+        if as_of is not None:
+            return hours[-2]
+        last_date = _last_credible_date(sorted({hour // 24 for hour in hours}))
+        return max(hour for hour in hours[:-1] if hour // 24 <= last_date)
+
 
-    def _believed(self, as_of: datetime | None) -> list[tuple[int, int]]:
-        return [entry for entry in self.witnesses if as_of is None or entry[0] * _HOUR < as_of - _EPOCH]
+def _last_credible_date(dates: list[int]) -> int:
+    """The end of the latest sustained stretch of load dates. Failing one, that of the first with the most dates."""
+    stretches = [dates[:1]]
+    for before, day in pairwise(dates):
+        if day - before > MAX_PAUSE_DAYS:
+            stretches.append([])
+        stretches[-1].append(day)
+    sustained = [stretch for stretch in stretches if len(stretch) >= SUSTAINED_DATES]
+    return (sustained[-1] if sustained else max(stretches, key=len))[-1]

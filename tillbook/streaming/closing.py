@@ -44,10 +44,11 @@ def incremental_daily_sales(
 
     The deadline is ``lateness_hours`` after the day's end. Only ``loaded_at`` says whether a line made it and
     whether a day is over, so a till with a wrong clock affects no other line. It takes two different lines that were
-    loaded after a deadline to close its day, so neither does one wrong ``loaded_at``; with ``as_of``, the present
-    time, later loads are not believed at all. Days are closed after all that has arrived was read, so batch
-    boundaries do not matter. Every line is in a closed day, in an open one, or in ``set_aside`` as undated, late,
-    future-dated, delivered after its day was closed, or without a store.
+    loaded after a deadline to close its day, so neither does one wrong ``loaded_at``, nor a whole file that is
+    stamped months ahead (see ``LoadFrontier``); with ``as_of``, the present time, later loads are not believed at all.
+    Days are closed after all that has arrived was read, so batch boundaries do not matter. Every line is in a closed
+    day, in an open one, or in ``set_aside`` as undated, late, future-dated, delivered after its day was closed, or
+    without a store.
     """
     feed = DailyFeed(
         Sources(spark, source_dir),
