@@ -50,6 +50,7 @@ _FOLDED = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ").lo
 # Only the upper six bytes of a hash travel, and the lowest bits of those name its shard.
 _UNSENT_BITS = 16
 _PARCELS = "team long, hash_range long, hashes binary"
+_COUNT_COLUMNS = ["lang", "phrase", "count"]
 
 
 class _Words(NamedTuple):
@@ -83,9 +84,7 @@ def frequent_phrases(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_slabs(batches, chunk_bytes):
-            found = pa.concat_tables(_occurrences(rows, max_words, bloom.value) for rows in row_slabs([chunk]))
-            summed = found.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
-            yield from summed.rename_columns(["lang", "phrase", "count"]).to_batches(ROWS_PER_BATCH)
+            yield from _counted(chunk, max_words, bloom.value)
 
     # The counts are summed already, so they go straight to the shuffle instead of through another hash table.
     counted = texts.mapInArrow(count, "lang string, phrase string, count long").repartition("lang", "phrase")
@@ -172,19 +171,52 @@ def _filter_bits(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray
     return (hashes >> 40).astype(np.intp) & slots - 1, first | second | third
 
 
-def _occurrences(rows: pa.RecordBatch, max_words: int, bloom: np.ndarray) -> pa.Table:
-    """A row for every word and every candidate in the texts, and one with each text's number of words."""
+def _counted(chunk: pa.RecordBatch, max_words: int, bloom: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of a chunk's words and candidates, and under the empty phrase each language's number of words.
+
+    Phrases are counted as numbers, which is exact: that of the phrase without its last word, joined with that word's
+    place in the chunk's vocabulary. Only one example of each is spelled out.
+    """
+    languages = chunk["lang"].dictionary_encode()
+    spelled, n_words, reach = zip(*(_candidate_lengths(rows, max_words, bloom) for rows in row_slabs([chunk])))
+    coded = pa.chunked_array(spelled).dictionary_encode().combine_chunks()
+    codes, reach = coded.indices.to_numpy(), np.concatenate(reach)
+    language = np.repeat(languages.indices.to_numpy(), np.concatenate(n_words))
+
+    def batch(starts: np.ndarray, length: int, counts: np.ndarray) -> pa.RecordBatch:
+        words = (coded.dictionary.take(codes[starts + n]) for n in range(length))
+        phrases = pc.binary_join_element_wise(*words, b" ").view(pa.string())
+        return pa.record_batch([languages.dictionary.take(language[starts]), phrases, counts], _COUNT_COLUMNS)
+
+    sizes = np.bincount(language, minlength=len(languages.dictionary))
+    yield pa.record_batch([languages.dictionary, pa.repeat("", len(sizes)), sizes], _COUNT_COLUMNS)
+    starts, numbers = np.arange(len(codes), dtype=np.int32), language
+    for length in range(1, max_words + 1):
+        goes_on = reach[starts] >= length
+        starts = starts[goes_on]
+        numbered = pa.array(numbers[goes_on].astype(np.int64) << 32 | codes[starts + length - 1]).dictionary_encode()
+        numbers, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.int32)
+        examples[numbers] = starts
+        counts = np.bincount(numbers)
+        for first in range(0, len(examples), ROWS_PER_BATCH):
+            yield batch(examples[first : first + ROWS_PER_BATCH], length, counts[first : first + ROWS_PER_BATCH])
+
+
+def _candidate_lengths(
+    rows: pa.RecordBatch, max_words: int, bloom: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts' words, how many each text has, and for each word the length of the longest candidate from there.
+
+    The parts of a frequent phrase are frequent, so a phrase is passed over if it is no candidate without its first or
+    last word. That turns away most of what a crowded filter lets through.
+    """
     words = _words(rows)
-    texts, phrases = [np.arange(len(rows)), words.texts], [pa.repeat(b"", len(rows)), words.spelled]
+    reach = np.ones(len(words.hashes), np.min_scalar_type(max_words))
     for length, starts, hashes in _phrases(words, max_words):
-        places, bits = _filter_bits(hashes, len(bloom))
-        starts = starts[bloom[places] & bits == bits]
-        texts.append(words.texts[starts])
-        phrases.append(pc.binary_join_element_wise(*(words.spelled.take(starts + n) for n in range(length)), b" "))
-    counts = np.ones(sum(map(len, texts)), np.int64)
-    counts[: len(rows)] = np.bincount(words.texts, minlength=len(rows))
-    spelled = pa.concat_arrays(phrases).view(pa.string())
-    return pa.table({"lang": rows["lang"].take(np.concatenate(texts)), "phrase": spelled, "count": counts})
+        possible = np.minimum(reach[starts], reach[starts + 1]) == length - 1
+        places, bits = _filter_bits(hashes[possible], len(bloom))
+        reach[starts[possible][bloom[places] & bits == bits]] = length
+    return words.spelled, np.bincount(words.texts, minlength=len(rows)), reach
 
 
 def _words(rows: pa.RecordBatch) -> _Words:
