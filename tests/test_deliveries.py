@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Tills, data_files, delivered, html_tables, values, write_sources
+from tests.support import Tills, data_files, delivered, feed, html_tables, values, write_sources
 from tillbook.plans import catalog
 from tillbook.reports.deliveries import Deliveries
 from tillbook.reports.outbox import Outbox
@@ -53,3 +53,12 @@ def test_nothing_is_written_twice_after_a_stop(deliver, tmp_path, monkeypatch, s
 def test_a_cadence_that_was_left_out_gets_the_figures_that_the_other_was_sent(deliver):
     assert deliver(10, SUNDAY_IN_SV[:1]) == [("daily", "ok", 10)]
     assert deliver(5) == [("daily", "ok", 10), ("fri_sun", "ok", 10)]
+
+
+@pytest.mark.parametrize(("first_rate", "later_rate", "status"), [(0, 20, "no_rate"), (20, 0, "ok")])
+def test_a_later_cadence_gets_the_status_that_goes_with_its_rows(spark, tmp_path, first_rate, later_rate, status):
+    in_peru = [due for due in catalog.due_reports([date(2025, 3, 16)]) if due.spec == catalog.PE]
+    for rate, due in ((first_rate, in_peru[:1]), (later_rate, in_peru)):
+        source = write_sources(tmp_path / f"in-{rate}", fx_rate=[feed("2025-03-16", f'{{"rates": {{"PEN": {rate}}}}}')])
+        records, _ = deliver_unfinished(Outbox(spark, tmp_path / "out"), Sources(spark, source), due)
+    assert values(records, "cadence", "status") == [("daily", status), ("fri_sun", status)]

@@ -1,6 +1,7 @@
 """The store reports: computing, rendering, publishing, scheduling and rebuilding them."""
 
 from tillbook.reports.archive import late_row_restatement, report_archive_rerun
+from tillbook.reports.audit import audit_deliveries
 from tillbook.reports.backfill import (
     backfill_month_close,
     backfill_reports,
@@ -30,6 +31,7 @@ from tillbook.reports.refresh import refresh_reports, stale_report_refresh
 from tillbook.reports.runs import report_from_settings, report_mail_layouts, scheduled_run
 
 __all__ = [
+    "audit_deliveries",
     "backfill_month_close",
     "backfill_reports",
     "backfill_ticket_reports",

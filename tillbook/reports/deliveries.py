@@ -11,8 +11,9 @@ the record's HTML that is made only if it is missing. So a folder under ``delive
 wherever a run is stopped, and a mailer can send whatever is new there.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,33 +40,38 @@ class Deliveries:
         self.spark = spark
         self.folder = folder
 
-    def finished(self, due: Collection[DueReport]) -> set[DueReport]:
-        """Those of ``due`` that have a record and did not fail. Files that a stop has left unwritten are written."""
-        keys = set(map(tuple, self.records(due).where(F.col("status") != FAILED).select(*KEY).collect()))
-        finished = {delivery for delivery in due if _key(delivery) in keys}
+    def finished(self, due: Collection[DueReport]) -> dict[DueReport, bool]:
+        """Those of ``due`` that have a record and did not fail, each with whether it had a rate.
+
+        Files that a stop has left unwritten are written.
+        """
+        recorded = self.records(due).where(F.col("status") != FAILED).select(*KEY, "has_rate").collect()
+        had_rate = {tuple(key): has_rate for *key, has_rate in recorded}
+        finished = {delivery: had_rate[_key(delivery)] for delivery in due if _key(delivery) in had_rate}
         self._copy_missing_files(finished)
         return finished
 
-    def deliver(self, due: Collection[DueReport], rows: DataFrame, rates: DataFrame) -> None:
-        """Render and record the deliveries of one report, given its ``rows`` and the ``rates`` of their run dates."""
-        rate_of = dict(rates.collect())
-        columns = f"{_DELIVERY}, rate {rates.schema['rate'].dataType.simpleString()}"
-        runs: dict[ReportSpec, list[tuple]] = {}
-        for delivery in due:
-            run = (*_key(delivery), delivery.spec.name, rate_of[delivery.run_date])
-            runs.setdefault(_as_checked(delivery), []).append(run)
-        mails = stack(render_mails(rows, literal_table(self.spark, runs[spec], columns), spec) for spec in runs)
-        self._record(mails)
+    def deliver(self, due: Collection[DueReport], rows: DataFrame, has_rate: Mapping[date, bool]) -> None:
+        """Record and write the mails of ``render_deliveries``."""
+        self._record(render_deliveries(due, rows, has_rate))
         self._copy_missing_files(due)
 
     def report_failure(self, due: Collection[DueReport], reason: str) -> None:
         """Record one report's deliveries as failed, with a notice each. Any that were finished after all stay so."""
-        if failed := list(set(due) - self.finished(due)):
-            runs = literal_table(self.spark, [(*_key(delivery), delivery.spec.name) for delivery in failed], _DELIVERY)
-            notices = runs.withColumns({"status": F.lit(FAILED), **error_notice(failed[0].spec, F.lit(reason))})
+        if failed := list(set(due).difference(self.finished(due))):
+            notice = {"status": F.lit(FAILED), **error_notice(failed[0].spec, F.lit(reason))}
+            notices = self.table(failed).withColumns(notice)
             self._write_files(notices, "failures")
             self._record(notices)
 
+    def table(self, due: Iterable[DueReport]) -> DataFrame:
+        """The key and the ``report`` of each of those deliveries."""
+        return literal_table(self.spark, [(*_key(delivery), delivery.spec.name) for delivery in due], _DELIVERY)
+
+    def without_file(self, due: Iterable[DueReport]) -> list[DueReport]:
+        """Those of ``due`` for which a mailer finds nothing to send."""
+        return [delivery for delivery in due if not exists(self.spark, self._path("deliveries", delivery))]
+
     def records(self, due: Iterable[DueReport]) -> DataFrame:
         """The records that exist for those deliveries."""
         folders = (self._path("delivery_records", delivery) for delivery in due)
@@ -76,7 +82,7 @@ class Deliveries:
         partition_writer(typed(mails, RECORDS, missing_as_null=True), KEY).parquet(f"{self.folder}/delivery_records")
 
     def _copy_missing_files(self, recorded: Iterable[DueReport]) -> None:
-        if missing := [delivery for delivery in recorded if not exists(self.spark, self._path("deliveries", delivery))]:
+        if missing := self.without_file(recorded):
             self._write_files(self.records(missing), "deliveries")
 
     def _write_files(self, mails: DataFrame, part: str) -> None:
@@ -86,6 +92,30 @@ class Deliveries:
         return "/".join([self.folder, part, *(f"{name}={value}" for name, value in zip(KEY, _key(delivery)))])
 
 
+def render_deliveries(due: Iterable[DueReport], rows: DataFrame, has_rate: Mapping[date, bool]) -> DataFrame:
+    """The mails of one report's deliveries, given its ``rows`` and whether those of each run date had a rate."""
+    runs: dict[ReportSpec, list[tuple]] = {}
+    for delivery in due:
+        # The dollars are in the rows already, so a mail asks of the rate only whether it is null.
+        run = (*_key(delivery), delivery.spec.name, has_rate[delivery.run_date] or None)
+        runs.setdefault(_as_checked(delivery), []).append(run)
+    columns = f"{_DELIVERY}, rate boolean"
+    return stack(render_mails(rows, literal_table(rows.sparkSession, runs[spec], columns), spec) for spec in runs)
+
+
+def by_report(due: Iterable[DueReport]) -> dict[ReportSpec, list[DueReport]]:
+    """The deliveries of each report."""
+    grouped = {}
+    for delivery in due:
+        grouped.setdefault(delivery.spec, []).append(delivery)
+    return grouped
+
+
+def run_dates_of(due: Iterable[DueReport]) -> list[date]:
+    """The distinct run dates of some deliveries, in order."""
+    return sorted({delivery.run_date for delivery in due})
+
+
 def _key(delivery: DueReport) -> tuple:
     return delivery.run_date, delivery.cadence, delivery.spec.country
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from tillbook.plans.calendar import DEFAULT_MONDAY, DEFAULT_MONTH_START, DEFAULT
 from tillbook.plans.catalog import DueReport, due_reports
 from tillbook.plans.settings import load_settings
 from tillbook.plans.spec import ReportSpec
-from tillbook.reports.deliveries import Deliveries
+from tillbook.reports.deliveries import Deliveries, by_report, run_dates_of
 from tillbook.reports.outbox import Outbox
 from tillbook.reports.rows import report_calendar, report_rows, settled_rates
+from tillbook.reports.staleness import loaded_through
 from tillbook.session import run_concurrently
 from tillbook.sources.sinks import read_partitions, replace_partitions
 from tillbook.sources.tables import Sources
@@ -33,6 +34,7 @@ def scheduled_run(
     source_dir: str,
     output_dir: str | None = None,
     run_dates: Sequence[date] = (DEFAULT_MONTH_START, DEFAULT_RUN_DATE, DEFAULT_MONDAY),
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Publish every report that is due on the run dates, and return the run log.
 
@@ -40,10 +42,13 @@ def scheduled_run(
     ask for are computed once. Nothing that was delivered is computed or written again, so a stopped run can simply be
     restarted. A report that fails gets error notices and does not hold up the others; the failures are raised together
     after the log is written.
+
+    With a ``cutoff``, only rows that were loaded through it are seen. Reports that a restart makes up for then rest on
+    the same loads as those that went out before.
     """
     run_dates = sorted({as_date(day) for day in run_dates})
     outbox, due = Outbox(spark, output_dir), due_reports(run_dates)
-    records, failures = deliver_unfinished(outbox, Sources(spark, source_dir), due)
+    records, failures = deliver_unfinished(outbox, loaded_through(Sources(spark, source_dir), cutoff), due)
     path = f"{outbox.folder}/run_log"
     replace_partitions(typed(records, RUN_LOG), path, "run_date", run_dates)
     raise_failures(failures)
@@ -97,13 +102,11 @@ def deliver_unfinished(
     """Make those deliveries that are not finished yet. Return the records of all, and the errors of failed reports."""
     deliveries = Deliveries(outbox.spark, outbox.folder)
     finished = deliveries.finished(due)
-    unfinished: dict[ReportSpec, list[DueReport]] = {}
-    for delivery in due:
-        if delivery not in finished:
-            unfinished.setdefault(delivery.spec, []).append(delivery)
-    # Rows that one cadence has been sent stay as they are, so that the others get the same figures.
-    sent = {(delivery.spec, delivery.run_date) for delivery in finished}
-    dates = {spec: sorted({delivery.run_date for delivery in own}) for spec, own in unfinished.items()}
+    unfinished = by_report(delivery for delivery in due if delivery not in finished)
+    # Rows that one cadence has been sent stay as they are, so that the others get the same figures. Whether a mail
+    # warns of missing dollars must then follow those rows too, and not the rate as it is now.
+    sent = {(delivery.spec, delivery.run_date): had_rate for delivery, had_rate in finished.items()}
+    dates = {spec: run_dates_of(own) for spec, own in unfinished.items()}
     to_compute = {spec: [day for day in days if (spec, day) not in sent] for spec, days in dates.items()}
 
     def deliver(sliced: Sources, spec: ReportSpec) -> None:
@@ -111,7 +114,8 @@ def deliver_unfinished(
         if to_compute[spec]:
             computed = report_rows(sliced, spec, to_compute[spec], rates.where(is_among("run_date", to_compute[spec])))
             outbox.write_rows(computed, spec.name, to_compute[spec])
-        deliveries.deliver(unfinished[spec], outbox.rows(spec.name, dates[spec]), rates)
+        has_rate = {day: sent.get((spec, day), rate is not None) for day, rate in rates.collect()}
+        deliveries.deliver(unfinished[spec], outbox.rows(spec.name, dates[spec]), has_rate)
 
     def give_notice(spec: ReportSpec, reason: str) -> None:
         deliveries.report_failure(unfinished[spec], reason)
