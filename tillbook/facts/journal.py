@@ -1,5 +1,7 @@
 """Revenue from the books, starting from the journal: each posting is resolved to its document's lines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def with_journal_slice(sources: Sources, country: str, calendar: Calendar) -> So
     return sources.where("ledger_document", sources.joins_to("journal_entry"))
 
 
+def with_posted_documents(sources: Sources, country: str, calendars: Iterable[Calendar]) -> Sources:
+    """Sources with only the documents that the country's entries of those dates name, stored for repeated use."""
+    in_period = any_of(
+        sources.near_days("journal_entry", Clock("ref_date"), calendar) & within_days("ref_date", calendar)
+        for calendar in calendars
+    )
+    of_country = F.col("country") == country
+    dated = sources.where("journal_entry", of_country & in_period)
+    named = dated["journal_entry"].selectExpr("created_by AS doc_entry").distinct()
+    near = sources.where("ledger_document", of_country & dated.joins_to("journal_entry"))
+    return near.sliced("ledger_document", keep=lambda documents: documents.join(named, "doc_entry", "left_semi"))
+
+
 def _posted_document_lines(sources: Sources, country: str, rules: LedgerRules) -> DataFrame:
     """Document lines on the revenue accounts that an entry posts, once per entry, less their discount share.
 

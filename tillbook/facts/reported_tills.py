@@ -1,8 +1,9 @@
-"""The part of the till history that some reports need, found without shuffling the rest.
+"""The part of the till history that some reports need, set apart from the rest once for all of them.
 
 A line and its order may be dated far apart, so only the table whose clock a report follows can be filtered by
-date. The other one is narrowed to the ranges of order ids that this leaves. Each is scanned once into a slice,
-by a job that gathers its id ranges and hot keys on the way.
+date. The other one is scanned for the ranges of order ids that this leaves, and then joined to the ids themselves:
+where ids do not follow time, the ranges pass most of history, which must not be stored and shuffled again by every
+report. Each table ends up in a slice, by a job that gathers its id ranges and hot keys on the way.
 """
 
 from collections.abc import Mapping
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 from tillbook.facts.pos import apply_product_rule, indexed_lines, join_orders, join_stores, pos_orders
 from tillbook.functions.columns import any_of
 from tillbook.functions.dates import business_date
+from tillbook.operators.frames import stack
 from tillbook.operators.periods import within_days
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
 from tillbook.sources.dated import Clock
 from tillbook.sources.tables import Sources
 
+# Ranges of up to so many ids hold too few orders to be worth a join.
+MAX_UNSIFTED_ORDERS = 1_000_000
+
 _CLOCK_TABLES = {"line": "pos_order_line", "order": "pos_order"}
 
 
@@ -62,12 +67,28 @@ def with_till_slices(
         of_dated_order = dated.joins_to("pos_order")
         needed.append(country.isin([spec.country for spec in by_order]) & of_dated_order)
 
+    def reported_lines(lines: DataFrame) -> DataFrame:
+        is_dated = F.lit(True).eqNullSafe(
+            any_of(
+                (country == spec.country) & within_days("create_date", calendars[spec], spec.cutoff_hour)
+                for spec in by_line
+            )
+        )
+        of_orders = lines.where(~is_dated).join(pos_orders(dated).select("order_id"), "order_id", "left_semi")
+        return stack([lines.where(is_dated), of_orders])
+
+    def reported_orders(orders: DataFrame) -> DataFrame:
+        return orders.join(sources["pos_order_line"].selectExpr("order_id AS id").distinct(), "id", "left_semi")
+
     has_product_rule = any(spec.tills.products != ProductRule() for spec in calendars)
     unread_of_lines = [*unread, "id"] if has_product_rule else [*unread, "id", "product_id"]
-    sources = sources.where("pos_order_line", any_of(needed)).sliced("pos_order_line", unread_of_lines)
+    sources = sources.where("pos_order_line", any_of(needed))
+    sources = sources.sliced("pos_order_line", unread_of_lines, reported_lines if by_order else None)
     if not by_line:
         return sources
-    return sources.where("pos_order", sources.joins_to("pos_order_line")).sliced("pos_order", unread)
+    is_wide = sum(high - low + 1 for low, high in sources.id_ranges("pos_order_line")) > MAX_UNSIFTED_ORDERS
+    near = sources.where("pos_order", sources.joins_to("pos_order_line"))
+    return near.sliced("pos_order", unread, reported_orders if is_wide else None)
 
 
 def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:

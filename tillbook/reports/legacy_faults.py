@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.facts.journal import journal_revenue_lines, with_journal_slice
+from tillbook.facts.journal import journal_revenue_lines, with_journal_slice, with_posted_documents
 from tillbook.facts.ledger import (
     DOCUMENT_TYPES,
     document_lines,
@@ -68,16 +68,18 @@ _AMOUNTS = ("sales", "units")
 def steps(sources: Sources, spec: ReportSpec, run_date: date) -> Steps:
     """A report's figures as ``rebuilt``, and then after each further cause that affects it."""
     calendar = report_calendar(spec, [run_date])
+    legacy_calendar = report_calendar(with_legacy_bounds(spec), [run_date])
+    if spec.model == "journal_postings":
+        sources = with_posted_documents(sources, spec.country, [calendar, legacy_calendar])
     yield "rebuilt", store_figures(sources, spec, calendar)
 
     sources = sources.view(partial(_loaded_by_run, run_date))
     yield "late_rows", store_figures(sources, spec, calendar)
 
     sources = sources.view(partial(_without_last_second, run_date))
-    calendar = report_calendar(with_legacy_bounds(spec), [run_date])
-    yield "date_bounds", store_figures(sources, spec, calendar)
+    yield "date_bounds", store_figures(sources, spec, legacy_calendar)
     if spec.model in _MODEL_FAULTS:
-        for cause, figures in _MODEL_FAULTS[spec.model](sources, spec, calendar):
+        for cause, figures in _MODEL_FAULTS[spec.model](sources, spec, legacy_calendar):
             yield cause, split_sections(figures, spec)
 
 

@@ -129,11 +129,14 @@ class Sources:
         """
         return self.where(table, near_keys(column, keys))
 
-    def sliced(self, table: str, unread: Collection[str] = ()) -> Self:
+    def sliced(
+        self, table: str, unread: Collection[str] = (), keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Self:
         """Scan ``table`` once, as this view shows it, and return a view that reads the stored result from then on.
 
         The same job gathers the slice's hot keys and ranges of ids, so planning its joins takes no further pass. The
-        ``unread`` columns are null in it. A table that is a slice already is left as it is.
+        ``unread`` columns are null in it. ``keep`` picks the rows to store where that takes a join and not a filter.
+        A table that is a slice already is left as it is.
         """
         if self.is_sliced(table):
             return self
@@ -146,7 +149,7 @@ class Sources:
         figures = {column: hot_values(self.spark, column, SLICE_SKETCH_COUNTERS) for column in linked}
         if table in _NARROWING:
             figures["ids"] = key_cells(_NARROWING[table][0])
-        stored, found = observed(rows, checkpoint, figures)
+        stored, found = observed(keep(rows) if keep else rows, checkpoint, figures)
         sliced = self.with_rows(table, stored, cell_ranges(*found.pop("ids")) if "ids" in found else None)
         sliced._hot_keys[table] |= found
         return sliced
@@ -164,12 +167,16 @@ class Sources:
         It passes all that ``table`` joins to and few others, and in a dated layout skips the months that hold none. For
         a slice it costs nothing; otherwise the table's ids are read once, right away.
         """
-        column, other = _NARROWING[table]
-        if not self.is_sliced(table) or (ranges := self._slices[table].id_ranges) is None:
-            ranges = key_ranges(self[table].select(column))
+        other, ranges = _NARROWING[table][1], self.id_ranges(table)
         near = in_ranges(SOUGHT_IDS[other], ranges)
         return near & MonthlyIds(self.spark, self._path(other)).may_hold(ranges) if self._dates(other) else near
 
+    def id_ranges(self, table: str) -> list[tuple[int, int]]:
+        """The ranges of ids that ``joins_to`` passes, bounds included."""
+        if not self.is_sliced(table) or (ranges := self._slices[table].id_ranges) is None:
+            ranges = key_ranges(self[table].select(_NARROWING[table][0]))
+        return ranges
+
     def is_sliced(self, table: str) -> bool:
         """Whether this view reads the table from a stored slice."""
         return table in self._slices
