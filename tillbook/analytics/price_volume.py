@@ -10,6 +10,8 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import ratio
 from tillbook.operators.frames import MEASURES, sum_by, typed
 from tillbook.operators.periods import beside_last_year
+from tillbook.operators.skew import salted_sum
+from tillbook.sources.schemas import LINE_PRODUCT
 from tillbook.sources.tables import Sources
 
 _MONEY, _UNITS = "decimal(18,2)", "decimal(18,4)"
@@ -25,11 +27,13 @@ def price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     products. Products with units in only one month are ``new`` or ``lost``. Coupons, net refunds and lines without a
     product are ``other``. Months are compared only if the country has lines in both.
     """
-    lines = resolved_till_lines(Sources(spark, source_dir))
+    sources = Sources(spark, source_dir).sized_for("pos_order_line", "pos_order")
+    lines = resolved_till_lines(sources)
     lines = lines.where(is_reported_state() & F.expr("store IS NOT NULL AND business_date IS NOT NULL"))
     lines = lines.withColumns({"month": month_of("business_date"), "units": F.col("merchandise_units")})
-    item = [*STORE, "product_id"]
-    stores = sales_bridge(beside_last_year(sum_by(lines, [*item, "month"]), item, MEASURES), [*STORE, "month"])
+    item = ["product_id", *STORE]
+    months = salted_sum(lines, [*item, "month"], item, sources.hot_keys(LINE_PRODUCT), "row_index", sources.tasks)
+    stores = sales_bridge(beside_last_year(months, item, MEASURES), [*STORE, "month"])
 
     country_month = Window.partitionBy("country", "month")
     is_compared = F.least(*(F.sum(name).over(country_month) for name in ("line_count", "line_count_ly"))) > 0

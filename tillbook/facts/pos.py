@@ -108,25 +108,25 @@ def user_branches(sources: Sources) -> DataFrame:
 
 def join_orders(lines: DataFrame, orders: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
     """Join single receipt lines to rows keyed by ``order_id``."""
-    return salted_join(lines, orders, ["order_id"], sources.hot_keys(LINE_ORDER), "row_index", how)
+    return salted_join(lines, orders, ["order_id"], sources.hot_keys(LINE_ORDER), "row_index", how, sources.tasks)
 
 
 def join_products(
     lines: DataFrame, products: DataFrame, sources: Sources, how: str = "inner", link: Link = LINE_PRODUCT
 ) -> DataFrame:
     """Join single lines of the link's table to rows keyed by ``product_id``."""
-    return salted_join(lines, products, ["product_id"], sources.hot_keys(link), "row_index", how)
+    return salted_join(lines, products, ["product_id"], sources.hot_keys(link), "row_index", how, sources.tasks)
 
 
 def join_users(lines: DataFrame, sellers: DataFrame, sources: Sources, link: Link = LINE_USER) -> DataFrame:
     """Left-join single lines of the link's table to rows keyed by ``user_id``."""
-    return salted_join(lines, sellers, ["user_id"], sources.hot_keys(link), "row_index", "left")
+    return salted_join(lines, sellers, ["user_id"], sources.hot_keys(link), "row_index", "left", sources.tasks)
 
 
 def join_stores(orders: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
     """Add the session's ``store`` to orders, or to rows of which each order has only a few."""
     hot = sources.hot_keys(ORDER_SESSION)
-    return salted_join(orders, session_stores(sources), ["session_id"], hot, "order_id", how)
+    return salted_join(orders, session_stores(sources), ["session_id"], hot, "order_id", how, sources.tasks)
 
 
 def apply_product_rule(lines: DataFrame, sources: Sources, rule: ProductRule, link: Link = LINE_PRODUCT) -> DataFrame:

@@ -10,10 +10,16 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import sum_by
+
 # No more keys than this can be hot, which bounds both the sketch and the copied lookup rows.
 MAX_HOT_KEYS = 1000
 # A key whose rows have been counted is dealt out in portions of about this many.
 ROWS_PER_SALT = 256
+# So many narrow rows take a task about a hundred megabytes to sort or to sum.
+ROWS_PER_TASK = 300_000
+# More tasks than this are used only if the session's shuffles have as many partitions.
+MAX_TASKS = 20_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,35 +27,73 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that leaves each about ``ROWS_PER_TASK`` rows at most, and no core idle."""
+    needed = min(row_count // ROWS_PER_TASK + 1, max(MAX_TASKS, shuffle_partitions(spark)))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def hot_keys(rows: DataFrame, *columns: str, tasks: int | None = None) -> dict[str, list]:
     """For each column, the values, null included, that would each fill half a partition. One pass finds them all."""
-    (found,) = rows.select(*(hot_values(rows.sparkSession, column) for column in columns)).collect()
+    (found,) = rows.select(*(hot_values(rows.sparkSession, column, tasks=tasks) for column in columns)).collect()
     return dict(zip(columns, found))
 
 
-def hot_values(spark: SparkSession, column: str, counters: int = 10 * MAX_HOT_KEYS) -> Column:
+def hot_values(spark: SparkSession, column: str, counters: int = 10 * MAX_HOT_KEYS, tasks: int | None = None) -> Column:
     """The aggregate behind ``hot_keys``, from a sketch of at most so many ``counters``."""
-    most = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS, counters // 3)
+    most = min(2 * (tasks or shuffle_partitions(spark)), MAX_HOT_KEYS, counters // 3)
     top = f"approx_top_k({column}, {most}, {min(10 * most, counters)})"
     return F.expr(f"filter({top}, entry -> entry.count * {most} > count(*)).item")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Collection, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: Collection,
+    spread_by: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join on ``on``, of whose first column the values in ``hot`` are very frequent.
 
     The result is that of the plain join whatever ``hot`` holds. The column ``spread_by`` deals a hot key's rows
     out, so it should differ between them; being data, it sends a recomputed row where it went before.
+
+    With ``tasks``, the join runs in that many partitions, which adaptive execution does not merge.
     """
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    key = F.col(on[0])
-    is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
-    dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    keys = list(on)
+    if hot:
+        salts, is_hot = 4 * (tasks or shuffle_partitions(rows.sparkSession)), _is_hot(on[0], hot)
+        rows = _dealt(rows, is_hot, spread_by, salts)
+        lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        keys.append("salt")
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    joined = rows.join(lookup, keys, how)
+    return joined.drop("salt") if hot else joined
+
+
+def salted_sum(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str], hot: Collection, spread_by: str, tasks: int
+) -> DataFrame:
+    """``sum_by`` for nearly as many keys as rows, where the values in ``hot`` of the first key are very frequent.
+
+    Summing such rows before the shuffle would only fill each task's memory with all that it reads. They are dealt to
+    ``tasks`` partitions first. The result has as many, by the keys in ``together``, so that joining or grouping on
+    those takes no further shuffle.
+    """
+    dealt = _dealt(rows, _is_hot(keys[0], hot), spread_by, tasks).repartition(tasks, *keys, "salt")
+    portions = sum_by(dealt, [*keys, "salt"])
+    return sum_by(portions.repartition(tasks, *together), keys)
+
+
+def _is_hot(key: str, hot: Collection) -> Column:
+    return F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
+
+
+def _dealt(rows: DataFrame, is_hot: Column, spread_by: str, salts: int) -> DataFrame:
+    return rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
 
 
 def counted_join(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.key_ranges import cell_ranges, in_ranges, key_cells, key_ranges, near_keys
 from tillbook.operators.literals import literal_table
 from tillbook.operators.observed import observed
-from tillbook.operators.skew import hot_keys, hot_values
+from tillbook.operators.skew import hot_keys, hot_values, tasks_for
 from tillbook.plans.calendar import Calendar
 from tillbook.sources.dated import (
     SOUGHT_IDS,
@@ -64,6 +64,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.tasks: int | None = None
         self._folder = str(folder).rstrip("/")
         self._changes: tuple[Callable[[str, DataFrame], DataFrame], ...] = ()
         self._stored: dict[str, tuple[DataFrame, tuple[StoredDate, ...]]] = {}
@@ -114,6 +115,21 @@ class Sources:
         """A view in which one table is filtered."""
         return self.view(lambda name, rows: rows.where(condition) if name == table else rows)
 
+    def sized_for(self, *tables: str) -> Self:
+        """A view whose number of ``tasks`` for joins grows with the largest of these tables, which are counted now.
+
+        Use it for jobs that carry single lines of all history from one shuffle to the next.
+        """
+        sized = self.with_own_hot_keys()
+        sized.tasks = tasks_for(self.spark, max(self[table].count() for table in tables))
+        return sized
+
+    def with_own_hot_keys(self) -> Self:
+        """A view that sketches its hot keys afresh, and shares them only with the views that are made from it."""
+        own = copy(self)
+        own._hot_keys = {table: {} for table in SCHEMAS}
+        return own
+
     def near_days(self, table: str, clock: Clock, calendar: Calendar) -> Column:
         """A condition for ``where`` that passes all rows of the calendar's days, and skips what the layout allows."""
         return on_stored_dates(self._dates(table), clock, calendar)
@@ -188,7 +204,8 @@ class Sources:
         """
         with self._locks[link.table]:
             if not (known := self._hot_keys[link.table]):
-                known |= hot_keys(self[link.table], *(other.column for other in LINKS if other.table == link.table))
+                columns = [other.column for other in LINKS if other.table == link.table]
+                known |= hot_keys(self[link.table], *columns, tasks=self.tasks)
         return known[link.column]
 
     def frontier(self, table: str) -> LoadFrontier:
