@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,25 @@ def test_no_task_gets_a_whole_group(spark, monkeypatch):
     assert max(largest) < 20_000 / 4
 
 
+def test_a_task_hands_on_finished_groups_before_it_reads_all_its_rows(spark, monkeypatch):
+    rows = literal_table(spark, [], "item bigint, line bigint, quantity bigint")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, task, schema: task)
+    batches = (pa.record_batch({"item": [item] * 2, "line": [1, 2], "quantity": [5, -3]}) for item in range(100))
+    first = next(allocation._unstack(rows, ["item"])(batches))
+    assert first.to_pylist() == [{"item": 0, "demand": 2, "supply": 1, "quantity": 3}]
+    assert len(list(batches)) == 98
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_allocation_does_not_depend_on_where_batches_end(spark, batch_rows):
+    draw = random.Random(4)
+    rows = [(f"item {min(draw.randrange(20), 9)}", moment, draw.choice([1, 3, -2])) for moment in range(200)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = allocate_latest_first(literal_table(spark, rows, COLUMNS), ["item"], ["moment"], "quantity", slices=5)
+        found = values(found.selectExpr("item", "demand.moment AS demand", "supply.moment AS supply", "quantity"))
+    assert sorted(found, key=str) == sorted(unit_by_unit(rows), key=str)
+
+
 def test_refunds_take_from_the_latest_earlier_sales_of_their_store_and_product(spark, tmp_path):
     tills = Tills("GT").sell(30, 3, at="2025-01-10 04:00").sell(10, 1, at="2025-03-01 12:00")
     tills.sell(99, 9, at="2025-03-02 12:00", store="B").sell(99, 9, at="2025-03-02 12:00", category="Faldas")

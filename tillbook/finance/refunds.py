@@ -24,12 +24,12 @@ def refund_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     Lines count if they have a time, a product, a store and an order whose state the country reports. Copies of a line
     count once, and lines of the same moment follow their ids.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir).sized_for("pos_order_line", "pos_order")
     lines = indexed_lines(sources).where("line_ts IS NOT NULL AND product_id IS NOT NULL AND units <> 0")
     lines = join_orders(lines, join_stores(pos_orders(sources), sources), sources).where(is_reported_state())
     item, line = ["country", "store", "product_id"], ["line_ts", "line_id", "units", "sales"]
     movements = lines.select(*item, *line).distinct().withColumn("parts", F.expr(f"bigint(units * {_PARTS})"))
-    matches = allocate_latest_first(movements, item, line, "parts")
+    matches = allocate_latest_first(movements, item, line, "parts", sources.tasks)
 
     units = F.expr(f"CAST(CAST(quantity AS decimal(19)) / {_PARTS} AS decimal(18,4))")
     described = {

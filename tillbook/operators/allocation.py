@@ -9,10 +9,11 @@ Allocation is sequential by nature: what a demand gets depends on all that came
 3. A slice shares out what it takes among its open demands, which thereby learn their source slices.
 4. A slice allocates its open supplies to the demands that have been sent to it.
 
-Every step is the same stack, and no task sees more than a slice's worth of a group.
+Every step is the same stack, and no task sees more than a slice's worth of a group. A task works through its rows as
+they come, so it holds no more than that and one batch at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,20 @@ from pyspark.sql import functions as F
 from tillbook.storage import checkpoint
 
 
-def allocate_latest_first(rows: DataFrame, group: Sequence[str], line: Sequence[str], quantity: str) -> DataFrame:
+def allocate_latest_first(
+    rows: DataFrame, group: Sequence[str], line: Sequence[str], quantity: str, slices: int | None = None
+) -> DataFrame:
     """Let each demand in turn take from what the earlier supplies of its ``group`` have left, the latest first.
 
     ``quantity`` is a whole number: positive for a supply and negative for a demand. The ``line`` columns order a
     group's rows without ties. Neither they nor ``group`` may be null. The result has the group, the structs ``demand``
     and ``supply`` of the line columns, and the positive ``quantity``; ``supply`` is null for what is left uncovered.
+
+    The number of ``slices`` should grow with the rows. Without it, there is one for each partition of a shuffle.
     """
     order, pile = [*group, *line], [*group, "slice"]
-    sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = sliced.select(
+    sliced = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    sliced = sliced.sortWithinPartitions(*order).select(
         *group, F.spark_partition_id().alias("slice"), F.struct(*line).alias("line"), F.col(quantity).alias("quantity")
     )
     # Range bounds come from a sample, so the outcome is stored before anything relies on it twice.
@@ -65,7 +70,7 @@ def _unstack(ordered: DataFrame, pile: Sequence[str], *, leftovers: bool = False
     With ``leftovers``, what remains of the supplies of a partition's last pile is returned too, without a demand.
     """
 
-    def takings(opens: np.ndarray, left: np.ndarray) -> Iterator[tuple[int | None, int | None, int]]:
+    def takings(opens: np.ndarray, left: np.ndarray, is_last: bool) -> Iterator[tuple[int | None, int | None, int]]:
         """Demand, supply and quantity. The stack holds stretches of supplies, so only demands cost a step."""
         pile_start = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
         stack, unstacked = [], 0
@@ -87,22 +92,37 @@ def _unstack(ordered: DataFrame, pile: Sequence[str], *, leftovers: bool = False
                     yield demand, supply, taken
             if needed:
                 yield demand, None, needed
-        if leftovers:
-            remaining = np.flatnonzero((left > 0) & (pile_start == pile_start[-1]))
-            yield from ((None, supply, int(left[supply])) for supply in remaining.tolist())
+        if leftovers and is_last:
+            yield from ((None, supply, int(left[supply])) for supply in np.flatnonzero(left > 0).tolist())
 
     def allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        opens = np.arange(len(table)) == 0
-        for name in pile:
-            opens[1:] |= pc.not_equal(table[name][1:], table[name][:-1]).to_numpy().astype(bool)
-        if found := list(takings(opens, table["quantity"].to_numpy().copy())):
-            demand, supply, taken = (pa.array(column, pa.int64()) for column in zip(*found))
-            piles, lines = table.select(pile).take(pc.coalesce(demand, supply)), table["line"]
-            columns = [*piles.columns, lines.take(demand), lines.take(supply), taken]
-            yield from pa.table(columns, [*pile, "demand", "supply", "quantity"]).to_batches(10_000)
+        for table, is_last in _whole_piles(batches, pile):
+            if found := list(takings(_opens_pile(table, pile), table["quantity"].to_numpy().copy(), is_last)):
+                demand, supply, taken = (pa.array(column, pa.int64()) for column in zip(*found))
+                piles, lines = table.select(pile).take(pc.coalesce(demand, supply)), table["line"]
+                columns = [*piles.columns, lines.take(demand), lines.take(supply), taken]
+                yield from pa.table(columns, [*pile, "demand", "supply", "quantity"]).to_batches(10_000)
 
     result = ordered.selectExpr(*pile, "line AS demand", "line AS supply", "bigint(quantity) AS quantity")
     return ordered.mapInArrow(allocate, result.schema.toNullable())
+
+
+def _whole_piles(batches: Iterable[pa.RecordBatch], pile: Sequence[str]) -> Iterator[tuple[pa.Table, bool]]:
+    """The rows in tables that split no pile, each with whether it is the last. That one holds only the last pile."""
+    held: list[pa.Table] = []
+    for rows in (pa.table(batch) for batch in batches if len(batch)):
+        before = held[-1][-1:] if held else rows[:1]
+        starts = np.flatnonzero(_opens_pile(pa.concat_tables([before, rows]), pile)[1:]).tolist()
+        if starts:
+            yield pa.concat_tables([*held, rows[: starts[-1]]]), False
+            held, rows = [], rows[starts[-1] :]
+        held.append(rows)
+    if held:
+        yield pa.concat_tables(held), True
+
+
+def _opens_pile(table: pa.Table, pile: Sequence[str]) -> np.ndarray:
+    opens = np.arange(len(table)) == 0
+    for name in pile:
+        opens[1:] |= pc.not_equal(table[name][1:], table[name][:-1]).to_numpy().astype(bool)
+    return opens
