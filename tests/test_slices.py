@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from tests.support import Tills, document, entry, values
+from tillbook.facts import reported_tills
 from tillbook.facts.journal import with_posted_documents
-from tillbook.facts.reported_tills import with_till_slices
+from tillbook.facts.reported_tills import reported_till_lines, with_till_slices
 from tillbook.plans import catalog
 from tillbook.plans.calendar import Calendar
 from tillbook.reports.rows import report_calendar
@@ -40,3 +41,19 @@ def test_only_the_documents_that_entries_of_the_period_name_are_stored(sources_o
     sources = sources_of(ledger_document=documents, journal_entry=entries)
     stored = with_posted_documents(sources, "PA", [Calendar(RUN_DATES)])["ledger_document"]
     assert values(stored, "country", "doc_entry") == [("PA", number) for number in range(0, 100, 2)]
+
+
+def test_a_report_joins_only_the_orders_of_its_own_lines_from_shared_slices(sources_of, monkeypatch):
+    joined, join = [], reported_tills.join_orders
+
+    def counted(lines, orders, *arguments):
+        joined.append(orders.count())
+        return join(lines, orders, *arguments)
+
+    monkeypatch.setattr(reported_tills, "join_orders", counted)
+    tables = scattered_tills()
+    tables["pos_order_line"].append(tables["pos_order_line"][0] | {"id": 0, "country": "HN"})
+    calendars = {spec: report_calendar(spec, RUN_DATES) for spec in (catalog.MX, catalog.HN)}
+    shared = with_till_slices(sources_of(**tables), calendars)
+    assert [reported_till_lines(shared, *report).count() for report in calendars.items()] == [40, 41]
+    assert joined == [40, 41]

@@ -37,6 +37,8 @@ def reported_till_lines(
     """
     sources = with_till_slices(sources, {spec: calendar}).where("pos_order_line", F.col("country") == spec.country)
     sources = sources.where(_CLOCK_TABLES[spec.tills.clock], _is_reported(sources, spec, calendar))
+    if "line_country" in sources["pos_order"].columns:
+        sources = sources.where("pos_order", F.col("line_country") == spec.country)
     orders = pos_orders(sources, spec.tills.states).selectExpr("*", "true AS counts")
     lines = join_orders(indexed_lines(sources), join_stores(orders, sources) if by_store else orders, sources, how)
     dated = lines.withColumn("business_date", business_date(f"{spec.tills.clock}_ts", spec.cutoff_hour))
@@ -48,7 +50,8 @@ def with_till_slices(
 ) -> Sources:
     """Sources whose lines and orders are just what the reports need; ``loaded_at`` is read only on request.
 
-    Slices that were made for several reports serve each of them as they are.
+    Slices that were made for several reports serve each of them as they are. Orders that were picked by a join to
+    the lines are there once for each ``line_country`` with lines in them, so that a report shuffles only its own.
     """
     calendars = {spec: calendar for spec, calendar in calendars.items() if spec.model in TILL_MODELS}
     if not calendars or sources.is_sliced("pos_order_line"):
@@ -78,7 +81,8 @@ def with_till_slices(
         return stack([lines.where(is_dated), of_orders])
 
     def reported_orders(orders: DataFrame) -> DataFrame:
-        return orders.join(sources["pos_order_line"].selectExpr("order_id AS id").distinct(), "id", "left_semi")
+        named = sources["pos_order_line"].selectExpr("order_id AS id", "country AS line_country")
+        return orders.join(named.distinct(), "id")
 
     has_product_rule = any(spec.tills.products != ProductRule() for spec in calendars)
     unread_of_lines = [*unread, "id"] if has_product_rule else [*unread, "id", "product_id"]
@@ -87,8 +91,9 @@ def with_till_slices(
     if not by_line:
         return sources
     is_wide = sum(high - low + 1 for low, high in sources.id_ranges("pos_order_line")) > MAX_UNSIFTED_ORDERS
+    is_shared = len({spec.country for spec in calendars}) > 1
     near = sources.where("pos_order", sources.joins_to("pos_order_line"))
-    return near.sliced("pos_order", unread, reported_orders if is_wide else None)
+    return near.sliced("pos_order", unread, reported_orders if is_wide or is_shared else None)
 
 
 def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:
