@@ -24,7 +24,7 @@ def shuffled_rows_per_task(stage: dict) -> float:
     return totals.get("internal.metrics.shuffle.read.recordsRead", 0) / stage["Number of Tasks"]
 
 
-@pytest.mark.parametrize("job", ["price_volume_mix"])
+@pytest.mark.parametrize("job", ["price_volume_mix", "top_products"])
 def test_tasks_stay_small_however_few_partitions_the_session_has(spark, monkeypatch, many_products_dir, job):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
     few = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -11,7 +11,8 @@ from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.frames import sum_by, typed
 from tillbook.operators.ordering import with_running_total
 from tillbook.rules import NON_MERCHANDISE
-from tillbook.operators.skew import hot_keys, salted_join
+from tillbook.operators.skew import hot_keys, salted_join, salted_sum
+from tillbook.sources.schemas import LINE_PRODUCT
 from tillbook.sources.tables import Sources
 from tillbook.storage import checkpoint
 
@@ -25,9 +26,10 @@ def top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFra
     Spark applies the limit on the rank before the window's shuffle too, so a store month sends only a
     few rows from each task.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir).sized_for("pos_order_line", "pos_order")
     lines = join_orders(dated_lines(sources, indexed=True), join_stores(pos_orders(sources), sources), sources)
-    sold = sum_by(lines, [*STORE, "month", "product_id"])
+    item, hot = ["product_id", *STORE, "month"], sources.hot_keys(LINE_PRODUCT)
+    sold = salted_sum(lines, item, item, hot, "row_index", sources.tasks).repartition(sources.tasks, "product_id")
     merchandise = product_categories(sources).where(~is_non_merchandise("category", *NON_MERCHANDISE.values()))
     best_first = Window.partitionBy(*STORE, "month").orderBy(F.desc("sales"), F.desc("units"), "product_id")
     ranked = sold.join(merchandise, "product_id").withColumn("sales_rank", F.row_number().over(best_first))
