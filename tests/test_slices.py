@@ -9,7 +9,7 @@ from tillbook.facts import reported_tills
 from tillbook.facts.journal import with_posted_documents
 from tillbook.facts.reported_tills import reported_till_lines, with_till_slices
 from tillbook.plans import catalog
-from tillbook.plans.calendar import Calendar
+from tillbook.plans.calendar import Calendar, run_dates
 from tillbook.reports.rows import report_calendar
 
 RUN_DATES = [date(2025, 3, 16)]
@@ -57,3 +57,11 @@ def test_a_report_joins_only_the_orders_of_its_own_lines_from_shared_slices(sour
     shared = with_till_slices(sources_of(**tables), calendars)
     assert [reported_till_lines(shared, *report).count() for report in calendars.items()] == [40, 41]
     assert joined == [40, 41]
+
+
+def test_a_long_stretch_of_history_is_read_without_storing_a_copy(sources_of, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.tables.checkpoint", lambda rows: pytest.fail("a slice was stored"))
+    dates = run_dates("2024-10-02", "2025-03-16")
+    calendars = {spec: report_calendar(spec, dates) for spec in (catalog.MX, catalog.HN)}
+    shared = with_till_slices(sources_of(**scattered_tills()), calendars)
+    assert [reported_till_lines(shared, *report).count() for report in calendars.items()] == [40, 40]

@@ -4,6 +4,9 @@ A line and its order may be dated far apart, so only the table whose clock a rep
 date. The other one is scanned for the ranges of order ids that this leaves, and then joined to the ids themselves:
 where ids do not follow time, the ranges pass most of history, which must not be stored and shuffled again by every
 report. Each table ends up in a slice, by a job that gathers its id ranges and hot keys on the way.
+
+For a long stretch of time, storing the slices and reading them back costs more than reading the source's columns again.
+Each report then reads its own part straight from the source.
 """
 
 from collections.abc import Mapping
@@ -23,6 +26,10 @@ from tillbook.sources.tables import Sources
 
 # Ranges of up to so many ids hold too few orders to be worth a join.
 MAX_UNSIFTED_ORDERS = 1_000_000
+# Slices are stored for up to two months and their counterparts of last year.
+MAX_SLICED_DAYS = 4 * 31
+# A key that fills half a partition stands out in this share of a longer stretch's rows just as well.
+SKETCHED_SHARE = 0.05
 
 _CLOCK_TABLES = {"line": "pos_order_line", "order": "pos_order"}
 
@@ -36,7 +43,11 @@ def reported_till_lines(
     whose order does not count stay, and their ``counts`` is null.
     """
     sources = with_till_slices(sources, {spec: calendar}).where("pos_order_line", F.col("country") == spec.country)
-    sources = sources.where(_CLOCK_TABLES[spec.tills.clock], _is_reported(sources, spec, calendar))
+    clock_table = _CLOCK_TABLES[spec.tills.clock]
+    sources = sources.where(clock_table, _is_reported(sources, spec, calendar))
+    if not sources.is_sliced("pos_order_line"):
+        (other,) = set(_CLOCK_TABLES.values()) - {clock_table}
+        sources = sources.where(other, sources.joins_to(clock_table)).with_own_hot_keys(SKETCHED_SHARE)
     if "line_country" in sources["pos_order"].columns:
         sources = sources.where("pos_order", F.col("line_country") == spec.country)
     orders = pos_orders(sources, spec.tills.states).selectExpr("*", "true AS counts")
@@ -52,9 +63,11 @@ def with_till_slices(
 
     Slices that were made for several reports serve each of them as they are. Orders that were picked by a join to
     the lines are there once for each ``line_country`` with lines in them, so that a report shuffles only its own.
+
+    If a report reads more than ``MAX_SLICED_DAYS`` days, the sources stay as they are.
     """
     calendars = {spec: calendar for spec, calendar in calendars.items() if spec.model in TILL_MODELS}
-    if not calendars or sources.is_sliced("pos_order_line"):
+    if not calendars or sources.is_sliced("pos_order_line") or any(map(_is_long, calendars.values())):
         return sources
     unread = [] if load_times else ["loaded_at"]
     by_line = [spec for spec in calendars if spec.tills.clock == "line"]
@@ -96,6 +109,10 @@ def with_till_slices(
     return near.sliced("pos_order", unread, reported_orders if is_wide or is_shared else None)
 
 
+def _is_long(calendar: Calendar) -> bool:
+    return sum((end - start).days + 1 for start, end in calendar.ranges()) > MAX_SLICED_DAYS
+
+
 def _is_reported(sources: Sources, spec: ReportSpec, calendar: Calendar) -> Column:
     near = sources.near_days(_CLOCK_TABLES[spec.tills.clock], Clock("create_date", spec.cutoff_hour), calendar)
     return near & within_days("create_date", calendar, spec.cutoff_hour)

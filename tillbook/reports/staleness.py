@@ -136,9 +136,8 @@ def _other_days(visible: Sources, loads: Mapping[str, Load], spec: ReportSpec) -
         posting = _only_new(visible, loads, "journal_entry").narrowed("ledger_document", "doc_entry", entries)
         posted = _only_new(visible, loads, "ledger_document").narrowed("journal_entry", "created_by", documents)
         posted = posted.where("journal_entry", F.col("trans_type") != MANUAL_JOURNAL)
-        lines = stack(
-            journal_revenue_lines(side.sliced("journal_entry"), spec.country, spec.ledger) for side in (posting, posted)
-        )
+        sides = (side.where("journal_entry", F.col("country") == spec.country) for side in (posting, posted))
+        lines = stack(journal_revenue_lines(side.sliced("journal_entry"), spec.country, spec.ledger) for side in sides)
     return lines.select(F.lit(spec.name).alias("report"), "business_date")
 
 

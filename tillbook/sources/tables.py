@@ -71,6 +71,7 @@ class Sources:
         self._locks = {table: RLock() for table in SCHEMAS}
         self._slices: dict[str, _Slice] = {}
         self._hot_keys: dict[str, dict[str, list]] = {table: {} for table in SCHEMAS}
+        self._sketched_share = 1.0
         self._frontiers: dict[str, LoadFrontier] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -124,10 +125,10 @@ class Sources:
         sized.tasks = tasks_for(self.spark, max(self[table].count() for table in tables))
         return sized
 
-    def with_own_hot_keys(self) -> Self:
-        """A view that sketches its hot keys afresh, and shares them only with the views that are made from it."""
+    def with_own_hot_keys(self, share: float = 1.0) -> Self:
+        """A view that sketches hot keys afresh, on a ``share`` of its rows, for itself and the views made from it."""
         own = copy(self)
-        own._hot_keys = {table: {} for table in SCHEMAS}
+        own._hot_keys, own._sketched_share = {table: {} for table in SCHEMAS}, share
         return own
 
     def near_days(self, table: str, clock: Clock, calendar: Calendar) -> Column:
@@ -205,7 +206,8 @@ class Sources:
         with self._locks[link.table]:
             if not (known := self._hot_keys[link.table]):
                 columns = [other.column for other in LINKS if other.table == link.table]
-                known |= hot_keys(self[link.table], *columns, tasks=self.tasks)
+                rows, share = self[link.table].select(*columns), self._sketched_share
+                known |= hot_keys(rows.sample(share, seed=0) if share < 1 else rows, *columns, tasks=self.tasks)
         return known[link.column]
 
     def frontier(self, table: str) -> LoadFrontier:
