@@ -7,7 +7,9 @@ import pytest
 
 from tests.support import Tills, assert_same_rows, rows_read, values, write_sources
 from tillbook.facts.orders import reported_order_lines
+from tillbook.facts.reported_tills import long_till_views, reported_till_lines
 from tillbook.plans import catalog
+from tillbook.plans.calendar import run_dates
 from tillbook.reports.rows import report_calendar, report_rows
 from tillbook.session import run_concurrently
 from tillbook.sources.dated import STORED_CLOCKS
@@ -43,6 +45,15 @@ def test_every_report_gives_the_same_rows(spark, sample_dir, dated):
     run_concurrently(spark, compare, catalog.REPORTS.values())
 
 
+def test_long_reports_that_share_their_scans_get_the_same_lines(spark, sample_dir, dated):
+    dates = run_dates("2024-10-02", "2025-03-16")
+    calendars = {spec: report_calendar(spec, dates) for spec in (catalog.SV, catalog.HN)}
+    views = long_till_views(dated, calendars)
+    for spec, calendar in calendars.items():
+        sides = views[spec], Sources(spark, sample_dir)
+        assert_same_rows(*(reported_till_lines(side, spec, calendar).drop("row_index") for side in sides))
+
+
 @pytest.mark.parametrize(("report", "table"), [("report_sv", "pos_order_line"), ("report_cr", "ledger_document")])
 def test_a_report_skips_the_other_months_of_its_country(spark, dated, report, table):
     spec = catalog.REPORTS[report]

@@ -4,15 +4,21 @@ from datetime import date
 
 import pytest
 
-from tests.support import Tills, document, entry, values
+from tests.support import Tills, assert_same_rows, document, entry, rows_read, values
 from tillbook.facts import reported_tills
 from tillbook.facts.journal import with_posted_documents
-from tillbook.facts.reported_tills import reported_till_lines, with_till_slices
+from tillbook.facts.reported_tills import long_till_views, reported_till_lines, with_till_slices
 from tillbook.plans import catalog
 from tillbook.plans.calendar import Calendar, run_dates
 from tillbook.reports.rows import report_calendar
+from tillbook.reports.runs import run_reports
+from tillbook.sources.schemas import LINE_ORDER, ORDER_SESSION
 
 RUN_DATES = [date(2025, 3, 16)]
+MANY_DATES = run_dates("2024-10-02", "2025-03-16")
+LONG_CALENDARS = {
+    spec: report_calendar(spec, MANY_DATES) for spec in (catalog.BO, catalog.GT, catalog.HN, catalog.MX, catalog.SV)
+}
 
 
 def scattered_tills() -> dict[str, list[dict]]:
@@ -65,3 +71,40 @@ def test_a_long_stretch_of_history_is_read_without_storing_a_copy(sources_of, mo
     calendars = {spec: report_calendar(spec, dates) for spec in (catalog.MX, catalog.HN)}
     shared = with_till_slices(sources_of(**scattered_tills()), calendars)
     assert [reported_till_lines(shared, *report).count() for report in calendars.items()] == [40, 40]
+
+
+def test_long_reports_share_the_scans_for_ranges_and_hot_keys(spark, sources_of):
+    tables = scattered_tills()
+    tables["pos_order_line"] *= 3
+    sources = sources_of(**tables)
+
+    def plan(own, spec) -> None:
+        reported_till_lines(own, spec, LONG_CALENDARS[spec], by_store=spec.tills.clock == "line")
+
+    with rows_read(spark) as stages:
+        assert not run_reports(sources, dict.fromkeys(LONG_CALENDARS, MANY_DATES), plan)
+    assert sorted(filter(None, stages)) == [400, 400, 1_200, 1_200]
+
+
+def test_shared_scans_leave_each_long_report_the_lines_that_it_finds_alone(sources_of):
+    """With repeated lines and orders, null ids and dates, a line of another country's order, and no Bolivian line."""
+    tables = scattered_tills()
+    lines, orders = tables["pos_order_line"], tables["pos_order"]
+    odd = [{}, {"order_id": None}, {"order_id": -7}, {"product_id": None}, {"create_date": None}, {"country": "GT"}]
+    lines += [line | change for line in lines[:10] for change in odd] + [lines[0] | {"country": "SV", "order_id": None}]
+    orders += [orders[0], orders[5] | {"id": -7}, orders[5] | {"id": None}, orders[5] | {"create_date": None}]
+    sources = sources_of(**tables)
+    views = long_till_views(sources, LONG_CALENDARS)
+    for spec, calendar in LONG_CALENDARS.items():
+        assert_same_rows(*(reported_till_lines(own, spec, calendar, how="left") for own in (views[spec], sources)))
+
+
+def test_each_long_report_keeps_its_own_ranges_and_hot_keys(sources_of):
+    tills = Tills("MX")
+    for _ in range(10_000):
+        tills.sell(1)
+    tills.lines += [tills.lines[6] | {"country": "SV"}] * 300
+    views = long_till_views(sources_of(**tills.tables()), LONG_CALENDARS)
+    small, large = views[catalog.SV], views[catalog.MX]
+    assert values(small["pos_order"], "id") == [(7,)] and large["pos_order"].count() == 10_000
+    assert (small.hot_keys(LINE_ORDER), large.hot_keys(LINE_ORDER), large.hot_keys(ORDER_SESSION)) == ([7], [], [1])

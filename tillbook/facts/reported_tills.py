stale_report_refresh: share the scans that plan the till joins

Symptom: A refresh over a long history scanned the receipt lines 29 times and the orders 24 times.
Evidence: In Spark's event log, 16 of the line scans and 10 of the order scans only found id ranges or hot keys for one of the five till reports.
Fix: Long reports that run together get their ranges and hot keys from shared scans. Each keeps its own ranges, and no copy is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2805 -> 2678 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 8.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 9596 -> 9341 s, shuffle 43.37 -> 43.83 GB, spill 0.00 -> 0.00 GB, read 76.19 -> 52.61 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 2700 -> 2555 s, shuffle 4.85 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 8.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -6,7 +6,7 @@ where ids do not follow time, the ranges pass most of history, which must not be
 report. Each table ends up in a slice, by a job that gathers its id ranges and hot keys on the way.
 
 For a long stretch of time, storing the slices and reading them back costs more than reading the source's columns again.
-Each report then reads its own part straight from the source.
+Each report then reads its own part straight from the source, and they share only the search for ranges and hot keys.
 """
 
 from collections.abc import Mapping
@@ -18,10 +18,13 @@ from tillbook.facts.pos import apply_product_rule, indexed_lines, join_orders, j
 from tillbook.functions.columns import any_of
 from tillbook.functions.dates import business_date
 from tillbook.operators.frames import stack
+from tillbook.operators.key_ranges import key_ranges_by_label
 from tillbook.operators.periods import within_days
+from tillbook.operators.skew import hot_values
 from tillbook.plans.calendar import Calendar
 from tillbook.plans.spec import TILL_MODELS, ProductRule, ReportSpec
-from tillbook.sources.dated import Clock
+from tillbook.sources.dated import SOUGHT_IDS, Clock
+from tillbook.sources.schemas import LINKS, ORDER_SESSION
 from tillbook.sources.tables import Sources
 
 # Ranges of up to so many ids hold too few orders to be worth a join.
@@ -32,6 +35,8 @@ MAX_SLICED_DAYS = 4 * 31
 SKETCHED_SHARE = 0.05
 
 _CLOCK_TABLES = {"line": "pos_order_line", "order": "pos_order"}
+# The models that take a receipt's store from its session.
+_SESSION_MODELS = ("till_stores", "till_users")
 
 
 def reported_till_lines(
@@ -109,6 +114,59 @@ def with_till_slices(
     return near.sliced("pos_order", unread, reported_orders if is_wide or is_shared else None)
 
 
+def long_till_views(sources: Sources, calendars: Mapping[ReportSpec, Calendar]) -> dict[ReportSpec, Sources]:
+    """For each report that is too long for slices, a view of its own lines and orders that knows their hot keys.
+
+    Nothing is stored. The tables are scanned for ranges of ids and for hot keys on behalf of all these reports
+    together, so each of them reads its lines and orders just once more. A single report has nothing to share.
+    """
+    calendars = {spec: days for spec, days in calendars.items() if spec.model in TILL_MODELS and _is_long(days)}
+    if len(calendars) < 2 or sources.is_sliced("pos_order_line"):
+        return {}
+    lines, orders = {}, {}
+    for spec, near in _joined_to(sources, calendars, "line").items():
+        lines[spec], orders[spec] = _is_reported(sources, spec, calendars[spec]), near
+    for spec, near in _joined_to(sources, calendars, "order").items():
+        lines[spec], orders[spec] = near, _is_reported(sources, spec, calendars[spec])
+    lines = {spec: (F.col("country") == spec.country) & needed for spec, needed in lines.items()}
+
+    hot = _hot_line_keys(sources.where("pos_order_line", any_of(lines.values())), {spec.country for spec in lines})
+    if with_session := [needed for spec, needed in orders.items() if spec.model in _SESSION_MODELS]:
+        sketched = sources.where("pos_order", any_of(with_session)).with_own_hot_keys(SKETCHED_SHARE)
+        sources = sources.with_hot_keys("pos_order", {ORDER_SESSION.column: sketched.hot_keys(ORDER_SESSION)})
+
+    def view_of(spec: ReportSpec) -> Sources:
+        own = sources.where("pos_order_line", lines[spec]).where("pos_order", orders[spec])
+        return own.with_rows("pos_order_line", own["pos_order_line"]).with_hot_keys("pos_order_line", hot[spec.country])
+
+    return {spec: view_of(spec) for spec in calendars}
+
+
+def _joined_to(sources: Sources, calendars: Mapping[ReportSpec, Calendar], clock: str) -> dict[ReportSpec, Column]:
+    """For each report on this clock, its filter for the other table. One scan of the clock's table serves them all."""
+    calendars = {spec: calendar for spec, calendar in calendars.items() if spec.tills.clock == clock}
+    if not calendars:
+        return {}
+    table, needed, labels = _CLOCK_TABLES[clock], [], []
+    for spec, calendar in calendars.items():
+        # It is the line's country that counts, so an order may be of any.
+        is_own = F.col("country") == spec.country if clock == "line" else F.lit(True)
+        needed.append(is_own & _is_reported(sources, spec, calendar))
+        labels.append(F.when(is_own & within_days("create_date", calendar, spec.cutoff_hour), spec.name))
+    rows = sources.where(table, any_of(needed))[table]
+    ranges = key_ranges_by_label(rows.select(F.explode(F.array(*labels)), SOUGHT_IDS[table]))
+    return {spec: sources.with_rows(table, rows, ranges.get(spec.name, [])).joins_to(table) for spec in calendars}
+
+
+def _hot_line_keys(sources: Sources, countries: set[str]) -> dict[str, dict[str, list]]:
+    """For each country, the hot values of the linking columns among its own lines, from one pass."""
+    columns = [link.column for link in LINKS if link.table == "pos_order_line"]
+    sampled = sources["pos_order_line"].select("country", *columns).sample(SKETCHED_SHARE, seed=0)
+    sketches = sampled.groupBy("country").agg(*(hot_values(sources.spark, column) for column in columns))
+    found = {country: dict(zip(columns, hot)) for country, *hot in sketches.collect()}
+    return {country: found.get(country, {column: [] for column in columns}) for country in countries}
+
+
 def _is_long(calendar: Calendar) -> bool:
     return sum((end - start).days + 1 for start, end in calendar.ranges()) > MAX_SLICED_DAYS
 

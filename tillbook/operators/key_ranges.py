@@ -5,6 +5,7 @@ ranges lets a scan of the table they point to skip most row groups, and keeps th
 the join's shuffle. If ids are scattered, the ranges are merely wider.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
@@ -42,6 +43,20 @@ def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
     return _bridged(sorted((group.low, group.high) for group in groups.collect()))
 
 
+def key_ranges_by_label(keys: DataFrame) -> dict[str, list[tuple[int, int]]]:
+    """``key_ranges`` for each label, from one pass over rows of a label and a key. Rows with a null are left out."""
+    groups = (
+        keys.toDF("label", "key")
+        .dropna()
+        .groupBy("label", F.expr(f"floor(log2(greatest(key, 1)) * {GROUPS_PER_DOUBLING})"))
+        .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"))
+    )
+    spans = defaultdict(list)
+    for group in groups.collect():
+        spans[group.label].append((group.low, group.high))
+    return {label: _bridged(sorted(own)) for label, own in spans.items()}
+
+
 def key_cells(column: str) -> Column:
     """An aggregate from which ``cell_ranges`` tells about the same as ``key_ranges``, but which needs no shuffle.
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.facts.reported_tills import with_till_slices
+from tillbook.facts.reported_tills import long_till_views, with_till_slices
 from tillbook.functions.columns import mapped
 from tillbook.functions.dates import is_among
 from tillbook.operators.frames import stack, typed
@@ -144,7 +144,7 @@ def run_reports(
 
     def guarded(spec: ReportSpec) -> Exception | None:
         try:
-            run(sources, spec)
+            run(views.get(spec, sources), spec)
         except Exception as error:
             log.exception("%s failed", spec.name)
             if give_notice:
@@ -153,9 +153,11 @@ def run_reports(
             return error
         return None
 
+    views = {}
     try:
         calendars = {spec: report_calendar(spec, days) for spec, days in wanted.items() if days}
         sources = with_till_slices(sources, calendars)
+        views = long_till_views(sources, calendars)
     except Exception:
         log.exception("no shared slices; each report reads the sources itself and fails on its own")
     return [error for error in run_concurrently(sources.spark, guarded, wanted) if error]

@@ -131,6 +131,12 @@ class Sources:
         own._hot_keys, own._sketched_share = {table: {} for table in SCHEMAS}, share
         return own
 
+    def with_hot_keys(self, table: str, found: dict[str, list]) -> Self:
+        """A view that need not sketch a table, because the hot values of its linking columns were ``found`` before."""
+        known = copy(self)
+        known._hot_keys = self._hot_keys | {table: found}
+        return known
+
     def near_days(self, table: str, clock: Clock, calendar: Calendar) -> Column:
         """A condition for ``where`` that passes all rows of the calendar's days, and skips what the layout allows."""
         return on_stored_dates(self._dates(table), clock, calendar)
