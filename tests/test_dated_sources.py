@@ -5,17 +5,20 @@ from datetime import date
 
 import pytest
 
-from tests.support import Tills, assert_same_rows, rows_read, values, write_sources
+from tests.support import Tills, assert_same_rows, document, expected_result, rows_read, values, write_sources
 from tillbook.facts.orders import reported_order_lines
 from tillbook.facts.reported_tills import long_till_views, reported_till_lines
+from tillbook.operators.controls import ControlTotalError
 from tillbook.plans import catalog
 from tillbook.plans.calendar import run_dates
 from tillbook.reports.rows import report_calendar, report_rows
 from tillbook.session import run_concurrently
 from tillbook.sources.dated import STORED_CLOCKS
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.state import StateFile
 from tillbook.sources.tables import Sources
-from tillbook.streaming import dated_source_load
+from tillbook.streaming import dated_source_load, dated_tables
+from tillbook.streaming.batches import hold_batch
 
 RUN_DATES = [date(2025, 3, 16)]
 
@@ -95,6 +98,41 @@ def test_the_table_of_the_other_clock_is_opened_only_in_months_that_hold_a_neede
     assert len(of_june) == 2 and month_total(catalog.GT) == [(4_021,)] and month_total(catalog.SV) == [(50_000,)]
 
 
+def test_control_totals_and_monthly_ids_come_from_one_pass(spark, tmp_path):
+    lines = [{"id": key, "country": "SV", "order_id": key, "price_subtotal": 1} for key in range(500)]
+    with rows_read(spark) as stages:
+        dated_source_load(spark, write_sources(tmp_path / "raw", pos_order_line=lines), tmp_path)
+    assert sum(stages) == 3 * len(lines)
+
+
+def test_null_and_repeated_ids_are_all_stored_and_the_known_ones_recorded(spark, tmp_path):
+    march = {"id": 1, "country": "SV", "order_id": 5, "create_date": "2025-03-15 12:00", "price_subtotal": 2}
+    odd = [{"order_id": 9, "price_subtotal": None, "loaded_at": "2025-06-01"}, {"order_id": -3, "create_date": None}]
+    odd += [{}, {}, {"order_id": None, "create_date": "2025-04-15 12:00"}]
+    raw = write_sources(
+        tmp_path / "raw",
+        pos_order_line=[march | change for change in odd],
+        ledger_document=[document("PA", 1, [], day=None)],
+    )
+    assert_same_rows(dated_source_load(spark, raw, tmp_path), expected_result("dated_source_load", raw))
+    recorded = StateFile(spark, f"{tmp_path}/dated_sources/pos_order_line.parquet/_monthly_ids").load()
+    assert recorded["months"] == {"2025-03-01": [[5, 5], [9, 9]], "2025-04-01": [], "undated": [[-3, -3]]}
+
+
+@pytest.mark.parametrize("damage", [lambda rows: rows.where("id = 1"), lambda rows: rows.fillna(1, "price_subtotal")])
+def test_a_staged_copy_with_other_rows_or_amounts_is_not_published(spark, tmp_path, monkeypatch, damage):
+    def hold_damaged(session, rows, folder):
+        staged = hold_batch(session, rows, folder)
+        # The damage is made up for this test.
+        return damage(staged) if folder.endswith("pos_order_line") else staged
+
+    monkeypatch.setattr(dated_tables, "hold_batch", hold_damaged)
+    raw = write_sources(tmp_path / "raw", pos_order_line=[{"id": key, "country": "SV"} for key in (1, 2)])
+    with pytest.raises(Exception, match=ControlTotalError.__name__):
+        dated_source_load(spark, raw, tmp_path)
+    assert not (tmp_path / "dated_sources" / "pos_order_line.parquet").exists()
+
+
 @pytest.mark.parametrize(("cutoff_hour", "sales"), [(0, 1 + 10), (5, 10 + 100), (8, 100 + 1000)])
 def test_another_cutoff_hour_reaches_into_the_neighbouring_dates(spark, edges, cutoff_hour, sales):
     rows = report_rows(edges, replace(catalog.SV, cutoff_hour=cutoff_hour), [date(2025, 4, 1)])

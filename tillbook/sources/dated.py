@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillbook.functions.columns import any_of
+from tillbook.operators.frames import sums
 from tillbook.operators.key_ranges import cell_ranges, key_cells, united
+from tillbook.operators.literals import literal_table
 from tillbook.plans.calendar import Calendar
 from tillbook.rules import CUTOFF_HOUR
 from tillbook.sources.state import StateFile
@@ -100,12 +102,21 @@ class MonthlyIds:
     def __init__(self, spark: SparkSession, table_path: str):
         self._state = StateFile(spark, f"{table_path}/_monthly_ids")
 
-    def add(self, rows: DataFrame, column: str, *, is_first: bool) -> None:
-        """Widen the ranges before ``rows`` are published. A table whose first rows were not added never gets any."""
+    @classmethod
+    def summary(cls, rows: DataFrame, column: str, measures: Iterable[str]) -> DataFrame:
+        """A row per ``month`` with its ``ids`` and summed measures. It is computed now, so using it reads nothing."""
+        months = rows.groupBy(F.expr(cls._MONTH).alias("month")).agg(key_cells(column).alias("ids"), *sums(*measures))
+        return literal_table(rows.sparkSession, months.collect(), months.schema)
+
+    def add(self, summary: DataFrame, *, is_first: bool) -> None:
+        """Widen the ranges by the ``summary`` of rows that are about to be published.
+
+        A table whose first rows were not added never gets any.
+        """
         if not (state := self._state.load()) and not is_first:
             return
         months = state.get("months", {})
-        for month, cells in rows.groupBy(F.expr(self._MONTH)).agg(key_cells(column)).collect():
+        for month, cells in summary.select("month", "ids").collect():
             months[month] = united([*months.get(month, []), *cell_ranges(*cells)])
         self._state.save({"months": months})
 

@@ -80,11 +80,15 @@ def dated_source_load(
         def publish(arrived: DataFrame, batch: int) -> None:
             sums = {name: F.sum(value) for name, value in controls.items()}
             staged, read = observed(arrived, lambda rows: hold_batch(spark, rows, progress), sums)
-            written = staged.withColumns(controls).select(*controls)
+            figures = staged.withColumns(controls)
+            if table in SOUGHT_IDS:
+                # One pass over the staged copy serves both the control totals and the ranges of ids.
+                figures = MonthlyIds.summary(figures, SOUGHT_IDS[table], controls)
+            written = figures.select(*controls)
             in_source = literal_table(spark, [tuple(read.values())], written.schema.toNullable())
             check_control_totals(table, in_source, written)
             if table in SOUGHT_IDS:
-                MonthlyIds(spark, path).add(staged, SOUGHT_IDS[table], is_first=batch == 0)
+                MonthlyIds(spark, path).add(figures, is_first=batch == 0)
             gathered = rebalance(staged.withColumn("batch", F.lit(batch)), folders)
             partition_writer(gathered.sortWithinPartitions(*folders, "business_date"), folders).parquet(path)
 
