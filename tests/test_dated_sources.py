@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Tills, assert_same_rows, document, expected_result, rows_read, values, write_sources
@@ -105,6 +106,15 @@ def test_control_totals_and_monthly_ids_come_from_one_pass(spark, tmp_path):
     assert sum(stages) == 3 * len(lines)
 
 
+def test_only_the_staged_copy_departs_from_the_codec_of_the_session(spark, tmp_path):
+    def codecs(folder: str) -> set[str]:
+        files = (tmp_path / "dated_sources" / folder).rglob("part-*")
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+    dated_source_load(spark, write_sources(tmp_path / "raw", flat_invoice=[{"total_price": 1}]), tmp_path)
+    assert (codecs("progress/flat_invoice"), codecs("flat_invoice.parquet")) == ({"ZSTD"}, {"SNAPPY"})
+
+
 def test_null_and_repeated_ids_are_all_stored_and_the_known_ones_recorded(spark, tmp_path):
     march = {"id": 1, "country": "SV", "order_id": 5, "create_date": "2025-03-15 12:00", "price_subtotal": 2}
     odd = [{"order_id": 9, "price_subtotal": None, "loaded_at": "2025-06-01"}, {"order_id": -3, "create_date": None}]
@@ -121,8 +131,8 @@ def test_null_and_repeated_ids_are_all_stored_and_the_known_ones_recorded(spark,
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.where("id = 1"), lambda rows: rows.fillna(1, "price_subtotal")])
 def test_a_staged_copy_with_other_rows_or_amounts_is_not_published(spark, tmp_path, monkeypatch, damage):
-    def hold_damaged(session, rows, folder):
-        staged = hold_batch(session, rows, folder)
+    def hold_damaged(session, rows, folder, *options):
+        staged = hold_batch(session, rows, folder, *options)
         # The damage is made up for this test.
         return damage(staged) if folder.endswith("pos_order_line") else staged
 

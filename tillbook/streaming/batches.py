@@ -35,13 +35,13 @@ def for_each_batch(
     run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(handle), folder)
 
 
-def hold_batch(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def hold_batch(spark: SparkSession, rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Keep a batch as Parquet until the next one replaces it.
 
     Every action on a batch computes it again in full. The stored copy can be read column by column, and its
-    size is known.
+    size is known. Without a ``compression``, that of the session is used.
     """
-    table_writer(rows).parquet(f"{folder}/current_batch")
+    table_writer(rows).parquet(f"{folder}/current_batch", compression=compression)
     return read_table(spark, f"{folder}/current_batch", rows.schema)
 
 

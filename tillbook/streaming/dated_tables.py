@@ -20,6 +20,8 @@ from tillbook.storage import output_folder, touch
 from tillbook.streaming.batches import for_each_batch, hold_batch
 
 _LOADS = (1, 2)
+# A first load stages all of history, which then lies on disk beside the published tables.
+_STAGING_CODEC = "zstd"
 _SUM_OF = "aggregate({}, CAST(0 AS DECIMAL(28, 2)), (sum, x) -> CAST(sum + coalesce(x, 0) AS DECIMAL(28, 2)))"
 
 
@@ -79,7 +81,7 @@ def dated_source_load(
 
         def publish(arrived: DataFrame, batch: int) -> None:
             sums = {name: F.sum(value) for name, value in controls.items()}
-            staged, read = observed(arrived, lambda rows: hold_batch(spark, rows, progress), sums)
+            staged, read = observed(arrived, lambda rows: hold_batch(spark, rows, progress, _STAGING_CODEC), sums)
             figures = staged.withColumns(controls)
             if table in SOUGHT_IDS:
                 # One pass over the staged copy serves both the control totals and the ranges of ids.
