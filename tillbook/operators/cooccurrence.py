basket_pairs: drop pairs that cannot become frequent before shuffling them

Symptom: Counting product pairs wrote 339 MB of shuffle for 56 MB of input.
Evidence: Completing the counts with the largest baskets took all 3.2 million candidate pairs through two joins, then made 2.8 million lookup rows and regrouped them, to keep 214,499 pairs.
Fix: A pair is dropped as soon as the baskets set aside cannot lift it to the threshold. Baskets that both products set aside count without a lookup, and only baskets that the other product may have kept are looked up.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1228 -> 728 s, shuffle 2.94 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 437 -> 377 MB; at 6 GB of input CPU 6268 -> 3044 s, shuffle 22.20 -> 12.77 GB, spill 1.07 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 740 -> 705 MB; with hot keys, at 1 GB of input CPU 1280 -> 697 s, shuffle 3.09 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 440 -> 235 MB.

@@ -32,9 +32,12 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = checkpoint(
         large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_together)
+        .where(F.col("place") <= min_together)
         .groupBy("item")
-        .agg(F.expr("collect_list(basket) AS aside"))
+        .agg(
+            F.expr(f"collect_list(basket) FILTER (WHERE place < {min_together}) AS aside"),
+            F.expr(f"max(size) FILTER (WHERE place = {min_together}) AS largest_kept"),
+        )
     )
     remaining = salted_join(large, set_aside, ["item"], hot_items, "basket", "left")
     remaining = remaining.where("aside IS NULL OR NOT array_contains(aside, basket)")
@@ -72,21 +75,38 @@ def _pairs_in_blocks(items: DataFrame, block_size: int, hot_baskets: list) -> Da
 def _add_set_aside(
     candidates: DataFrame, set_aside: DataFrame, large: DataFrame, min_together: int, hot_items: list
 ) -> DataFrame:
-    """Complete the counts: for each basket that one item set aside, look up whether the other is in it."""
-    lookups = """concat(
-        transform(aside_a, basket -> struct(basket AS basket, item_b AS item)),
-        transform(array_except(aside_b, aside_a), basket -> struct(basket AS basket, item_a AS item))
-    )"""
-    candidates = salted_join(candidates, set_aside.toDF("item_a", "aside_a"), ["item_a"], hot_items, "item_b", "left")
-    candidates = salted_join(candidates, set_aside.toDF("item_b", "aside_b"), ["item_b"], hot_items, "item_a", "left")
+    """Complete the counts with the shared baskets that either item set aside.
+
+    Those that both set aside are in both lists. One that a single item set aside is looked up for the other, unless the
+    other's ``largest_kept`` basket is too small to be it. All that a pair gains is in the list that reaches further
+    down, and holds both items, so it gains no more than the shorter list is long. Pairs that cannot reach
+    ``min_together`` are dropped before each shuffle.
+    """
+    for side, other in [("a", "b"), ("b", "a")]:
+        of_side = set_aside.toDF(f"item_{side}", f"aside_{side}", f"largest_kept_{side}")
+        candidates = salted_join(candidates, of_side, [f"item_{side}"], hot_items, f"item_{other}", "left")
+        candidates = candidates.where(f"together + zeroifnull(array_size(aside_{side})) >= {min_together}")
     wanted = (
-        candidates.withColumn("lookups", F.expr(lookups))
+        candidates.selectExpr(
+            "item_a",
+            "item_b",
+            "together + zeroifnull(array_size(array_intersect(aside_a, aside_b))) AS together",
+            f"concat({_lookups('a', 'b')}, {_lookups('b', 'a')}) AS lookups",
+        )
         .where(f"together + zeroifnull(array_size(lookups)) >= {min_together}")
         .selectExpr("item_a", "item_b", "together", "xxhash64(item_a, item_b) AS pair", "inline_outer(lookups)")
     )
     return (
         salted_join(wanted, large, ["item", "basket"], [*hot_items, None], "pair", "left")
+        .where(f"size IS NOT NULL OR together >= {min_together}")
         .groupBy("item_a", "item_b")
         .agg(F.expr("max(together) + count(size) AS together"))
         .where(F.col("together") >= min_together)
     )
+
+
+def _lookups(side: str, other: str) -> str:
+    """SQL for the baskets that one side of a pair set aside and the other may have kept, each with the other's item."""
+    may_have_kept = f"largest_kept_{other} >= zeroifnull(largest_kept_{side})"
+    baskets = f"if({may_have_kept}, array_except(aside_{side}, aside_{other}), array())"
+    return f"transform({baskets}, basket -> struct(basket AS basket, item_{other} AS item))"
