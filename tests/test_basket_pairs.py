@@ -44,6 +44,18 @@ def test_pairs_that_cannot_become_frequent_are_not_looked_up(spark):
     assert 0 < shuffled_rows(stages) < 5 * candidates
 
 
+def test_items_are_shuffled_by_basket_once(spark):
+    items = items_of(spark, [(0, 1, 2)] * 5_000 + [range(BLOCK_SIZE + 1)])
+    with settings(spark, NO_BROADCAST), logged_events(spark, "StageCompleted") as stages:
+        assert values(frequent_pairs(items, 3)) == [(0, 1, 5_001), (0, 2, 5_001), (1, 2, 5_001)]
+    assert 0 < shuffled_rows(stages) < 1.2 * items.count()
+
+
+def test_a_hot_basket_counts_once_however_small_it_is(spark):
+    items = items_of(spark, [range(20), range(20), (0, 1), (1, 2), (1, 2), (3,)])
+    assert values(frequent_pairs(items, 3)) == [(0, 1, 3), (1, 2, 4)]
+
+
 def test_nulls_refunds_and_repeated_lines_add_nothing_to_small_or_large_baskets(spark, tmp_path):
     baskets = {1: range(BLOCK_SIZE), 2: range(BLOCK_SIZE + 1), 3: range(3 * BLOCK_SIZE), 4: [0, 1], 5: [7], 6: []}
     lines = [

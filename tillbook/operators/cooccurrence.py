basket_pairs: size and gather baskets in one shuffle

Symptom: Counting product pairs still wrote 265 MB of shuffle for 56 MB of input.
Evidence: Before any pairing, all items were shuffled by basket three times: to size the baskets, to pick the large ones and to gather the small ones.
Fix: One shuffle and sort gives sizes and item lists, and its result is checkpointed for both uses. Hot baskets bypass it, and no list is longer than 64 items.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1228 -> 728 s, shuffle 2.94 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 437 -> 377 MB; at 6 GB of input CPU 6268 -> 3044 s, shuffle 22.20 -> 12.77 GB, spill 1.07 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 740 -> 705 MB; with hot keys, at 1 GB of input CPU 1280 -> 697 s, shuffle 3.09 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 440 -> 235 MB.

@@ -22,13 +22,11 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
 
     ``items`` holds distinct, non-null rows of ``basket`` and ``item``, and is read several times.
     """
-    sizes = items.groupBy("basket").agg(F.expr("count(*) AS size"))
-    large_baskets = checkpoint(sizes.where(F.col("size") > block_size))
-    if large_baskets.isEmpty():
-        return _count(_pairs_in_small(items)).where(F.col("together") >= min_together)
-
     hot_baskets, hot_items = hot_keys(items, "basket", "item").values()
-    large = checkpoint(salted_join(items, large_baskets, ["basket"], hot_baskets, "item"))
+    small, large = _split_by_size(items, block_size, hot_baskets)
+    if large.isEmpty():
+        return _count(_pairs_in_small(small)).where(F.col("together") >= min_together)
+
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = checkpoint(
         large.withColumn("place", F.row_number().over(largest_first))
@@ -41,17 +39,35 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
     )
     remaining = salted_join(large, set_aside, ["item"], hot_items, "basket", "left")
     remaining = remaining.where("aside IS NULL OR NOT array_contains(aside, basket)")
-    small = salted_join(items, large_baskets, ["basket"], hot_baskets, "item", "left_anti")
     candidates = _count(_pairs_in_small(small).unionByName(_pairs_in_blocks(remaining, block_size, hot_baskets)))
     return _add_set_aside(candidates, set_aside, large, min_together, hot_items)
 
 
+def _split_by_size(items: DataFrame, block_size: int, hot_baskets: list) -> tuple[DataFrame, DataFrame]:
+    """The sorted ``items`` of each small basket, and rows of ``basket``, ``item`` and ``size`` for the large ones.
+
+    One shuffle and one sort give both. Hot baskets stay out of them, since each would fill a task, and count as large.
+    """
+    is_hot, is_large = F.col("basket").isin(hot_baskets), F.col("size") > block_size
+    in_basket = Window.partitionBy("basket")
+    # A small basket keeps one row, which lists its items. A large one keeps all its rows and lists nothing.
+    baskets = checkpoint(
+        items.where(~is_hot)
+        .withColumn("size", F.count("*").over(in_basket))
+        .withColumn("items", F.collect_list(F.when(~is_large, F.col("item"))).over(in_basket))
+        .where(is_large | (F.col("item") == F.array_min("items")))
+    )
+    hot = items.where(is_hot)
+    hot_sizes = F.broadcast(hot.groupBy("basket").agg(F.expr("count(*) AS size")))
+    large = baskets.where(is_large).drop("items").unionByName(hot.join(hot_sizes, "basket"))
+    return baskets.where(~is_large).selectExpr("sort_array(items) AS items"), checkpoint(large)
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.expr("count(*) AS together"))
 
 
-def _pairs_in_small(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
+def _pairs_in_small(baskets: DataFrame) -> DataFrame:
     return baskets.selectExpr("items", "posexplode(items) AS (position, item_a)").selectExpr(
         "item_a", "explode(slice(items, position + 2, size(items))) AS item_b"
     )
