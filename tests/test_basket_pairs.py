@@ -51,6 +51,16 @@ def test_items_are_shuffled_by_basket_once(spark):
     assert 0 < shuffled_rows(stages) < 1.2 * items.count()
 
 
+def test_counting_the_baskets_for_the_lift_shuffles_none_of_the_small_ones(spark, tmp_path):
+    baskets = [(0, 1)] * 4 + [(2,)] * 3_996
+    lines = [{"order_id": key, "product_id": item, "qty": 1} for key, basket in enumerate(baskets) for item in basket]
+    source = write_sources(tmp_path, pos_order_line=lines)
+    with settings(spark, NO_BROADCAST), logged_events(spark, "StageCompleted") as stages:
+        assert values(basket_pairs(spark, source)) == [(0, 1, 4, 4, 4, 1_000.0)]
+    # Once to drop repeated lines, and once to gather the baskets.
+    assert 0 < shuffled_rows(stages) < 2.2 * len(lines)
+
+
 def test_a_hot_basket_counts_once_however_small_it_is(spark):
     items = items_of(spark, [range(20), range(20), (0, 1), (1, 2), (1, 2), (3,)])
     assert values(frequent_pairs(items, 3)) == [(0, 1, 3), (1, 2, 4)]

basket_pairs: count the baskets that were already gathered

Symptom: The number of baskets, needed only for the lift, took another shuffle of all basket ids.
Evidence: The distinct count shuffled 2.8 million rows, although the items had just been gathered by basket.
Fix: The lift and the pair counts share the gathered baskets. Small ones are counted as rows, and only the ids of large ones are shuffled.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1228 -> 728 s, shuffle 2.94 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 437 -> 377 MB; at 6 GB of input CPU 6268 -> 3044 s, shuffle 22.20 -> 12.77 GB, spill 1.07 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 740 -> 705 MB; with hot keys, at 1 GB of input CPU 1280 -> 697 s, shuffle 3.09 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 440 -> 235 MB.

@@ -7,7 +7,7 @@ from tillbook.facts.pos import STORE, dated_lines, join_orders, join_stores, pos
 from tillbook.functions.classify import is_non_merchandise
 from tillbook.functions.columns import first_match
 from tillbook.operators.components import connected_components
-from tillbook.operators.cooccurrence import frequent_pairs
+from tillbook.operators.cooccurrence import Baskets, frequent_pairs, gather_baskets
 from tillbook.operators.frames import sum_by, typed
 from tillbook.operators.ordering import with_running_total
 from tillbook.rules import NON_MERCHANDISE
@@ -66,10 +66,10 @@ def basket_pairs(spark: SparkSession, source_dir: str, min_together: int = 3) ->
     A lift above 1 means that two products meet more often than their popularity alone explains.
     """
     items = _basket_items(Sources(spark, source_dir))
-    baskets = items.select(F.count_distinct("basket")).scalar()
-    lift = F.expr("double(together)") * baskets / F.expr("double(baskets_a) * baskets_b")
+    baskets = gather_baskets(items)
+    lift = F.expr("double(together)") * baskets.total() / F.expr("double(baskets_a) * baskets_b")
     return typed(
-        _product_pairs(items, min_together).withColumn("lift", lift),
+        _product_pairs(items, min_together, baskets).withColumn("lift", lift),
         "product_a bigint, product_b bigint, together bigint, baskets_a bigint, baskets_b bigint, lift double",
     )
 
@@ -100,9 +100,9 @@ def _basket_items(sources: Sources) -> DataFrame:
     return checkpoint(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
 
 
-def _product_pairs(items: DataFrame, min_together: int) -> DataFrame:
+def _product_pairs(items: DataFrame, min_together: int, baskets: Baskets | None = None) -> DataFrame:
     support = items.groupBy("item").count()
-    pairs = checkpoint(frequent_pairs(items, min_together).toDF("product_a", "product_b", "together"))
+    pairs = checkpoint(frequent_pairs(items, min_together, baskets=baskets).toDF("product_a", "product_b", "together"))
     hot_a, hot_b = hot_keys(pairs, "product_a", "product_b").values()
     pairs = salted_join(pairs, support.toDF("product_a", "baskets_a"), ["product_a"], hot_a, "product_b")
     return salted_join(pairs, support.toDF("product_b", "baskets_b"), ["product_b"], hot_b, "product_a")

@@ -7,6 +7,8 @@ its largest baskets aside, candidates come from the rest, and the baskets set as
 for those candidates alone. No basket is capped or skipped, and no task holds more than a block of one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +19,50 @@ from tillbook.storage import checkpoint
 BLOCK_SIZE = 64
 
 
-def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` that share at least ``min_together`` baskets, with that count.
+class Baskets(NamedTuple):
+    """The sorted ``items`` of each small basket, and rows of ``basket``, ``item`` and ``size`` for the large ones."""
+
+    small: DataFrame
+    large: DataFrame
+    hot_baskets: list
+    hot_items: list
+
+    def total(self) -> int:
+        """The number of baskets."""
+        return self.small.count() + self.large.select("basket").distinct().count()
+
 
-    ``items`` holds distinct, non-null rows of ``basket`` and ``item``, and is read several times.
+def gather_baskets(items: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+    """Split distinct, non-null rows of ``basket`` and ``item`` into small and large baskets, and store both.
+
+    One shuffle and one sort give both. Hot baskets stay out of them, since each would fill a task, and count as large.
     """
     hot_baskets, hot_items = hot_keys(items, "basket", "item").values()
-    small, large = _split_by_size(items, block_size, hot_baskets)
+    is_hot, is_large = F.col("basket").isin(hot_baskets), F.col("size") > block_size
+    in_basket = Window.partitionBy("basket")
+    # A small basket keeps one row, which lists its items. A large one keeps all its rows and lists nothing.
+    baskets = checkpoint(
+        items.where(~is_hot)
+        .withColumn("size", F.count("*").over(in_basket))
+        .withColumn("items", F.collect_list(F.when(~is_large, F.col("item"))).over(in_basket))
+        .where(is_large | (F.col("item") == F.array_min("items")))
+    )
+    hot = items.where(is_hot)
+    hot_sizes = F.broadcast(hot.groupBy("basket").agg(F.expr("count(*) AS size")))
+    small = baskets.where(~is_large).selectExpr("sort_array(items) AS items")
+    large = checkpoint(baskets.where(is_large).drop("items").unionByName(hot.join(hot_sizes, "basket")))
+    return Baskets(small, large, hot_baskets, hot_items)
+
+
+def frequent_pairs(
+    items: DataFrame, min_together: int, block_size: int = BLOCK_SIZE, baskets: Baskets | None = None
+) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` that share at least ``min_together`` baskets, with that count.
+
+    ``items`` holds distinct, non-null rows of ``basket`` and ``item``, and is read several times. A caller that has
+    gathered them into ``baskets`` already can pass those too.
+    """
+    small, large, hot_baskets, hot_items = baskets or gather_baskets(items, block_size)
     if large.isEmpty():
         return _count(_pairs_in_small(small)).where(F.col("together") >= min_together)
 
@@ -43,26 +82,6 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = BLOCK_
     return _add_set_aside(candidates, set_aside, large, min_together, hot_items)
 
 
-def _split_by_size(items: DataFrame, block_size: int, hot_baskets: list) -> tuple[DataFrame, DataFrame]:
-    """The sorted ``items`` of each small basket, and rows of ``basket``, ``item`` and ``size`` for the large ones.
-
-    One shuffle and one sort give both. Hot baskets stay out of them, since each would fill a task, and count as large.
-    """
-    is_hot, is_large = F.col("basket").isin(hot_baskets), F.col("size") > block_size
-    in_basket = Window.partitionBy("basket")
-    # A small basket keeps one row, which lists its items. A large one keeps all its rows and lists nothing.
-    baskets = checkpoint(
-        items.where(~is_hot)
-        .withColumn("size", F.count("*").over(in_basket))
-        .withColumn("items", F.collect_list(F.when(~is_large, F.col("item"))).over(in_basket))
-        .where(is_large | (F.col("item") == F.array_min("items")))
-    )
-    hot = items.where(is_hot)
-    hot_sizes = F.broadcast(hot.groupBy("basket").agg(F.expr("count(*) AS size")))
-    large = baskets.where(is_large).drop("items").unionByName(hot.join(hot_sizes, "basket"))
-    return baskets.where(~is_large).selectExpr("sort_array(items) AS items"), checkpoint(large)
-
-
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.expr("count(*) AS together"))
 
